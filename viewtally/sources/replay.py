@@ -1,0 +1,43 @@
+"""Feed stored logs to a job the way they once arrived, to reprocess history."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from viewtally.session import Scratch
+
+MIN_DELIVERIES = 3
+# Bounds the state that a job builds up before its watermark next moves.
+ROWS_PER_DELIVERY = 2_000_000_000
+
+
+def arrival_slices(log: DataFrame, at_least: int = MIN_DELIVERIES) -> list[Column]:
+    """Conditions that cut all of time into consecutive spans of `arrived_at`, even over the log's range."""
+    arrival = F.unix_micros("arrived_at")
+    first, last, rows = log.select(F.min(arrival), F.max(arrival), F.count("*")).first()
+    if not rows:
+        return [F.lit(True)]
+    count = max(at_least, math.ceil(rows / ROWS_PER_DELIVERY))
+    cuts = [F.timestamp_micros(F.lit(first + (last - first) * i // count)) for i in range(1, count)]
+    starts = [F.lit(True), *[F.col("arrived_at") > cut for cut in cuts]]
+    ends = [*[F.col("arrived_at") <= cut for cut in cuts], F.lit(True)]
+    return [start & end for start, end in zip(starts, ends, strict=True)]
+
+
+def replay(logs: Sequence[DataFrame], start_job: Callable[..., StreamingQuery], at_least: int = MIN_DELIVERIES) -> None:
+    """Deliver `logs` slice by slice, and let the job catch up after each delivery.
+
+    `start_job` gets one stream per log. It must resume from the same checkpoint each time and stop
+    when it has read all there is. The logs are cut at the same moments, chosen by the first one.
+    """
+    spark = logs[0].sparkSession
+    with Scratch(spark, "replay") as scratch:
+        inboxes = [(log, scratch.location()) for log in logs]
+        for arrived in arrival_slices(logs[0], at_least):
+            for log, inbox in inboxes:
+                log.where(arrived).write.mode("append").parquet(inbox)
+            streams = [spark.readStream.schema(log.schema).parquet(inbox) for log, inbox in inboxes]
+            start_job(*streams).awaitTermination()
