@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.time import HOUR_MS, period_index, period_start
-from viewtally.operators.overlap import overlaps
+from viewtally.operators.overlap import intersections
 from viewtally.operators.viewing import viewing, viewing_days
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -50,15 +50,16 @@ def frequency(events: DataFrame) -> DataFrame:
 
 def channel_overlap(events: DataFrame) -> DataFrame:
     """For every two channels with a device in common, how many they share."""
-    pairs = overlaps(viewing(events), sets="channel", members="mac")
+    viewers = checkpoint(viewing(events).select("channel", "mac").distinct())
+    reach = viewers.groupBy("channel").count()
     shared = F.col("shared")
-    return pairs.select(
-        F.col("set_a").alias("channel_a"),
-        F.col("set_b").alias("channel_b"),
-        shared,
-        F.col("size_a").alias("reach_a"),
-        F.col("size_b").alias("reach_b"),
-        (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"),
+    return (
+        intersections(viewers.toDF("set", "member").withColumn("weight", F.lit(1)))
+        .select(F.col("set_a").alias("channel_a"), F.col("set_b").alias("channel_b"), shared.cast("bigint"))
+        .join(reach.toDF("channel_a", "reach_a"), "channel_a")
+        .join(reach.toDF("channel_b", "reach_b"), "channel_b")
+        .select("channel_a", "channel_b", "shared", "reach_a", "reach_b")
+        .withColumn("jaccard", shared / (F.col("reach_a") + F.col("reach_b") - shared))
     )
 
 

@@ -1,38 +1,36 @@
-"""Exact intersection sizes of a few sets with very many members, such as the audiences of channels.
+"""Exact intersections of a few sets with very many members, such as the audiences of channels.
 
 A self-join would emit every pair of sets once per member. Instead, members are hashed into blocks,
-and each block's counts are one product of 0/1 matrices. Only those sums are shuffled.
+and each block's intersections are one matrix product. Only those sums are shuffled.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.session import checkpoint
-
 # Together these keep a task's matrices within a few hundred megabytes.
 MEMBERS_PER_BLOCK = 4_096
 SETS_PER_TILE = 2_048
 
 
-def overlaps(memberships: DataFrame, sets: str, members: str, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
-    """Per two sets that intersect: `set_a` < `set_b`, the members `shared`, `size_a` and `size_b`.
+def intersections(memberships: DataFrame, sets_per_tile: int = SETS_PER_TILE) -> DataFrame:
+    """Per two sets that intersect: `set_a` < `set_b`, and the total weight of the members they have `shared`.
 
-    Both columns must be text without nulls; repeated rows do not matter.
+    `memberships` has one row per `set` and `member`, both text and not null, with the member's
+    positive `weight`. It is read twice, so checkpoint it if it is costly.
     """
-    pairs = checkpoint(memberships.select(F.col(sets).alias("set"), F.col(members).alias("member")).distinct())
-    n_sets, n_members = pairs.select(F.approx_count_distinct("set"), F.approx_count_distinct("member")).first()
+    n_sets, n_members = memberships.select(F.approx_count_distinct("set"), F.approx_count_distinct("member")).first()
     tiles = max(1, math.ceil(n_sets / sets_per_tile))
     blocks = max(1, math.ceil(n_members / MEMBERS_PER_BLOCK))
 
     # With more sets than fit one matrix, a row takes part in its own tile's product with every tile.
     tile, other = F.col("tile"), F.col("other")
     products = (
-        pairs.withColumn("tile", F.pmod(F.xxhash64("set"), F.lit(tiles)))
+        memberships.withColumn("tile", F.pmod(F.xxhash64("set"), F.lit(tiles)))
         .withColumn("other", F.explode(F.lit(list(range(tiles)))))
         .select(
             F.pmod(F.xxhash64("member"), F.lit(blocks)).alias("block"),
@@ -40,34 +38,35 @@ def overlaps(memberships: DataFrame, sets: str, members: str, sets_per_tile: int
             F.greatest(tile, other).alias("high"),
             "set",
             "member",
+            F.col("weight").cast("double"),
             (tile <= other).alias("on_left"),
             (tile >= other).alias("on_right"),
         )
         .groupBy("block", "low", "high")
-        .applyInArrow(_multiply, "left string, right string, shared bigint")
-    )
-    counts = products.groupBy(F.least("left", "right").alias("set_a"), F.greatest("left", "right").alias("set_b")).agg(
-        F.sum("shared").alias("shared")
+        .applyInArrow(_block_product(), "left string, right string, shared double")
     )
-    sizes = pairs.groupBy("set").count()
-    for side in "ab":
-        counts = counts.join(sizes.toDF(f"set_{side}", f"size_{side}"), f"set_{side}")
-    return counts.select("set_a", "set_b", "shared", "size_a", "size_b")
+    pair = [F.least("left", "right").alias("set_a"), F.greatest("left", "right").alias("set_b")]
+    return products.groupBy(*pair).agg(F.sum("shared").alias("shared"))
+
 
+def _block_product() -> Callable[[pa.Table], pa.Table]:
+    # A local function travels to the executors by value, so they need not have this package installed.
+    def multiply(block: pa.Table) -> pa.Table:
+        member = block["member"].combine_chunks().dictionary_encode()
 
-def _multiply(block: pa.Table) -> pa.Table:
-    member = block["member"].combine_chunks().dictionary_encode()
+        def incidence(side: str, values: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+            chosen = block[side].to_numpy()
+            names = block["set"].combine_chunks().filter(chosen).dictionary_encode()
+            matrix = np.zeros((len(names.dictionary), len(member.dictionary)))
+            matrix[names.indices.to_numpy(), member.indices.to_numpy()[chosen]] = values[chosen]
+            return names.dictionary, matrix
 
-    def incidence(side: str) -> tuple[pa.Array, np.ndarray]:
-        chosen = block[side].combine_chunks()
-        names = block["set"].combine_chunks().filter(chosen).dictionary_encode()
-        matrix = np.zeros((len(names.dictionary), len(member.dictionary)), np.float32)
-        matrix[names.indices.to_numpy(), member.indices.filter(chosen).to_numpy()] = 1
-        return names.dictionary, matrix
+        left_names, left = incidence("on_left", block["weight"].to_numpy())
+        right_names, right = incidence("on_right", np.ones(len(block)))
+        shared = left @ right.T
+        if block["low"][0] == block["high"][0]:
+            shared = np.triu(shared, 1)
+        i, j = np.nonzero(shared)
+        return pa.table({"left": left_names.take(i), "right": right_names.take(j), "shared": shared[i, j]})
 
-    (left_names, left), (right_names, right) = incidence("on_left"), incidence("on_right")
-    shared = left @ right.T
-    if pc.equal(block["low"][0], block["high"][0]).as_py():
-        shared = np.triu(shared, 1)
-    i, j = np.nonzero(shared)
-    return pa.table({"left": left_names.take(i), "right": right_names.take(j), "shared": shared[i, j].astype(np.int64)})
+    return multiply

@@ -57,6 +57,11 @@ def device_minutes() -> Column:
     return F.sum(F.bit_count("minutes"))
 
 
+def channel_minutes(events: DataFrame) -> DataFrame:
+    """Per `mac` and `channel`, the number of `minutes` in which the device showed it."""
+    return minute_masks(events).groupBy("mac", "channel").agg(device_minutes().alias("minutes"))
+
+
 def each_minute(masks: DataFrame) -> DataFrame:
     """One row per set bit of `minutes`, with its position as `minute` and its time as `window_start`."""
     return (
