@@ -4,8 +4,9 @@ import argparse
 import inspect
 
 from viewtally.catalogue import reports
+from viewtally.plans.built_in import JOBS
 from viewtally.plans.config import Config, ConfigError
-from viewtally.plans.jobs import JOBS, complete_jobs, find_job
+from viewtally.plans.jobs import complete_jobs, find_job
 from viewtally.session import create_session
 
 
@@ -21,20 +22,25 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="compute one report over a data folder")
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--data", required=True, help="the folder that holds the tables")
-    report.add_argument("--output", help="a new folder for the result as Parquet; without it, the first rows are shown")
+    report.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
     return parser
 
 
+def _print_catalogue() -> None:
+    print("Jobs, with what they read and write and their default settings:")
+    for name, job in JOBS.items():
+        settings = "".join(f"  {key}={value}" for key, value in job.defaults.items())
+        print(f"  {name:28}{inspect.getdoc(job.start)}{settings}")
+    print("Reports:")
+    for name, report in reports().items():
+        print(f"  {name:28}{inspect.getdoc(report).splitlines()[0]}")
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        print("Jobs, with their default settings:")
-        for name, job in JOBS.items():
-            print(f"  {name:28}{', '.join(f'{key}={value}' for key, value in job.defaults.items())}")
-        print("Reports:")
-        for name, report in reports().items():
-            print(f"  {name:28}{inspect.getdoc(report).splitlines()[0]}")
+        _print_catalogue()
     elif options.command == "job":
         try:
             config = Config.from_file(options.config)

@@ -1,18 +1,18 @@
 """Audiences without the boxes that only seem to be watched: idle ones, and those hopping past."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import MINUTE_MS, floor_div, floor_time
 from viewtally.operators.decoding import decode_json, json_fault
-from viewtally.operators.ordered import TIME_BLOCK_MS
-from viewtally.schemas import RECORD_ID
+from viewtally.operators.dedup import EVENT_ORDER
+from viewtally.operators.ordered import Order, in_order
 from viewtally.sources import logs
 
 IDLE_AFTER_MS = 10 * MINUTE_MS
 
 _MINUTE_US = MINUTE_MS * 1000
-_BLOCK_US = TIME_BLOCK_MS * 1000
 
 
 def active_audience(raw_events: DataFrame, idle_after_ms: int = IDLE_AFTER_MS) -> DataFrame:
@@ -41,36 +41,35 @@ def active_audience(raw_events: DataFrame, idle_after_ms: int = IDLE_AFTER_MS) -
 def attributed_audience(events: DataFrame) -> DataFrame:
     """Per channel and minute, the devices that showed it for longer than any other channel.
 
-    An event holds until the device's next one, for a minute at most. So each block of time can be
-    worked out on its own, given the events of the minute before it, and a hot device is spread
-    over all blocks.
+    An event holds until the device's next one, for a minute at most. Ties go to the first channel by name.
     """
-    start, end, block = F.col("start"), F.col("end"), F.col("block")
-    # Of a device's events with the same time, only the last in the log shows anything.
-    shown = (
-        events.where(F.col("mac").isNotNull())
-        .groupBy("mac", F.unix_micros("event_ts").alias("start"))
-        .agg(F.max_by("group_id", F.struct(*RECORD_ID)).alias("channel"))
-    )
-    blocks = F.sequence(floor_div(start, _BLOCK_US), floor_div(start + _MINUTE_US - 1, _BLOCK_US))
-    next_start = F.lead("start").over(Window.partitionBy("mac", "block").orderBy("start"))
+    rows = events.where(F.col("mac").isNotNull()).select("mac", *EVENT_ORDER, F.col("group_id").alias("channel"))
+    window_start = F.timestamp_micros(F.col("minute") * _MINUTE_US).alias("window_start")
+    credited = in_order(rows, ["mac"], EVENT_ORDER, _longest_shown)
+    return credited.groupBy("channel", window_start).agg(F.count("*").alias("audience"))
+
+
+def _longest_shown(rows: DataFrame, order: Order) -> DataFrame:
+    """One row per device and `minute`, with the `channel` that it is credited to."""
+    start, end, minute = F.col("start"), F.col("end"), F.col("minute")
     spans = (
-        shown.withColumn("block", F.explode(blocks))
-        .withColumn("end", F.least(next_start, start + _MINUTE_US, (block + 1) * _BLOCK_US))
-        .withColumn("start", F.greatest(start, block * _BLOCK_US))
-        .where(F.col("channel").isNotNull() & (end > start))
+        order.with_next(rows, "event_ts")
+        .withColumn("start", F.unix_micros("event_ts"))
+        .withColumn("end", F.least(F.unix_micros("next.event_ts"), start + _MINUTE_US))
+        .select("mac", "channel", "start", "end", floor_div(start, _MINUTE_US).alias("minute"))
     )
-    minute_start = F.col("minute") * _MINUTE_US
-    overlap = F.least(end, minute_start + _MINUTE_US) - F.greatest(start, minute_start)
-    # Keeping the block among the keys lets both aggregates reuse the window's shuffle.
-    credited = (
-        spans.withColumn("minute", F.explode(F.sequence(floor_div(start, _MINUTE_US), floor_div(end - 1, _MINUTE_US))))
-        .groupBy("mac", "block", "minute", "channel")
-        .agg((-F.sum(overlap)).alias("negated_time"))
-        .groupBy("mac", "block", "minute")
-        .agg(F.min(F.struct("negated_time", "channel"))["channel"].alias("channel"))
+    # A span lies in its own minute, and perhaps partly in the next.
+    border = (minute + 1) * _MINUTE_US
+    parts = F.stack(F.lit(2), minute, F.least(end, border) - start, minute + 1, end - border).alias("minute", "shown")
+    return (
+        spans.select("mac", "channel", parts)
+        .where(F.col("channel").isNotNull() & (F.col("shown") > 0))
+        .groupBy("mac", "minute", "channel")
+        .agg(F.sum("shown").alias("shown"))
+        .groupBy(*hash_first("mac", "minute"))
+        .agg(F.min(F.struct(-F.col("shown"), "channel")).alias("longest"))
+        .select("minute", "longest.channel")
     )
-    return credited.groupBy("channel", F.timestamp_micros(minute_start).alias("window_start")).agg(F.count("*").alias("audience"))
 
 
 def run_active_audience(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,37 +9,35 @@ from pyspark.sql import functions as F
 
 from viewtally import schemas
 from viewtally.functions.text import audience_message, audience_message_fields
-from viewtally.functions.time import DAY_MS, floor_time
 from viewtally.operators.lateness import Windowing, with_lateness
+from viewtally.operators.viewing import count_by_minute, masks_of, on_a_channel
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
 
 MINUTES = Windowing()
 
 
-def on_a_channel(events: DataFrame) -> DataFrame:
-    return events.where(F.col("group_id").isNotNull())
-
-
 def judged_events(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """The events on a `channel`, each with its `window_start` and whether it is `late` and `closed`."""
-    return with_lateness(on_a_channel(events), windowing).withColumnRenamed("group_id", "channel")
+    return with_lateness(on_a_channel(events), windowing)
 
 
-def count_devices(windowed: DataFrame) -> DataFrame:
-    """Count in two steps, so that a popular channel's devices are spread over all tasks."""
-    viewers = windowed.select("channel", "window_start", "mac").distinct()
-    return viewers.groupBy("channel", "window_start").agg(F.count("*").alias("audience"))
+def count_devices(rows: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
+    """Per `channel` and `window_start`, the distinct devices as `audience`.
+
+    Repeats are removed per device first, which spreads a popular channel over all tasks.
+    """
+    return count_by_minute(masks_of(rows, minute_ms=windowing.size_ms), "channel", minute_ms=windowing.size_ms)
 
 
 def running_audience(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """The audience of every window, including those that are still open."""
-    return count_devices(judged_events(events, windowing).where(~F.col("late")))
+    return count_devices(judged_events(events, windowing).where(~F.col("late")), windowing)
 
 
 def final_audience(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """The audience of the closed windows, which no later event can change."""
-    counts = count_devices(judged_events(events, windowing).where(F.col("closed") & ~F.col("late")))
+    counts = count_devices(judged_events(events, windowing).where(F.col("closed") & ~F.col("late")), windowing)
     return counts.select("channel", "window_start", windowing.end("window_start").alias("window_end"), "audience")
 
 
@@ -86,27 +84,6 @@ def publish_audience(events: DataFrame, output: Dataset, windowing: Windowing =
     output.append_new(rows, ["channel" if "channel" in rows.columns else "record_key", "window_start"])
 
 
-def request_periods(requests: DataFrame, periods: DataFrame, period_ms: int) -> DataFrame:
-    """Pair each request with those of its channel's `period_start` values that its range touches.
-
-    This turns a range join into an equi-join on (channel, period), and a request for all of time
-    costs no more than the periods that exist.
-    """
-    wanted = requests.where(F.col("from_ts") <= F.col("to_ts")).withColumnRenamed("group_id", "channel")
-    touched = F.col("period_start").between(floor_time("from_ts", period_ms), F.col("to_ts"))
-    return wanted.join(periods.select("channel", "period_start").distinct(), "channel").where(touched)
-
-
-def look_up(audience: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the windows of its channel that start between `from_ts` and `to_ts`, both included."""
-    windows = audience.withColumn("period_start", floor_time("window_start", DAY_MS))
-    return (
-        windows.join(request_periods(requests, windows, DAY_MS), ["channel", "period_start"])
-        .where(F.col("window_start").between(F.col("from_ts"), F.col("to_ts")))
-        .select("request_id", "window_start", "channel", "audience")
-    )
-
-
 def _published(spark: SparkSession, data_dir: str, schema: str) -> DataFrame:
     output = new_output(spark, "audience", schema)
     publish_audience(logs.events(spark, data_dir), output)
@@ -126,8 +103,3 @@ def run_audience_structured(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_window_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events of each channel and minute, on time and late."""
     return event_counts(logs.events(spark, data_dir))
-
-
-def run_audience_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the stored requests for a channel's audience over a range of minutes."""
-    return look_up(running_audience(logs.events(spark, data_dir)), logs.read(spark, data_dir, logs.AUDIENCE_REQUESTS))

@@ -1,15 +1,17 @@
 """What the grace period costs, and how to repair the published audiences afterwards."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import schemas
-from viewtally.audience.counts import MINUTES, judged_events, on_a_channel
+from viewtally.audience.counts import MINUTES, judged_events
 from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, millis_between
-from viewtally.operators.dedup import records
+from viewtally.operators.dedup import collapse_floods, records
 from viewtally.operators.lateness import Windowing, closing_offsets, is_late, with_stream_time
+from viewtally.operators.lookup import Lookup
+from viewtally.operators.viewing import MINUTES_PER_HOUR, each_minute, minute_bit, on_a_channel
 from viewtally.session import Scratch, checkpoint, new_folder
 from viewtally.sources import logs
 from viewtally.sources.tables import KeyedTable
@@ -20,10 +22,39 @@ WINDOW = ["channel", "window_start"]
 
 
 def late_events(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
-    """The records that the audience count drops, with the stream time they met and how far past the deadline it was."""
+    """The records that the audience count drops, with the stream time they met and by how much they missed."""
+    used = events.where(F.col("group_id").isNotNull()).select(*schemas.RECORD_ID, "event_ts", "group_id", "mac")
     deadline = windowing.deadline(windowing.start("event_ts"))
-    timed = with_stream_time(records(on_a_channel(events), "event_ts", "group_id", "mac"))
-    return timed.where(deadline <= F.col("stream_time")).withColumn("missed_by_ms", millis_between(deadline, "stream_time"))
+    # A record's own time is before its deadline, so all its copies are judged alike and can be dropped afterwards.
+    late = with_stream_time(collapse_floods(used).drop("copies")).where(deadline <= F.col("stream_time")).distinct()
+    return late.withColumn("missed_by_ms", millis_between(deadline, "stream_time"))
+
+
+def early_closures(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
+    """The records that closed a window too soon, and how many punctual records each has cost.
+
+    One box whose clock runs ahead moves the stream time of its whole partition. A record is
+    punctual if it arrived before its window's deadline, so only such a jump can have made it late.
+    """
+    used = on_a_channel(events).withColumn("window_start", windowing.start("event_ts"))
+    closings, closer = closing_offsets(used, windowing.size_ms, [windowing.grace_ms]), f"closed_at_{windowing.grace_ms}"
+    punctual = F.col("arrived_at") < windowing.deadline("window_start")
+    losses = (
+        records(closings.join(used).where(is_late(windowing.grace_ms) & punctual), closer, "channel")
+        .groupBy("log_partition", F.col(closer).alias("log_offset"))
+        .agg(F.count("*").alias("dropped_events"), F.count_distinct("channel").alias("channels"))
+    )
+    closers = Lookup(losses, schemas.RECORD_ID).join(used)
+    ahead = closers.withColumn("ahead_ms", millis_between("arrived_at", "event_ts"))
+    return records(ahead, "event_ts", "mac", "ahead_ms", "dropped_events", "channels")
+
+
+def _masks_by(judged: DataFrame, window_ms: int, conditions: Mapping[str, Column]) -> DataFrame:
+    """Per channel, device and period: the mask of all its windows, and one of those in which each condition held."""
+    bit = minute_bit("event_ts", minute_ms=window_ms)
+    period = floor_time("event_ts", MINUTES_PER_HOUR * window_ms).alias("period_start")
+    masks = [F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in conditions.items()]
+    return judged.groupBy("channel", "mac", period).agg(F.bit_or(bit).alias("minutes"), *masks)
 
 
 def grace_costs(
@@ -31,38 +62,40 @@ def grace_costs(
 ) -> DataFrame:
     """Per grace period, the records it would drop and the viewers that would go uncounted.
 
-    A record that misses one grace period misses every shorter one, so a single number per record,
-    how many of the candidates it misses, answers for all of them in one pass.
+    All candidates are judged in the same passes over the log. Only the late records are told apart
+    by their id; the viewers are counted on masks.
     """
-    graces = sorted(set(graces_seconds))
-    graces_ms = [Windowing(window_ms, grace * SECOND_MS).grace_ms for grace in graces]
+    graces = {f"grace_{seconds}": seconds for seconds in sorted(set(graces_seconds))}
+    graces_ms = [Windowing(window_ms, seconds * SECOND_MS).grace_ms for seconds in graces.values()]
     used = on_a_channel(events).withColumn("window_start", floor_time("event_ts", window_ms))
-    missed = sum(is_late(grace).cast("int") for grace in graces_ms)
-    judged = closing_offsets(used, window_ms, graces_ms).join(used).withColumn("missed", missed)
-
-    # Only late records have to be told apart; all the others collapse into one row per viewer.
-    late_id = F.when(F.col("missed") > 0, F.struct(*schemas.RECORD_ID))
-    distinct = judged.select("group_id", "window_start", "mac", "missed", late_id).distinct()
-    levels = range(len(graces))
-    viewers = distinct.groupBy("group_id", "window_start", "mac").agg(
-        F.min("missed").alias("lost"), *[F.count_if(F.col("missed") > i).alias(f"late_{i}") for i in levels]
+    misses = dict(zip(graces, map(is_late, graces_ms), strict=True))
+    judged = closing_offsets(used, window_ms, graces_ms).join(used, "left").withColumns(misses)
+
+    def per_grace(totals: DataFrame, **figures: Callable[[str], Column]) -> DataFrame:
+        rows = [
+            F.struct(F.lit(seconds).alias("grace_seconds"), *[figures[name](grace).alias(name) for name in figures])
+            for grace, seconds in graces.items()
+        ]
+        return totals.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+    late = per_grace(records(judged.where(is_late(graces_ms[0])), *graces), late_events=F.count_if)
+    lost = {grace: F.col("minutes") - F.col(grace) for grace in graces}
+    periods = (
+        _masks_by(judged, window_ms, {grace: ~F.col(grace) for grace in graces})
+        .groupBy("channel", "period_start")
+        .agg(
+            F.sum(F.bit_count("minutes")).alias("viewers"),
+            *[F.sum(F.bit_count(mask)).alias(f"{grace}_viewers") for grace, mask in lost.items()],
+            *[F.bit_count(F.bit_or(mask)).alias(f"{grace}_windows") for grace, mask in lost.items()],
+        )
     )
-    windows = viewers.groupBy("group_id", "window_start").agg(
-        F.count("*").alias("viewers"),
-        *[F.sum(f"late_{i}").alias(f"late_{i}") for i in levels],
-        *[F.count_if(F.col("lost") > i).alias(f"lost_{i}") for i in levels],
+    uncounted = per_grace(
+        periods,
+        lost_viewers=lambda grace: F.zeroifnull(F.sum(f"{grace}_viewers")),
+        windows_affected=lambda grace: F.zeroifnull(F.sum(f"{grace}_windows")),
+        lost_share=lambda grace: F.sum(f"{grace}_viewers") / F.sum("viewers"),
     )
-    costs = [
-        F.struct(
-            F.lit(grace).alias("grace_seconds"),
-            F.coalesce(F.sum(f"late_{i}"), F.lit(0)).alias("late_events"),
-            F.coalesce(F.sum(f"lost_{i}"), F.lit(0)).alias("lost_viewers"),
-            F.count_if(F.col(f"lost_{i}") > 0).alias("windows_affected"),
-            (F.sum(f"lost_{i}") / F.sum("viewers")).alias("lost_share"),
-        )
-        for i, grace in enumerate(graces)
-    ]
-    return windows.agg(F.array(*costs).alias("costs")).select(F.inline("costs"))
+    return late.join(uncounted, "grace_seconds")
 
 
 def audience_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -77,8 +110,9 @@ def audience_table(spark: SparkSession, location: str) -> KeyedTable:
 def recount(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """Per closed window, its devices `on_time` and its devices `in_all`, late events included."""
     closed = judged_events(events, windowing).where("closed")
-    viewers = closed.groupBy(*WINDOW, "mac").agg(F.bool_or(~F.col("late")).alias("on_time"))
-    return viewers.groupBy(*WINDOW).agg(F.count_if("on_time").alias("on_time"), F.count("*").alias("in_all"))
+    viewers = each_minute(_masks_by(closed, windowing.size_ms, {"in_time": ~F.col("late")}), windowing.size_ms)
+    on_time = F.count_if(F.bit_get("in_time", "minute") == 1)
+    return viewers.groupBy(*WINDOW).agg(on_time.alias("on_time"), F.count("*").alias("in_all"))
 
 
 def backfill(published: KeyedTable, recounted: DataFrame) -> DataFrame:
@@ -97,6 +131,11 @@ def run_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_events(logs.events(spark, data_dir))
 
 
+def run_early_closures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the records whose timestamp made other, punctual events miss their window."""
+    return early_closures(logs.events(spark, data_dir))
+
+
 def run_grace_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare grace periods from none to five minutes."""
     return grace_costs(logs.events(spark, data_dir))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import join_members, split_members
-from viewtally.functions.time import MINUTE_MS, floor_time
-from viewtally.operators.viewing import viewing, viewing_days
+from viewtally.functions.time import MINUTE_MS
+from viewtally.operators.viewing import each_minute, masks_of, viewing, viewing_days
 from viewtally.sources import logs
 
 
@@ -15,10 +15,10 @@ def window_members(events: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     A result row holds a whole set by definition. Repeats are removed first, across all tasks, so
     that no task gathers more than it has to write.
     """
-    viewers = viewing(events).select("channel", floor_time("event_ts", window_ms).alias("window_start"), "mac").distinct()
-    return viewers.groupBy("channel", "window_start").agg(
-        F.count("*").alias("n_members"), join_members(F.collect_list("mac")).alias("members")
-    )
+    viewers = each_minute(masks_of(viewing(events), minute_ms=window_ms), window_ms)
+    sets = viewers.groupBy("window_start", "channel").agg(F.collect_list("mac").alias("macs"))
+    size = F.size("macs").cast("bigint").alias("n_members")
+    return sets.select("channel", "window_start", size, join_members(F.col("macs")).alias("members"))
 
 
 def expand_sets(device_sets: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def segment_reach(events: DataFrame, device_sets: DataFrame) -> DataFrame:
     """Per target group, channel and day, how many of the group's devices watched."""
     members = segment_members(device_sets).distinct()
     sizes = members.groupBy("segment").agg(F.count("*").alias("segment_size"))
-    reach = viewing_days(events).join(members, "mac").groupBy("segment", "channel", "event_day").agg(F.count("*").alias("reach"))
+    watching = viewing_days(events).join(members, "mac")
+    reach = watching.groupBy("segment", "channel", "event_day").agg(F.count("*").alias("reach"))
     return reach.join(sizes, "segment").withColumn("penetration", F.col("reach") / F.col("segment_size"))
 
 

@@ -7,28 +7,31 @@ period only ever see rows that the line-up and the calendar bound.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.audience.counts import request_periods
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_time, period_index, shift, utc_day
 from viewtally.operators.viewing import (
     MINUTES_PER_HOUR,
     count_by_minute,
     device_minutes,
     each_minute,
+    each_of,
     merge_masks,
     minute_masks,
+    viewing,
 )
 from viewtally.sources import logs
 
 
 def rollup(events: DataFrame) -> DataFrame:
     """Reach and minutes per hour, per day and in total, for each channel and (null) for all together."""
-    per_channel, all_channels = ["channel", "mac", "period_start"], ["mac", "period_start"]
-    hours = (
-        minute_masks(events)
-        .groupingSets([per_channel, all_channels], *per_channel)
-        .agg(F.bit_or("minutes").alias("minutes"))
-    )
-    starts = {"hour": F.col("period_start"), "day": floor_time("period_start", DAY_MS), "total": F.lit(None).cast("timestamp")}
+    # With a device's masks in one place, only the final sums need another shuffle.
+    masks = minute_masks(events).repartition("mac").withColumn("channel", F.explode(F.array("channel", F.lit(None))))
+    hours = merge_masks(masks, "channel", "mac")
+    starts = {
+        "hour": F.col("period_start"),
+        "day": floor_time("period_start", DAY_MS),
+        "total": F.lit(None).cast("timestamp"),
+    }
     periods = [F.struct(F.lit(grain).alias("grain"), start.alias("period_start")) for grain, start in starts.items()]
     devices = (
         hours.select("channel", "mac", "minutes", F.inline(F.array(*periods)))
@@ -76,7 +79,8 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("audience")).alias("negated"), "window_start"))
     peaks = (
         count_by_minute(masks, "channel")
-        .groupBy("channel", utc_day("window_start").alias("event_day"))
+        .withColumn("event_day", utc_day("window_start"))
+        .groupBy(*hash_first("channel", "event_day"))
         .agg(best["window_start"].alias("window_start"), F.max("audience").alias("peak_audience"))
     )
     watching = count_by_minute(merge_masks(masks, "mac")).withColumnRenamed("audience", "all_devices")
@@ -90,40 +94,6 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     )
 
 
-def slot_ratings(events: DataFrame, requests: DataFrame) -> DataFrame:
-    """Reach, average and peak audience of each requested slot: the minutes that start within its range."""
-    asked = requests.where(F.col("group_id").isNotNull() & (F.col("from_ts") <= F.col("to_ts")))
-    first_minute = -period_index(F.timestamp_micros(-F.unix_micros("from_ts")), MINUTE_MS)
-    last_minute = period_index("to_ts", MINUTE_MS)
-    slot = ["channel", "from_ts", "to_ts"]
-
-    masks = minute_masks(events)
-    # Requests for the same slot share the work.
-    slot_hours = request_periods(asked.drop("request_id").distinct(), masks, HOUR_MS)
-    hour = period_index("period_start", MINUTE_MS)
-    wanted = _bits_below(last_minute - hour + 1).bitwiseAND(F.bitwise_not(_bits_below(first_minute - hour)))
-    watched = (
-        masks.join(slot_hours.withColumn("wanted", wanted), ["channel", "period_start"])
-        .select(*slot, "mac", "period_start", F.col("minutes").bitwiseAND(F.col("wanted")).alias("minutes"))
-        .where(F.col("minutes") != 0)
-    )
-    reach = watched.groupBy(*slot).agg(F.count_distinct("mac").alias("reach"))
-    by_minute = count_by_minute(watched, *slot)
-    totals = by_minute.groupBy(*slot).agg(F.sum("audience").alias("device_minutes"), F.max("audience").alias("peak_audience"))
-    return (
-        asked.withColumnRenamed("group_id", "channel")
-        .join(reach.join(totals, slot), slot, "left")
-        .select("request_id", (last_minute - first_minute + 1).alias("n_minutes"), "reach", "device_minutes", "peak_audience")
-        .fillna(0)
-        .withColumn("avg_audience", F.try_divide("device_minutes", "n_minutes"))
-    )
-
-
-def _bits_below(position: Column) -> Column:
-    clipped = F.greatest(F.lit(0), F.least(position, F.lit(MINUTES_PER_HOUR))).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), clipped) - 1
-
-
 def flow(events: DataFrame) -> DataFrame:
     """Per channel and minute: who stayed, who came and went, and whether from or to another channel."""
     minutes, nothing = F.col("minutes"), F.lit(0).cast("bigint")
@@ -145,7 +115,9 @@ def flow(events: DataFrame) -> DataFrame:
         .withColumns({f"any_{when}": F.bit_or(when).over(device_hour) for when in ("now", "before")})
         .withColumn("minutes", F.col("now").bitwiseOR(F.col("before")))
     )
-    now, before, any_now, any_before = (F.bit_get(mask, "minute") == 1 for mask in ("now", "before", "any_now", "any_before"))
+    now, before, any_now, any_before = (
+        F.bit_get(mask, "minute") == 1 for mask in ("now", "before", "any_now", "any_before")
+    )
     return (
         each_minute(masks)
         .groupBy("channel", "window_start")
@@ -164,13 +136,13 @@ def drop_alerts(events: DataFrame, baseline_minutes: int = 5, min_baseline: int
 
     Each minute hands its audience on to those that follow it, so a minute without any events is judged too.
     """
-    masks = minute_masks(events)
-    log_end = masks.select(F.max("last_seen")).scalar()
+    log_end = viewing(events).select(F.max("event_ts")).scalar()
     ahead = F.col("ahead")
     judged = F.timestamp_millis(F.unix_millis("window_start") + ahead * MINUTE_MS).alias("window_start")
     minutes = (
-        count_by_minute(masks, "channel")
-        .withColumn("ahead", F.explode(F.lit(list(range(baseline_minutes + 1)))))
+        count_by_minute(minute_masks(events), "channel")
+        .repartition("channel")
+        .withColumn("ahead", each_of(baseline_minutes + 1))
         .groupBy("channel", judged)
         .agg(
             F.sum(F.when(ahead == 0, F.col("audience")).otherwise(0)).alias("audience"),
@@ -204,11 +176,6 @@ def run_peak_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_peaks(logs.events(spark, data_dir))
 
 
-def run_slot_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate the requested time slots, such as programmes or advert breaks."""
-    return slot_ratings(logs.events(spark, data_dir), logs.read(spark, data_dir, logs.AUDIENCE_REQUESTS))
-
-
 def run_audience_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each channel's change in audience from minute to minute."""
     return flow(logs.events(spark, data_dir))

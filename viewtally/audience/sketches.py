@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.audience.members import segment_members
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import HOUR_MS, floor_time, utc_day
-from viewtally.operators.viewing import viewing
+from viewtally.operators.viewing import each_of, viewing
 from viewtally.session import new_folder, parallelism
 from viewtally.sources import logs
 from viewtally.sources.tables import KeyedTable
@@ -24,8 +25,13 @@ def _device() -> Column:
 def estimated_audience(events: DataFrame, period_ms: int = HOUR_MS) -> DataFrame:
     """Per channel and `period_start`, about how many devices watched."""
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(_device(), SKETCH_BITS))
-    periods = viewing(events).groupBy("channel", floor_time("event_ts", period_ms).alias("period_start"))
-    return periods.agg(estimate.alias("audience_estimate"))
+    return (
+        viewing(events)
+        .withColumn("period_start", floor_time("event_ts", period_ms))
+        .groupBy(*hash_first("channel", "period_start"))
+        .agg(estimate.alias("audience_estimate"))
+        .select("channel", "period_start", "audience_estimate")
+    )
 
 
 class ReachSummaries:
@@ -40,17 +46,18 @@ class ReachSummaries:
 
     def add(self, events: DataFrame) -> None:
         """Add a new day, or late events of an old one. Adding the same events again changes nothing."""
-        days = viewing(events).groupBy("channel", utc_day("event_ts").alias("event_day"))
+        days = viewing(events).withColumn("event_day", utc_day("event_ts")).groupBy(*hash_first("channel", "event_day"))
         self._table.upsert(days.agg(F.hll_sketch_agg(_device(), SKETCH_BITS).alias("devices")))
 
     def rolling_reach(self, days: int = 7) -> DataFrame:
         """Per stored day, the reach of that day and of the `days` days that end with it."""
         own_day = F.when(F.col("ahead") == 0, F.hll_sketch_estimate("devices"))
+        all_days = F.hll_sketch_estimate(F.hll_union_agg("devices"))
         return (
             self._table.read()
-            .withColumn("ahead", F.explode(F.lit(list(range(days)))))
+            .withColumn("ahead", each_of(days))
             .groupBy("channel", F.date_add("event_day", F.col("ahead")).alias("event_day"))
-            .agg(F.max(own_day).alias("reach_1d"), F.hll_sketch_estimate(F.hll_union_agg("devices")).alias(f"reach_{days}d"))
+            .agg(F.max(own_day).alias("reach_1d"), all_days.alias(f"reach_{days}d"))
             .where(F.col("reach_1d").isNotNull())
         )
 
@@ -63,12 +70,13 @@ def estimated_segment_reach(events: DataFrame, device_sets: DataFrame) -> DataFr
     """
     lanes = parallelism(events.sparkSession)
     sketch = F.theta_sketch_agg(_device(), SKETCH_BITS)
-    channels = viewing(events).groupBy("channel").agg(sketch.alias("watching"))
+    channels = viewing(events).groupBy(*hash_first("channel")).agg(sketch.alias("watching"))
     segments = segment_members(device_sets).groupBy("segment").agg(sketch.alias("targeted"))
+    in_both = F.theta_sketch_estimate(F.theta_intersection("watching", "targeted"))
     return (
         channels.withColumn("lane", F.pmod(F.hash("channel"), F.lit(lanes)))
-        .join(segments.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).hint("shuffle_hash"), "lane")
-        .select("segment", "channel", F.theta_sketch_estimate(F.theta_intersection("watching", "targeted")).alias("reach_estimate"))
+        .join(segments.withColumn("lane", each_of(lanes)).hint("shuffle_hash"), "lane")
+        .select("segment", "channel", in_both.alias("reach_estimate"))
     )
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import MINUTE_MS, period_index, shift, utc_day
-from viewtally.operators.dedup import EVENT_ORDER, records
+from viewtally.operators.dedup import EVENT_ORDER
+from viewtally.operators.skew import in_one_shuffle
 from viewtally.operators.viewing import viewing
 from viewtally.sources import logs
 
@@ -12,32 +14,36 @@ SESSION_GAP_MS = 10 * MINUTE_MS
 
 
 def viewing_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Cut each device's events wherever it is silent for more than `gap_ms`.
+    """Cut each device's events wherever it is silent for more than `gap_ms`."""
+    rows = viewing(events).select("mac", *EVENT_ORDER, "channel")
+    return in_one_shuffle(rows, ["mac"], lambda devices: _sessions(devices.distinct(), gap_ms))
 
-    No session can end inside a period as short as the gap. So events are first folded into one
-    span per device, channel and period, and only those spans are put in order; the line-up and the
-    calendar bound their number, even for a hot device.
+
+def _sessions(records: DataFrame, gap_ms: int) -> DataFrame:
+    """No session can end inside a period as short as the gap.
+
+    So records are first folded into one span per device, channel and period, and only those spans
+    are put in order. The line-up and the calendar bound their number, even for a hot device.
     """
     position = F.struct(*EVENT_ORDER)
-    spans = (
-        records(viewing(events), "event_ts", "mac", "channel")
-        .groupBy("mac", "channel", period_index("event_ts", gap_ms))
-        .agg(F.count("*").alias("n_events"), F.min(position).alias("first"), F.max(position).alias("last"))
+    spans = records.groupBy(*hash_first("mac", "channel", period_index("event_ts", gap_ms))).agg(
+        F.count("*").alias("n_events"), F.min(position).alias("first"), F.max(position).alias("last")
     )
-    in_order = Window.partitionBy("mac").orderBy("first")
+    in_order = Window.partitionBy(*hash_first("mac")).orderBy("first")
     heard_until = F.max("last.event_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_session = F.coalesce(F.col("first.event_ts") > shift(heard_until, gap_ms), F.lit(True))
     return (
         spans.withColumn("start", F.when(starts_session, F.col("first.event_ts")))
         .withColumn("session_start", F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("mac", "session_start")
+        .groupBy(*hash_first("mac", "session_start"))
         .agg(
             F.max("last.event_ts").alias("session_end"),
             F.sum("n_events").alias("n_events"),
-            F.count_distinct("channel").alias("n_channels"),
+            F.size(F.collect_set("channel")).cast("bigint").alias("n_channels"),
             F.min_by("channel", "first").alias("first_channel"),
             F.max_by("channel", "last").alias("last_channel"),
         )
+        .select("mac", "session_start", "session_end", "n_events", "n_channels", "first_channel", "last_channel")
     )
 
 

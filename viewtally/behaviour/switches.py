@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.time import MINUTE_MS, shift
 from viewtally.operators.communities import communities
-from viewtally.operators.dedup import EVENT_ORDER, records
-from viewtally.operators.ordered import time_block, with_previous
+from viewtally.operators.dedup import EVENT_ORDER
+from viewtally.operators.ordered import Order, in_order
 from viewtally.operators.pagerank import pagerank
 from viewtally.operators.viewing import viewing
 from viewtally.sources import logs
@@ -15,21 +15,27 @@ SWITCH_WITHIN_MS = 10 * MINUTE_MS
 
 
 def switches(events: DataFrame, within_ms: int = SWITCH_WITHIN_MS) -> DataFrame:
-    """One row per switch: `mac`, `from_channel`, `to_channel`, and the `event_ts` of the later event."""
-    steps = with_previous(
-        records(viewing(events), "event_ts", "mac", "channel"), ["mac"], EVENT_ORDER, time_block("event_ts"), ["channel"]
-    )
-    switched = (F.col("previous.channel") != F.col("channel")) & (F.col("event_ts") <= shift("previous.event_ts", within_ms))
-    return steps.where(switched).select(
-        "mac", F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"), "event_ts"
-    )
+    """One row per switch: `mac`, `from_channel` and `to_channel`."""
+
+    def changes(rows: DataFrame, order: Order) -> DataFrame:
+        return (
+            order.with_previous(rows, "event_ts", "channel")
+            .where(F.col("previous.channel") != F.col("channel"))
+            .where(F.col("event_ts") <= shift("previous.event_ts", within_ms))
+            .select("mac", F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
+        )
+
+    return in_order(viewing(events).select("mac", *EVENT_ORDER, "channel"), ["mac"], EVENT_ORDER, changes)
 
 
 def switch_counts(events: DataFrame) -> DataFrame:
     """Per ordered pair of channels: the switches, the devices that made them, and their share of all that leave."""
-    pair = ["from_channel", "to_channel"]
-    counts = switches(events).groupBy(*pair).agg(F.count("*").alias("switches"), F.count_distinct("mac").alias("devices"))
-    return counts.withColumn("share", F.col("switches") / F.sum("switches").over(Window.partitionBy("from_channel")))
+    return (
+        switches(events)
+        .groupBy("from_channel", "to_channel")
+        .agg(F.count("*").alias("switches"), F.count_distinct("mac").alias("devices"))
+        .withColumn("share", F.col("switches") / F.sum("switches").over(Window.partitionBy("from_channel")))
+    )
 
 
 def switch_graph(events: DataFrame) -> DataFrame:

@@ -12,20 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
 from viewtally.clients.table import client_table, keyed
-from viewtally.functions.avro import encode_message
 from viewtally.functions.time import MINUTE_MS
+from viewtally.operators.as_of import as_of
 from viewtally.operators.dedup import LOG_ORDER, records
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.ordered import as_of
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
-from viewtally.sources.replay import replay
+from viewtally.sources.framed import AvroDataset, in_hexadecimal
 from viewtally.sources.tables import conform
 from viewtally.streaming.runner import Run, new_run
 
-ENRICHED_SCHEMA_ID = 42
-ENRICHED_MESSAGES = "log_partition int, log_offset bigint, record_key string, message binary"
-
 
 def load_clients(client_log: DataFrame) -> Lookup:
     return Lookup(client_table(client_log), ["mac"])
@@ -45,61 +41,53 @@ def _enriched(matched: DataFrame) -> DataFrame:
     return conform(matched.withColumns(columns), schemas.ENRICHED_EVENTS)
 
 
-def as_avro_messages(enriched: DataFrame, schema_id: int = ENRICHED_SCHEMA_ID) -> DataFrame:
-    message = encode_message(schema_id, [F.col("clientmac"), F.col("iptvmac"), F.col("clientid")])
-    return enriched.select(*schemas.RECORD_ID, "record_key", message.alias("message"))
-
-
 def start_enrich(
     events: DataFrame, client_log: Dataset, output: Dataset, run: Run, refresh_ms: int = MINUTE_MS
 ) -> StreamingQuery:
-    """Enrich the stream `events`. The client table is loaded before the first event, and again once it is `refresh_ms` old."""
-    spark = events.sparkSession
-    output.create(spark)
+    """Enrich the stream `events`. The client table is loaded before the first event, and again every `refresh_ms`."""
     clients, loaded_at = None, 0.0
 
-    def enrich_batch(batch: DataFrame, label: str) -> None:
+    def with_clients(batch: DataFrame) -> DataFrame:
         nonlocal clients, loaded_at
         if clients is None or (time.monotonic() - loaded_at) * 1000 >= refresh_ms:
-            clients, loaded_at = load_clients(client_log.read(spark)), time.monotonic()
-        output.append(enrich(batch, clients), label)
+            clients, loaded_at = load_clients(client_log.read(events.sparkSession)), time.monotonic()
+        return enrich(batch, clients)
 
-    return run.each_batch(events, enrich_batch)
+    return run.append(events, output, with_clients)
 
 
 def enrich_at_arrival(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Enrich each event from the client records that had arrived by the time it did.
 
-    For most boxes nothing changes while a batch of events arrives, and a lookup answers. Only the
-    boxes that do change are merged with their records in order of arrival.
+    A box's records from before the first of these events count as one, so most boxes need a single lookup row.
     """
-    events = _matchable(events)
-    arrival = F.unix_micros("arrived_at")
+    events, arrival = _matchable(events), F.unix_micros("arrived_at")
     first, last = (F.timestamp_micros(F.lit(bound)) for bound in events.select(F.min(arrival), F.max(arrival)).first())
-    known = (
-        keyed(client_log)
-        .where(F.col("arrived_at") <= last)
-        .select(F.col("record_key").alias("mac"), "arrived_at", F.struct(*LOG_ORDER, "client").alias("record"))
+    known = keyed(client_log).where(F.col("arrived_at") <= last)
+    facts = known.select(
+        F.col("record_key").alias("mac"),
+        F.greatest("arrived_at", first).alias("arrived_at"),
+        F.struct(*LOG_ORDER, "client").alias("record"),
     )
-    boxes = known.groupBy("mac").agg(F.max("record")["client"].alias("client"), (F.max("arrived_at") > first).alias("changed"))
-    matched = Lookup(boxes, ["mac"]).join(events)
-
-    changed = matched.where("changed").drop("client")
-    answers = as_of(changed.select("mac", "arrived_at").distinct(), known, "mac", "arrived_at", "record")
-    timed = Lookup(answers.select("mac", "arrived_at", "record.client"), ["mac", "arrived_at"]).join(changed)
-    return _enriched(matched.where(~F.col("changed")).unionByName(timed).where(F.col("client").isNotNull()))
+    matched = as_of(events, facts, "mac", "arrived_at", "record").withColumn("client", F.col("record.client"))
+    return _enriched(matched.where(F.col("client").isNotNull()))
 
 
 def start_enrich_at_arrival(
     events: DataFrame, client_log: DataFrame, known_clients: Dataset, output: Dataset, run: Run
 ) -> StreamingQuery:
-    """Follow both streams in one query, so that each batch first stores its client records and then enriches its events."""
+    """Follow both streams in one query: each batch first stores its client records and then enriches its events.
+
+    The client stream may run ahead of the events by any margin but must not lag, so do not read it in portions.
+    """
+    spark, is_event = events.sparkSession, F.col("is_event")
     for dataset in (known_clients, output):
-        dataset.create(events.sparkSession)
+        dataset.create(spark)
 
     def advance(batch: DataFrame, label: str) -> None:
-        known_clients.append(batch.where(~F.col("is_event")), label)
-        output.append(enrich_at_arrival(conform(batch.where("is_event"), schemas.EVENTS), known_clients.read(batch.sparkSession)), label)
+        known_clients.append(batch.where(~is_event), label)
+        new_events = conform(batch.where(is_event), schemas.EVENTS)
+        output.append(enrich_at_arrival(new_events, known_clients.read(spark)), label)
 
     return run.each_batch(interleave(events, client_log), advance)
 
@@ -112,39 +100,37 @@ def interleave(events: DataFrame, client_log: DataFrame) -> DataFrame:
 
 def holder_at_event_time(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """For each event record, who held the box at its `event_ts`: 'matched', 'deleted' or 'unknown'."""
-    facts = keyed(client_log).select(
-        F.col("record_key").alias("mac"),
-        "event_ts",
-        F.struct("event_ts", *LOG_ORDER, F.col("client").isNull().alias("deleted"), "client.client_id").alias("record"),
-    )
-    probes = records(events.where(F.col("mac").isNotNull()), "event_ts", "mac")
+    record = F.struct("event_ts", *LOG_ORDER, F.col("client").isNull().alias("deleted"), "client.client_id")
+    facts = keyed(client_log).select(F.col("record_key").alias("mac"), "event_ts", record.alias("record"))
+    sent = records(events.where(F.col("mac").isNotNull()), "event_ts", "mac")
     status = F.when(F.col("record").isNull(), "unknown").when(F.col("record.deleted"), "deleted").otherwise("matched")
-    return as_of(probes, facts, "mac", "event_ts", "record").select(*probes.columns, status.alias("status"), "record.client_id")
+    matched = as_of(sent, facts, "mac", "event_ts", "record")
+    return matched.select(*sent.columns, status.alias("status"), "record.client_id")
 
 
 def run_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the viewing events against the fully loaded client table."""
     output = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS)
-    events = logs.dataset(data_dir, logs.EVENTS).read_stream(spark)
+    events = logs.stream(spark, data_dir, logs.EVENTS)
     start_enrich(events, logs.dataset(data_dir, logs.CLIENTS), output, new_run(spark, "enrich")).awaitTermination()
     return output.read(spark).drop("arrived_at")
 
 
 def run_enriched_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the enriched events as framed Avro messages, and show those in hexadecimal."""
-    output = new_output(spark, "enriched-messages", ENRICHED_MESSAGES)
-    output.append(as_avro_messages(enrich(logs.events(spark, data_dir), load_clients(logs.clients(spark, data_dir)))))
-    return output.read(spark).select(*schemas.RECORD_ID, "record_key", F.lower(F.hex("message")).alias("message_hex"))
+    messages = new_output(spark, "enriched-messages", schemas.AVRO_LOG)
+    enriched = enrich(logs.events(spark, data_dir), load_clients(logs.clients(spark, data_dir)))
+    AvroDataset(messages, schemas.ENRICHED_EVENTS, schemas.ENRICHED_SCHEMA_ID).append(enriched)
+    return in_hexadecimal(messages.read(spark))
 
 
 def run_enrich_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay events and client records together, giving each event the client known when it arrived."""
+    """Follow events and client records together, giving each event the client known when it arrived."""
+    events = logs.stream(spark, data_dir, logs.EVENTS)
+    client_log = logs.dataset(data_dir, logs.CLIENTS).read_stream(spark)
     known_clients = new_output(spark, "known-clients", schemas.CLIENTS)
-    output, run = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS), new_run(spark, "enrich-at-arrival")
-    replay(
-        [logs.events(spark, data_dir), logs.clients(spark, data_dir)],
-        lambda events, client_log: start_enrich_at_arrival(events, client_log, known_clients, output, run),
-    )
+    output = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS)
+    start_enrich_at_arrival(events, client_log, known_clients, output, new_run(spark, "enrich")).awaitTermination()
     return output.read(spark).drop("event_ts", "arrived_at")
 
 

@@ -5,30 +5,37 @@ from pyspark.sql import functions as F
 
 from viewtally.clients.table import keyed
 from viewtally.operators.components import connected_components
-from viewtally.operators.dedup import LOG_ORDER, records
-from viewtally.operators.ordered import fold_earlier, offset_block, with_previous
+from viewtally.operators.dedup import LOG_ORDER
+from viewtally.operators.ordered import Order, in_order
 from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
 from viewtally.sources.tables import SnapshotTable
 
 CLIENT_VERSIONS = (
-    "record_key string, version int, client_id string, mac string, valid_from timestamp, valid_to timestamp, ended_by string"
+    "record_key string, version int, client_id string, mac string, "
+    "valid_from timestamp, valid_to timestamp, ended_by string"
 )
 
 
 def client_versions(client_log: DataFrame) -> DataFrame:
     """One row per stretch in which a box's client record stayed the same, in log order."""
-    key, present = ["record_key"], F.col("client").isNotNull()
-    steps = with_previous(records(keyed(client_log), "record_key", "arrived_at", "client"), key, LOG_ORDER, offset_block(), ["client"])
-    changes = checkpoint(steps.where(~F.col("client").eqNullSafe(F.col("previous.client"))).drop("previous"))
-    numbered = fold_earlier(changes, key, LOG_ORDER, offset_block(), {"versions_before": (F.sum, present.cast("int"))})
-    following = {"next": (F.min, F.struct(*LOG_ORDER, "arrived_at", present.alias("present")))}
+    rows = keyed(client_log).select("record_key", *LOG_ORDER, "arrived_at", "client")
+    return in_order(rows, ["record_key"], LOG_ORDER, _versions)
+
+
+def _versions(rows: DataFrame, order: Order) -> DataFrame:
+    changes = (
+        order.with_previous(rows, "client")
+        .where(~F.col("client").eqNullSafe(F.col("previous.client")))
+        .withColumn("present", F.col("client").isNotNull())
+    )
+    numbered = order.fold(changes, {"versions_before": (F.sum, F.col("present").cast("int"))})
     return (
-        fold_earlier(numbered, key, LOG_ORDER, offset_block(), following, descending=True)
-        .where(present)
+        order.with_next(numbered, "arrived_at", "present")
+        .where("present")
         .select(
             "record_key",
-            (F.coalesce("versions_before", F.lit(0)) + 1).cast("int").alias("version"),
+            (F.zeroifnull("versions_before") + 1).cast("int").alias("version"),
             "client.*",
             F.col("arrived_at").alias("valid_from"),
             F.col("next.arrived_at").alias("valid_to"),
@@ -43,13 +50,13 @@ def linked_devices(client_log: DataFrame) -> DataFrame:
     A client stands in the graph as its first box. That leaves stars for most accounts, and only
     the boxes that changed hands tie stars together, so the search runs on those ties alone.
     """
-    links = client_log.select("record_key", "client.client_id").where((F.col("record_key") != "") & (F.col("client_id") != ""))
-    links = links.distinct()
-    clients = links.groupBy("client_id").agg(F.min("record_key").alias("anchor"))
+    box = F.col("record_key")
+    links = client_log.select(box, "client.client_id").where((box != "") & (F.col("client_id") != "")).distinct()
+    clients = links.groupBy("client_id").agg(F.min(box).alias("anchor"))
     anchored = checkpoint(links.join(clients, "client_id"))
-    boxes = anchored.groupBy("record_key").agg(F.min("anchor").alias("node"), F.count_if(F.col("anchor") == F.col("record_key")).alias("clients"))
-    ties = anchored.join(boxes, "record_key").select("anchor", "node")
-    placed = boxes.join(connected_components(ties), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    boxes = anchored.groupBy(box).agg(F.min("anchor").alias("node"), F.count_if(F.col("anchor") == box).alias("clients"))
+    components = connected_components(anchored.join(boxes, "record_key").select("anchor", "node"))
+    placed = boxes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("n_devices"), F.sum("clients").alias("n_clients"))
     return placed.join(sizes, "component").select("record_key", "component", "n_devices", "n_clients")
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.clients.table import box_holders
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import HOUR_MS, shift, utc_day
 from viewtally.operators.viewing import device_minutes, each_minute, minute_masks
+from viewtally.session import checkpoint
 from viewtally.sources import logs
 
 SILENT_AFTER_MS = 72 * HOUR_MS
@@ -13,18 +15,29 @@ SILENT_AFTER_MS = 72 * HOUR_MS
 
 def household_audience(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Per channel and minute: its devices, their distinct clients, and the devices without a known client."""
-    masks = minute_masks(events).join(box_holders(client_log), "mac", "left")
-    clients = each_minute(masks).groupBy("channel", "window_start", "client_id").agg(F.count("*").alias("devices"))
-    return clients.groupBy("channel", "window_start").agg(
-        F.sum("devices").alias("devices"),
-        F.count("client_id").alias("households"),
-        F.sum(F.when(F.col("client_id").isNull(), F.col("devices")).otherwise(0)).alias("unmatched_devices"),
+    household = ["channel", "period_start", "client_id"]
+    # One mask per device, and one without an address for all the devices of a client together.
+    masks = (
+        minute_masks(events)
+        .join(box_holders(client_log).hint("shuffle_hash"), "mac", "left")
+        .groupingSets([[*household, "mac"], household], *household, "mac")
+        .agg(F.bit_or("minutes").alias("minutes"))
+    )
+    is_device, has_client = F.col("mac").isNotNull(), F.col("client_id").isNotNull()
+    return (
+        each_minute(masks)
+        .groupBy("channel", "window_start")
+        .agg(
+            F.count_if(is_device).alias("devices"),
+            F.count_if(~is_device & has_client).alias("households"),
+            F.count_if(is_device & ~has_client).alias("unmatched_devices"),
+        )
     )
 
 
 def viewing_profiles(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Per client, over all their boxes: how much they watch, how varied, and their favourite channel."""
-    masks = minute_masks(events).join(box_holders(client_log), "mac")
+    masks = checkpoint(minute_masks(events).join(box_holders(client_log).hint("shuffle_hash"), "mac"))
     amount = (
         masks.groupBy("client_id", "mac", "period_start")
         .agg(F.bit_or("minutes").alias("minutes"), F.max("last_seen").alias("last_seen"))
@@ -36,11 +49,12 @@ def viewing_profiles(events: DataFrame, client_log: DataFrame) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
+    favourite = F.min(F.struct(-F.col("minutes"), "channel"))["channel"]
     variety = (
         masks.groupBy("client_id", "channel")
-        .agg((-device_minutes()).alias("negated_minutes"))
-        .groupBy("client_id")
-        .agg(F.count("*").alias("n_channels"), F.min(F.struct("negated_minutes", "channel"))["channel"].alias("favourite_channel"))
+        .agg(device_minutes().alias("minutes"))
+        .groupBy(*hash_first("client_id"))
+        .agg(F.count("*").alias("n_channels"), favourite.alias("favourite_channel"))
     )
     return amount.join(variety, "client_id").select(
         "client_id", "n_devices", "n_channels", "active_days", "device_minutes", "favourite_channel", "last_seen"

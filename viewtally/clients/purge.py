@@ -9,7 +9,7 @@ from viewtally.functions.time import utc_day
 from viewtally.operators.lookup import Lookup
 from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
-from viewtally.sources.tables import DAY, DayTable, days_of
+from viewtally.sources.tables import DAY, DayTable
 
 
 def store_events(events: DataFrame, location: str) -> DayTable:
@@ -27,8 +27,8 @@ def purge_deleted_devices(table: DayTable, client_log: DataFrame) -> DataFrame:
     """
     gone = latest_records(client_log).where(F.col("client").isNull())
     deleted = Lookup(gone.select(F.col("record_key").alias("mac"), F.col("record_key").alias("deleted_mac")), ["mac"])
-    events, removed = table.read(), F.col("deleted_mac").isNotNull()
-    devices = deleted.join(events, "left").groupBy(DAY, "deleted_mac").count()
+    devices = deleted.join(table.read(), "left").groupBy(DAY, "deleted_mac").count()
+    removed = F.col("deleted_mac").isNotNull()
     report = checkpoint(
         devices.groupBy(DAY).agg(
             F.sum(F.when(removed, 0).otherwise(F.col("count"))).alias("rows_kept"),
@@ -36,9 +36,9 @@ def purge_deleted_devices(table: DayTable, client_log: DataFrame) -> DataFrame:
             F.count("deleted_mac").alias("devices_removed"),
         )
     )
-    days = days_of(report.where(F.col("rows_removed") > 0))
+    days = [row[DAY] for row in report.collect() if row.rows_removed]
     if days:
-        table.replace_days(deleted.join(events.where(F.col(DAY).isin(days)), "left_anti"), emptied=days)
+        table.replace_days(deleted.join(table.read(days), "left_anti"), emptied=days)
     return report
 
 

@@ -11,9 +11,9 @@ from viewtally import schemas
 from viewtally.operators.dedup import LOG_ORDER, latest_per_key
 from viewtally.session import new_folder
 from viewtally.sources import logs
-from viewtally.sources.replay import replay
 from viewtally.sources.tables import KeyedTable
-from viewtally.streaming.runner import Run, new_run
+from viewtally.streaming.replay import replay_in_any_order
+from viewtally.streaming.runner import Run
 
 
 def keyed(client_log: DataFrame) -> DataFrame:
@@ -48,6 +48,6 @@ def start_client_upserts(client_log: DataFrame, table: KeyedTable, run: Run) ->
 
 def run_client_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the client log into a stored table of the latest client per box."""
-    table, run = stored_clients(spark, new_folder(spark, "client-table")), new_run(spark, "client-table")
-    replay([logs.clients(spark, data_dir)], lambda client_log: start_client_upserts(client_log, table, run))
+    table, client_log = stored_clients(spark, new_folder(spark, "client-table")), logs.dataset(data_dir, logs.CLIENTS)
+    replay_in_any_order(spark, client_log, lambda stream, run: start_client_upserts(stream, table, run))
     return table.read().where(F.col("client").isNotNull()).select("record_key", "client.*", *schemas.RECORD_ID)

@@ -1,29 +1,49 @@
-"""The devices whose events enrichment loses, and which of them are only spelt differently."""
+"""The events and devices that enrichment loses, and which of them are only spelt differently."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.clients.table import client_table, latest_records
 from viewtally.functions.text import canonical_address
+from viewtally.functions.time import HOUR_MS, floor_time
 from viewtally.operators.dedup import records
 from viewtally.operators.lookup import Lookup
 from viewtally.sources import logs
 
 
+def with_miss_reason(events: DataFrame, client_log: DataFrame) -> DataFrame:
+    """Add `reason`: 'deleted' or 'unknown' if the box has no client record in force, else null."""
+    deleted = F.col("deleted")
+    boxes = latest_records(client_log).select("record_key", F.col("client").isNull()).toDF("mac", "deleted")
+    reason = F.when(deleted, "deleted").when(deleted.isNull(), "unknown")
+    return Lookup(boxes, ["mac"]).join(events, "left").select(*events.columns, reason.alias("reason"))
+
+
+def enrich_coverage(events: DataFrame, client_log: DataFrame) -> DataFrame:
+    """Per hour, how many rows the enrich job passes and how many it loses for each reason; they add up to `n_rows`."""
+    outcome = (
+        F.when(F.col("mac").isNull(), "no_address")
+        .when(F.col("record_key").isNull(), "no_key")
+        .otherwise(F.coalesce("reason", F.lit("matched")))
+    )
+    outcomes = ("matched", "no_address", "no_key", "deleted", "unknown")
+    return (
+        with_miss_reason(events, client_log)
+        .select(floor_time("event_ts", HOUR_MS).alias("hour_start"), outcome.alias("outcome"))
+        .groupBy("hour_start")
+        .agg(F.count("*").alias("n_rows"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes])
+        .withColumn("coverage", F.col("matched") / F.col("n_rows"))
+    )
+
+
 def unmatched_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Per device without a client record in force: why, and how many records it sent when.
 
     The lookup comes first, so only the few unmatched events are shuffled to drop their copies.
     """
-    boxes = latest_records(client_log).select(F.col("record_key").alias("mac"), F.col("client").isNull().alias("deleted"))
-    matched = Lookup(boxes, ["mac"]).join(events.where(F.col("mac").isNotNull()), "left")
-    reason = F.when(F.col("deleted"), "deleted").when(F.col("deleted").isNull(), "unknown")
-    lost = matched.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return (
-        records(lost, "mac", "reason", "event_ts")
-        .groupBy("mac", "reason")
-        .agg(F.count("*").alias("n_events"), F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
-    )
+    lost = with_miss_reason(events.where(F.col("mac").isNotNull()), client_log).where(F.col("reason").isNotNull())
+    seen = [F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")]
+    return records(lost, "mac", "reason", "event_ts").groupBy("mac", "reason").agg(F.count("*").alias("n_events"), *seen)
 
 
 def respelt_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
@@ -33,7 +53,8 @@ def respelt_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
     keys = (
         client_table(client_log)
         .groupBy(canonical)
-        .agg(first["mac"].alias("matched_key"), first["client_id"].alias("client_id"), F.count("*").alias("n_candidates"))
+        .agg(first.alias("first"), F.count("*").alias("n_candidates"))
+        .select("canonical_mac", F.col("first.mac").alias("matched_key"), "first.client_id", "n_candidates")
     )
     return (
         unmatched_devices(events, client_log)
@@ -43,6 +64,11 @@ def respelt_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
     )
 
 
+def run_enrich_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track, hour by hour, what share of the events finds a client and why the rest does not."""
+    return enrich_coverage(logs.events(spark, data_dir), logs.clients(spark, data_dir))
+
+
 def run_unmatched_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the devices that the client table has no entry for."""
     return unmatched_devices(logs.events(spark, data_dir), logs.clients(spark, data_dir))

@@ -49,14 +49,21 @@ def _encode_length(length: Column) -> Column:
     return F.unhex(F.hex(choice))
 
 
+def varint_byte(payload: Column, position: Column) -> Column:
+    """The byte at a 1-based position if it is a whole varint, as nearly all are; else null."""
+    byte = F.substring(payload, position, 1)
+    return F.when(byte.between(b"\x00", b"\x7f"), F.ascii(byte.cast("string")))
+
+
 def varint_digits(payload: Column, position: Column) -> Column:
     """The hexadecimal digits of the varint at a 1-based position; empty if it is cut off or too large."""
     return F.regexp_extract(F.hex(F.substring(payload, position, MAX_VARINT_BYTES)), _VARINT, 1)
 
 
-def varint_word(digits: Column) -> Column:
-    """The significant bytes of a varint as one big-endian number."""
-    return F.conv(F.rpad(digits, 2 * SIGNIFICANT_BYTES, "0"), 16, 10).cast("bigint")
+def varint_word(byte: Column, digits: Column) -> Column:
+    """The significant bytes of a varint as one big-endian number, from its only byte or else from its digits."""
+    longer = F.conv(F.rpad(digits, 2 * SIGNIFICANT_BYTES, "0"), 16, 10).cast("bigint")
+    return F.coalesce(F.shiftleft(byte.cast("bigint"), 8 * (SIGNIFICANT_BYTES - 1)), F.when(digits != "", longer))
 
 
 def varint_value(word: Column) -> Column:

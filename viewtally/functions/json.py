@@ -13,20 +13,29 @@ def parse_sealed(text: Column) -> Column:
     """Parse `text` as the first element of an array whose second element is the text's hash.
 
     Spark's parser stops after the first value and overlooks whatever follows it. The hash ends up
-    in second place only if the text is exactly one value, which `unseal` checks.
+    in second place only if the text is exactly one value, which `is_intact` checks.
     """
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def unseal(sealed: Column, text: Column) -> Column:
-    """The value of `text` as a variant, or null unless the text is strict JSON."""
-    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(intact, F.variant_get(sealed, "$[0]", "variant"))
+def is_intact(sealed: Column, text: Column) -> Column:
+    """Whether `text` is strict JSON; never null."""
+    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
 
 
-def member(document: Column, name: str) -> Column:
-    """A top-level member as a variant; null if it is missing or the document is no object."""
-    return F.variant_get(document, f"$['{name}']", "variant")
+def root(sealed: Column) -> Column:
+    """The whole value as a variant. This copies it, so take single members with `member`."""
+    return F.variant_get(sealed, "$[0]", "variant")
+
+
+def member(sealed: Column, name: str) -> Column:
+    """A top-level member as a variant; null if it is missing or the text is no object."""
+    return F.variant_get(sealed, f"$[0]['{name}']", "variant")
+
+
+def members(sealed: Column) -> Column:
+    """All top-level members of an object, as a map of variants."""
+    return F.try_variant_get(sealed, "$[0]", "map<string, variant>")
 
 
 def json_type(variant_schema: Column) -> Column:
@@ -50,6 +59,5 @@ def scalar_text(value: Column, variant_schema: Column, text: Column, name: str)
     plain = value.try_cast("string")
     lossy = (variant_schema == "DOUBLE") | ((variant_schema == "BIGINT") & text.contains("-0") & (plain == "0"))
     quoted = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
-    return F.when(lossy, member(quoted, name).try_cast("string")).when(
-        json_type(variant_schema).isin(*SCALAR_TYPES), plain
-    )
+    as_written = F.try_variant_get(quoted, f"$['{name}']", "string")
+    return F.when(lossy, as_written).when(json_type(variant_schema).isin(*SCALAR_TYPES), plain)

@@ -5,36 +5,36 @@ from pyspark.sql import functions as F
 
 from viewtally import schemas
 from viewtally.functions.time import utc_day
+from viewtally.operators.lookup import Lookup
 from viewtally.session import new_folder
 from viewtally.sources import logs
-from viewtally.sources.replay import arrival_slices
-from viewtally.sources.tables import DAY, DayLog
+from viewtally.sources.tables import DAY, DayTable, days_and_start
 
 
 def rekey_by_channel(events: DataFrame) -> DataFrame:
     return events.withColumn("record_key", F.col("group_id"))
 
 
-def open_archive(spark: SparkSession, location: str) -> DayLog:
-    return DayLog(spark, location, schemas.EVENTS)
+def open_archive(spark: SparkSession, location: str) -> DayTable:
+    return DayTable(spark, location, schemas.EVENTS)
 
 
-def archive_events(archive: DayLog, events: DataFrame) -> None:
+def archive_events(archive: DayTable, events: DataFrame) -> None:
     """Add the records that the archive lacks, so that loads may overlap, fail and be repeated.
 
     Of the archive, only the ids in the days that the load touches are read, and only from the
     load's first arrival on.
     """
-    incoming = rekey_by_channel(events).withColumn(DAY, utc_day("event_ts"))
-    days = incoming.groupBy(DAY).agg(F.min(F.unix_micros("arrived_at")).alias("first_arrival")).collect()
+    days, first_arrival = days_and_start(events, "event_ts", since="arrived_at")
     if not days:
         return
-    since = F.timestamp_micros(F.lit(min(day.first_arrival for day in days)))
-    stored = archive.read().where(F.col(DAY).isin([day[DAY] for day in days]) & (F.col("arrived_at") >= since))
-    archive.append(incoming.distinct().join(stored.select(*schemas.RECORD_ID), list(schemas.RECORD_ID), "left_anti"))
+    nearby = archive.read(days).where(F.col("arrived_at") >= first_arrival)
+    stored = Lookup(nearby.select(*schemas.RECORD_ID), schemas.RECORD_ID)
+    new = stored.join(events.drop("record_key").distinct(), "left_anti")
+    archive.append(rekey_by_channel(new).withColumn(DAY, utc_day("event_ts")))
 
 
-def archive_contents(archive: DayLog) -> DataFrame:
+def archive_contents(archive: DayTable) -> DataFrame:
     """The number and time span of the records, per day and channel."""
     return (
         archive.read()
@@ -44,9 +44,10 @@ def archive_contents(archive: DayLog) -> DataFrame:
 
 
 def run_event_archive_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the event log load by load, in order of arrival, and report what the archive holds."""
-    events = logs.events(spark, data_dir)
+    """Archive the earlier and then the later arrivals of the event log, and report what the archive holds."""
+    events, arrival = logs.events(spark, data_dir), F.unix_micros("arrived_at")
     archive = open_archive(spark, new_folder(spark, "event-archive"))
-    for arrived in arrival_slices(events, at_least=2):
-        archive_events(archive, events.where(arrived))
+    middle = F.timestamp_micros(F.lit(events.select(F.avg(arrival).cast("bigint")).first()[0] or 0))
+    for load in (F.col("arrived_at") <= middle, F.col("arrived_at") > middle):
+        archive_events(archive, events.where(load))
     return archive_contents(archive)

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.operators.decoding import decode_avro
+from viewtally.schemas import EVENT_SCHEMA_ID
 from viewtally.sources import logs
 
-EVENT_SCHEMA_ID = 41
-
 
 def decode_events(log: DataFrame, schema_id: int = EVENT_SCHEMA_ID) -> DataFrame:
     """Typed events with a `status`, from a table or a stream."""

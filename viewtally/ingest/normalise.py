@@ -44,7 +44,8 @@ class Feed:
 
     def rejected(self, decoded: DataFrame) -> DataFrame:
         """Quarantine rows, with everything needed to repair and replay them."""
-        return conform(decoded.where(F.col("reason").isNotNull()).withColumn("source", F.lit(self.name)), schemas.QUARANTINE)
+        bad = decoded.where(F.col("reason").isNotNull())
+        return conform(bad.withColumn("source", F.lit(self.name)), schemas.QUARANTINE)
 
 
 EVENT_FEED = Feed(logs.RAW_EVENTS, {"groupId": "group_id", "mac": "mac"}, schemas.EVENTS)
@@ -84,7 +85,7 @@ def _require_none(rejected: DataFrame) -> None:
 def _normalise(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     typed = new_output(spark, f"{feed.name}-typed", feed.typed_schema)
     quarantine = new_output(spark, f"{feed.name}-quarantine", schemas.QUARANTINE)
-    raw = logs.dataset(data_dir, feed.name).read_stream(spark)
+    raw = logs.stream(spark, data_dir, feed.name)
     start_normalise(feed, raw, typed, quarantine, new_run(spark, feed.name)).awaitTermination()
     return typed.read(spark)
 
@@ -101,7 +102,9 @@ def run_client_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_json_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every record of the two raw feeds that cannot be decoded, with the reason."""
-    events, clients = (feed.rejected(feed.decode(logs.read(spark, data_dir, feed.name))) for feed in (EVENT_FEED, CLIENT_FEED))
+    events, clients = (
+        feed.rejected(feed.decode(logs.read(spark, data_dir, feed.name))) for feed in (EVENT_FEED, CLIENT_FEED)
+    )
     quarantine = new_output(spark, "quarantine", schemas.QUARANTINE)
     quarantine.append(events.unionByName(clients))
     return quarantine.read(spark).select("source", *schemas.RECORD_ID, "reason", "payload")

@@ -1,7 +1,6 @@
 """Thin a stored event log to one event per id and minute."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtally.operators.dedup import first_per_window, first_per_window_unless_null
 from viewtally.sources import logs
@@ -14,4 +13,4 @@ def run_dedup_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_dedup_null_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first event of each record key in each minute, and every event without a key."""
-    return first_per_window_unless_null(logs.events(spark, data_dir), F.col("record_key"))
+    return first_per_window_unless_null(logs.events(spark, data_dir), "record_key")

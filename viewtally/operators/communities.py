@@ -1,58 +1,69 @@
 """Communities of a weighted graph, by modularity.
 
-Modularity is decided by the heavy nodes: moving a node changes it by no more than a few times that
-node's share of all weight. So the search runs among the heaviest nodes, whose ties have a fixed
-bound, and every other node then joins the community that it is tied to most.
+Spark contracts the graph to a bounded number of units: each of the heaviest nodes is one, and the
+other nodes form one per heavy node that they are tied to most. Contraction keeps modularity exact,
+so after a search over the units no merge, and no move of a heavy node, can raise it. Any other node
+has less than a thousandth of all weight, and moving it gains less than 0.004.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.session import checkpoint
 
-CORE_NODES = 1_500
+CORE_NODES = 1_000
+
 _MIN_GAIN = 1e-12
+# Stands in the contracted graph for the nodes without a tie to any heavy one. Each stays on its own.
+_NO_UNIT = -1
 
 
 def communities(edges: DataFrame, core_nodes: int = CORE_NODES) -> DataFrame:
-    """From (`source`, `target`, `weight`), read as undirected and without loops: each `node`, its `weight` and its `community`.
+    """Each `node`, its `weight` and its `community`, which is named after its smallest node.
 
-    A community is named after its smallest node.
+    `edges` has the columns `source`, `target` and `weight`. It is read as undirected, and must have no loops.
     """
     ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
     ties = checkpoint(edges.select(ends, "weight").groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+    nodes = checkpoint(_with_units(ties, core_nodes))
+    contracted = (
+        ties.join(nodes.select("node", "unit"), "node")
+        .join(nodes.select(F.col("node").alias("neighbour"), F.col("unit").alias("other")), "neighbour")
+        .groupBy("unit", "other")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    placed = nodes.join(edges.sparkSession.createDataFrame(_group_units(contracted.toArrow())), "unit", "left")
+    names = placed.groupBy("group").agg(F.min("node").alias("name"))
+    return placed.join(names, "group", "left").select("node", "weight", F.coalesce("name", "node").alias("community"))
+
+
+def _with_units(ties: DataFrame, core_nodes: int) -> DataFrame:
+    """Each `node` with its `weight` and the number of its `unit`, which is below twice `core_nodes`."""
     nodes = ties.groupBy("node").agg(F.sum("weight").alias("weight"))
-    core = _core_groups(ties, nodes, core_nodes)
-
-    strongest = F.min(F.struct(-F.col("pull"), "group"))["group"]
-    attached = (
-        ties.join(core, "node", "left_anti")
-        .join(core.withColumnRenamed("node", "neighbour"), "neighbour")
-        .groupBy("node", "group")
-        .agg(F.sum("weight").alias("pull"))
+    heaviest = nodes.orderBy(F.desc("weight"), "node").limit(core_nodes).toArrow()
+    core = ties.sparkSession.createDataFrame(heaviest.append_column("unit", [np.arange(len(heaviest))]))
+    if len(heaviest) < core_nodes:
+        return core
+
+    leaders = (
+        ties.join(core.select(F.col("node").alias("neighbour"), "unit"), "neighbour")
         .groupBy("node")
-        .agg(strongest.alias("group"))
+        .agg(F.min(F.struct(-F.col("weight"), "unit"))["unit"].alias("leader"))
     )
-    placed = nodes.join(core.unionByName(attached), "node", "left").withColumn("group", F.coalesce("group", "node"))
-    names = placed.groupBy("group").agg(F.min("node").alias("community"))
-    return placed.join(names, "group").select("node", "weight", "community")
-
-
-def _core_groups(ties: DataFrame, nodes: DataFrame, limit: int) -> DataFrame:
-    """The heaviest nodes, each with a member of its community as `group`."""
-    heaviest = nodes.orderBy(F.desc("weight"), "node").take(limit)
-    names = [row.node for row in heaviest]
-    index = {name: i for i, name in enumerate(names)}
-    inner = ties.where(F.col("node").isin(names) & F.col("neighbour").isin(names)).toArrow().to_pydict()
-    matrix = np.zeros((len(names), len(names)))
-    matrix[[index[name] for name in inner["node"]], [index[name] for name in inner["neighbour"]]] = inner["weight"]
-
-    total = ties.select(F.sum("weight")).first()[0] or 1
-    share = np.array([row.weight for row in heaviest]) / total
-    labels = _maximise(matrix / total - np.outer(share, share))
-    _, first, group = np.unique(labels, return_index=True, return_inverse=True)
-    return ties.sparkSession.createDataFrame([(name, names[first[g]]) for name, g in zip(names, group)], "node string, group string")
+    unit = F.coalesce(F.col("leader") + core_nodes, F.lit(_NO_UNIT)).alias("unit")
+    return core.union(nodes.join(core, "node", "left_anti").join(leaders, "node", "left").select("node", "weight", unit))
+
+
+def _group_units(contracted: pa.Table) -> pa.Table:
+    """The `group` of each `unit`."""
+    units, rows = np.unique(contracted["unit"].to_numpy(), return_inverse=True)
+    shares = np.zeros((len(units), len(units)))
+    shares[rows, np.searchsorted(units, contracted["other"].to_numpy())] = contracted["weight"].to_numpy()
+    shares /= shares.sum() or 1
+    affinity, real = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0)), units != _NO_UNIT
+    return pa.table({"unit": units[real], "group": _maximise(affinity[np.ix_(real, real)])})
 
 
 def _maximise(affinity: np.ndarray) -> np.ndarray:

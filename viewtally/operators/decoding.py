@@ -19,15 +19,15 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def parse_json(log: DataFrame) -> DataFrame:
-    """Add `document`: the payload as a variant, or null unless it is strict JSON.
+    """Add `document`, the payload for `json.member` and `json.members`; it is null unless the payload is strict JSON.
 
     Of a repeated member name the last counts. Spark has only a session setting for that, which
     this function switches on.
     """
     log.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload = F.col("payload")
-    sealed = evaluate_once(log, _sealed=json.parse_sealed(payload))
-    return evaluate_once(sealed, document=json.unseal(F.col("_sealed"), payload)).drop("_sealed")
+    payload, document = F.col("payload"), F.col("document")
+    parsed = evaluate_once(log, document=json.parse_sealed(payload))
+    return parsed.withColumn("document", F.when(json.is_intact(document, payload), document))
 
 
 def is_json_object() -> Column:
@@ -41,17 +41,13 @@ def decode_json(log: DataFrame, members: Sequence[str]) -> DataFrame:
     Its `type` is the member's JSON type, null if it is missing. Its `text` is the value of a
     string, number or boolean, else null.
     """
-    values = {f"_value{i}": json.member(F.col("document"), name) for i, name in enumerate(members)}
-    kinds = {f"_kind{i}": F.schema_of_variant(value) for i, value in enumerate(values)}
-    decoded = {
-        name: F.struct(
-            json.json_type(F.col(kind)).alias("type"),
-            json.scalar_text(F.col(value), F.col(kind), F.col("payload"), name).alias("text"),
-        )
-        for name, value, kind in zip(members, values, kinds, strict=True)
-    }
-    parsed = parse_json(log).withColumns(values).withColumns(kinds)
-    return evaluate_once(parsed, **decoded).drop(*values, *kinds)
+    rows, value, kind = parse_json(log), F.col("_value"), F.col("_kind")
+    for name in members:
+        rows = rows.withColumn("_value", json.member(F.col("document"), name))
+        rows = rows.withColumn("_kind", F.schema_of_variant(value))
+        text = json.scalar_text(value, kind, F.col("payload"), name)
+        rows = evaluate_once(rows, **{name: F.struct(json.json_type(kind).alias("type"), text.alias("text"))})
+    return rows.drop("_value", "_kind")
 
 
 def json_fault(required: Sequence[str]) -> Column:
@@ -85,16 +81,17 @@ def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str]) -> DataFr
         .when(F.col("_at").isNull(), "bad_record")
         .otherwise("ok")
     )
-    rows = evaluate_once(rows, status=status)
-    return rows.select(*log.columns, *[F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in fields], "status")
+    values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in fields]
+    return evaluate_once(rows, status=status).select(*log.columns, *values, "status")
 
 
 def _read_varint(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
-    at, digits = F.col("_at"), F.col("_digits")
-    rows = rows.withColumn("_digits", F.when(wanted, avro.varint_digits(F.col("payload"), at)))
-    rows = rows.withColumn("_word", F.when(digits != "", avro.varint_word(digits)))
-    after = at + F.coalesce(F.shiftright(F.length(digits), 1), F.lit(0))
-    return rows.withColumns({name: avro.varint_value(F.col("_word")), "_at": after})
+    payload, at, byte, digits = F.col("payload"), F.col("_at"), F.col("_byte"), F.col("_digits")
+    rows = rows.withColumn("_byte", F.when(wanted, avro.varint_byte(payload, at)))
+    rows = rows.withColumn("_digits", F.when(wanted & byte.isNull(), avro.varint_digits(payload, at)))
+    rows = rows.withColumn("_word", avro.varint_word(byte, digits))
+    size = F.when(byte.isNotNull(), 1).otherwise(F.zeroifnull(F.shiftright(F.length(digits), 1)))
+    return rows.withColumns({name: avro.varint_value(F.col("_word")), "_at": at + size})
 
 
 def _read_optional_string(rows: DataFrame, name: str) -> DataFrame:

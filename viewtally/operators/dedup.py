@@ -1,12 +1,14 @@
 """Keep one row per key. These are aggregates, so repeats collapse before the shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import MINUTE_MS
 from viewtally.operators.lateness import Windowing
+from viewtally.operators.skew import split_hot_keys
 from viewtally.schemas import RECORD_ID
 
 ARRIVAL_ORDER = ("arrived_at", *RECORD_ID)
@@ -19,9 +21,22 @@ def records(log: DataFrame, *columns: str) -> DataFrame:
     return log.select(*RECORD_ID, *columns).distinct()
 
 
+def collapse_floods(log: DataFrame) -> DataFrame:
+    """Add `copies`, the number of rows that a row stands for: more than one for a record that floods the log.
+
+    Other copies stay as they are and nothing else is shuffled. It makes a shuffle by offset safe.
+    """
+    return split_hot_keys(
+        log,
+        RECORD_ID,
+        usual=lambda rows: rows.withColumn("copies", F.lit(1).cast("bigint")),
+        hot=lambda rows: rows.groupBy(*log.columns).agg(F.count("*").alias("copies")),
+    )
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in `order`."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    return _one_per_key(rows, keys, order, F.max)
 
 
 def first_per_window(events: DataFrame, ids: Sequence[Column | str], window_ms: int = MINUTE_MS) -> DataFrame:
@@ -29,17 +44,21 @@ def first_per_window(events: DataFrame, ids: Sequence[Column | str], window_ms:
 
     The parts of the id are compared one by one, and null is a value like any other.
     """
-    keys = {f"_id{i}": F.col(part) if isinstance(part, str) else part for i, part in enumerate(ids)}
-    keys["_window"] = Windowing(window_ms).start("event_ts")
-    return _one_per_key(events.withColumns(keys), list(keys), ARRIVAL_ORDER, F.min_by).select(*events.columns)
+    computed = {f"_id{i}": part for i, part in enumerate(ids) if not isinstance(part, str)}
+    computed["_window"] = Windowing(window_ms).start("event_ts")
+    keys = [*[part for part in ids if isinstance(part, str)], *computed]
+    return _one_per_key(events.withColumns(computed), keys, ARRIVAL_ORDER, F.min).select(*events.columns)
 
 
-def first_per_window_unless_null(events: DataFrame, event_id: Column, window_ms: int = MINUTE_MS) -> DataFrame:
+def first_per_window_unless_null(events: DataFrame, event_id: Column | str, window_ms: int = MINUTE_MS) -> DataFrame:
     """Like `first_per_window`, but a row without an id cannot be a repeat and always passes."""
-    identified = first_per_window(events.where(event_id.isNotNull()), [event_id], window_ms)
-    return identified.unionByName(events.where(event_id.isNull()))
+    identified = first_per_window(events.where(F.isnotnull(event_id)), [event_id], window_ms)
+    return identified.unionByName(events.where(F.isnull(event_id)))
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*").select(*rows.columns)
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    picked = rows.groupBy(*hash_first(*keys)).agg(pick(F.struct(*ranked)).alias("_row"))
+    return picked.select(*keys, "_row.*").select(*rows.columns)

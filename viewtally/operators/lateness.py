@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, period_index, period_start, shift
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.ordered import fold_earlier, offset_block
+from viewtally.operators.ordered import Order, offset_block
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,20 @@ def closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -
     A record is late exactly if its offset is beyond that one. So lateness takes an aggregate and a
     lookup, not a sort of the log, and the table grows with time and partitions but not with traffic.
     It has a column `closed_at_<grace>` per grace period, and the window's `latest` event time.
+    Windows that closed without a late record are left out.
     """
-    into_window = F.pmod(F.unix_micros("event_ts"), F.lit(size_ms * 1000))
+    into_window, offset = F.pmod(F.unix_micros("event_ts"), F.lit(size_ms * 1000)), F.col("log_offset")
     remainders = {grace % size_ms for grace in graces_ms}
     windows = events.groupBy("log_partition", period_index("event_ts", size_ms).alias("window")).agg(
         F.max("event_ts").alias("latest"),
-        F.min("log_offset").alias("first"),
-        *[F.min(F.when(into_window >= rest * 1000, F.col("log_offset"))).alias(f"first_{rest}") for rest in remainders],
+        F.min(offset).alias("first"),
+        F.max(offset).alias("last"),
+        *[F.min(F.when(into_window >= rest * 1000, offset)).alias(f"first_{rest}") for rest in remainders],
     )
     newest_first = Window.partitionBy("log_partition").orderBy(F.desc("window"))
 
-    def lowest(offset: str, windows_ahead: int) -> Column:
-        return F.min(offset).over(newest_first.rangeBetween(Window.unboundedPreceding, -windows_ahead))
+    def lowest(column: str, windows_ahead: int) -> Column:
+        return F.min(column).over(newest_first.rangeBetween(Window.unboundedPreceding, -windows_ahead))
 
     def closed_at(grace: int) -> Column:
         # The deadline falls inside one later window: its rest counts, and all of those after it.
@@ -64,12 +66,14 @@ def closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -
         return F.least(lowest(f"first_{rest}", whole + 1), lowest("first", whole + 2)).alias(f"closed_at_{grace}")
 
     start = period_start(F.col("window"), size_ms).alias("window_start")
-    table = windows.select("log_partition", start, "latest", *map(closed_at, graces_ms))
-    return Lookup(table, ["log_partition", "window_start"])
+    table = windows.select("log_partition", start, "latest", "last", *map(closed_at, graces_ms))
+    soonest = F.col(f"closed_at_{min(graces_ms)}")
+    needed = table.where(soonest.isNull() | (F.col("last") > soonest)).drop("last")
+    return Lookup(needed, ["log_partition", "window_start"])
 
 
 def is_late(grace_ms: int) -> Column:
-    """For rows joined to `closing_offsets`."""
+    """For rows that were left-joined to `closing_offsets`."""
     return F.coalesce(F.col("log_offset") > F.col(f"closed_at_{grace_ms}"), F.lit(False))
 
 
@@ -77,7 +81,7 @@ def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
     """Add `window_start`, `late`, and `closed`: whether any partition has reached the window's deadline."""
     closings = closing_offsets(events, windowing.size_ms, [windowing.grace_ms])
     log_end = closings.table.select(F.max("latest")).scalar()
-    windowed = closings.join(events.withColumn("window_start", windowing.start("event_ts")))
+    windowed = closings.join(events.withColumn("window_start", windowing.start("event_ts")), "left")
     return windowed.select(
         *events.columns,
         "window_start",
@@ -86,7 +90,7 @@ def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
     )
 
 
-def with_stream_time(records: DataFrame) -> DataFrame:
-    """Add `stream_time` to rows without exact copies; null for a partition's first record."""
-    folds = {"stream_time": (F.max, F.col("event_ts"))}
-    return fold_earlier(records, ["log_partition"], ["log_offset"], offset_block(), folds)
+def with_stream_time(log: DataFrame) -> DataFrame:
+    """Add `stream_time`: the largest `event_ts` of the partition's rows before, null for its first row."""
+    in_log_order = Order(["log_partition"], ["log_offset"], offset_block())
+    return in_log_order.fold(log, {"stream_time": (F.max, F.col("event_ts"))})

@@ -1,4 +1,4 @@
-"""Join a log to a table with one row per key, however large the table and however hot a key."""
+"""Join a log to a table with few rows per key, however large the table and however hot a key of the log."""
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
@@ -6,16 +6,14 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructType
+from pyspark.sql.types import BinaryType, DataType, StringType, StructType
 
+from viewtally.operators.skew import HOT_KEYS_PER_PARTITION, hot_keys
 from viewtally.session import checkpoint, parallelism
 
 BROADCAST_LIMIT_SETTING = "spark.viewtally.lookup.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
-# A key outside the most frequent thousand has less than a thousandth of the rows.
-SALTED_KEYS = 1_000
-
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
@@ -24,7 +22,7 @@ class Lookup:
     """A table that is computed and measured once and can then serve many joins.
 
     Within the broadcast limit, the log is not shuffled at all. Beyond it, the join is a shuffle in
-    which the log's most frequent keys are spread over all partitions.
+    which the log's hot keys are spread over all partitions.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -33,19 +31,24 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.broadcasts = _size_in_bytes(self.table) <= limit
 
-    def join(self, log: DataFrame, how: str = "inner") -> DataFrame:
-        """Join with `log` on the left: 'inner', 'left', 'left_semi' or 'left_anti'."""
-        if self.broadcasts:
-            return log.join(F.broadcast(self.table), self.keys, how)
-        key_hash = F.xxhash64(*self.keys)
-        frequent = log.groupBy(key_hash.alias("key_hash")).count().orderBy(F.desc("count")).take(SALTED_KEYS)
-        hot = key_hash.isin([row.key_hash for row in frequent])
-        salts = parallelism(log.sparkSession)
-        # Salting by input split also spreads identical rows, and a retried task salts as before.
-        salted = log.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-        copies = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
-        replicated = self.table.withColumn("_salt", F.explode(copies)).hint("shuffle_hash")
-        return salted.join(replicated, [*self.keys, "_salt"], how).drop("_salt")
+    def join(self, log: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
+        """Join with `log` on the left ('inner', 'left', 'left_semi' or 'left_anti'), by key and any `condition`."""
+        if log.select(self.keys).dtypes != self.table.select(self.keys).dtypes:
+            raise TypeError(f"the keys {self.keys} must have the same types on both sides")
+        table, keys = self.table, self.keys
+        if not self.broadcasts and (hot := hot_keys(log, keys)) is not None:
+            salts, keys = HOT_KEYS_PER_PARTITION * parallelism(log.sparkSession), [*keys, "_salt"]
+            # Salting by input split also spreads identical rows, and a retried task salts as before.
+            log = log.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
+            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+
+        renamed = {key: f"_table_{key}" for key in keys}
+        table = table.withColumnsRenamed(renamed)
+        matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+        if condition is not None:
+            matches.append(condition)
+        joined = log.join(F.broadcast(table) if self.broadcasts else table.hint("shuffle_hash"), matches, how)
+        return joined.select(*self.keys, *[name for name in joined.columns if name not in (*keys, *renamed.values())])
 
 
 def _size_in_bytes(table: DataFrame) -> int:
@@ -53,7 +56,7 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.select(F.sum(reduce(add, sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint")))).first()[0] or 0
 
 
-def _field_sizes(value: Column, data_type) -> Iterator[Column]:
+def _field_sizes(value: Column, data_type: DataType) -> Iterator[Column]:
     yield F.lit(_FIELD_BYTES)
     if isinstance(data_type, StringType | BinaryType):
         yield F.coalesce(F.octet_length(value), F.lit(0))

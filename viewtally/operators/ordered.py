@@ -1,19 +1,22 @@
-"""Running aggregates along a key's rows, without bringing the whole key into one task.
+"""Look at the rows before and after each row of a key, without bringing a hot key into one task.
 
-A plain window over a device or a log partition would sort a hot key on one executor. Here each
-key is cut into blocks of consecutive rows. Only one summary per block is ordered by key; the rows
-themselves are windowed block by block, each seeded with the summary of all blocks before it.
+A key of ordinary size is one window. A larger one is cut into blocks of consecutive rows: only one
+summary per block is ordered by key, and the rows themselves are windowed block by block, each
+seeded with the summary of all the blocks before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.time import MINUTE_MS, period_index
+from viewtally.functions.keys import hash_first
+from viewtally.operators.skew import split_hot_keys
+from viewtally.session import checkpoint, parallelism
 
 OFFSET_BLOCK_BITS = 16
-TIME_BLOCK_MS = 10 * MINUTE_MS
+BLOCKS_PER_PARTITION = 4
 
 # An aggregate that can be applied to its own results (F.max, F.min, F.sum), and what it aggregates.
 Fold = tuple[Callable[[str], Column], Column]
@@ -24,58 +27,72 @@ def offset_block() -> Column:
     return F.shiftright("log_offset", OFFSET_BLOCK_BITS)
 
 
-def time_block(time: str) -> Column:
-    return period_index(time, TIME_BLOCK_MS)
+@dataclass(frozen=True, eq=False)
+class Order:
+    """Each key's rows, ordered by `columns`. If there is a `block`, it must never fall as they rise."""
 
+    keys: Sequence[str]
+    columns: Sequence[str]
+    block: Column | None = None
 
-def fold_earlier(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    folds: dict[str, Fold],
-    descending: bool = False,
-) -> DataFrame:
-    """Add one column per fold: its aggregate over the key's earlier rows, null for the first row.
+    def with_previous(self, rows: DataFrame, *carry: str) -> DataFrame:
+        """Add `previous`: the `carry` columns of the key's row before, null for its first row."""
+        if self.block is None:
+            return rows.withColumn("previous", F.lag(F.struct(*carry)).over(self._whole_key(F.asc)))
+        nearest = self.fold(rows, {"previous": (F.max, self._placed(carry))})
+        return nearest.withColumn("previous", F.col("previous.row"))
 
-    `block` must never fall as `order` rises. With `descending`, "earlier" means higher in order.
-    Remove exact copies first: they would all share a block.
-    """
-    direction = F.desc if descending else F.asc
-    marked = rows.withColumns({"_block": block, **{name: value for name, (_, value) in folds.items()}})
+    def with_next(self, rows: DataFrame, *carry: str) -> DataFrame:
+        """Add `next`: the `carry` columns of the key's row after, null for its last row."""
+        if self.block is None:
+            return rows.withColumn("next", F.lead(F.struct(*carry)).over(self._whole_key(F.asc)))
+        nearest = self.fold(rows, {"next": (F.min, self._placed(carry))}, descending=True)
+        return nearest.withColumn("next", F.col("next.row"))
 
-    def folded(window) -> dict[str, Column]:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: aggregate(name).over(earlier) for name, (aggregate, _) in folds.items()}
+    def fold(self, rows: DataFrame, folds: Mapping[str, Fold], descending: bool = False) -> DataFrame:
+        """Add one column per fold: its aggregate over the key's earlier rows, or with `descending` its later ones."""
+        direction = F.desc if descending else F.asc
+        marked = rows.withColumns({name: value for name, (_, value) in folds.items()})
+        totals = {name: aggregate(name) for name, (aggregate, _) in folds.items()}
 
-    summaries = marked.groupBy(*keys, "_block").agg(*[aggregate(name).alias(name) for name, (aggregate, _) in folds.items()])
-    seeds = summaries.withColumns(folded(Window.partitionBy(*keys).orderBy(direction("_block"))))
-    seeded = marked.withColumn("_is_row", F.lit(True)).unionByName(
-        seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True
-    )
-    within_block = Window.partitionBy(*keys, "_block").orderBy("_is_row", *map(direction, order))
-    return seeded.withColumns(folded(within_block)).where("_is_row").drop("_block", "_is_row")
+        def folded(window: WindowSpec) -> dict[str, Column]:
+            before = window.rowsBetween(Window.unboundedPreceding, -1)
+            return {name: total.over(before) for name, total in totals.items()}
 
+        if self.block is None:
+            return marked.withColumns(folded(self._whole_key(direction)))
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
-) -> DataFrame:
-    """Add `previous`: the `order` and `carry` columns of the key's row before, null for its first row."""
-    return fold_earlier(rows, keys, order, block, {"previous": (F.max, F.struct(*order, *carry))})
+        marked = marked.withColumns({"_block": self.block, "_is_row": F.lit(True)})
+        summaries = marked.groupBy(*self.keys, "_block").agg(*[total.alias(name) for name, total in totals.items()])
+        seeds = summaries.withColumns(folded(Window.partitionBy(*self.keys).orderBy(direction("_block"))))
+        seeded = marked.unionByName(seeds.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+        within_block = Window.partitionBy("_block", *self.keys).orderBy("_is_row", *map(direction, self.columns))
+        return seeded.withColumns(folded(within_block)).where("_is_row").drop("_block", "_is_row")
 
+    def _whole_key(self, direction: Callable[[str], Column]) -> WindowSpec:
+        return Window.partitionBy(*hash_first(*self.keys)).orderBy(*map(direction, self.columns))
 
-def as_of(probes: DataFrame, facts: DataFrame, key: str, time: str, value: str, forward: bool = False) -> DataFrame:
-    """Add to each probe the largest `value` among its key's facts up to its `time`, or null.
+    def _placed(self, carry: Sequence[str]) -> Column:
+        return F.struct(*self.columns, F.struct(*carry).alias("row"))
 
-    With `forward`, it is the smallest value among the facts from that time on. Probes and facts
-    are merged in one ordered pass, so a key with many of both costs their sum, not their product.
+
+def in_order(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], job: Callable[[DataFrame, Order], DataFrame]
+) -> DataFrame:
+    """Run `job(rows, order)` along each key's rows. Its result must not depend on exact copies of a row.
+
+    The usual keys take a single shuffle, which also serves any aggregate by key in the job. The
+    rows of hot keys are cut into ranges of equal size, however they bunch in time.
     """
-    aggregate = F.min if forward else F.max
-    moments = facts.groupBy(key, time).agg(aggregate(value).alias("_fact"))
-    # At equal times the fact must be passed first, in either direction.
-    merged = probes.withColumn("_turn", F.lit(0)).unionByName(
-        moments.withColumn("_turn", F.lit(1 if forward else -1)), allowMissingColumns=True
-    )
-    folds = {value: (aggregate, F.col("_fact"))}
-    matched = fold_earlier(merged, [key], [time, "_turn"], time_block(time), folds, descending=forward)
-    return matched.where(F.col("_turn") == 0).drop("_turn", "_fact")
+
+    def whole(usual: DataFrame) -> DataFrame:
+        return job(usual.repartition(*keys), Order(keys, columns))
+
+    def in_blocks(hot: DataFrame) -> DataFrame:
+        blocks = BLOCKS_PER_PARTITION * parallelism(rows.sparkSession)
+        ranges = hot.distinct().repartitionByRange(blocks, *keys, *columns)
+        # The ranges come from a sample, so they are stored for all later steps to see the same ones.
+        numbered = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
+        return job(numbered, Order(keys, columns, F.col("_range"))).drop("_range")
+
+    return split_hot_keys(rows, keys, whole, in_blocks)

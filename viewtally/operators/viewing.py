@@ -15,9 +15,14 @@ from viewtally.functions.time import MINUTE_MS, floor_time, instant, period_inde
 MINUTES_PER_HOUR = 60
 
 
+def on_a_channel(events: DataFrame) -> DataFrame:
+    """The events that name a channel, with `group_id` renamed to `channel`."""
+    return events.where(F.col("group_id").isNotNull()).withColumnRenamed("group_id", "channel")
+
+
 def viewing(events: DataFrame) -> DataFrame:
-    """The events that name both a device and a channel, with `group_id` renamed to `channel`."""
-    return events.where(F.col("group_id").isNotNull() & F.col("mac").isNotNull()).withColumnRenamed("group_id", "channel")
+    """The events that name both a `channel` and a device."""
+    return on_a_channel(events).where(F.col("mac").isNotNull())
 
 
 def viewing_days(events: DataFrame) -> DataFrame:
@@ -29,22 +34,32 @@ def before(events: DataFrame, cut: datetime) -> DataFrame:
     return events.where(F.col("event_ts") < instant(cut))
 
 
-def minute_bit(time: Column | str, period_minutes: int = MINUTES_PER_HOUR) -> Column:
+def each_of(count: int) -> Column:
+    """A generator of the numbers from 0 up to, but not including, a positive `count`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+
+def minute_bit(time: Column | str, period_minutes: int = MINUTES_PER_HOUR, minute_ms: int = MINUTE_MS) -> Column:
     """A mask with only the bit of the minute that `time` has in its period."""
-    minute = F.pmod(period_index(time, MINUTE_MS), F.lit(period_minutes)).cast("int")
+    minute = F.pmod(period_index(time, minute_ms), F.lit(period_minutes)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
 
 
-def minute_masks(events: DataFrame, period_minutes: int = MINUTES_PER_HOUR) -> DataFrame:
-    """Per `channel`, `mac` and `period_start`: the mask of its `minutes` and when it was `last_seen`."""
+def masks_of(rows: DataFrame, period_minutes: int = MINUTES_PER_HOUR, minute_ms: int = MINUTE_MS) -> DataFrame:
+    """Per `channel`, `mac` and `period_start`: the mask of its `minutes` and when it was `last_seen`.
+
+    With another `minute_ms`, each bit stands for a window of that size.
+    """
     if not 0 < period_minutes <= MINUTES_PER_HOUR:
         raise ValueError(f"a mask covers 1 to {MINUTES_PER_HOUR} minutes, not {period_minutes}")
-    period = floor_time("event_ts", period_minutes * MINUTE_MS).alias("period_start")
-    return (
-        viewing(events)
-        .groupBy("channel", "mac", period)
-        .agg(F.bit_or(minute_bit("event_ts", period_minutes)).alias("minutes"), F.max("event_ts").alias("last_seen"))
-    )
+    period = floor_time("event_ts", period_minutes * minute_ms).alias("period_start")
+    minutes = F.bit_or(minute_bit("event_ts", period_minutes, minute_ms))
+    return rows.groupBy("channel", "mac", period).agg(minutes.alias("minutes"), F.max("event_ts").alias("last_seen"))
+
+
+def minute_masks(events: DataFrame, period_minutes: int = MINUTES_PER_HOUR) -> DataFrame:
+    """The masks of the events that name both a channel and a device."""
+    return masks_of(viewing(events), period_minutes)
 
 
 def merge_masks(masks: DataFrame, *keys: str) -> DataFrame:
@@ -58,19 +73,20 @@ def device_minutes() -> Column:
 
 
 def channel_minutes(events: DataFrame) -> DataFrame:
-    """Per `mac` and `channel`, the number of `minutes` in which the device showed it."""
-    return minute_masks(events).groupBy("mac", "channel").agg(device_minutes().alias("minutes"))
+    """Per `mac` and `channel`, the number of `minutes` in which the device showed it; partitioned by device."""
+    return minute_masks(events).repartition("mac").groupBy("mac", "channel").agg(device_minutes().alias("minutes"))
 
 
-def each_minute(masks: DataFrame) -> DataFrame:
+def each_minute(masks: DataFrame, minute_ms: int = MINUTE_MS) -> DataFrame:
     """One row per set bit of `minutes`, with its position as `minute` and its time as `window_start`."""
+    start = F.unix_millis("period_start") + F.col("minute").cast("bigint") * minute_ms
     return (
-        masks.withColumn("minute", F.explode(F.lit(list(range(MINUTES_PER_HOUR)))))
+        masks.withColumn("minute", each_of(MINUTES_PER_HOUR))
         .where(F.bit_get("minutes", "minute") == 1)
-        .withColumn("window_start", F.timestamp_millis(F.unix_millis("period_start") + F.col("minute") * MINUTE_MS))
+        .withColumn("window_start", F.timestamp_millis(start))
     )
 
 
-def count_by_minute(masks: DataFrame, *keys: str) -> DataFrame:
+def count_by_minute(masks: DataFrame, *keys: str, minute_ms: int = MINUTE_MS) -> DataFrame:
     """Per `keys` and `window_start`, the number of masks that have the minute, as `audience`."""
-    return each_minute(masks).groupBy(*keys, "window_start").agg(F.count("*").alias("audience"))
+    return each_minute(masks, minute_ms).groupBy(*keys, "window_start").agg(F.count("*").alias("audience"))

@@ -1,53 +1,84 @@
 """The named jobs, connected through their datasets into whole runs over a data folder."""
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.plans.config import DEFAULT_SCHEMAS, Config
 from viewtally.plans.jobs import complete_jobs
+from viewtally.schemas import EVENT_SCHEMA_ID
 from viewtally.session import new_folder
 from viewtally.sources import logs
+from viewtally.sources.framed import in_hexadecimal
 
 
-def chain_config(data_dir: str, output_dir: str, inputs: Mapping[str, str], jobs: Mapping | None = None) -> Config:
-    """Bind the dataset ids in `inputs` to tables of the data folder, and all others to folders in `output_dir`."""
+def chain_config(output_dir: str, jobs: Mapping | None = None, **bindings: Mapping[str, Any]) -> Config:
+    """Bind every dataset to a folder in `output_dir`, except where `bindings` says otherwise."""
     datasets = {dataset_id: {"location": f"{output_dir}/{dataset_id}"} for dataset_id in DEFAULT_SCHEMAS}
     datasets["audience"]["schema"] = "audience_windows"
-    for dataset_id, table in inputs.items():
-        datasets[dataset_id]["location"] = logs.dataset(data_dir, table).location
+    for dataset_id, binding in bindings.items():
+        datasets[dataset_id].update(binding)
     return Config(datasets, jobs or {}, checkpoints=f"{output_dir}/checkpoints")
 
 
 def raw_to_audience(spark: SparkSession, config: Config) -> DataFrame:
-    """Bring the audience up to date with the raw events; a rerun handles only what is new."""
+    """Bring the audience up to date with the raw events; a rerun adds only what is new."""
     complete_jobs(spark, ["event_normalise"], config)
-    complete_jobs(spark, ["audience_count"], config)
-    return config.dataset("audience").read(spark)
+    return _audience(spark, config)
 
 
 def raw_to_enriched(spark: SparkSession, config: Config) -> DataFrame:
-    """Bring the enriched events up to date with both raw feeds; a rerun handles only what is new."""
+    """Bring the enriched events up to date with both raw feeds; a rerun adds only what is new."""
     complete_jobs(spark, ["client_normalise", "event_normalise"], config)
     complete_jobs(spark, ["event_enrich"], config)
     return config.dataset("enriched_events").read(spark)
 
 
+def _audience(spark: SparkSession, config: Config) -> DataFrame:
+    complete_jobs(spark, ["audience_count"], config)
+    return config.dataset("audience").read(spark)
+
+
+def _stored(data_dir: str, table: str) -> dict[str, Any]:
+    return {"location": logs.dataset(data_dir, table).location}
+
+
 def run_raw_to_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw JSON events to final minute audiences."""
-    return raw_to_audience(spark, chain_config(data_dir, new_folder(spark, "raw-to-audience"), {"raw_events": logs.RAW_EVENTS}))
+    config = chain_config(new_folder(spark, "raw-to-audience"), raw_events=_stored(data_dir, logs.RAW_EVENTS))
+    return raw_to_audience(spark, config)
 
 
 def run_raw_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the two raw JSON feeds to events with their client."""
-    inputs = {"raw_events": logs.RAW_EVENTS, "raw_clients": logs.RAW_CLIENTS}
-    enriched = raw_to_enriched(spark, chain_config(data_dir, new_folder(spark, "raw-to-enriched"), inputs))
-    return enriched.drop("arrived_at", "record_key")
+    config = chain_config(
+        new_folder(spark, "raw-to-enriched"),
+        raw_events=_stored(data_dir, logs.RAW_EVENTS),
+        raw_clients=_stored(data_dir, logs.RAW_CLIENTS),
+    )
+    return raw_to_enriched(spark, config).drop("arrived_at", "record_key")
+
+
+def run_raw_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw JSON events into framed Avro messages keyed by device, and show those in hexadecimal."""
+    config = chain_config(
+        new_folder(spark, "raw-to-avro"),
+        raw_events=_stored(data_dir, logs.RAW_EVENTS),
+        events={"schemaId": EVENT_SCHEMA_ID},
+    )
+    complete_jobs(spark, ["event_normalise"], config)
+    return in_hexadecimal(config.dataset("events").messages.read(spark))
+
+
+def run_avro_to_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count final minute audiences straight from the Avro feed, passing over damaged messages."""
+    events = {**_stored(data_dir, logs.AVRO_EVENTS), "schemaId": EVENT_SCHEMA_ID, "skipDamaged": True}
+    return _audience(spark, chain_config(new_folder(spark, "avro-to-audience"), events=events))
 
 
 def run_five_minute_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the audience job by name, configured for five-minute windows with 30 seconds of grace."""
     settings = {"audience_count": {"windowSizeMs": "300000", "windowGracePeriodMs": "30000"}}
-    config = chain_config(data_dir, new_folder(spark, "five-minute-audience"), {"events": logs.EVENTS}, settings)
-    complete_jobs(spark, ["audience_count"], config)
-    return config.dataset("audience").read(spark)
+    config = chain_config(new_folder(spark, "five-minute-audience"), settings, events=_stored(data_dir, logs.EVENTS))
+    return _audience(spark, config)

@@ -1,12 +1,13 @@
-"""The configuration of a deployment: where its datasets live, and the settings of its jobs."""
+"""The configuration of a deployment: where its datasets and tables live, and the settings of its jobs."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from viewtally import schemas
 from viewtally.sources.datasets import Dataset, FileDataset
+from viewtally.sources.framed import AvroDataset
 from viewtally.sources.kafka import KafkaDataset
 
 # The datasets of the built-in jobs, and the rows they hold unless a binding says otherwise.
@@ -19,6 +20,9 @@ DEFAULT_SCHEMAS = {
     "rejected_clients": schemas.QUARANTINE,
     "enriched_events": schemas.ENRICHED_EVENTS,
     "audience": schemas.AUDIENCE_MESSAGES,
+    "sliding_audience": schemas.AUDIENCE_WINDOWS,
+    "first_events": schemas.FIRST_EVENTS,
+    "visits": schemas.VISITS,
 }
 
 NAMED_SCHEMAS = {
@@ -27,14 +31,24 @@ NAMED_SCHEMAS = {
     "audience_windows": schemas.AUDIENCE_WINDOWS,
 }
 
+BINDING_KEYS = {"location", "format", "schema", "options", "schemaId", "skipDamaged"}
+
 
 class ConfigError(ValueError):
-    pass
+    """The configuration cannot be used as it is."""
+
+    @classmethod
+    def unknown(cls, kind: str, name: str, known: Iterable[str]) -> "ConfigError":
+        return cls(f"unknown {kind} '{name}'; the known ones are: {', '.join(sorted(known)) or 'none'}")
 
 
 @dataclass(frozen=True)
 class Config:
-    """`datasets` binds ids to a `location`, and optionally a `format`, `schema`, `options` and `schemaId`.
+    """What the jobs read and write, and how they run.
+
+    `datasets` binds ids to a `location`, and optionally a `format`, `schema` and `options`. With a
+    `schemaId` the rows are stored as framed Avro messages, and `skipDamaged` lets readers pass over
+    bad ones. `tables` gives the folders of the tables that jobs change in place.
 
     `jobs` holds each job's settings under its name, and `spark` the session's. Streaming jobs keep
     their progress under `checkpoints`, and keep running only if there is an `interval`.
@@ -42,6 +56,7 @@ class Config:
 
     datasets: Mapping[str, Mapping[str, Any]]
     jobs: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
     spark: Mapping[str, str] = field(default_factory=dict)
     checkpoints: str | None = None
     interval: str | None = None
@@ -52,23 +67,38 @@ class Config:
 
     @classmethod
     def from_file(cls, path: str) -> "Config":
-        with open(path, "rb") as file:
-            content = tomllib.load(file)
         try:
-            return cls(**content)
-        except TypeError as error:
+            with open(path, "rb") as file:
+                return cls(**tomllib.load(file))
+        except (OSError, TypeError, ValueError) as error:
             raise ConfigError(f"{path}: {error}") from error
 
     def dataset(self, dataset_id: str) -> Dataset:
         if dataset_id not in self.datasets:
-            raise ConfigError(f"unknown dataset '{dataset_id}'; the known ones are: {', '.join(sorted(self.datasets))}")
+            raise ConfigError.unknown("dataset", dataset_id, self.datasets)
         binding = self.datasets[dataset_id]
+        if strange := binding.keys() - BINDING_KEYS:
+            raise ConfigError.unknown("dataset property", min(strange), BINDING_KEYS)
         if not binding.get("location"):
             raise ConfigError(f"dataset '{dataset_id}' has no location")
         schema = binding.get("schema") or DEFAULT_SCHEMAS.get(dataset_id)
         if not schema:
-            raise ConfigError(f"dataset '{dataset_id}' needs a schema, as it is none of: {', '.join(sorted(DEFAULT_SCHEMAS))}")
-        schema, options = NAMED_SCHEMAS.get(schema, schema), binding.get("options", {})
-        if binding.get("format") == "kafka":
-            return KafkaDataset(binding["location"], schema, options, binding.get("schemaId"))
-        return FileDataset(binding["location"], schema, binding.get("format", "parquet"), options)
+            raise ConfigError(f"dataset '{dataset_id}' needs a schema, being none of: {', '.join(DEFAULT_SCHEMAS)}")
+
+        schema = NAMED_SCHEMAS.get(schema, schema)
+        if "schemaId" not in binding:
+            return _storage(binding, schema)
+        messages = _storage(binding, schemas.AVRO_LOG)
+        return AvroDataset(messages, schema, int(binding["schemaId"]), binding.get("skipDamaged", False))
+
+    def table(self, table_id: str) -> str:
+        if not self.tables.get(table_id):
+            raise ConfigError.unknown("table", table_id, self.tables)
+        return self.tables[table_id]
+
+
+def _storage(binding: Mapping[str, Any], schema: str) -> Dataset:
+    location, options = binding["location"], binding.get("options", {})
+    if binding.get("format") == "kafka":
+        return KafkaDataset(location, schema, options)
+    return FileDataset(location, schema, binding.get("format", "parquet"), options)

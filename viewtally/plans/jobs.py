@@ -1,103 +1,14 @@
 """Start a job by name, with its datasets and settings from a configuration."""
 
 import pkgutil
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.audience.counts import in_format_of, publish_audience
-from viewtally.clients.enrich import start_enrich
-from viewtally.ingest.normalise import CLIENT_FEED, EVENT_FEED, Feed, start_normalise
-from viewtally.operators.lateness import Windowing
+from viewtally.plans.built_in import JOBS
 from viewtally.plans.config import Config, ConfigError
-from viewtally.sources.datasets import Dataset
-from viewtally.streaming.runner import Run
-from viewtally.streaming.windows import final_audience_stream
-
-
-@dataclass(frozen=True)
-class JobContext:
-    """What a job gets to work with. Its `settings` are text: its defaults, overridden by the configuration."""
-
-    spark: SparkSession
-    name: str
-    config: Config
-    settings: Mapping[str, str]
-
-    def dataset(self, dataset_id: str) -> Dataset:
-        return self.config.dataset(dataset_id)
-
-    def stream(self, dataset_id: str) -> DataFrame:
-        return self.dataset(dataset_id).read_stream(self.spark)
-
-    def number(self, setting: str) -> int:
-        try:
-            return int(self.settings[setting])
-        except ValueError:
-            raise ConfigError(f"{self.name}: {setting} must be a whole number, not '{self.settings[setting]}'") from None
-
-    @property
-    def run(self) -> Run:
-        if not self.config.checkpoints:
-            raise ConfigError(f"{self.name} is a streaming job and needs a 'checkpoints' location")
-        return Run(f"{self.config.checkpoints}/{self.name.replace(':', '.')}", self.config.interval)
-
-
-@dataclass(frozen=True)
-class Job:
-    """`start` returns a streaming job's query, or None once a batch job is done. It takes only the settings in `defaults`."""
-
-    start: Callable[[JobContext], StreamingQuery | None]
-    defaults: Mapping[str, str] = field(default_factory=dict)
-
-
-def _normalise(context: JobContext, feed: Feed, subject: str) -> StreamingQuery:
-    policy = context.settings["onBadRecord"]
-    if policy not in ("quarantine", "stop"):
-        raise ConfigError(f"{context.name}: onBadRecord is 'quarantine' or 'stop', not '{policy}'")
-    quarantine = context.dataset(f"rejected_{subject}") if policy == "quarantine" else None
-    return start_normalise(feed, context.stream(f"raw_{subject}"), context.dataset(subject), quarantine, context.run)
-
-
-def normalise_events(context: JobContext) -> StreamingQuery:
-    return _normalise(context, EVENT_FEED, "events")
-
-
-def normalise_clients(context: JobContext) -> StreamingQuery:
-    return _normalise(context, CLIENT_FEED, "clients")
-
-
-def enrich_events(context: JobContext) -> StreamingQuery:
-    clients, output = context.dataset("clients"), context.dataset("enriched_events")
-    return start_enrich(context.stream("events"), clients, output, context.run, context.number("clientRefreshMs"))
-
-
-def _windowing(context: JobContext) -> Windowing:
-    return Windowing(context.number("windowSizeMs"), context.number("windowGracePeriodMs"))
-
-
-def count_audience(context: JobContext) -> None:
-    windowing = _windowing(context)
-    publish_audience(context.dataset("events").read(context.spark), context.dataset("audience"), windowing)
-
-
-def count_audience_continuously(context: JobContext) -> StreamingQuery:
-    output = context.dataset("audience")
-    return context.run.append(in_format_of(final_audience_stream(context.stream("events"), _windowing(context)), output), output)
-
-
-_NORMALISE_DEFAULTS = {"onBadRecord": "quarantine"}
-_WINDOW_DEFAULTS = {"windowSizeMs": str(Windowing.size_ms), "windowGracePeriodMs": str(Windowing.grace_ms)}
-
-JOBS = {
-    "event_normalise": Job(normalise_events, _NORMALISE_DEFAULTS),
-    "client_normalise": Job(normalise_clients, _NORMALISE_DEFAULTS),
-    "event_enrich": Job(enrich_events, {"clientRefreshMs": "60000"}),
-    "audience_count": Job(count_audience, _WINDOW_DEFAULTS),
-    "audience_count_stream": Job(count_audience_continuously, _WINDOW_DEFAULTS),
-}
+from viewtally.plans.context import Job, JobContext
 
 
 def find_job(name: str, jobs: Mapping[str, Job] = JOBS) -> Job:
@@ -105,7 +16,7 @@ def find_job(name: str, jobs: Mapping[str, Job] = JOBS) -> Job:
     if name in jobs:
         return jobs[name]
     if ":" not in name:
-        raise ConfigError(f"unknown job '{name}'; the known ones are: {', '.join(sorted(jobs))}")
+        raise ConfigError.unknown("job", name, jobs)
     try:
         job = pkgutil.resolve_name(name)
     except (ImportError, AttributeError, ValueError) as error:
@@ -116,12 +27,12 @@ def find_job(name: str, jobs: Mapping[str, Job] = JOBS) -> Job:
 
 
 def start_job(spark: SparkSession, name: str, config: Config, jobs: Mapping[str, Job] = JOBS) -> StreamingQuery | None:
-    job = find_job(name, jobs)
-    given = {key: str(value) for key, value in config.jobs.get(name, {}).items()}
-    unknown = sorted(given.keys() - job.defaults.keys())
-    if unknown:
+    """Start a streaming job and return its query, or run a batch job to its end."""
+    job, given = find_job(name, jobs), config.jobs.get(name, {})
+    if unknown := sorted(given.keys() - job.defaults.keys()):
         raise ConfigError(f"{name} has no setting {', '.join(unknown)}; it has: {', '.join(sorted(job.defaults))}")
-    return job.start(JobContext(spark, name, config, {**job.defaults, **given}))
+    settings = {key: str(value) for key, value in {**job.defaults, **given}.items()}
+    return job.start(JobContext(spark, name, config, settings))
 
 
 def complete_jobs(spark: SparkSession, names: list[str], config: Config, jobs: Mapping[str, Job] = JOBS) -> None:

@@ -17,12 +17,15 @@ been seen of this one. So a box with three events cannot stand out by chance.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, millis_between, utc_day
 from viewtally.operators.decoding import decode_json, json_fault
 from viewtally.operators.dedup import records
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.viewing import device_minutes, minute_bit
+from viewtally.operators.skew import in_one_shuffle
+from viewtally.operators.viewing import device_minutes, minute_bit, minute_masks
 from viewtally.quality.payloads import string_member
+from viewtally.schemas import RECORD_ID
 from viewtally.session import checkpoint
 from viewtally.sources import logs
 
@@ -52,12 +55,12 @@ def _signals(devices: DataFrame, **rates: tuple[Column | str, Column | str]) ->
     return devices.select("mac", F.inline(F.array(*rows)))
 
 
-def viewing_signals(events: DataFrame) -> DataFrame:
-    """(`mac`, `signal`, `occurrences`, `exposure`) from the typed events."""
+def _reporting(events: DataFrame) -> DataFrame:
+    """Per device: its records, how many of them were mistimed, and its active minutes and days."""
     delay = millis_between("event_ts", "arrived_at")
-    counts = ["records", "delayed", "from_future"]
-    devices = (
-        records(events.where(F.col("mac").isNotNull()), "event_ts", "arrived_at", "mac", "group_id")
+    sums = [F.sum(name).alias(name) for name in ("records", "delayed", "from_future", "channel_minutes")]
+    return (
+        events.distinct()
         .groupBy("mac", floor_time("event_ts", HOUR_MS).alias("hour"), "group_id")
         .agg(
             F.bit_or(minute_bit("event_ts")).alias("minutes"),
@@ -65,15 +68,18 @@ def viewing_signals(events: DataFrame) -> DataFrame:
             F.count_if(delay > MINUTE_MS).alias("delayed"),
             F.count_if(delay < -5 * SECOND_MS).alias("from_future"),
         )
+        .withColumn("channel_minutes", F.bit_count("minutes"))
         .groupBy("mac", "hour")
-        .agg(device_minutes().alias("channel_minutes"), F.bit_or("minutes").alias("minutes"), *[F.sum(name).alias(name) for name in counts])
+        .agg(F.bit_or("minutes").alias("minutes"), *sums)
         .groupBy("mac")
-        .agg(
-            device_minutes().alias("minutes"),
-            F.count_distinct(utc_day("hour")).alias("days"),
-            *[F.sum(name).alias(name) for name in [*counts, "channel_minutes"]],
-        )
+        .agg(device_minutes().alias("minutes"), F.count_distinct(utc_day("hour")).alias("days"), *sums)
     )
+
+
+def viewing_signals(events: DataFrame) -> DataFrame:
+    """(`mac`, `signal`, `occurrences`, `exposure`) from the typed events."""
+    rows = events.where(F.col("mac").isNotNull()).select(*RECORD_ID, "event_ts", "arrived_at", "mac", "group_id")
+    devices = in_one_shuffle(rows, ["mac"], _reporting)
     return _signals(
         devices,
         flooding=("records", "minutes"),
@@ -114,7 +120,7 @@ def payload_signals(raw_events: DataFrame) -> DataFrame:
 
 
 def abnormal_devices(events: DataFrame, raw_events: DataFrame, flag_score: float = FLAG_SCORE) -> DataFrame:
-    """Per device: its `score`, the signal behind it with its `rate` and the `fleet_rate`, and all `reasons` to flag it."""
+    """Per device: its `score`, the signal behind it with its `rate` and `fleet_rate`, and all `reasons` to flag it."""
     signals = checkpoint(viewing_signals(events).union(payload_signals(raw_events)))
     rate, median = F.col("occurrences") / F.col("exposure"), F.col("fleet_rate")
     quantiles = F.percentile_approx(rate, [0.5, 0.9])
@@ -126,23 +132,48 @@ def abnormal_devices(events: DataFrame, raw_events: DataFrame, flag_score: float
     chance_variance = (median + spread) / F.col("exposure")
     score = F.greatest((rate - median) / F.sqrt(spread * spread + chance_variance), F.lit(0.0))
     strongest = F.max(F.struct("score", "signal", "rate", "fleet_rate"))
+    reasons = F.sort_array(F.collect_list(F.when(F.col("score") >= flag_score, F.col("signal"))))
+    # The fleet's table has one row per signal, so it is always small enough to broadcast.
     return (
-        signals.join(fleet, "signal")
+        signals.join(F.broadcast(fleet), "signal")
         .withColumns({"rate": rate, "score": score})
-        .groupBy("mac")
-        .agg(
-            strongest.alias("strongest"),
-            F.array_join(F.sort_array(F.collect_list(F.when(F.col("score") >= flag_score, F.col("signal")))), ",").alias("reasons"),
-        )
+        .groupBy(*hash_first("mac"))
+        .agg(strongest.alias("strongest"), F.array_join(reasons, ",").alias("reasons"))
         .select("mac", "strongest.*", (F.col("reasons") != "").alias("flagged"), "reasons")
     )
 
 
+def _flagged(scores: DataFrame) -> Lookup:
+    return Lookup(scores.where("flagged").select("mac", "flagged"), ["mac"])
+
+
 def without_flagged(events: DataFrame, scores: DataFrame) -> DataFrame:
     """The events of all other devices, to count audiences from."""
-    return Lookup(scores.where("flagged").select("mac"), ["mac"]).join(events, "left_anti")
+    return _flagged(scores).join(events, "left_anti")
+
+
+def trusted_audience(events: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per channel and day, reach and minutes watched with and without the flagged devices."""
+    trusted, minutes = F.col("flagged").isNull(), F.col("minutes")
+    devices = (
+        _flagged(scores)
+        .join(minute_masks(events), "left")
+        .groupBy("channel", utc_day("period_start").alias("event_day"), "mac", "flagged")
+        .agg(device_minutes().alias("minutes"))
+    )
+    return devices.groupBy("channel", "event_day").agg(
+        F.count("*").alias("reach"),
+        F.count_if(trusted).alias("trusted_reach"),
+        F.sum(minutes).alias("device_minutes"),
+        F.sum(F.when(trusted, minutes).otherwise(0)).alias("trusted_minutes"),
+    )
 
 
 def run_abnormal_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every box by how faulty or automated its reporting looks."""
     return abnormal_devices(logs.events(spark, data_dir), logs.read(spark, data_dir, logs.RAW_EVENTS))
+
+
+def run_trusted_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each channel's daily audience comes from boxes that look faulty or automated."""
+    return trusted_audience(logs.events(spark, data_dir), run_abnormal_devices(spark, data_dir))

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.time import HOUR_MS, floor_time, millis_between
-from viewtally.operators.ordered import offset_block, with_previous
+from viewtally.operators.dedup import collapse_floods
+from viewtally.operators.ordered import offset_block
 from viewtally.schemas import RECORD_ID
 from viewtally.sources import logs
 
@@ -16,22 +17,45 @@ QUANTILE_ACCURACY = 5_000
 
 
 def log_health(named_logs: Mapping[str, DataFrame]) -> DataFrame:
-    """Per log and partition: copies, offset gaps, and timestamps that run backwards."""
-    rows = [log.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts") for name, log in named_logs.items()]
-    records = reduce(DataFrame.union, rows).groupBy("source", *RECORD_ID, "event_ts").agg(F.count("*").alias("copies"))
+    """Per log and partition: copies, offset gaps, and timestamps that run backwards.
+
+    Rows are summed up block by block and the blocks partition by partition, so no task reads a whole partition.
+    """
+    named = [log.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts") for name, log in named_logs.items()]
     partition = ["source", "log_partition"]
-    first, last = F.min("log_offset"), F.max("log_offset")
+    rows = collapse_floods(reduce(DataFrame.union, named)).withColumn("block", offset_block())
+    stretches = rows.repartition("block", *partition).select(
+        "block",
+        *partition,
+        F.col("copies").alias("n_rows"),
+        F.lit(1).alias("n_records"),
+        *[F.lit(0).alias(name) for name in ("n_gaps", "n_backwards")],
+        *[F.col("log_offset").alias(name) for name in ("first_offset", "last_offset")],
+        *[F.col("event_ts").alias(name) for name in ("first_ts", "last_ts")],
+    )
+    missing = (F.col("last_offset") - F.col("first_offset") - (F.col("n_records") - 1)).alias("missing_offsets")
+    return _chain(_chain(stretches, ["block", *partition]), partition).select(
+        *partition, "n_rows", "n_records", "first_offset", "last_offset", "n_gaps", missing, "n_backwards"
+    )
+
+
+def _chain(stretches: DataFrame, keys: list[str]) -> DataFrame:
+    """Join the stretches of log that have the same `keys` into one, counting what happens where they meet."""
+    in_log_order, first_offset = Window.partitionBy(keys).orderBy("first_offset"), F.col("first_offset")
+    offset_before, time_before = F.col("offset_before"), F.col("time_before")
+    before = {"offset_before": "last_offset", "time_before": "last_ts"}
     return (
-        with_previous(records, partition, ["log_offset"], offset_block(), ["event_ts"])
-        .groupBy(*partition)
+        stretches.withColumns({name: F.lag(column).over(in_log_order) for name, column in before.items()})
+        .groupBy(keys)
         .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count("*").alias("n_records"),
-            first.alias("first_offset"),
-            last.alias("last_offset"),
-            F.count_if(F.col("log_offset") - 1 > F.col("previous.log_offset")).alias("n_gaps"),
-            (last - first - (F.count("*") - 1)).alias("missing_offsets"),
-            F.count_if(F.col("event_ts") < F.col("previous.event_ts")).alias("n_backwards"),
+            F.sum("n_rows").alias("n_rows"),
+            (F.sum("n_records") - F.count_if(first_offset == offset_before)).alias("n_records"),
+            (F.sum("n_gaps") + F.count_if(first_offset > offset_before + 1)).alias("n_gaps"),
+            (F.sum("n_backwards") + F.count_if(F.col("first_ts") < time_before)).alias("n_backwards"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+            F.min_by("first_ts", "first_offset").alias("first_ts"),
+            F.max_by("last_ts", "last_offset").alias("last_ts"),
         )
     )
 

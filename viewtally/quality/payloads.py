@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.json import json_type
+from viewtally.functions.json import json_type, members
+from viewtally.functions.keys import hash_first
 from viewtally.operators.decoding import decode_json, is_json_object, json_fault, parse_json
 from viewtally.operators.dedup import EVENT_ORDER, records
 from viewtally.schemas import RECORD_ID
@@ -19,23 +20,27 @@ def member_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Records are counted by shape, their list of members and types, before the shapes are taken apart.
     """
-    raw = reduce(DataFrame.union, [feed.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts", "payload") for name, feed in feeds.items()])
-    members = F.map_entries(F.col("document").cast("map<string, variant>"))
-    kinds = F.transform(members, lambda entry: F.struct(entry["key"].alias("member"), F.schema_of_variant(entry["value"]).substr(1, 7).alias("kind")))
-    objects = parse_json(raw).where(is_json_object()).withColumn("shape", kinds)
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    named = [feed.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts", "payload") for name, feed in feeds.items()]
+    # The start of a variant's schema tells its JSON type; the rest would only multiply the shapes.
+    kinds = F.transform_values(members(F.col("document")), lambda _, value: F.schema_of_variant(value).substr(1, 7))
+    objects = parse_json(reduce(DataFrame.union, named).distinct()).where(is_json_object())
     shapes = checkpoint(
-        records(objects, "source", "event_ts", "shape")
-        .groupBy("source", "shape")
-        .agg(F.count("*").alias("n_records"), F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen"))
+        objects.groupBy("source", F.map_entries(kinds).alias("shape")).agg(
+            F.count("*").alias("n_records"), F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
+        )
     )
     totals = shapes.groupBy("source").agg(F.sum("n_records").alias("total"))
     return (
-        shapes.select("*", F.inline("shape"))
+        shapes.select("*", F.inline("shape").alias("member", "kind"))
         .groupBy("source", "member", json_type(F.col("kind")).alias("json_type"))
-        .agg(F.sum("n_records").alias("n_records"), *seen)
+        .agg(
+            F.sum("n_records").alias("n_records"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
         .join(totals, "source")
-        .select("source", "member", "json_type", "n_records", (F.col("n_records") / F.col("total")).alias("share"), "first_seen", "last_seen")
+        .withColumn("share", F.col("n_records") / F.col("total"))
+        .select("source", "member", "json_type", "n_records", "share", "first_seen", "last_seen")
     )
 
 
@@ -58,12 +63,16 @@ def firmware_census(raw_events: DataFrame) -> DataFrame:
             }
         )
     )
-    device = F.col("device")
+    device, latest = F.col("device"), F.col("latest")
     devices = (
         records(objects, "event_ts", "model", "firmware", "device", "rejected")
-        .groupBy("model", "firmware", "device")
-        .agg(F.count("*").alias("n_records"), F.count_if("rejected").alias("n_rejected"), F.max(F.struct(*EVENT_ORDER)).alias("latest"))
-        .withColumn("current", device.isNotNull() & (F.col("latest") == F.max("latest").over(Window.partitionBy(device))))
+        .groupBy(*hash_first("model", "firmware", "device"))
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count_if("rejected").alias("n_rejected"),
+            F.max(F.struct(*EVENT_ORDER)).alias("latest"),
+        )
+        .withColumn("current", device.isNotNull() & (latest == F.max(latest).over(Window.partitionBy(device))))
     )
     return devices.groupBy("model", "firmware").agg(
         F.sum("n_records").alias("n_records"),

@@ -11,11 +11,16 @@ from viewtally.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+WRITE_DEFAULTS = {
+    # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to a few folders keeps a file open for each, and need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
 SESSION_DEFAULTS = {
+    **WRITE_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, these timestamps carry statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
@@ -67,11 +72,12 @@ class Scratch:
     def __exit__(self, *error) -> None:
         self._folder.remove_if_created()
 
-    def location(self) -> str:
-        return self._folder.child(uuid.uuid4().hex).path
+    def folder(self) -> Folder:
+        """An unused place among the scratch tables."""
+        return self._folder.child(uuid.uuid4().hex)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        location = self.location()
+        location = self.folder().path
         rows.write.parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 

@@ -3,15 +3,17 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from viewtally.session import new_folder
+from viewtally.session import new_folder, parallelism
 from viewtally.sources.files import Folder
 from viewtally.sources.tables import conform, staging
 
+PORTION_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 
 class Dataset(ABC):
     schema: str
@@ -25,12 +27,15 @@ class Dataset(ABC):
         """Everything the dataset holds now or later."""
 
     @abstractmethod
-    def append(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add `rows`, unless rows with this label were added before. Tells whether it wrote."""
+    def in_portions(self, spark: SparkSession) -> "Dataset":
+        """The same dataset, whose stream works off a backlog in batches that suit the size of the cluster.
+
+        Portions do not follow event time, so this is for jobs without a watermark.
+        """
 
     @abstractmethod
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that adds the stream `rows` to the dataset."""
+    def append(self, rows: DataFrame, label: str | None = None) -> bool:
+        """Add `rows`, unless rows with this label were added before. Tells whether it wrote."""
 
     def create(self, spark: SparkSession) -> None:
         """Make an output readable before anything has been added to it."""
@@ -39,7 +44,8 @@ class Dataset(ABC):
         """Add the rows whose keys the dataset lacks, so that a rerun adds nothing twice."""
         spark = rows.sparkSession
         self.create(spark)
-        self.append(rows.join(self.read(spark).select(*keys), keys, "left_anti"))
+        held = self.read(spark).select(*keys)
+        self.append(rows if held.isEmpty() else rows.join(held, keys, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -56,7 +62,7 @@ class FileDataset(Dataset):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._reader(spark.read).load(self.location)
+        return self._load(spark.read, self.location)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         location = self.location
@@ -64,7 +70,13 @@ class FileDataset(Dataset):
             # A file stream takes a folder or a pattern, and this pattern matches just the one file.
             parent, separator, name = location.rpartition("/")
             location = f"{parent}{separator}{{{name}}}"
-        return self._reader(spark.readStream).load(location)
+        return self._load(spark.readStream, location)
+
+    def in_portions(self, spark: SparkSession) -> "FileDataset":
+        if "maxFilesPerTrigger" in self.options:
+            return self
+        size = PORTION_BYTES_PER_PARTITION * parallelism(spark)
+        return replace(self, options={"maxBytesPerTrigger": str(size), **self.options})
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         folder = Folder(rows.sparkSession, self.location)
@@ -76,15 +88,12 @@ class FileDataset(Dataset):
             staged.move_to(target)
         return True
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        writer = conform(rows, self.schema).writeStream.format(self.format)
-        return writer.options(**self.options).option("path", self.location)
-
     def create(self, spark: SparkSession) -> None:
         Folder(spark, self.location).create()
 
-    def _reader(self, reader):
-        return reader.format(self.format).schema(self.schema).options(recursiveFileLookup="true", **self.options)
+    def _load(self, reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+        options = {"recursiveFileLookup": "true", **self.options}
+        return reader.format(self.format).schema(self.schema).options(**options).load(location)
 
 
 def new_output(spark: SparkSession, purpose: str, schema: str) -> FileDataset:

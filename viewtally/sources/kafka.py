@@ -1,26 +1,21 @@
 """Datasets on Kafka topics. Running them needs Spark's Kafka package on the class path."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from viewtally import schemas
-from viewtally.functions.avro import encode_message
 from viewtally.functions.text import audience_message_fields
-from viewtally.operators.decoding import decode_avro
+from viewtally.session import parallelism
 from viewtally.sources.datasets import Dataset
 from viewtally.sources.tables import conform
 
-# The columns that make up each typed message, in the order of its Avro record.
-AVRO_FIELDS = {
-    schemas.EVENTS: ["group_id", "mac"],
-    schemas.CLIENTS: ["client_id", "mac"],
-    schemas.ENRICHED_EVENTS: ["clientmac", "iptvmac", "clientid"],
-}
-# The column that is the whole message, for the datasets that are not decoded.
+PORTION_RECORDS_PER_PARTITION = 4_000_000
+
+# The column that is a record's value. Typed rows reach a topic through an `AvroDataset`.
 VALUE_COLUMNS = {
     schemas.JSON_LOG: "payload",
     schemas.AVRO_LOG: "payload",
@@ -35,13 +30,10 @@ class KafkaDataset(Dataset):
     topic: str
     schema: str
     options: Mapping[str, str] = field(default_factory=dict)
-    schema_id: int | None = None
 
     def __post_init__(self):
-        if self.schema not in AVRO_FIELDS and self.schema not in VALUE_COLUMNS:
-            raise ValueError(f"topic {self.topic}: there is no message format for rows of {self.schema}")
-        if self.schema in AVRO_FIELDS and self.schema_id is None:
-            raise ValueError(f"topic {self.topic} carries Avro messages and needs a schemaId")
+        if self.schema not in VALUE_COLUMNS:
+            raise ValueError(f"topic {self.topic} needs a schemaId to carry rows of {self.schema}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.decode(self._load(spark.read))
@@ -49,53 +41,32 @@ class KafkaDataset(Dataset):
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self.decode(self._load(spark.readStream))
 
+    def in_portions(self, spark: SparkSession) -> "KafkaDataset":
+        records = PORTION_RECORDS_PER_PARTITION * parallelism(spark)
+        return replace(self, options={"maxOffsetsPerTrigger": str(records), **self.options})
+
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         self.encode(rows).write.format("kafka").options(topic=self.topic, **self.options).save()
         return True
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.encode(rows).writeStream.format("kafka").options(topic=self.topic, **self.options)
-
     def decode(self, records: DataFrame) -> DataFrame:
-        """Rows of the dataset's schema from Kafka records. A damaged Avro message stops the job.
-
-        A record has one timestamp, which serves as both its event time and its arrival.
-        """
+        """Rows of the dataset's schema. A record's one timestamp serves as both its event time and its arrival."""
         log = records.select(
             F.col("partition").alias("log_partition"),
             F.col("offset").alias("log_offset"),
             F.col("timestamp").alias("event_ts"),
             F.col("timestamp").alias("arrived_at"),
-            F.col("key").cast("string").alias("record_key"),
-            F.col("value").alias("payload"),
+            F.col("key").alias("record_key"),
+            F.col("value").alias(VALUE_COLUMNS[self.schema]),
         )
         if self.schema == schemas.AUDIENCE_MESSAGES:
-            message = F.col("payload").cast("string")
-            log = log.withColumns({"message": message, **audience_message_fields(message)})
-        elif self.schema in AVRO_FIELDS:
-            log = self._decode_typed(log)
+            log = log.withColumns(audience_message_fields(F.col("message").cast("string")))
         return conform(log, self.schema)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.col("record_key").cast("binary").alias("key"), self._value().alias("value"))
-
-    def _load(self, reader) -> DataFrame:
-        return reader.format("kafka").options(**{"startingOffsets": "earliest", **self.options}, subscribe=self.topic).load()
+        key, value = (F.col(name).cast("binary") for name in ("record_key", VALUE_COLUMNS[self.schema]))
+        return rows.select(key.alias("key"), value.alias("value"))
 
-    def _decode_typed(self, log: DataFrame) -> DataFrame:
-        fields, status = AVRO_FIELDS[self.schema], F.col("status")
-        problem = F.format_string(
-            "%s message in %s at partition %d, offset %d", status, F.lit(self.topic), *schemas.RECORD_ID
-        )
-        typed = decode_avro(log, self.schema_id, fields).where(F.assert_true(status.isin("ok", "empty"), problem).isNull())
-        if self.schema == schemas.CLIENTS:
-            return typed.withColumn("client", F.when(status == "ok", F.struct(*fields)))
-        return typed.where(status == "ok")
-
-    def _value(self) -> Column:
-        if self.schema in VALUE_COLUMNS:
-            return F.col(VALUE_COLUMNS[self.schema]).cast("binary")
-        if self.schema == schemas.CLIENTS:
-            client = F.col("client")
-            return F.when(client.isNotNull(), encode_message(self.schema_id, [client[name] for name in AVRO_FIELDS[self.schema]]))
-        return encode_message(self.schema_id, [F.col(name) for name in AVRO_FIELDS[self.schema]])
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topic}
+        return reader.format("kafka").options(**options).load()

@@ -40,3 +40,8 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, CLIENTS)
+
+
+def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream, in no particular order."""
+    return dataset(data_dir, table).in_portions(spark).read_stream(spark)

@@ -1,20 +1,21 @@
 """Stored Parquet tables whose content changes: by snapshot, by key or by day.
 
-A replacement is written to a hidden folder and then renamed into place, so readers see all of it
-or none. Stored files are never overwritten or removed; `superseded` lists those that no reader needs
+A change is written to a hidden folder and then renamed into place, so readers see all of it or
+none. Stored files are never overwritten or removed; `superseded` lists those that no reader needs
 any more. A table has one writer at a time.
 """
 
-import secrets
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewtally.functions.time import utc_day
+from viewtally.session import WRITE_DEFAULTS, unless_set
 from viewtally.sources.files import Folder
 
 DAY = "event_day"
@@ -27,23 +28,23 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
 
 @contextmanager
 def staging(table: Folder) -> Iterator[Folder]:
-    """A fresh place inside `table` that readers do not see."""
+    """A fresh place to write to inside `table`, which readers do not see."""
     hidden = table.child(f"_staging-{uuid.uuid4().hex}")
     hidden.create()
     try:
-        yield hidden.child("rows")
+        with unless_set(table.spark, WRITE_DEFAULTS):
+            yield hidden.child("rows")
     finally:
         hidden.remove_if_created()
 
 
-def by_day(rows: DataFrame) -> DataFrame:
-    """Arrange rows for a write with one folder per day: few files for a quiet day, many tasks for a busy one."""
-    return rows.hint("rebalance", DAY)
+def days_and_start(rows: DataFrame, time: str, since: str | None = None) -> tuple[list[date], Column]:
+    """The days on which `time` falls, and the earliest `since` (by default, `time`): what to read of a stored table.
 
-
-def days_of(rows: DataFrame) -> list[date]:
-    """The days that occur in `rows`; the calendar bounds their number."""
-    return sorted(row[DAY] for row in rows.select(DAY).distinct().collect())
+    The calendar bounds the number of days.
+    """
+    days = dict(rows.groupBy(utc_day(time)).agg(F.min(F.unix_micros(since or time))).collect())
+    return sorted(days), F.timestamp_micros(F.lit(min(days.values(), default=0)))
 
 
 class SnapshotTable:
@@ -114,53 +115,58 @@ class KeyedTable(SnapshotTable):
             self.replace(self.read())
 
 
-class DayLog:
-    """An append-only table with one folder per `event_day`. An append that is interrupted may leave part of its rows."""
-
-    def __init__(self, spark: SparkSession, location: str, schema: str):
-        self.spark = spark
-        self.schema = f"{schema}, {DAY} date"
-        self._folder = Folder(spark, location)
-        self._folder.create()
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._folder.path)
-
-    def append(self, rows: DataFrame) -> None:
-        # Under its own attempt number, a write cannot adopt the finished tasks of one that was killed.
-        writer = by_day(conform(rows, self.schema)).write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.mode("append").partitionBy(DAY).parquet(self._folder.path)
-
-
 class DayTable:
-    """A table with one folder per `event_day`, in which single days can be replaced."""
+    """A table with one folder per `event_day`, to which rows can be added and in which days can be replaced.
+
+    A write shuffles nothing: each partition of its rows becomes one file per day that it has. It
+    takes effect day by day, so one that is interrupted leaves each day either done or untouched.
+    """
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
         self.schema = f"{schema}, {DAY} date"
         self._folder = Folder(spark, location)
 
-    def read(self) -> DataFrame:
-        newest = [versions[-1] for versions in self._versions().values()]
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """All rows, or those of `days`; the folders of other days are not even listed."""
+        stored = _days_in(self._folder)
+        wanted = stored if days is None else sorted(set(stored) & set(days))
+        newest = [self._version(day, numbers[-1]).path for day in wanted if (numbers := self._numbers(day))]
         reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return conform(reader.parquet(*newest), self.schema)
+        return conform(reader.parquet(*newest), self.schema) if newest else self.spark.read.schema(self.schema).parquet()
+
+    def append(self, rows: DataFrame) -> None:
+        self._write(rows, replace=False)
 
     def replace_days(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
         """Replace every day that occurs in `rows`; a day in `emptied` that does not is left without rows."""
-        versions = self._versions()
-        with staging(self._folder) as staged:
-            by_day(conform(rows, self.schema)).write.partitionBy(DAY).parquet(staged.path)
-            for day in emptied:
-                staged.child(f"{DAY}={day.isoformat()}").create()
-            for day in staged.names():
-                if day.startswith(DAY):
-                    number = int(versions[day][-1].rpartition("=")[2]) + 1 if day in versions else 0
-                    staged.child(day).move_to(self._folder.child(f"{day}/version={number:06d}"))
+        self._write(rows, replace=True, also=emptied)
 
     def superseded(self) -> list[str]:
-        return [path for versions in self._versions().values() for path in versions[:-1]]
+        return [self._version(day, number).path for day in _days_in(self._folder) for number in self._numbers(day)[:-1]]
 
-    def _versions(self) -> dict[str, list[str]]:
-        days = {name: self._folder.child(name) for name in self._folder.names() if name.startswith(DAY)}
-        listed = {day: [f"{folder.path}/{name}" for name in folder.names()] for day, folder in days.items()}
-        return {day: versions for day, versions in listed.items() if versions}
+    def _write(self, rows: DataFrame, replace: bool, also: Iterable[date] = ()) -> None:
+        load = f"load={uuid.uuid4()}"
+        with staging(self._folder) as staged:
+            conform(rows, self.schema).write.partitionBy(DAY).parquet(staged.path)
+            for day in also:
+                staged.child(f"{DAY}={day}").create()
+            for day in _days_in(staged):
+                written, newest = staged.child(f"{DAY}={day}"), max(self._numbers(day), default=0)
+                if replace:
+                    # A new version is put together out of sight, or readers could meet it while it is still empty.
+                    version = staged.child(f"new-{day}")
+                    written.move_to(version.child(load))
+                    version.move_to(self._version(day, newest + 1))
+                else:
+                    written.move_to(self._version(day, newest).child(load))
+
+    def _numbers(self, day: date) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in self._folder.child(f"{DAY}={day}").names()]
+
+    def _version(self, day: date, number: int) -> Folder:
+        return self._folder.child(f"{DAY}={day}/version={number:06d}")
+
+
+def _days_in(folder: Folder) -> list[date]:
+    return [date.fromisoformat(name.removeprefix(f"{DAY}=")) for name in folder.names() if name.startswith(DAY)]

@@ -1,8 +1,8 @@
 """Does a box report soon after a client record assigns it?
 
 Either side of a match may be read first, by any margin, so a watermarked stream-stream join would
-lose matches. Both sides are stored by day instead, and each batch is matched against only the days
-that can matter to it.
+lose matches. Both sides are stored instead, and each batch is matched against only the days that
+can matter to it.
 """
 
 from datetime import timedelta
@@ -13,18 +13,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.clients.enrich import interleave
 from viewtally.functions.time import DAY_MS, shift, utc_day
-from viewtally.operators.ordered import as_of
+from viewtally.operators.as_of import as_of
+from viewtally.operators.ordered import Order, in_order
 from viewtally.schemas import RECORD_ID
-from viewtally.session import new_folder
+from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
-from viewtally.sources.replay import replay
-from viewtally.sources.tables import DAY, DayLog, KeyedTable, days_of
+from viewtally.sources.tables import DAY, DayTable, KeyedTable, days_and_start
 from viewtally.streaming.runner import Run, new_run
 
-ACTIVATIONS = "log_partition int, log_offset bigint, record_key string, client_id string, assigned_ts timestamp, first_event_ts timestamp"
+ACTIVATIONS = (
+    "log_partition int, log_offset bigint, record_key string, client_id string, "
+    "assigned_ts timestamp, first_event_ts timestamp"
+)
 SIGHTINGS = "mac string, event_ts timestamp"
 
 _ASSIGNMENT = [*RECORD_ID, "record_key", "client_id", "assigned_ts"]
+_ONE_DAY = timedelta(days=1)
+
+
+def first_events(assignments: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add to each assignment the `first_event_ts` of its box in the 24 hours from then on, or null.
+
+    Each sighting is credited to the box's latest assignment only, which reduces the sightings to
+    one per assignment before any shuffle. An assignment without one takes that of a later one.
+    """
+    moment = ["record_key", "assigned_ts"]
+    assigned = assignments.select(*moment, F.col("assigned_ts").alias("event_ts"))
+    credited = as_of(sightings.withColumnRenamed("mac", "record_key"), assigned, "record_key", "event_ts", "assigned_ts")
+    earliest = credited.groupBy(*moment).agg(F.min("event_ts").alias("own"))
+
+    def with_later_ones(rows: DataFrame, order: Order) -> DataFrame:
+        first = F.least("own", "later")
+        in_time = F.when(first < shift("assigned_ts", DAY_MS), first).alias("first_event_ts")
+        return order.fold(rows, {"later": (F.min, F.col("own"))}, descending=True).select(*_ASSIGNMENT, in_time)
+
+    matched = checkpoint(assignments.join(earliest, moment, "left"))
+    return in_order(matched, ["record_key"], ["assigned_ts", *RECORD_ID], with_later_ones)
 
 
 class Activations:
@@ -32,7 +56,7 @@ class Activations:
 
     def __init__(self, spark: SparkSession, location: str):
         self.results = KeyedTable(spark, f"{location}/results", ACTIVATIONS, self._earliest)
-        self._sightings = DayLog(spark, f"{location}/sightings", SIGHTINGS)
+        self._sightings = DayTable(spark, f"{location}/sightings", SIGHTINGS)
 
     @staticmethod
     def _earliest(results: DataFrame) -> DataFrame:
@@ -41,35 +65,32 @@ class Activations:
     def add(self, events: DataFrame, client_log: DataFrame) -> None:
         """Match new records with all events, and all records with new events."""
         sightings = events.where(F.col("mac").isNotNull()).select("mac", "event_ts", utc_day("event_ts").alias(DAY))
-        new = (
-            client_log.where(F.col("record_key").isNotNull() & F.col("client").isNotNull())
-            .select(*RECORD_ID, "record_key", "client.client_id", F.col("event_ts").alias("assigned_ts"))
-        )
-        day, assigned_day = timedelta(days=1), utc_day("assigned_ts")
-        event_days, record_days = days_of(sightings), days_of(new.select(assigned_day.alias(DAY)))
-        waiting = self.results.read().where(assigned_day.isin([*event_days, *[d - day for d in event_days]]))
-        earlier = self._sightings.read().where(F.col(DAY).isin([*record_days, *[d + day for d in record_days]]))
-
-        probes = new.union(waiting.select(*_ASSIGNMENT)).distinct()
-        probes = probes.withColumns({"mac": F.col("record_key"), "event_ts": F.col("assigned_ts")})
-        # Only the few boxes with a record at stake need their events put in order.
-        facts = sightings.unionByName(earlier).join(probes, "mac", "left_semi").withColumn("next_event", F.col("event_ts"))
-        matched = as_of(probes, facts, "mac", "event_ts", "next_event", forward=True)
-        in_time = F.when(F.col("next_event") < shift("assigned_ts", DAY_MS), F.col("next_event"))
-        self.results.upsert(matched.withColumn("first_event_ts", in_time))
+        assigning = client_log.where(F.col("record_key").isNotNull() & F.col("client").isNotNull())
+        new = checkpoint(assigning.select(*RECORD_ID, "record_key", "client.client_id", "event_ts").toDF(*_ASSIGNMENT))
+        assignments = checkpoint(new.union(self._open_to(sightings)).distinct())
+        self.results.upsert(first_events(assignments, sightings.unionByName(self._seen_after(new))))
         self._sightings.append(sightings)
 
     def start(self, events: DataFrame, client_log: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(
-            interleave(events, client_log), lambda batch, _: self.add(batch.where("is_event"), batch.where(~F.col("is_event")))
-        )
+        both, is_event = interleave(events.select("mac", "event_ts"), client_log), F.col("is_event")
+        return run.each_batch(both, lambda batch, _: self.add(batch.where(is_event), batch.where(~is_event)))
+
+    def _open_to(self, sightings: DataFrame) -> DataFrame:
+        """The stored assignments whose first event one of these sightings could be."""
+        days, start = days_and_start(sightings, "event_ts")
+        in_reach = utc_day("assigned_ts").isin({*days, *[day - _ONE_DAY for day in days]})
+        improvable = F.coalesce(F.col("first_event_ts") > start, F.lit(True))
+        return self.results.read().where(in_reach & improvable).select(*_ASSIGNMENT)
+
+    def _seen_after(self, assignments: DataFrame) -> DataFrame:
+        """The stored sightings that could be the first event of one of these assignments."""
+        days, start = days_and_start(assignments, "assigned_ts")
+        return self._sightings.read([*days, *[day + _ONE_DAY for day in days]]).where(F.col("event_ts") >= start)
 
 
 def run_activation_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay events and client records together, and report each assignment's first event."""
-    activations, run = Activations(spark, new_folder(spark, "activations")), new_run(spark, "activations")
-    replay(
-        [logs.events(spark, data_dir).select("event_ts", "arrived_at", "mac"), logs.clients(spark, data_dir)],
-        lambda events, client_log: activations.start(events, client_log, run),
-    )
+    """Follow events and client records together, and report each assignment's first event."""
+    activations = Activations(spark, new_folder(spark, "activations"))
+    events, client_log = (logs.stream(spark, data_dir, table) for table in (logs.EVENTS, logs.CLIENTS))
+    activations.start(events, client_log, new_run(spark, "activations")).awaitTermination()
     return activations.results.read()

@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.audience.counts import on_a_channel
 from viewtally.audience.late import audience_table
-from viewtally.functions.time import HOUR_MS, MINUTE_MS, floor_time, shift, utc_day
-from viewtally.operators.viewing import count_by_minute, merge_masks, minute_bit
+from viewtally.functions.keys import hash_first
+from viewtally.functions.time import HOUR_MS, MINUTE_MS, period_index, period_start, shift, utc_day
+from viewtally.operators.viewing import count_by_minute, masks_of, merge_masks, on_a_channel
 from viewtally.schemas import RECORD_ID
 from viewtally.session import new_folder
 from viewtally.sources import logs
-from viewtally.sources.replay import replay
-from viewtally.sources.tables import DAY, DayLog, KeyedTable
-from viewtally.streaming.runner import Run, new_run
+from viewtally.sources.tables import DAY, DayTable, KeyedTable
+from viewtally.streaming.replay import replay_in_any_order
+from viewtally.streaming.runner import Run
 
 REPORTING_WITHIN_MS = 10 * MINUTE_MS
 
-VIEWER_MASKS = "channel string, mac string, period_start timestamp, minutes bigint"
-DEVICE_STATES = "mac string, channel string, first_seen timestamp, last_seen timestamp, log_partition int, log_offset bigint"
+VIEWER_MASKS = "channel string, mac string, hour bigint, minutes bigint"
+DEVICE_STATES = (
+    "mac string, channel string, first_seen timestamp, last_seen timestamp, log_partition int, log_offset bigint"
+)
 
 
 class LiveAudience:
@@ -30,31 +32,29 @@ class LiveAudience:
 
     def __init__(self, spark: SparkSession, location: str):
         self.counts = audience_table(spark, f"{location}/counts")
-        self._viewers = DayLog(spark, f"{location}/viewers", VIEWER_MASKS)
+        self._viewers = DayTable(spark, f"{location}/viewers", VIEWER_MASKS)
 
     def add(self, events: DataFrame) -> None:
         """Record who watched in which minutes, then recount only the channel hours that these events touch."""
-        masks = (
-            on_a_channel(events)
-            .groupBy(F.col("group_id").alias("channel"), "mac", floor_time("event_ts", HOUR_MS).alias("period_start"))
-            .agg(F.bit_or(minute_bit("event_ts")).alias("minutes"))
-            .withColumn(DAY, utc_day("period_start"))
-            .persist()
-        )
+        period = {"hour": period_index("period_start", HOUR_MS), DAY: utc_day("period_start")}
+        masks = masks_of(on_a_channel(events)).withColumns(period).drop("period_start", "last_seen").persist()
         try:
-            hours = masks.select(DAY, F.unix_millis("period_start").alias("start")).distinct().collect()
-            if not hours:
+            day_of_hour = dict(masks.select("hour", DAY).distinct().collect())
+            if not day_of_hour:
                 return
             self._viewers.append(masks)
-            starts = [F.timestamp_millis(F.lit(hour.start)) for hour in hours]
-            stored = self._viewers.read().where(F.col(DAY).isin(list({hour[DAY] for hour in hours})) & F.col("period_start").isin(starts))
-            touched = stored.join(masks.select("channel", "period_start").distinct(), ["channel", "period_start"], "left_semi")
+            touched = (
+                self._viewers.read(day_of_hour.values())
+                .where(F.col("hour").isin(list(day_of_hour)))
+                .join(masks.select("channel", "hour").distinct(), ["channel", "hour"], "left_semi")
+                .withColumn("period_start", period_start(F.col("hour"), HOUR_MS))
+            )
             self.counts.upsert(count_by_minute(merge_masks(touched, "channel", "mac"), "channel"))
         finally:
             masks.unpersist()
 
     def start(self, events: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(events, lambda batch, _: self.add(batch))
+        return run.each_batch(events.select("event_ts", "group_id", "mac"), lambda batch, _: self.add(batch))
 
 
 class CurrentChannels:
@@ -66,17 +66,18 @@ class CurrentChannels:
     @staticmethod
     def _newest(states: DataFrame) -> DataFrame:
         newest = F.max(F.struct("last_seen", *RECORD_ID, "channel")).alias("newest")
-        return states.groupBy("mac").agg(F.min("first_seen").alias("first_seen"), newest).select("mac", "first_seen", "newest.*")
+        merged = states.groupBy(*hash_first("mac")).agg(F.min("first_seen").alias("first_seen"), newest)
+        return merged.select("mac", "first_seen", "newest.*")
 
     def add(self, events: DataFrame) -> None:
         states = {"channel": F.col("group_id"), "first_seen": F.col("event_ts"), "last_seen": F.col("event_ts")}
         self._table.upsert(events.where(F.col("mac").isNotNull()).withColumns(states))
 
     def start(self, events: DataFrame, run: Run) -> StreamingQuery:
-        return run.each_batch(events, lambda batch, _: self.add(batch))
+        return run.each_batch(events.drop("arrived_at", "record_key"), lambda batch, _: self.add(batch))
 
     def read(self, reporting_within_ms: int = REPORTING_WITHIN_MS) -> DataFrame:
-        """The boxes, and whether each is `reporting`. That depends on all the others, so it is worked out on reading."""
+        """The boxes, and whether each is `reporting`, which depends on all the others and so is not stored."""
         states = self._table.read()
         reporting = shift("last_seen", reporting_within_ms) > states.select(F.max("last_seen")).scalar()
         return states.select("mac", "channel", "first_seen", "last_seen", reporting.alias("reporting"))
@@ -84,13 +85,13 @@ class CurrentChannels:
 
 def run_audience_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into the live table of minute audiences."""
-    audience, run = LiveAudience(spark, new_folder(spark, "live-audience")), new_run(spark, "live-audience")
-    replay([logs.events(spark, data_dir).select("event_ts", "arrived_at", "group_id", "mac")], lambda events: audience.start(events, run))
+    audience = LiveAudience(spark, new_folder(spark, "live-audience"))
+    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS), audience.start)
     return audience.counts.read()
 
 
 def run_current_channel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into the live table of what each box shows."""
-    channels, run = CurrentChannels(spark, new_folder(spark, "current-channels")), new_run(spark, "current-channels")
-    replay([logs.events(spark, data_dir).drop("record_key")], lambda events: channels.start(events, run))
+    channels = CurrentChannels(spark, new_folder(spark, "current-channels"))
+    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS), channels.start)
     return channels.read()

@@ -4,12 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.session import new_folder, parallelism, unless_set
+from viewtally.session import WRITE_DEFAULTS, new_folder, parallelism, unless_set
 from viewtally.sources.datasets import Dataset
 
 STREAM_DEFAULTS = {
+    **WRITE_DEFAULTS,
     # State lives off the heap, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,26 +33,38 @@ class Run:
     checkpoint: str
     interval: str | None = None
 
-    def append(self, rows: DataFrame, output: Dataset) -> StreamingQuery:
-        """Add each row of the stream to `output` once it is final."""
+    def append(
+        self,
+        rows: DataFrame,
+        output: Dataset,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
+        mode: str = "append",
+    ) -> StreamingQuery:
+        """Add each batch of the stream `rows` to `output` once, after any last step `finish` that needs no state."""
         output.create(rows.sparkSession)
-        return self._start(rows.sparkSession, output.stream_writer(rows).outputMode("append"))
 
-    def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> StreamingQuery:
+        def write(batch: DataFrame, label: str) -> None:
+            if not output.append(finish(batch) if finish else batch, label):
+                # The output survived a failure that the state may not have; the batch must still run to rebuild it.
+                batch.write.format("noop").mode("append").save()
+
+        return self.each_batch(rows, write, mode)
+
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append"
+    ) -> StreamingQuery:
         """Call `handle(batch, label)` per batch. A batch that is redone after a failure has the same label."""
-        context = rows.sparkSession.sparkContext
+        spark = rows.sparkSession
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
-            handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}")
-
-        return self._start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(labelled))
+            handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}")
 
-    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode(mode).foreachBatch(labelled).trigger(**trigger)
         with unless_set(spark, {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
 
-def new_run(spark: SparkSession, purpose: str) -> Run:
-    """A run without history, which stops when it has read all there is."""
-    return Run(new_folder(spark, f"{purpose}-progress"))
+def new_run(spark: SparkSession, purpose: str, interval: str | None = None) -> Run:
+    """A run without history, which keeps its progress in the shared folder."""
+    return Run(new_folder(spark, f"{purpose}-progress"), interval)

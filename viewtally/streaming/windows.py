@@ -4,28 +4,29 @@ Repeats are removed by aggregating rather than with `dropDuplicates`: an aggrega
 before the shuffle, so a flood from one address does not land on one task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
-from viewtally.audience.counts import MINUTES, on_a_channel
+from viewtally.audience.counts import MINUTES, in_format_of
+from viewtally.functions.keys import hash_first
 from viewtally.functions.time import MINUTE_MS, shift
 from viewtally.operators.dedup import ARRIVAL_ORDER
 from viewtally.operators.lateness import Windowing
-from viewtally.operators.viewing import viewing
+from viewtally.operators.viewing import on_a_channel, viewing
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
-from viewtally.sources.replay import replay
-from viewtally.streaming.runner import Run, new_run
+from viewtally.streaming.replay import replay
+from viewtally.streaming.runner import Run
 
 CLOCK_TOLERANCE_MS = 5 * MINUTE_MS
+SLIDING_WINDOW_MS = 5 * MINUTE_MS
 VISIT_GAP_MS = 10 * MINUTE_MS
 VISIT_FINAL_AFTER_MS = 30 * MINUTE_MS
 
-VISITS = "mac string, channel string, visit_start timestamp, visit_end timestamp"
-FIRST_EVENTS = "group_id string, mac string, window_start timestamp, log_partition int, log_offset bigint, event_ts timestamp"
-
 
 def _interval(ms: int) -> str:
     return f"{ms} milliseconds"
@@ -40,45 +41,54 @@ def punctual(events: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataF
     return events.where(F.col("event_ts").between(shift("arrived_at", -tolerance_ms), shift("arrived_at", tolerance_ms)))
 
 
-def _distinct_devices(events: DataFrame, size_ms: int, slide_ms: int, delay_ms: int) -> DataFrame:
-    """One small state row per open window, channel and device; they are counted as the window closes."""
-    window = F.window("event_ts", _interval(size_ms), _interval(slide_ms))
-    viewers = events.withWatermark("event_ts", _interval(delay_ms)).groupBy(window, "channel", "mac").count()
-    return (
-        viewers.groupBy("window", "channel")
-        .agg(F.count("*").alias("audience"))
-        .select("channel", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "audience")
-    )
+def _start_counting(
+    rows: DataFrame, output: Dataset, run: Run, windowing: Windowing, slide_ms: int
+) -> StreamingQuery:
+    """Keep one small state row per open window, channel and device.
+
+    All of a window's rows leave the state in the batch that closes it, so counting them needs no state of its own.
+    """
+    window = F.window("event_ts", _interval(windowing.size_ms), _interval(slide_ms))
+    viewers = rows.withWatermark("event_ts", _interval(windowing.grace_ms)).groupBy(window, "channel", "mac").count()
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
+    def count(closed: DataFrame) -> DataFrame:
+        return in_format_of(closed.groupBy("channel", *bounds).agg(F.count("*").alias("audience")), output)
 
-def final_audience_stream(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
-    """One count per channel and window, once the stream has passed its end by the grace period.
+    return run.append(viewers, output, count)
+
+
+def start_final_audience(
+    events: DataFrame, output: Dataset, run: Run, windowing: Windowing = MINUTES
+) -> StreamingQuery:
+    """Publish one count per channel and window, once the stream has passed its end by the grace period.
 
     An event within grace of the newest one so far always counts. Since the watermark moves only
     between batches, a later one may count too.
     """
-    channels = on_a_channel(events).withColumnRenamed("group_id", "channel")
-    return _distinct_devices(channels, windowing.size_ms, windowing.size_ms, windowing.grace_ms)
+    return _start_counting(on_a_channel(events), output, run, windowing, windowing.size_ms)
 
 
-def sliding_audience_stream(
-    events: DataFrame, size_ms: int = 5 * MINUTE_MS, slide_ms: int = MINUTE_MS, tolerance_ms: int = CLOCK_TOLERANCE_MS
-) -> DataFrame:
-    """Every `slide_ms`, each channel's distinct devices over the last `size_ms`."""
-    return _distinct_devices(viewing(punctual(events, tolerance_ms)), size_ms, slide_ms, 2 * tolerance_ms)
+def start_sliding_audience(
+    events: DataFrame, output: Dataset, run: Run, size_ms: int = SLIDING_WINDOW_MS, slide_ms: int = MINUTE_MS
+) -> StreamingQuery:
+    """Publish, every `slide_ms`, each channel's distinct devices over the last `size_ms`."""
+    return _start_counting(viewing(punctual(events)), output, run, Windowing(size_ms, 2 * CLOCK_TOLERANCE_MS), slide_ms)
 
 
-def visits_stream(events: DataFrame, gap_ms: int = VISIT_GAP_MS, final_after_ms: int = VISIT_FINAL_AFTER_MS) -> DataFrame:
-    """Each device's visits to each channel. A visit ends with a gap, and appears `final_after_ms` after its last event."""
+def start_visits(
+    events: DataFrame, output: Dataset, run: Run, gap_ms: int = VISIT_GAP_MS, final_after_ms: int = VISIT_FINAL_AFTER_MS
+) -> StreamingQuery:
+    """Publish each device's visits to each channel. A visit ends with a gap, and appears `final_after_ms` later."""
     if final_after_ms <= gap_ms + 2 * CLOCK_TOLERANCE_MS:
         raise ValueError("a visit cannot be final while a punctual event could still extend it")
-    return (
+    visits = (
         viewing(punctual(events))
         .withWatermark("event_ts", _interval(final_after_ms - gap_ms))
-        .groupBy(F.session_window("event_ts", _interval(gap_ms)), "mac", "channel")
+        .groupBy(F.session_window("event_ts", _interval(gap_ms)), *hash_first("mac", "channel"))
         .agg(F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"))
-        .drop("session_window")
     )
+    return run.append(visits, output)
 
 
 def start_first_events(events: DataFrame, output: Dataset, run: Run, window_ms: int = MINUTE_MS) -> StreamingQuery:
@@ -92,43 +102,36 @@ def start_first_events(events: DataFrame, output: Dataset, run: Run, window_ms:
         punctual(events)
         .withColumns({"batch": F.current_timestamp(), "event": F.struct(*ARRIVAL_ORDER, "event_ts")})
         .withWatermark("event_ts", _interval(2 * CLOCK_TOLERANCE_MS))
-        .groupBy(window, "group_id", "mac")
+        .groupBy(*hash_first("group_id", "mac"), window)
         .agg(F.min("event").alias("event"), (F.min("batch") == F.max("batch")).alias("is_new"))
     )
     passed = groups.where("is_new").select("group_id", "mac", F.col("window.start").alias("window_start"), "event.*")
-    output.create(events.sparkSession)
-
-    def append(batch: DataFrame, label: str) -> None:
-        if not output.append(batch, label):
-            # The output survived a failure that the state did not; the batch must still run to rebuild it.
-            batch.write.format("noop").mode("append").save()
-
-    return run.each_batch(passed, append, mode="update")
+    return run.append(passed, output, mode="update")
 
 
-def _replayed(spark: SparkSession, data_dir: str, transform, schema: str) -> DataFrame:
-    output, run = new_output(spark, transform.__name__, schema), new_run(spark, transform.__name__)
-    replay([logs.events(spark, data_dir).select("event_ts", "arrived_at", "group_id", "mac")], lambda events: run.append(transform(events), output))
-    return output.read(spark)
+def _replayed(events: DataFrame, start: Callable[[DataFrame, Dataset, Run], StreamingQuery], schema: str) -> DataFrame:
+    output = new_output(events.sparkSession, "replayed", schema)
+    replay(events.drop("record_key"), lambda stream, run: start(stream, output, run))
+    return output.read(events.sparkSession)
 
 
 def run_audience_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the continuous audience count."""
-    return _replayed(spark, data_dir, final_audience_stream, schemas.AUDIENCE_WINDOWS)
+    events = logs.events(spark, data_dir).drop(*schemas.RECORD_ID)
+    return _replayed(events, start_final_audience, schemas.AUDIENCE_WINDOWS)
 
 
 def run_sliding_audience_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into five-minute audiences, one for every minute."""
-    return _replayed(spark, data_dir, sliding_audience_stream, schemas.AUDIENCE_WINDOWS)
+    events = logs.events(spark, data_dir).drop(*schemas.RECORD_ID)
+    return _replayed(events, start_sliding_audience, schemas.AUDIENCE_WINDOWS)
 
 
 def run_channel_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into finished visits to channels."""
-    return _replayed(spark, data_dir, visits_stream, VISITS)
+    return _replayed(logs.events(spark, data_dir).drop(*schemas.RECORD_ID), start_visits, schemas.VISITS)
 
 
 def run_dedup_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log, thinned to one event per device, channel and minute."""
-    output, run = new_output(spark, "first-events", FIRST_EVENTS), new_run(spark, "first-events")
-    replay([logs.events(spark, data_dir).drop("record_key")], lambda events: start_first_events(events, output, run))
-    return output.read(spark)
+    return _replayed(logs.events(spark, data_dir), start_first_events, schemas.FIRST_EVENTS)
