@@ -5,6 +5,7 @@ import pytest
 from tests import odd_tables
 from tests.support import write_tables
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING
+from viewtally.operators.skew import HOT_KEY_ROWS_SETTING
 from viewtally.session import create_session
 
 
@@ -49,11 +50,30 @@ def data_dir(request):
 
 
 @pytest.fixture
-def no_broadcasts(spark):
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def no_broadcasts(configure):
     """Plan every join as if both sides were huge."""
-    settings = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure({BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def small_keys_are_hot(configure):
+    """Judge keys by their share alone, so that small tables take the paths for hot keys."""
+    configure({HOT_KEY_ROWS_SETTING: "1"})

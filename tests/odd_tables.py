@@ -12,10 +12,24 @@ from tests.support import at, avro_message, record
 from viewtally.sources import logs
 
 HOT = "02:00:00:00:00:00"
-CHANNELS = ["one", "One", "one ", "é", "é", "", "null", "a", "ab", "a|b", "\U0001f4fa", "～", "xfrom 1 To 2is : 3\n", None]
+CHANNELS = [
+    "one", "One", "one ", "é", "é", "", "null", "a", "ab", "a|b", "\U0001f4fa", "～", "xfrom 1 To 2is : 3\n", None
+]
 MACS = [
     *[f"02:01:00:00:00:{i:02x}" for i in range(10, 22)],
-    *["02:01:00:00:00:0A", "02-01-00-00-00-0b", "02010000000c ", "02010000000d\n", "bc", "c", "", "null", "m|n", "z" * 300, None],
+    *[
+        "02:01:00:00:00:0A",
+        "02-01-00-00-00-0b",
+        "02010000000c ",
+        "02010000000d\n",
+        "bc",
+        "c",
+        "",
+        "null",
+        "m|n",
+        "z" * 300,
+        None,
+    ],
 ]
 CLIENT_IDS = ["C1", "C2", "C3", "c1", "", "bc", "y" * 9000, None]
 
@@ -71,7 +85,11 @@ def build(seed: int) -> dict[str, list[dict]]:
         return {"client": None if rng.random() < 0.25 else known}
 
     def members() -> str | None:
-        return rng.choice([None, "", "|", "||", "|bc", "bc||c", "c||"] + ["|".join(device() or "" for _ in range(rng.randint(1, 6)))] * 14)
+        return rng.choice(
+            [None, "", "|", "||", "|bc", "bc||c", "c||"] + [
+                "|".join(device() or "" for _ in range(rng.randint(1, 6)))
+            ] * 14
+        )
 
     def request(request_id: int) -> dict:
         start = moment()
@@ -89,6 +107,9 @@ def build(seed: int) -> dict[str, list[dict]]:
         logs.AVRO_EVENTS: log(100, lambda: {"payload": avro_message(41, channel(), device())}),
         logs.CLIENTS: [silent, *log(120, holder)],
         logs.RAW_CLIENTS: log(120, lambda: payload("clientId", rng.choice(CLIENT_IDS))),
-        logs.DEVICE_SETS: [{"set_id": i, "segment": rng.choice(["kids", "Kids", "sport", "", None]), "members": members()} for i in range(40)],
+        logs.DEVICE_SETS: [
+            {"set_id": i, "segment": rng.choice(["kids", "Kids", "sport", "", None]), "members": members()}
+            for i in range(40)
+        ],
         logs.AUDIENCE_REQUESTS: [*requests, everything, {**everything, "request_id": 61}],
     }

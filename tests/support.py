@@ -24,7 +24,13 @@ def at(seconds: float) -> datetime:
 
 def record(offset: int, seconds: float, key: str | None, partition: int = 0, arrived: float | None = None) -> dict:
     arrival = at(seconds if arrived is None else arrived)
-    return {"log_partition": partition, "log_offset": offset, "event_ts": at(seconds), "arrived_at": arrival, "record_key": key}
+    return {
+        "log_partition": partition,
+        "log_offset": offset,
+        "event_ts": at(seconds),
+        "arrived_at": arrival,
+        "record_key": key,
+    }
 
 
 def event(offset: int, seconds: float, channel: str | None, mac: str | None, **envelope) -> dict:
@@ -81,7 +87,8 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in logs.SCHEMAS:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
     connection.execute(
-        "CREATE VIEW viewing AS SELECT *, group_id AS channel FROM tv_events WHERE group_id IS NOT NULL AND mac IS NOT NULL"
+        "CREATE VIEW viewing AS SELECT *, group_id AS channel FROM tv_events "
+        "WHERE group_id IS NOT NULL AND mac IS NOT NULL"
     )
     return connection
 
@@ -100,12 +107,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     connection.register("actual", result.toArrow())
     connection.execute(f"CREATE TABLE expected AS {sql}")
     assert connection.table("expected").columns == result.columns
-    columns = ", ".join(f'"{name}"::DECIMAL(30, 9)' if kind == "double" else f'"{name}"' for name, kind in result.dtypes)
+    columns = ", ".join(
+        f'"{name}"::DECIMAL(30, 9)' if kind == "double" else f'"{name}"' for name, kind in result.dtypes
+    )
 
     def only_in(one: str, other: str) -> list[tuple]:
-        return connection.execute(f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} LIMIT 5").fetchall()
+        return connection.execute(
+            f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} LIMIT 5"
+        ).fetchall()
 
-    assert {"extra": only_in("actual", "expected"), "missing": only_in("expected", "actual")} == {"extra": [], "missing": []}
+    assert {
+        "extra": only_in("actual", "expected"), "missing": only_in("expected", "actual")
+    } == {"extra": [], "missing": []}
 
 
 def varint(number: int) -> bytes:

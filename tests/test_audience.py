@@ -52,6 +52,17 @@ def test_late_events_tell_by_how_much_they_missed(spark):
     ]
 
 
+def test_a_clock_that_runs_ahead_is_blamed_only_for_punctual_events(spark):
+    log = [
+        event(0, 100, "news", "fast clock", arrived=10),
+        *[event(1, 20, "news", "a")] * 2,
+        event(2, 30, "film", "b"),
+        event(3, 40, "film", "slow network", arrived=65),
+        event(4, 45, "film", "other partition", partition=1),
+    ]
+    assert rows(late.early_closures(frame(spark, log))) == [(0, 0, at(100), "fast clock", 90_000, 2, 2)]
+
+
 def test_message_text(spark):
     start = (EPOCH - MONDAY).total_seconds()
     log = log_of(spark, [(start + 70, "channel1", "a"), (start + 200, "channel1", "a")])
@@ -88,7 +99,11 @@ def test_removing_repeats_twice_changes_nothing(spark, odd_dir):
 @pytest.mark.parametrize("size", [0, -1])
 def test_a_window_must_have_a_positive_size(spark, size):
     log = log_of(spark, [])
-    for build in (Windowing, lambda ms: first_per_window(log, ["mac"], ms), lambda ms: first_per_window_unless_null(log, F.col("mac"), ms)):
+    for build in (
+        Windowing,
+        lambda ms: first_per_window(log, ["mac"], ms),
+        lambda ms: first_per_window_unless_null(log, F.col("mac"), ms),
+    ):
         with pytest.raises(ValueError, match="must be positive"):
             build(size)
 
@@ -96,7 +111,10 @@ def test_a_window_must_have_a_positive_size(spark, size):
 @pytest.mark.parametrize(("size", "grace"), [(60, 0), (60, 60), (60, 135), (7, 5), (1, 30)])
 def test_lateness_agrees_with_reading_the_log_record_by_record(spark, size, grace):
     rng = random.Random(size + grace)
-    log = [event(offset, offset * 3 - rng.choice([0, 0, 0, 4, 50, 200]), "c", "m", partition=rng.randrange(2)) for offset in range(400)]
+    log = [
+        event(offset, offset * 3 - rng.choice([0, 0, 0, 4, 50, 200]), "c", "m", partition=rng.randrange(2))
+        for offset in range(400)
+    ]
     stream_time, expected = {}, []
     for row in log:
         second, partition = (row["event_ts"] - EPOCH).total_seconds(), row["log_partition"]
@@ -130,4 +148,6 @@ def test_backfill_raises_and_inserts_counts_once(spark, tmp_path):
 
     assert rows(late.backfill(table, late.recount(log))) == []
     assert sorted(tmp_path.rglob("*")) == files
-    assert same(audiences(table.read()), [("news", at(0), 3), ("film", at(0), 1), ("news", at(60), 3), ("film", at(60), 2)])
+    assert same(
+        audiences(table.read()), [("news", at(0), 3), ("film", at(0), 1), ("news", at(60), 3), ("film", at(60), 2)]
+    )

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import at, avro_message, frame, raw, rows, same, varint
 from viewtally import schemas
-from viewtally.audience.counts import as_messages, parse_messages
+from viewtally.audience.counts import as_messages, final_audience, parse_messages
 from viewtally.audience.members import expand_sets
 from viewtally.functions.avro import encode_message
 from viewtally.ingest.avro_events import decode_events
 from viewtally.ingest.normalise import CLIENT_FEED, EVENT_FEED
+from viewtally.plans.chains import run_avro_to_audience
 from viewtally.quality.payloads import member_profile
+from viewtally.sources import logs
+from viewtally.sources.datasets import FileDataset
+from viewtally.sources.framed import AvroDataset
 from viewtally.sources.kafka import KafkaDataset
 
 JSON_CASES = [
@@ -78,7 +82,9 @@ def expected_event(payload):
             return f"null:{name}"
         if isinstance(document[name], dict | list):
             return f"not_scalar:{name}"
-    return tuple(json.dumps(value) if isinstance(value, bool) else str(value) for value in (document["groupId"], document["mac"]))
+    return tuple(
+        json.dumps(value) if isinstance(value, bool) else str(value) for value in (document["groupId"], document["mac"])
+    )
 
 
 def mutations(count):
@@ -113,8 +119,14 @@ def test_member_profile_counts_what_a_strict_parser_sees(spark):
 
 
 def test_events_are_keyed_by_device_and_clients_keep_their_key(spark):
-    log = frame(spark, [raw(0, '{"groupId":"news","clientId":"C1","mac":"m1"}', key=key) for key in (None, "other")], schemas.JSON_LOG)
-    assert rows(EVENT_FEED.accepted(EVENT_FEED.decode(log)), "record_key", "group_id", "mac") == [("m1", "news", "m1")] * 2
+    log = frame(
+        spark,
+        [raw(0, '{"groupId":"news","clientId":"C1","mac":"m1"}', key=key) for key in (None, "other")],
+        schemas.JSON_LOG,
+    )
+    assert rows(
+        EVENT_FEED.accepted(EVENT_FEED.decode(log)), "record_key", "group_id", "mac"
+    ) == [("m1", "news", "m1")] * 2
     clients = CLIENT_FEED.accepted(CLIENT_FEED.decode(log))
     assert same(rows(clients, "record_key", "client.*"), [(None, "C1", "m1"), ("other", "C1", "m1")])
 
@@ -200,32 +212,65 @@ def test_other_texts_are_no_audience_messages(spark):
 
 
 def test_stored_sets_drop_only_the_empty_pieces_at_the_end(spark):
-    cases = {"|a": {"", "a"}, "a||a": {"", "a"}, "a||": {"a"}, "||": set(), "": {""}, None: set(), " a|a\n|": {" a", "a\n"}}
+    cases = {
+        "|a": {"", "a"}, "a||a": {"", "a"}, "a||": {"a"}, "||": set(), "": {""}, None: set(), " a|a\n|": {" a", "a\n"}
+    }
     sets = spark.createDataFrame([(i, None, text) for i, text in enumerate(cases)], schemas.DEVICE_SETS)
-    assert same(rows(expand_sets(sets), "set_id", "mac"), [(i, mac) for i, members in enumerate(cases.values()) for mac in members])
+    assert same(
+        rows(expand_sets(sets), "set_id", "mac"),
+        [(i, mac) for i, members in enumerate(cases.values()) for mac in members],
+    )
 
 
 def as_kafka_records(encoded):
     return encoded.withColumns({"partition": F.lit(0), "offset": F.lit(7), "timestamp": F.lit(at(0))})
 
 
+MESSAGE = "Audience for channel: afrom 1740960000000 To 1740960060000is : 3"
+
+
 @pytest.mark.parametrize(
     ("schema", "content"),
     [
         (schemas.JSON_LOG, {"payload": '{"mac":"é"}'}),
-        (schemas.EVENTS, {"group_id": None, "mac": "m"}),
-        (schemas.CLIENTS, {"client": {"client_id": None, "mac": None}}),
-        (schemas.CLIENTS, {"client": None}),
-        (schemas.ENRICHED_EVENTS, {"clientmac": "", "iptvmac": "m", "clientid": "C1"}),
-        (schemas.AUDIENCE_MESSAGES, {"message": "Audience for channel: afrom 1740960000000 To 1740960060000is : 3", "window_start": at(0)}),
+        (schemas.AVRO_LOG, {"payload": b"\x00\xff"}),
+        (schemas.AVRO_LOG, {"payload": None}),
+        (schemas.AUDIENCE_MESSAGES, {"message": MESSAGE, "window_start": at(0)}),
     ],
 )
 def test_rows_survive_the_trip_through_kafka_records(spark, schema, content):
-    topic, sent = KafkaDataset("topic", schema, schema_id=41), frame(spark, [{**raw(7, None, key="k"), **content}], schema)
+    topic, sent = KafkaDataset("topic", schema), frame(spark, [{**raw(7, None, key="k"), **content}], schema)
     assert rows(topic.decode(as_kafka_records(topic.encode(sent)))) == rows(sent)
 
 
-def test_a_damaged_kafka_message_stops_the_job(spark):
-    records = as_kafka_records(spark.createDataFrame([(b"k", b"junk")], "key binary, value binary"))
-    with pytest.raises(Exception, match="bad_frame message in topic at partition 0, offset 7"):
-        KafkaDataset("topic", schemas.EVENTS, schema_id=41).decode(records).collect()
+@pytest.mark.parametrize(
+    ("schema", "content", "message"),
+    [
+        (schemas.EVENTS, {"group_id": None, "mac": "m"}, avro_message(7, None, "m")),
+        (schemas.CLIENTS, {"client": {"client_id": None, "mac": None}}, avro_message(7, None, None)),
+        (schemas.CLIENTS, {"client": None}, None),
+        (schemas.ENRICHED_EVENTS, {"clientmac": "", "iptvmac": "m", "clientid": "C1"}, avro_message(7, "", "m", "C1")),
+    ],
+)
+def test_rows_survive_the_trip_through_avro_messages(spark, tmp_path, schema, content, message):
+    typed = AvroDataset(FileDataset(str(tmp_path), schemas.AVRO_LOG), schema, schema_id=7)
+    sent = frame(spark, [{**raw(0, None, key="k"), **content}], schema)
+    typed.append(sent)
+    assert rows(typed.messages.read(spark), "payload") == [(message,)]
+    assert rows(typed.read(spark)) == rows(sent)
+
+
+def test_a_damaged_message_stops_the_reader_unless_it_may_be_skipped(spark, tmp_path):
+    messages = FileDataset(str(tmp_path), schemas.AVRO_LOG)
+    messages.append(frame(spark, [raw(5, None), raw(6, avro_message(41, "c", "m")), raw(7, b"junk")], schemas.AVRO_LOG))
+    assert rows(AvroDataset(messages, schemas.EVENTS, 41, skip_damaged=True).read(spark), "log_offset") == [(6,)]
+    with pytest.raises(Exception, match="bad_frame message at partition 0, offset 7"):
+        final_audience(AvroDataset(messages, schemas.EVENTS, 41).read(spark)).collect()
+
+
+def test_the_audience_of_the_avro_feed_is_that_of_its_readable_messages(spark, data_dir):
+    events = []
+    for row in logs.read(spark, data_dir, logs.AVRO_EVENTS).toArrow().to_pylist():
+        channel, mac, _ = expected_avro(row.pop("payload"))
+        events.append({**row, "group_id": channel, "mac": mac})
+    assert rows(run_avro_to_audience(spark, data_dir)) == rows(final_audience(frame(spark, events))) != []

@@ -18,19 +18,25 @@ def assert_close(pairs, relative):
 
 def fleet(spark, devices, day=0):
     """So many devices that a sketch has to estimate."""
-    return spark.range(*devices).select(F.lit("news").alias("group_id"), F.col("id").cast("string").alias("mac"), F.lit(at(day * 86_400)).alias("event_ts"))
+    return spark.range(*devices).select(
+        F.lit("news").alias("group_id"),
+        F.col("id").cast("string").alias("mac"),
+        F.lit(at(day * 86_400)).alias("event_ts"),
+    )
 
 
 def test_hourly_estimates(spark, data_dir):
     sql = """SELECT audience_estimate, exact FROM result FULL JOIN (
-                 SELECT channel, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT mac) AS exact FROM viewing GROUP BY ALL)
+                 SELECT channel, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT mac) AS exact
+                 FROM viewing GROUP BY ALL)
              USING (channel, hour_start)"""
     assert_close(query(data_dir, sql, result=sketches.run_approx_audience(spark, data_dir)), 0.05)
 
 
 def test_rolling_reach(spark, data_dir):
     sql = """SELECT reach_1d, exact_1d, reach_7d, exact_7d FROM result FULL JOIN (
-                 SELECT channel, event_day, count(DISTINCT mac) FILTER (event_ts::DATE = event_day) AS exact_1d, count(DISTINCT mac) AS exact_7d
+                 SELECT channel, event_day, count(DISTINCT mac) FILTER (event_ts::DATE = event_day) AS exact_1d,
+                        count(DISTINCT mac) AS exact_7d
                  FROM (SELECT DISTINCT channel, event_ts::DATE AS event_day FROM viewing) JOIN viewing USING (channel)
                  WHERE event_ts::DATE BETWEEN event_day - 6 AND event_day GROUP BY ALL)
              USING (channel, event_day)"""
@@ -48,17 +54,21 @@ def test_days_are_added_one_by_one_and_may_be_added_twice(spark, tmp_path):
 
 
 def test_segment_estimates(spark, data_dir):
-    sql = """WITH members AS (SELECT DISTINCT * FROM (SELECT segment, unnest(string_split(members, '|')) AS mac FROM device_sets)
+    sql = """WITH members AS (SELECT DISTINCT *
+                              FROM (SELECT segment, unnest(string_split(members, '|')) AS mac FROM device_sets)
                               WHERE segment IS NOT NULL AND mac <> ''),
                   viewers AS (SELECT DISTINCT channel, mac FROM viewing),
                   exact AS (SELECT segment, channel, count(viewers.mac) AS shared
-                            FROM members CROSS JOIN (SELECT DISTINCT channel FROM viewers) LEFT JOIN viewers USING (channel, mac) GROUP BY ALL)
+                            FROM members CROSS JOIN (SELECT DISTINCT channel FROM viewers)
+                            LEFT JOIN viewers USING (channel, mac) GROUP BY ALL)
              SELECT reach_estimate, shared FROM result FULL JOIN exact USING (segment, channel)"""
     assert_close(query(data_dir, sql, result=sketches.run_approx_segment_reach(spark, data_dir)), 0.02)
 
 
 def test_segment_estimates_for_a_large_fleet(spark):
-    sets = spark.range(200_000, 500_000).select(F.col("id").alias("set_id"), F.lit("kids").alias("segment"), F.col("id").cast("string").alias("members"))
+    sets = spark.range(200_000, 500_000).select(
+        F.col("id").alias("set_id"), F.lit("kids").alias("segment"), F.col("id").cast("string").alias("members")
+    )
     [(estimate,)] = rows(sketches.estimated_segment_reach(fleet(spark, (0, 300_000)), sets), "reach_estimate")
     assert abs(estimate - 100_000) < 0.02 * 500_000
 
@@ -66,7 +76,8 @@ def test_segment_estimates_for_a_large_fleet(spark):
 def test_delay_quantiles_have_the_right_rank(spark, data_dir):
     sql = """WITH delays AS (SELECT date_trunc('hour', arrived_at) AS hour_start,
                                     floor((epoch_us(arrived_at) - epoch_us(event_ts)) / 1000) AS delay FROM tv_events),
-                  estimates AS (SELECT hour_start, n_rows, max_ms, unnest([0.5, 0.9, 0.99]) AS q, unnest([p50_ms, p90_ms, p99_ms]) AS value
+                  estimates AS (SELECT hour_start, n_rows, max_ms, unnest([0.5, 0.9, 0.99]) AS q,
+                                       unnest([p50_ms, p90_ms, p99_ms]) AS value
                                 FROM result)
              SELECT DISTINCT n_rows = count(*) AND max_ms = max(delay) AND bool_or(delay = value)
                     AND avg((delay < value)::INT) <= q + 0.002 AND avg((delay <= value)::INT) >= q - 0.002
@@ -76,7 +87,8 @@ def test_delay_quantiles_have_the_right_rank(spark, data_dir):
 
 def test_the_panel_has_all_events_of_its_devices(spark, sample_dir):
     result = panel.run_device_panel_sample(spark, sample_dir)
-    sql = "SELECT mac, count(*), min(event_ts), max(event_ts) FROM tv_events SEMI JOIN result USING (mac) GROUP BY mac ORDER BY mac"
+    sql = """SELECT mac, count(*), min(event_ts), max(event_ts)
+             FROM tv_events SEMI JOIN result USING (mac) GROUP BY mac ORDER BY mac"""
     assert query(sample_dir, sql, result=result) == query(sample_dir, "FROM result ORDER BY mac", result=result) != []
 
 

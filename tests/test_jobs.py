@@ -4,21 +4,46 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, deliver, event, raw, rows
+from tests.support import at, client, deletion, deliver, event, raw, rows
 from viewtally import schemas
 from viewtally.__main__ import main
+from viewtally.audience.late import audience_table
+from viewtally.audience.sketches import ReachSummaries
+from viewtally.clients.table import stored_clients
+from viewtally.ingest.archive import open_archive
 from viewtally.plans import chains
+from viewtally.plans.built_in import JOBS
 from viewtally.plans.config import DEFAULT_SCHEMAS, Config, ConfigError
-from viewtally.plans.jobs import JOBS, Job, complete_jobs, start_job
+from viewtally.plans.context import Job
+from viewtally.plans.jobs import complete_jobs, start_job
 from viewtally.sources.kafka import KafkaDataset
+from viewtally.streaming.activation import Activations
+from viewtally.streaming.live_tables import CurrentChannels, LiveAudience
 
-COPY_EVENTS = Job(lambda context: context.run.append(context.stream("events").where(context.settings["only"]), context.dataset("copy")), {"only": "true"})
+# How each stored table is read, given its location.
+TABLES = {
+    "activations": lambda spark, location: Activations(spark, location).results.read(),
+    "client_table": lambda spark, location: stored_clients(spark, location).read(),
+    "corrected_audience": lambda spark, location: audience_table(spark, location).read(),
+    "current_channels": lambda spark, location: CurrentChannels(spark, location).read(),
+    "event_archive": lambda spark, location: open_archive(spark, location).read(),
+    "live_audience": lambda spark, location: LiveAudience(spark, location).counts.read(),
+    "reach_summaries": lambda spark, location: ReachSummaries(spark, location).rolling_reach(),
+}
+
+
+def copy_events(job):
+    return job.run.append(job.stream("events").where(job.settings["only"]), job.dataset("copy"))
+
+
+COPY_EVENTS = Job(copy_events, {"only": "true"})
 
 
 def configured(folder, **options):
     datasets = {name: {"location": str(folder / name)} for name in DEFAULT_SCHEMAS}
     datasets["copy"] = {"location": str(folder / "copy"), "schema": schemas.EVENTS, "format": "json"}
-    return Config(datasets, checkpoints=str(folder / "checkpoints"), **options)
+    tables = {name: str(folder / name) for name in [*TABLES, "known_clients"]}
+    return Config(datasets, tables=tables, checkpoints=str(folder / "checkpoints"), **options)
 
 
 def raw_event(offset, seconds, mac):
@@ -27,8 +52,16 @@ def raw_event(offset, seconds, mac):
 
 def test_both_chains_pick_up_where_they_stopped(spark, tmp_path):
     config = configured(tmp_path)
-    deliver(tmp_path / "raw_clients", [raw(0, '{"clientId":"C1","mac":"x"}', key="a"), raw(1, None, key="a")], schemas.JSON_LOG)
-    deliveries = [[raw_event(0, 10, "a"), raw_event(1, 70, "b"), raw(2, "{", 900)], [raw_event(3, 80, "a"), raw_event(4, 130, "b")], []]
+    deliver(
+        tmp_path / "raw_clients",
+        [raw(0, '{"clientId":"C1","mac":"x"}', key="a"), raw(1, None, key="a")],
+        schemas.JSON_LOG,
+    )
+    deliveries = [
+        [raw_event(0, 10, "a"), raw_event(1, 70, "b"), raw(2, "{", 900)],
+        [raw_event(3, 80, "a"), raw_event(4, 130, "b")],
+        [],
+    ]
     for delivery, published in zip(deliveries, [1, 2, 2], strict=True):
         deliver(tmp_path / "raw_events", delivery, schemas.JSON_LOG)
         assert chains.raw_to_audience(spark, config).count() == published
@@ -46,6 +79,32 @@ def test_settings_override_defaults_one_by_one(spark, tmp_path, name):
     ]
 
 
+@pytest.mark.parametrize(
+    ("names", "output", "size"),
+    [
+        (["enrich_at_arrival"], "enriched_events", 2),
+        (["sliding_audience_stream"], "sliding_audience", 5),
+        (["dedup_window_stream"], "first_events", 2),
+        (["channel_visits_stream"], "visits", 1),
+        (["audience_backfill"], "corrected_audience", 1),
+        (["client_table_upsert"], "client_table", 2),
+        (["audience_upsert_stream"], "live_audience", 2),
+        (["current_channel_stream"], "current_channels", 2),
+        (["activation_join_stream"], "activations", 1),
+        (["reach_sketch_rollup"], "reach_summaries", 2),
+        (["event_archive_write", "deleted_device_purge"], "event_archive", 2),
+    ],
+)
+def test_a_built_in_job_fills_its_output_once(spark, tmp_path, names, output, size):
+    deliver(tmp_path / "events", [event(0, 10, "news", "a"), event(1, 20, "news", "a"), event(2, 9_000, "film", "b")])
+    deliver(tmp_path / "clients", [client(0, "a", "C1"), deletion(1, "b")], schemas.CLIENTS)
+    config = configured(tmp_path)
+    for name in names * 2:
+        complete_jobs(spark, [name], config)
+    result = TABLES[output](spark, config.table(output)) if output in TABLES else config.dataset(output).read(spark)
+    assert result.count() == size
+
+
 @pytest.mark.parametrize("name", ["copy_events", f"{__name__}:COPY_EVENTS"])
 def test_a_job_of_your_own(spark, tmp_path, name):
     deliver(tmp_path / "events", [event(0, 0, "news", "a"), event(1, 0, "film", "a")])
@@ -66,7 +125,7 @@ def test_a_failing_job_stops_the_others(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "settings", "message"),
     [
-        ("nothing", {}, "unknown job 'nothing'; the known ones are: audience_count, "),
+        ("nothing", {}, "unknown job 'nothing'; the known ones are: .*audience_count, "),
         ("no.such:module", {}, "unknown job"),
         ("os:getcwd", {}, "is not a Job"),
         ("audience_count", {"windowSizeMs": "0"}, "must be positive"),
@@ -90,13 +149,20 @@ def test_a_wrong_dataset_is_refused():
         Config({"other": {"location": "a"}})
     with pytest.raises(ValueError, match="needs a schemaId"):
         Config({"events": {"location": "topic", "format": "kafka"}})
+    with pytest.raises(ValueError, match="no Avro record"):
+        Config({"audience": {"location": "a", "schemaId": 1}})
+    with pytest.raises(ConfigError, match="unknown dataset property 'fromat'"):
+        Config({"events": {"location": "a", "fromat": "json"}})
+    with pytest.raises(ConfigError, match="unknown table 'live_audience'; the known ones are: none"):
+        Config({}).table("live_audience")
 
 
 def test_the_example_configurations_are_valid():
     examples = Path(__file__).parents[1] / "examples"
     files, kafka = (Config.from_file(str(examples / name)) for name in ("files.toml", "kafka.toml"))
     assert files.datasets.keys() == kafka.datasets.keys() == DEFAULT_SCHEMAS.keys()
-    assert isinstance(kafka.dataset("events"), KafkaDataset)
+    assert isinstance(kafka.dataset("events").messages, KafkaDataset)
+    assert files.tables.keys() == {*TABLES, "known_clients"}
     for config in (files, kafka):
         assert all(settings.keys() <= JOBS[name].defaults.keys() for name, settings in config.jobs.items())
 
@@ -110,7 +176,9 @@ def test_the_command_line(spark, tmp_path, sample_dir, capsys, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "retention")).count() > 0
 
     config = tmp_path / "config.toml"
-    config.write_text(f'[datasets]\nevents.location = "{sample_dir}/tv_events.parquet"\naudience.location = "{tmp_path}/audience"\n')
+    config.write_text(
+        f'[datasets]\nevents.location = "{sample_dir}/tv_events.parquet"\naudience.location = "{tmp_path}/audience"\n'
+    )
     main(["job", "audience_count", "--config", str(config)])
     assert Config.from_file(str(config)).dataset("audience").read(spark).count() > 0
 

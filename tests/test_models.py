@@ -9,17 +9,20 @@ from tests.support import at, event, frame, query, raw, rows, same
 from viewtally import schemas
 from viewtally.models import clusters, forecast, lapse, suggestions
 from viewtally.operators.viewing import before
-from viewtally.quality.abnormal import abnormal_devices, run_abnormal_devices, without_flagged
+from viewtally.quality.abnormal import abnormal_devices, run_abnormal_devices, run_trusted_audience, without_flagged
 from viewtally.sources import logs
 
 DAY = 86_400
 
 
 def test_the_forecast_beats_repeating_yesterday(spark, sample_dir):
-    sql = """WITH hours AS (SELECT channel, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT mac) AS devices FROM viewing GROUP BY ALL)
-             SELECT sum((forecast - coalesce(today.devices, 0)) ** 2) / sum((coalesce(yesterday.devices, 0) - coalesce(today.devices, 0)) ** 2)
+    sql = """WITH hours AS (SELECT channel, date_trunc('hour', event_ts) AS hour_start, count(DISTINCT mac) AS devices
+                            FROM viewing GROUP BY ALL)
+             SELECT sum((forecast - coalesce(today.devices, 0)) ** 2)
+                  / sum((coalesce(yesterday.devices, 0) - coalesce(today.devices, 0)) ** 2)
              FROM result LEFT JOIN hours today USING (channel, hour_start)
-             LEFT JOIN hours yesterday ON yesterday.channel = result.channel AND yesterday.hour_start = result.hour_start - INTERVAL 1 DAY
+             LEFT JOIN hours yesterday ON yesterday.channel = result.channel
+                                      AND yesterday.hour_start = result.hour_start - INTERVAL 1 DAY
              WHERE hour(result.hour_start) <= 20"""
     assert query(sample_dir, sql, result=forecast.run_audience_forecast(spark, sample_dir))[0][0] <= 0.8
 
@@ -27,24 +30,33 @@ def test_the_forecast_beats_repeating_yesterday(spark, sample_dir):
 def test_every_known_channel_gets_a_forecast_for_every_hour(spark, data_dir):
     result = rows(forecast.run_audience_forecast(spark, data_dir))
     channels = query(data_dir, "SELECT DISTINCT channel FROM viewing WHERE event_ts < '2025-03-10'")
-    assert same([row[:2] for row in result], [(channel, at(7 * DAY + 3_600 * hour)) for (channel,) in channels for hour in range(24)])
+    assert same(
+        [row[:2] for row in result],
+        [(channel, at(7 * DAY + 3_600 * hour)) for (channel,) in channels for hour in range(24)],
+    )
     assert all(0 <= row[2] < 1e6 for row in result)
 
 
 def test_the_forecast_discounts_a_live_event_and_old_history(spark):
     log = [event(0, day * DAY, "sport", str(box)) for day in range(7) for box in range(400 if day == 2 else 20)]
-    result = rows(forecast.forecast_audience(frame(spark, [*log, event(0, -30 * DAY, "closed", "m")]), forecast.FORECAST_DAY))
+    result = rows(
+        forecast.forecast_audience(frame(spark, [*log, event(0, -30 * DAY, "closed", "m")]), forecast.FORECAST_DAY)
+    )
     assert len(result) == 48
-    assert [(channel, hour, value) for channel, hour, value in result if value] == [("sport", at(7 * DAY), pytest.approx(22, abs=2))]
+    assert [
+        (channel, hour, value) for channel, hour, value in result if value
+    ] == [("sport", at(7 * DAY), pytest.approx(22, abs=2))]
 
 
 def test_next_channel_beats_the_commonest_targets(spark, sample_dir):
-    sql = """WITH steps AS (SELECT mac, event_ts, channel AS to_channel, lag(channel) OVER w AS from_channel, lag(event_ts) OVER w AS since
+    sql = """WITH steps AS (SELECT mac, event_ts, channel AS to_channel,
+                                   lag(channel) OVER w AS from_channel, lag(event_ts) OVER w AS since
                             FROM viewing WINDOW w AS (PARTITION BY mac ORDER BY event_ts, log_partition, log_offset)),
                   moves AS (FROM steps WHERE from_channel <> to_channel AND event_ts <= since + INTERVAL 10 MINUTE),
                   held_out AS (FROM moves SEMI JOIN result USING (mac, from_channel) WHERE since >= '2025-03-09'),
                   targets AS (SELECT to_channel, count(*) AS n FROM moves WHERE event_ts < '2025-03-09' GROUP BY ALL),
-                  baseline AS (FROM (SELECT DISTINCT from_channel FROM held_out) JOIN targets ON from_channel <> to_channel
+                  baseline AS (FROM (SELECT DISTINCT from_channel FROM held_out)
+                               JOIN targets ON from_channel <> to_channel
                                QUALIFY row_number() OVER (PARTITION BY from_channel ORDER BY n DESC, to_channel) <= 3)
              SELECT (SELECT count(*) FROM held_out JOIN result USING (mac, from_channel, to_channel))
                   / (SELECT count(*) FROM held_out JOIN baseline USING (from_channel, to_channel))"""
@@ -62,9 +74,12 @@ def test_next_channel_fills_three_places_with_other_known_channels(spark, data_d
 def test_recommendations_beat_plain_popularity(spark, sample_dir):
     sql = """WITH shown AS (SELECT DISTINCT mac, channel FROM viewing WHERE event_ts < '2025-03-08'),
                   later AS (SELECT DISTINCT mac, channel FROM viewing WHERE event_ts >= '2025-03-08'),
-                  baseline AS (FROM (SELECT DISTINCT mac FROM shown) CROSS JOIN (SELECT channel, count(*) AS n FROM shown GROUP BY ALL)
-                               ANTI JOIN shown USING (mac, channel) QUALIFY row_number() OVER (PARTITION BY mac ORDER BY n DESC, channel) <= 5)
-             SELECT (SELECT count(*) FROM result JOIN later USING (mac, channel)) / (SELECT count(*) FROM baseline JOIN later USING (mac, channel))"""
+                  baseline AS (FROM (SELECT DISTINCT mac FROM shown)
+                               CROSS JOIN (SELECT channel, count(*) AS n FROM shown GROUP BY ALL)
+                               ANTI JOIN shown USING (mac, channel)
+                               QUALIFY row_number() OVER (PARTITION BY mac ORDER BY n DESC, channel) <= 5)
+             SELECT (SELECT count(*) FROM result JOIN later USING (mac, channel))
+                  / (SELECT count(*) FROM baseline JOIN later USING (mac, channel))"""
     assert query(sample_dir, sql, result=suggestions.run_channel_recommendations(spark, sample_dir))[0][0] >= 1.1
 
 
@@ -72,8 +87,13 @@ def test_recommendations_are_new_and_as_many_as_exist(spark, data_dir):
     result = rows(suggestions.run_channel_recommendations(spark, data_dir))
     shown = set(query(data_dir, "SELECT DISTINCT mac, channel FROM viewing WHERE event_ts < '2025-03-08'"))
     channels = {channel for _, channel in shown}
-    unseen = {mac: {channel for channel in channels if (mac, channel) not in shown} for mac in {mac for mac, _ in shown}}
-    assert same([row[:2] for row in result], [(mac, place + 1) for mac, left in unseen.items() for place in range(min(5, len(left)))])
+    unseen = {
+        mac: {channel for channel in channels if (mac, channel) not in shown} for mac in {mac for mac, _ in shown}
+    }
+    assert same(
+        [row[:2] for row in result],
+        [(mac, place + 1) for mac, left in unseen.items() for place in range(min(5, len(left)))],
+    )
     assert len({(mac, channel) for mac, _, channel in result if channel in unseen[mac]}) == len(result)
 
 
@@ -86,7 +106,8 @@ def test_suggestions_with_too_few_channels(spark):
 def test_lapse_risk_ranks_the_boxes_that_went_silent_higher(spark, sample_dir):
     sql = """SELECT risk, mac NOT IN (SELECT mac FROM tv_events WHERE event_ts >= '2025-03-08' AND mac IS NOT NULL)
              FROM result FULL JOIN (SELECT mac, max(event_ts) AS last_seen FROM tv_events
-                                    WHERE event_ts < '2025-03-08' AND mac IS NOT NULL GROUP BY mac) USING (mac, last_seen)"""
+                                    WHERE event_ts < '2025-03-08' AND mac IS NOT NULL GROUP BY mac)
+             USING (mac, last_seen)"""
     risk, lapsed = np.array(query(sample_dir, sql, result=lapse.run_lapse_risk(spark, sample_dir)), float).T
     assert ((risk >= 0) & (risk <= 1)).all()
     assert (np.sign(risk[lapsed == 1][:, None] - risk[lapsed == 0]).mean() + 1) / 2 >= 0.7
@@ -108,7 +129,9 @@ def test_lapse_risk_without_history_to_learn_from(spark):
     ],
 )
 def test_later_events_do_not_reach_a_model(spark, sample_dir, tmp_path, report, cut):
-    before(logs.events(spark, sample_dir), cut).repartition(3).write.parquet(logs.dataset(str(tmp_path), logs.EVENTS).location)
+    before(logs.events(spark, sample_dir), cut).repartition(3).write.parquet(
+        logs.dataset(str(tmp_path), logs.EVENTS).location
+    )
     assert rows(report(spark, str(tmp_path))) == rows(report(spark, sample_dir))
 
 
@@ -120,27 +143,41 @@ def test_clusters_are_settled_and_explain_the_profiles(spark, sample_dir):
     for mac, channel, count in minutes:
         matrix[macs.index(mac), channels.index(channel)] = count
     totals = matrix.sum(axis=1)
-    assert same([row[:2] for row in result], [(mac, total) for mac, total in zip(macs, totals, strict=True) if total >= 10])
+    assert same(
+        [row[:2] for row in result], [(mac, total) for mac, total in zip(macs, totals, strict=True) if total >= 10]
+    )
 
-    profiles, labels = (matrix / totals[:, None])[[macs.index(row[0]) for row in result]], np.array([row[2] for row in result])
+    profiles, labels = (matrix / totals[:, None])[
+        [macs.index(row[0]) for row in result]
+    ], np.array([row[2] for row in result])
     assert set(labels) == set(range(8))
-    distances = ((profiles[:, None] - np.array([profiles[labels == k].mean(axis=0) for k in range(8)])) ** 2).sum(axis=2)
+    distances = (
+        (profiles[:, None] - np.array([profiles[labels == k].mean(axis=0) for k in range(8)])) ** 2
+    ).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(labels)), labels].sum() <= 0.9 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
 def test_fewer_devices_than_clusters(spark):
-    log = frame(spark, [event(0, 60 * minute, "news", mac) for minute in range(10) for mac in "ab"] + [event(0, 0, "news", "brief")])
+    log = frame(
+        spark,
+        [event(0, 60 * minute, "news", mac) for minute in range(10) for mac in "ab"] + [event(0, 0, "news", "brief")],
+    )
     assert rows(clusters.viewer_clusters(log)) == [("a", 10, 0), ("b", 10, 0)]
 
 
 def test_planted_faults_are_flagged_for_the_right_reason(spark):
     # A made-up fleet of healthy boxes, and one box for each fault.
     def box(mac, step=30, length=3_600, channels=1, delay=0):
-        return [event(0, second, f"c{second // step % channels}", mac, arrived=second + delay) for second in range(0, length, step)]
+        return [
+            event(0, second, f"c{second // step % channels}", mac, arrived=second + delay)
+            for second in range(0, length, step)
+        ]
 
     def payloads(mac, channel='"news"', clock=1_740_960_000_000, models=1):
-        return [raw(0, f'{{"groupId":{channel},"mac":"{mac}","shw":"model{i % models}","ts":"{clock}"}}') for i in range(40)]
+        return [
+            raw(0, f'{{"groupId":{channel},"mac":"{mac}","shw":"model{i % models}","ts":"{clock}"}}') for i in range(40)
+        ]
 
     def numbered(log):
         return [{**row, "log_offset": offset} for offset, row in enumerate(log)]
@@ -150,16 +187,31 @@ def test_planted_faults_are_flagged_for_the_right_reason(spark):
     events += box("flooding", step=3) + box("restless", step=20, channels=9) + box("never_off", length=DAY)
     events += box("delayed", delay=600) + box("from_future", delay=-90) + box("one late event", length=1, delay=600)
     raw_events = sum(map(payloads, healthy), [])
-    raw_events += payloads("undecodable", channel="null") + payloads("wrong_clock", clock=0) + payloads("shared_address", models=6)
+    raw_events += payloads(
+        "undecodable", channel="null"
+    ) + payloads("wrong_clock", clock=0) + payloads("shared_address", models=6)
 
     log = frame(spark, numbered(events))
     scores = abnormal_devices(log, frame(spark, numbered(raw_events), schemas.JSON_LOG))
-    faults = ["flooding", "restless", "never_off", "delayed", "from_future", "undecodable", "wrong_clock", "shared_address"]
+    faults = [
+        "flooding", "restless", "never_off", "delayed", "from_future", "undecodable", "wrong_clock", "shared_address"
+    ]
     assert same(rows(scores.where("flagged"), "mac", "signal", "reasons"), [(fault,) * 3 for fault in faults])
-    assert same(rows(without_flagged(log, scores).select("mac").distinct()), [(mac,) for mac in [*healthy, "one late event"]])
+    assert same(
+        rows(without_flagged(log, scores).select("mac").distinct()), [(mac,) for mac in [*healthy, "one late event"]]
+    )
 
 
 def test_few_boxes_of_the_sample_are_flagged(spark, sample_dir):
     flags = rows(run_abnormal_devices(spark, sample_dir), "mac", "flagged")
     assert len(dict(flags)) == len(flags)
     assert 0 < sum(flagged for _, flagged in flags) < len(flags) / 20
+
+
+def test_the_trusted_audience_leaves_out_exactly_the_flagged_boxes(spark, data_dir):
+    sql = """SELECT channel, minute::DATE, count(DISTINCT mac), count(DISTINCT mac) FILTER (NOT flagged),
+                    count(*), count(*) FILTER (NOT flagged)
+             FROM (SELECT DISTINCT channel, mac, date_trunc('minute', event_ts) AS minute FROM viewing)
+             JOIN scores USING (mac) GROUP BY ALL"""
+    expected = query(data_dir, sql, scores=run_abnormal_devices(spark, data_dir))
+    assert same(rows(run_trusted_audience(spark, data_dir)), expected)

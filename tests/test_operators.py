@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame, rows, same
 from viewtally.operators import similarity
+from viewtally.operators.as_of import as_of
 from viewtally.operators.communities import communities
 from viewtally.operators.components import connected_components
+from viewtally.operators.dedup import collapse_floods
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
-from viewtally.operators.ordered import as_of, fold_earlier
+from viewtally.operators.ordered import Order, in_order
 from viewtally.operators.overlap import intersections
 from viewtally.operators.pagerank import pagerank
+from viewtally.operators.skew import hot_keys
 
 EDGES = "source string, target string, weight bigint"
 
 
 @pytest.fixture
-def sixteen_partitions(spark):
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "16")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.shuffle.partitions", previous)
-    spark.conf.unset("spark.sql.adaptive.enabled")
+def sixteen_partitions(configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
 
 
 def largest_share(result):
@@ -34,63 +32,101 @@ def largest_share(result):
     return max(sizes) / sum(sizes)
 
 
-def skewed(spark):
-    return spark.range(0, 60_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000))
+def skewed(spark, size=60_000):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5_000)
+    return spark.range(0, size, numPartitions=16).withColumn("key", key)
 
 
+def test_a_key_is_hot_only_with_both_many_rows_and_a_large_share(spark):
+    assert hot_keys(skewed(spark), ["key"]) is None
+    large = skewed(spark, 600_000)
+    assert rows(large.where(hot_keys(large, ["key"])).select("key").distinct()) == [(0,)]
+    assert hot_keys(spark.range(4_000_000).withColumn("key", F.col("id") % 40), ["key"]) is None
+
+
+def test_only_a_flood_of_copies_is_collapsed(spark, small_keys_are_hot):
+    log = skewed(spark).select(F.lit(0).alias("log_partition"), F.col("key").alias("log_offset"))
+    assert rows(collapse_floods(log).groupBy("copies").count()) == [(1, 39_992), (20_008, 1)]
+
+
+@pytest.mark.parametrize("in_blocks", [False, True])
 @pytest.mark.parametrize("descending", [False, True])
-def test_folds_reach_across_blocks(spark, descending):
+def test_folds_and_neighbours_reach_across_blocks(spark, descending, in_blocks):
     rng = random.Random(1)
-    content = [(rng.choice(["a", "b", None]), position, rng.choice([None, *range(50)])) for position in rng.sample(range(-500, 500), 300)]
-    table = spark.createDataFrame(content, "key string, position int, value int")
-    folds = {"highest": (F.max, F.col("value")), "total": (F.sum, F.col("value"))}
+    positions = sorted(rng.sample(range(-500, 500), 300), reverse=descending)
+    content = [(rng.choice(["a", "b", None]), position, rng.choice([None, *range(50)])) for position in positions]
     expected = []
-    for key, position, value in content:
-        earlier = [v for k, p, v in content if k == key and v is not None and (p > position if descending else p < position)]
-        expected.append((key, position, value, max(earlier, default=None), sum(earlier) if earlier else None))
-    assert same(rows(fold_earlier(table, ["key"], ["position"], F.shiftright("position", 4), folds, descending)), expected)
+    for i, (key, position, value) in enumerate(content):
+        passed = [row[2] for row in content[:i] if row[0] == key]
+        values = [number for number in passed if number is not None]
+        totals = (max(values), sum(values)) if values else (None, None)
+        expected.append((key, position, value, *totals, {"value": passed[-1]} if passed else None))
+
+    order = Order(["key"], ["position"], F.shiftright("position", 4) if in_blocks else None)
+    table = spark.createDataFrame(rng.sample(content, len(content)), "key string, position int, value int")
+    folded = order.fold(table, {"highest": (F.max, F.col("value")), "total": (F.sum, F.col("value"))}, descending)
+    with_neighbour = order.with_next if descending else order.with_previous
+    assert rows(with_neighbour(folded, "value")) == sorted(expected, key=repr)
 
 
-def test_a_hot_key_is_folded_in_many_tasks(spark, sixteen_partitions):
-    folded = fold_earlier(skewed(spark), ["key"], ["id"], F.shiftright("id", 9), {"before": (F.max, F.col("id"))})
-    assert largest_share(folded.where(F.col("before").isNotNull())) < 0.15
+def test_a_hot_key_is_ordered_in_many_tasks_even_if_its_clock_is_stuck(spark, sixteen_partitions, small_keys_are_hot):
+    log = skewed(spark).withColumn("time", F.lit(at(0)))
+    stepped = in_order(log, ["key"], ["time", "id"], lambda part, order: order.with_previous(part, "id"))
+    assert stepped.where(F.col("previous").isNull()).count() == 5_000
+    assert largest_share(stepped.where(F.col("previous").isNotNull())) < 0.15
 
 
-@pytest.mark.parametrize("forward", [False, True])
-def test_as_of_includes_facts_of_the_same_moment(spark, forward):
+def test_ordinary_keys_are_ordered_in_one_shuffle(spark, sixteen_partitions):
+    def job(part, order):
+        return order.with_next(
+            order.with_previous(part, "id"), "id"
+        ).groupBy("key").agg(F.count("previous"), F.count("next"))
+
+    plan = in_order(skewed(spark), ["key"], ["id"], job)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("node_bits", [5, 1])
+def test_as_of_includes_facts_of_the_same_moment_however_long_the_history(spark, node_bits):
     rng = random.Random(2)
-    facts = [{"key": rng.choice("ab"), "time": at(300 * rng.randrange(40)), "value": rng.randrange(1_000)} for _ in range(30)]
-    probes = [{"key": rng.choice("abc"), "time": at(150 * rng.randrange(-4, 84))} for _ in range(200)]
+    facts = [
+        {"key": rng.choice("aaab"), "time": at(300 * rng.randrange(40)), "value": rng.randrange(1_000)}
+        for _ in range(30)
+    ]
+    probes = [{"key": rng.choice([*"abc", None]), "time": at(150 * rng.randrange(-4, 84))} for _ in range(200)]
 
     def answer(key, time):
-        values = [f["value"] for f in facts if f["key"] == key and (f["time"] >= time if forward else f["time"] <= time)]
-        return key, time, (min if forward else max)(values, default=None)
+        return key, time, max(
+            (fact["value"] for fact in facts if fact["key"] == key and fact["time"] <= time), default=None
+        )
 
     schema = "key string, time timestamp"
-    matched = as_of(frame(spark, probes, schema), frame(spark, facts, f"{schema}, value int"), "key", "time", "value", forward)
-    assert same(rows(matched), [answer(**probe) for probe in probes])
+    log, known = frame(spark, probes, schema), frame(spark, facts, f"{schema}, value int")
+    assert same(rows(as_of(log, known, "key", "time", "value", node_bits)), [answer(**probe) for probe in probes])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, how):
+def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, small_keys_are_hot, how):
     log = skewed(spark).where("id < 9000").withColumn("key", F.nullif("key", F.lit(7)))
     table = spark.range(0, 5_000, 2).select(F.col("id").alias("key"), F.col("id").cast("string").alias("value"))
     assert rows(Lookup(table, ["key"]).join(log, how)) == rows(log.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_identical_rows(spark, no_broadcasts, sixteen_partitions):
+def test_a_salted_lookup_spreads_identical_rows(spark, no_broadcasts, small_keys_are_hot, sixteen_partitions):
     lookup = Lookup(spark.range(5_000).toDF("key"), ["key"])
     assert not lookup.broadcasts
     assert largest_share(lookup.join(skewed(spark).select("key"))) < 0.25
 
 
-def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark):
-    spark.conf.set(BROADCAST_LIMIT_SETTING, "10000")
-    try:
-        tables = [spark.range(10).withColumn("value", F.struct(F.repeat(F.lit("x"), width).alias("text"))) for width in (10, 2_000)]
-        assert [Lookup(table, ["id"]).broadcasts for table in tables] == [True, False]
-    finally:
-        spark.conf.unset(BROADCAST_LIMIT_SETTING)
+def test_a_lookup_is_broadcast_only_while_its_bytes_fit(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "10000"})
+    values = [F.struct(F.lit("x" * width).alias("text")) for width in (10, 2_000)]
+    assert [Lookup(spark.range(10).withColumn("value", value), ["id"]).broadcasts for value in values] == [True, False]
+
+
+def test_a_lookup_refuses_keys_of_another_type(spark):
+    with pytest.raises(TypeError, match="same types"):
+        Lookup(spark.range(10), ["id"]).join(spark.range(10).select(F.col("id").cast("int")))
 
 
 def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark, no_broadcasts, sixteen_partitions, monkeypatch):
@@ -101,12 +137,35 @@ def test_fan_out_spreads_a_key_that_is_hot_on_both_sides(spark, no_broadcasts, s
     assert largest_share(pairs) < 0.25
 
 
+def proposed(spark, sets, crowd):
+    content = [(owner, element) for owner, elements in sets.items() for element in elements]
+    elements = spark.createDataFrame(content, "owner int, element bigint")
+    return set(rows(similarity.candidate_pairs(similarity.signatures(elements), elements, 0.6, crowd), "a", "b"))
+
+
+def test_a_crowd_that_shares_only_popular_elements_is_not_paired_up(spark):
+    sets = {owner: {*range(60), *range(100 * owner, 100 * owner + 25)} for owner in range(1, 300)}
+    sets[0] = sets[1] - {100}
+    pairs = proposed(spark, sets, crowd=8)
+    assert (0, 1) in pairs and len(pairs) < len(sets)
+
+
+def test_no_similar_pair_is_missed_inside_a_crowd(spark):
+    rng = random.Random(5)
+    sets = {owner: {*range(12), *rng.sample(range(12, 40), rng.randint(4, 12))} for owner in range(80)}
+    pairs = itertools.combinations(sets, 2)
+    similar = {(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.6}
+    assert similar and similar <= proposed(spark, sets, crowd=1)
+
+
 @pytest.mark.parametrize("sets_per_tile", [100, 4])
 def test_intersections_in_one_tile_or_many(spark, sets_per_tile):
     rng = random.Random(3)
     sets = {f"s{i}": set(rng.sample(range(9_000), rng.choice([1, 30, 3_000]))) for i in range(14)}
     content = [(name, str(member), 1 + member % 2) for name, members in sets.items() for member in members]
-    shared = [(a, b, sum(1 + member % 2 for member in sets[a] & sets[b])) for a, b in itertools.combinations(sorted(sets), 2)]
+    shared = [
+        (a, b, sum(1 + member % 2 for member in sets[a] & sets[b])) for a, b in itertools.combinations(sorted(sets), 2)
+    ]
     result = intersections(spark.createDataFrame(content, "set string, member string, weight int"), sets_per_tile)
     assert same(rows(result), [pair for pair in shared if pair[2]])
 
@@ -136,3 +195,8 @@ def test_communities_split_at_the_weak_tie(spark, core_nodes):
     edges = spark.createDataFrame([*cliques, ("c", "x", 1), ("d", "a", 2), ("w", "y", 2), ("w", "a", 1)], EDGES)
     expected = [(node, group[0]) for group in ("abcd", "wxyz") for node in group]
     assert rows(communities(edges, core_nodes), "node", "community") == expected
+
+
+def test_a_light_node_without_a_tie_to_a_heavy_one_stays_alone(spark):
+    edges = spark.createDataFrame([("a", "b", 900), ("x", "y", 1)], EDGES)
+    assert rows(communities(edges, core_nodes=2)) == [("a", 900, "a"), ("b", 900, "a"), ("x", 1, "x"), ("y", 1, "y")]

@@ -53,7 +53,11 @@ def test_no_move_or_merge_improves_the_communities(spark, data_dir, sample_dir):
     def modularity(assignment):
         return ((ties - np.outer(weight, weight) / ties.sum()) * (assignment[:, None] == assignment)).sum() / ties.sum()
 
-    moves = [np.where(np.arange(len(names)) == node, label, labels) for node in range(len(names)) for label in [*set(labels), -1]]
+    moves = [
+        np.where(np.arange(len(names)) == node, label, labels)
+        for node in range(len(names))
+        for label in [*set(labels), -1]
+    ]
     merges = [np.where(labels == a, b, labels) for a, b in itertools.combinations(set(labels), 2)]
     assert max(map(modularity, moves + merges)) <= modularity(labels) + 1e-9
     # The odd tables switch at random, so only the sample has communities to find.
@@ -61,7 +65,10 @@ def test_no_move_or_merge_improves_the_communities(spark, data_dir, sample_dir):
 
 
 def test_reach_plan_is_greedy(spark, data_dir):
-    slots = grouped(((hour, channel), mac) for hour, channel, mac in query(data_dir, "SELECT date_trunc('hour', event_ts), channel, mac FROM viewing"))
+    slots = grouped(
+        ((hour, channel), mac)
+        for hour, channel, mac in query(data_dir, "SELECT date_trunc('hour', event_ts), channel, mac FROM viewing")
+    )
     reached, expected = set(), []
     for step in range(1, 11):
         hour, channel = best = min(slots, key=lambda slot: (-len(slots[slot] - reached), slot))
@@ -78,37 +85,57 @@ def brute_force_components(links):
         touching = [group for group in groups if group & joined]
         groups = [group for group in groups if group not in touching] + [joined.union(*touching)]
     boxes = [[name for kind, name in group if kind == "box"] for group in groups]
-    return [(box, min(own), len(own), len(group) - len(own)) for group, own in zip(groups, boxes, strict=True) for box in own]
+    return [
+        (box, min(own), len(own), len(group) - len(own))
+        for group, own in zip(groups, boxes, strict=True)
+        for box in own
+    ]
 
 
 def test_components_of_the_client_log(spark, data_dir):
-    links = query(data_dir, "SELECT record_key, client.client_id FROM client_log WHERE record_key <> '' AND client.client_id <> ''")
+    links = query(
+        data_dir,
+        "SELECT record_key, client.client_id FROM client_log WHERE record_key <> '' AND client.client_id <> ''",
+    )
     assert same(rows(run_client_device_components(spark, data_dir)), brute_force_components(links))
 
 
 def test_components_follow_chains_and_keep_boxes_and_clients_apart(spark):
     rng = random.Random(6)
     links = [(str(rng.randrange(150)), str(rng.randrange(150))) for _ in range(170)]
-    log = [client(i, *link) for i, link in enumerate(links)] + [deletion(999, links[0][0]), client(1_000, "1", ""), client(1_001, "", "1")]
+    log = [client(i, *link) for i, link in enumerate(links)] + [
+        deletion(999, links[0][0]), client(1_000, "1", ""), client(1_001, "", "1")
+    ]
     assert same(rows(linked_devices(frame(spark, log, schemas.CLIENTS))), brute_force_components(links))
 
 
 def assert_mirrors(found, traces):
     long_enough = sorted(mac for mac, trace in traces.items() if len(trace) >= 20)
-    measured = [(a, b, len(traces[a] & traces[b]), len(traces[a] & traces[b]) / len(traces[a] | traces[b])) for a, b in itertools.combinations(long_enough, 2)]
+    measured = [
+        (a, b, len(traces[a] & traces[b]), len(traces[a] & traces[b]) / len(traces[a] | traces[b]))
+        for a, b in itertools.combinations(long_enough, 2)
+    ]
     true = {pair for pair in measured if pair[3] >= 0.6}
     assert true and len(found) == len(set(found)) and set(found) <= true
     assert len(true) - len(found) <= math.ceil(len(true) / 10)
 
 
 def test_mirrored_devices_of_the_sample(spark, sample_dir):
-    traces = grouped((mac, tuple(element)) for mac, *element in query(sample_dir, "SELECT mac, channel, date_trunc('minute', event_ts) FROM viewing"))
+    traces = grouped(
+        (mac, tuple(element))
+        for mac, *element in query(sample_dir, "SELECT mac, channel, date_trunc('minute', event_ts) FROM viewing")
+    )
     assert_mirrors(rows(run_mirrored_devices(spark, sample_dir)), traces)
 
 
 def test_mirrored_devices_at_the_threshold_and_in_identical_groups(spark):
-    # Pairs that share exactly 30 of 50 minutes, a crowd with one trace and a near copy of it, and two too short to count.
-    traces = {f"{side}{i}": {(f"c{i}", minute) for minute in range(start, start + 40)} for i in range(100) for side, start in (("a", 40), ("b", 50))}
+    # Pairs that share exactly 30 of 50 minutes, a crowd with one trace and a near copy of it,
+    # and two too short to count.
+    traces = {
+        f"{side}{i}": {(f"c{i}", minute) for minute in range(start, start + 40)}
+        for i in range(100)
+        for side, start in (("a", 40), ("b", 50))
+    }
     traces |= {f"crowd{i}": {("", minute) for minute in range(20)} for i in range(6)}
     traces |= {"near": {("", minute) for minute in range(21)}}
     traces |= {f"short{i}": {("", minute) for minute in range(19)} for i in range(2)}

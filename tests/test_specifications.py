@@ -2,22 +2,42 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests import odd_tables
+from tests.support import assert_matches_sql, write_tables
 from viewtally.catalogue import reports, specification
+from viewtally.sources import logs
 
 REPORTS = reports()
 SPECIFIED = [name for name, report in REPORTS.items() if specification(report)]
 
-USING_LOOKUPS = [
+# The reports that take another way for a hot key, or for a table that is too large to broadcast.
+ADAPTIVE = [
+    "activation_join_stream",
+    "audience_lookup",
     "audience_structured",
+    "channel_switches",
+    "client_history",
     "deleted_device_purge",
+    "enrich_as_of_event",
     "enrich_at_arrival",
     "event_enrich",
     "grace_tuning",
+    "minute_attribution",
     "unmatched_devices",
+    "viewing_sessions",
 ]
 
 
+@pytest.fixture(scope="module")
+def flooded_dir(tmp_path_factory):
+    """The odd tables, in which copies of one late record make up a third of the events."""
+    tables = odd_tables.build(seed=2)
+    events = tables[logs.EVENTS]
+    named = [row for row in events if row["group_id"] and row["mac"]]
+    events += [max(named, key=lambda row: row["arrived_at"] - row["event_ts"])] * (len(events) // 2)
+    return write_tables(tmp_path_factory.mktemp("flooded"), tables)
+
+
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_report_matches_its_sql(spark, data_dir, name):
     result = REPORTS[name](spark, data_dir)
@@ -27,11 +47,16 @@ def test_report_matches_its_sql(spark, data_dir, name):
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
-@pytest.mark.parametrize("name", USING_LOOKUPS)
-def test_report_is_the_same_when_no_table_can_be_broadcast(spark, odd_dir, no_broadcasts, name):
+@pytest.mark.parametrize("name", ADAPTIVE)
+def test_report_is_the_same_with_hot_keys_and_no_broadcasts(spark, odd_dir, no_broadcasts, small_keys_are_hot, name):
     assert_matches_sql(REPORTS[name](spark, odd_dir), specification(REPORTS[name]), odd_dir)
 
 
+@pytest.mark.parametrize("name", ["channel_switches", "late_events", "log_health", "viewing_sessions"])
+def test_report_is_right_when_one_record_floods_the_log(spark, flooded_dir, small_keys_are_hot, name):
+    assert_matches_sql(REPORTS[name](spark, flooded_dir), specification(REPORTS[name]), flooded_dir)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_copes_with_empty_tables(spark, empty_dir, name):
     # The comparison of grace periods always has one row per candidate.

@@ -1,16 +1,23 @@
 """Streaming jobs across stops, failures and awkward batch boundaries."""
 
+import itertools
+import shutil
+
 import pytest
 
-from tests.support import at, client, deletion, deliver, event, query, raw, rows, same
+from tests import odd_tables
+from tests.support import assert_matches_sql, at, client, deletion, deliver, event, frame, query, raw, rows, same
 from viewtally import schemas
-from viewtally.clients.enrich import start_enrich, start_enrich_at_arrival
+from viewtally.catalogue import specification
+from viewtally.clients.enrich import run_enrich_at_arrival, start_enrich, start_enrich_at_arrival
 from viewtally.clients.table import start_client_upserts, stored_clients
 from viewtally.ingest.normalise import EVENT_FEED, start_normalise
+from viewtally.sources import logs
 from viewtally.sources.datasets import FileDataset
 from viewtally.streaming import windows
-from viewtally.streaming.activation import Activations
+from viewtally.streaming.activation import Activations, run_activation_join_stream
 from viewtally.streaming.live_tables import CurrentChannels, LiveAudience
+from viewtally.streaming.replay import replay, replay_in_any_order
 from viewtally.streaming.runner import Run
 
 GOOD = '{"groupId":"news","mac":"m1"}'
@@ -35,7 +42,10 @@ class Site:
         return self.stream(content, "clients", schemas.CLIENTS)
 
     def forget_commits_from(self, batch_id):
-        """Leave the checkpoint as a job does that dies between writing a batch's output and recording that it did."""
+        """Leave things as a job does that dies between writing a batch's output and recording that it did."""
+        for load in self.folder.glob("*/load-*"):
+            if int(load.name.rpartition("-")[2]) > batch_id:
+                shutil.rmtree(load)
         for log, first in (("commits", batch_id), ("offsets", batch_id + 1)):
             for path in (self.folder / "checkpoint" / log).iterdir():
                 if int(path.name.strip(".").partition(".")[0]) >= first:
@@ -48,11 +58,8 @@ def site(spark, tmp_path):
 
 
 @pytest.fixture
-def counted_state(spark):
-    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
-    spark.conf.set(setting, "true")
-    yield
-    spark.conf.unset(setting)
+def counted_state(configure):
+    configure({"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"})
 
 
 def finish(running):
@@ -68,13 +75,19 @@ def test_normalise_resumes_without_losing_or_repeating(spark, site):
     typed, quarantine = site.dataset("typed", schemas.EVENTS), site.dataset("rejected", schemas.QUARANTINE)
 
     def catch_up(*content):
-        finish(start_normalise(EVENT_FEED, site.stream(list(content), "raw", schemas.JSON_LOG), typed, quarantine, site.run))
+        finish(
+            start_normalise(
+                EVENT_FEED, site.stream(list(content), "raw", schemas.JSON_LOG), typed, quarantine, site.run
+            )
+        )
 
     catch_up(raw(0, GOOD), raw(0, GOOD), raw(1, "{"))
     site.forget_commits_from(0)
     catch_up(raw(2, GOOD), raw(3, "{}"))
     assert rows(typed.read(spark), "log_offset") == [(0,), (0,), (2,)]
-    assert rows(quarantine.read(spark), "log_offset", "reason", "payload") == [(1, "malformed", "{"), (3, "missing:groupId", "{}")]
+    assert rows(
+        quarantine.read(spark), "log_offset", "reason", "payload"
+    ) == [(1, "malformed", "{"), (3, "missing:groupId", "{}")]
 
 
 def test_a_new_checkpoint_does_not_mistake_old_output_for_its_own(spark, site):
@@ -96,7 +109,9 @@ def test_strict_mode_stops_at_a_bad_record(spark, site):
 def test_a_running_enrichment_picks_up_client_changes(spark, site):
     output, clients = site.dataset("enriched", schemas.ENRICHED_EVENTS), site.dataset("clients", schemas.CLIENTS)
     site.clients([client(0, "m", "C1")])
-    events = site.stream([event(0, 0, None, "m", key="any"), event(1, 0, "c", "m", key=None), event(2, 0, "c", "other")])
+    events = site.stream(
+        [event(0, 0, None, "m", key="any"), event(1, 0, "c", "m", key=None), event(2, 0, "c", "other")]
+    )
     running = start_enrich(events, clients, output, Run(site.run.checkpoint, "50 milliseconds"), refresh_ms=0)
     try:
         for offset, change in [(3, client(1, "m", "C2")), (4, deletion(2, "m"))]:
@@ -124,7 +139,9 @@ def test_a_redone_batch_is_enriched_as_of_its_arrival(spark, site):
 
 def test_an_older_record_does_not_revive_a_deleted_box(spark, site):
     table = stored_clients(spark, str(site.folder / "table"))
-    for batch in ([deletion(5, "a"), deletion(6, "b"), client(7, None, "C0")], [client(4, "a", "C1"), client(8, "b", "C2")]):
+    for batch in (
+        [deletion(5, "a"), deletion(6, "b"), client(7, None, "C0")], [client(4, "a", "C1"), client(8, "b", "C2")]
+    ):
         finish(start_client_upserts(site.clients(batch), table, site.run))
     assert rows(table.read(), "record_key", "client.client_id") == [("a", None), ("b", "C2")]
 
@@ -133,7 +150,7 @@ def test_open_windows_survive_a_stop_and_closed_ones_are_forgotten(spark, site,
     output = site.dataset("audience", schemas.AUDIENCE_WINDOWS)
 
     def catch_up(*content):
-        return finish(site.run.append(windows.final_audience_stream(site.stream(list(content))), output))
+        return finish(windows.start_final_audience(site.stream(list(content)), output, site.run))
 
     catch_up(event(0, 10, "news", "a"), event(1, 64.999, "news", "a"), event(2, 900, None, "a"))
     assert rows(output.read(spark)) == []
@@ -152,7 +169,8 @@ def test_the_streamed_audience_lies_between_the_safe_count_and_the_full_one(spar
                    window_start + INTERVAL 65 SECOND <= max(event_ts) OVER () AS closed
             FROM tv_events WHERE group_id IS NOT NULL),
         bounds AS (
-            SELECT channel, window_start, count(DISTINCT (mac, 0)) FILTER (safe) AS low, count(DISTINCT (mac, 0)) AS high
+            SELECT channel, window_start, count(DISTINCT (mac, 0)) FILTER (safe) AS low,
+                   count(DISTINCT (mac, 0)) AS high
             FROM judged WHERE closed GROUP BY ALL)
         SELECT * FROM bounds FULL JOIN result USING (channel, window_start)
         QUALIFY high IS NULL OR coalesce(audience, 0) NOT BETWEEN low AND high
@@ -161,7 +179,7 @@ def test_the_streamed_audience_lies_between_the_safe_count_and_the_full_one(spar
 
 
 def test_first_events_pass_at_once_and_repeats_never(spark, site, counted_state):
-    output = site.dataset("first", windows.FIRST_EVENTS)
+    output = site.dataset("first", schemas.FIRST_EVENTS)
 
     def catch_up(*content):
         return finish(windows.start_first_events(site.stream(list(content)), output, site.run))
@@ -176,14 +194,14 @@ def test_first_events_pass_at_once_and_repeats_never(spark, site, counted_state)
 
 
 def test_a_straggler_joins_two_visits_across_a_stop(spark, site, counted_state):
-    output = site.dataset("visits", windows.VISITS)
+    output = site.dataset("visits", schemas.VISITS)
     batches = [
         [event(0, 0, "news", "a"), event(1, 1_200, "news", "a", arrived=900)],
         [event(2, 600, "news", "a", arrived=900), event(3, 1_800.001, "news", "a")],
         [event(4, 3_000, "film", "b")],
     ]
     for batch in batches:
-        finished = finish(site.run.append(windows.visits_stream(site.stream(batch)), output))
+        finished = finish(windows.start_visits(site.stream(batch), output, site.run))
     assert rows(output.read(spark)) == [("a", "news", at(0), at(1_200))]
     assert state_rows(finished) == 2
 
@@ -210,7 +228,58 @@ def test_activations_match_whichever_side_is_read_first(spark, site):
     def catch_up(events, clients):
         finish(activations.start(site.stream(events), site.clients(clients), site.run))
 
-    catch_up([event(0, DAY + 5, "c", "early"), event(1, 500, "c", "late")], [client(0, "late", "C1", 100), client(1, "slow", "C2", 0)])
+    catch_up(
+        [event(0, DAY + 5, "c", "early"), event(1, 500, "c", "late")],
+        [client(0, "late", "C1", 100), client(1, "slow", "C2", 0)],
+    )
     site.forget_commits_from(0)
-    catch_up([event(2, 100, "c", "late"), event(3, 99, "c", "late"), event(4, DAY, "c", "slow")], [client(2, "early", "C3", 10)])
-    assert same(rows(activations.results.read(), "record_key", "first_event_ts"), [("late", at(100)), ("slow", None), ("early", at(DAY + 5))])
+    catch_up(
+        [event(2, 100, "c", "late"), event(3, 99, "c", "late"), event(4, DAY, "c", "slow")],
+        [client(2, "early", "C3", 10)],
+    )
+    assert same(
+        rows(activations.results.read(), "record_key", "first_event_ts"),
+        [("late", at(100)), ("slow", None), ("early", at(DAY + 5))],
+    )
+
+
+def test_activations_do_not_depend_on_how_the_streams_are_cut(spark, site, odd_dir):
+    tables, activations = odd_tables.build(seed=1), Activations(spark, str(site.folder / "activations"))
+    for part in range(3):
+        events, clients = site.stream(tables[logs.EVENTS][part::3]), site.clients(tables[logs.CLIENTS][part::3])
+        finish(activations.start(events, clients, site.run))
+    assert_matches_sql(activations.results.read(), specification(run_activation_join_stream), odd_dir)
+
+
+def test_enrichment_at_arrival_does_not_depend_on_how_the_streams_are_cut(spark, site, odd_dir):
+    tables = odd_tables.build(seed=1)
+    known, output = site.dataset("known", schemas.CLIENTS), site.dataset("enriched", schemas.ENRICHED_EVENTS)
+    for start, end in itertools.pairwise(map(at, [-9 * DAY, 200, DAY, 9 * DAY])):
+        events, clients = (
+            [row for row in tables[name] if start < row["arrived_at"] <= end] for name in (logs.EVENTS, logs.CLIENTS)
+        )
+        finish(start_enrich_at_arrival(site.stream(events), site.clients(clients), known, output, site.run))
+    assert_matches_sql(output.read(spark).drop("event_ts", "arrived_at"), specification(run_enrich_at_arrival), odd_dir)
+
+
+def batch_recorder(batches):
+    def note(batch, _):
+        batches.append(sorted(offset for (offset,) in rows(batch, "log_offset")))
+
+    return lambda stream, run: run.each_batch(stream, note)
+
+
+def test_a_replay_follows_arrival_and_keeps_equal_arrivals_together(spark):
+    log, batches = [event(offset, 0, "c", "m", arrived=-(offset // 2)) for offset in range(24)], []
+    replay(frame(spark, log), batch_recorder(batches), min_batches=12)
+    assert batches == [[offset, offset + 1] for offset in range(22, -1, -2)]
+    assert spark.streams.active == []
+
+
+def test_a_log_of_many_files_is_replayed_where_it_lies(spark, site):
+    batches = []
+    for offset in range(4):
+        site.stream([event(offset, 0, "c", "m")])
+    replay_in_any_order(spark, site.dataset("events", schemas.EVENTS), batch_recorder(batches))
+    # All arrived at once, so slices of time would have made one batch.
+    assert sorted(batches) == [[0], [1], [2], [3]]

@@ -61,12 +61,14 @@ def test_the_archive_holds_each_record_once(spark, tmp_path):
         (2, "film", monday),
         (3, "film", tuesday),
     ]
-    assert sorted(path.name for path in tmp_path.iterdir() if path.is_dir()) == ["event_day=2025-03-03", "event_day=2025-03-04"]
+    assert sorted(
+        path.name for path in tmp_path.iterdir() if path.is_dir()
+    ) == ["event_day=2025-03-03", "event_day=2025-03-04"]
 
 
 def test_the_archive_ignores_the_finished_tasks_of_a_killed_load(spark, tmp_path):
     events = frame(spark, [event(0, 10, "news", "a")])
-    events.write.parquet(str(tmp_path / "_temporary/0/task_202503030000_0001_m_000000/event_day=2025-03-03"))
+    events.write.parquet(str(tmp_path / "_staging-killed/rows/event_day=2025-03-03"))
     archive = open_archive(spark, str(tmp_path))
     archive_events(archive, events)
     assert archive.read().count() == 1
@@ -75,25 +77,40 @@ def test_the_archive_ignores_the_finished_tasks_of_a_killed_load(spark, tmp_path
 def test_an_interrupted_purge_is_finished_by_a_rerun(spark, tmp_path, monkeypatch):
     kept = [event(0, 0, "c", "back"), event(1, 0, "c", None, key="gone"), event(2, 2 * DAY, "c", "unlisted")]
     table = store_events(frame(spark, [*kept, event(3, 0, "c", "gone"), event(4, DAY, "c", "gone")] * 2), str(tmp_path))
-    clients = frame(spark, [client(0, "gone", "C1"), deletion(1, "gone"), deletion(2, "back"), client(3, "back", "C2")], schemas.CLIENTS)
-    move, moves = Folder.move_to, []
+    clients = frame(
+        spark,
+        [client(0, "gone", "C1"), deletion(1, "gone"), deletion(2, "back"), client(3, "back", "C2")],
+        schemas.CLIENTS,
+    )
+    move = Folder.move_to
 
     def fail_on_second_day(source, target):
-        if moves:
+        if target.path.startswith(f"{tmp_path}/event_day=2025-03-04"):
             raise OSError("interrupted")
-        moves.append(move(source, target))
+        move(source, target)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
         patch.setattr(Folder, "move_to", fail_on_second_day)
         purge_deleted_devices(table, clients)
 
-    assert [removed for _, removed in rows(purge_deleted_devices(table, clients), "event_day", "rows_removed")] == [0, 2, 0]
+    assert [
+        removed for _, removed in rows(purge_deleted_devices(table, clients), "event_day", "rows_removed")
+    ] == [0, 2, 0]
     assert len(table.superseded()) == 2
     for path in table.superseded():
         shutil.rmtree(path)
     assert same(rows(table.read().drop("event_day")), rows(frame(spark, kept * 2)))
 
 
+def test_a_day_can_grow_after_it_was_replaced(spark, tmp_path):
+    archive = open_archive(spark, str(tmp_path))
+    archive_events(archive, frame(spark, [event(0, 0, "c", "gone"), event(1, DAY, "c", "kept")]))
+    purge_deleted_devices(archive, frame(spark, [deletion(0, "gone")], schemas.CLIENTS))
+    archive_events(archive, frame(spark, [event(2, 5, "c", "late")]))
+    assert rows(archive.read(), "mac") == [("kept",), ("late",)]
+    assert rows(archive.read([date(2025, 3, 3), date(2030, 1, 1)]), "mac") == [("late",)]
+
+
 def test_only_a_folder_made_by_the_same_object_is_removed(spark, tmp_path):
     existing = Folder(spark, str(tmp_path))
     existing.create()
@@ -101,7 +118,7 @@ def test_only_a_folder_made_by_the_same_object_is_removed(spark, tmp_path):
     assert tmp_path.exists()
 
     with Scratch(spark, "test") as scratch:
-        location = Path(scratch.location()).parent
+        location = Path(scratch.folder().path).parent
         assert location.is_dir() and location.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not location.exists()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import MINUTE_MS, floor_div, floor_time
 from viewtally.operators.decoding import decode_json, json_fault
 from viewtally.operators.dedup import EVENT_ORDER

@@ -9,7 +9,9 @@ both_minutes AS (
     UNION ALL
     SELECT channel, mac, minute + INTERVAL 1 MINUTE, false, true FROM minutes
 ),
-presence AS (SELECT channel, mac, minute, bool_or(now) AS now, bool_or(before) AS before FROM both_minutes GROUP BY ALL),
+presence AS (
+    SELECT channel, mac, minute, bool_or(now) AS now, bool_or(before) AS before FROM both_minutes GROUP BY ALL
+),
 anywhere AS (SELECT mac, minute, bool_or(now) AS on_now, bool_or(before) AS on_before FROM both_minutes GROUP BY ALL)
 SELECT channel, minute AS window_start,
        count(*) FILTER (now AND before) AS stayed,

@@ -14,7 +14,9 @@ judged AS (
            window_end + INTERVAL 5 SECOND <= (SELECT max(event_ts) FROM timed) AS closed
     FROM timed
 ),
-audience AS (SELECT group_id, window_start, count(DISTINCT (mac, 0)) AS audience FROM judged WHERE NOT late GROUP BY ALL)
+audience AS (
+    SELECT group_id, window_start, count(DISTINCT (mac, 0)) AS audience FROM judged WHERE NOT late GROUP BY ALL
+)
 SELECT request_id, window_start, group_id AS channel, audience
 FROM audience JOIN audience_requests USING (group_id)
 WHERE window_start BETWEEN from_ts AND to_ts

@@ -7,14 +7,13 @@ period only ever see rows that the line-up and the calendar bound.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import each_of, hash_first
 from viewtally.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_time, period_index, shift, utc_day
 from viewtally.operators.viewing import (
     MINUTES_PER_HOUR,
     count_by_minute,
     device_minutes,
     each_minute,
-    each_of,
     merge_masks,
     minute_masks,
     viewing,
@@ -51,9 +50,8 @@ def shares(events: DataFrame, slot_minutes: int = 15) -> DataFrame:
         .agg(device_minutes().alias("device_minutes"))
     )
     minutes = F.col("device_minutes")
-    return slots.withColumns(
-        {"avg_audience": minutes / slot_minutes, "share": minutes / F.sum(minutes).over(Window.partitionBy("slot_start"))}
-    )
+    all_channels = F.sum(minutes).over(Window.partitionBy("slot_start"))
+    return slots.withColumns({"avg_audience": minutes / slot_minutes, "share": minutes / all_channels})
 
 
 def hourly_chart(events: DataFrame, places: int = 10) -> DataFrame:

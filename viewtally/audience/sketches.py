@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.audience.members import segment_members
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import each_of, hash_first
 from viewtally.functions.time import HOUR_MS, floor_time, utc_day
-from viewtally.operators.viewing import each_of, viewing
+from viewtally.operators.viewing import viewing
 from viewtally.session import new_folder, parallelism
 from viewtally.sources import logs
 from viewtally.sources.tables import KeyedTable

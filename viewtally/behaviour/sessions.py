@@ -1,12 +1,12 @@
 """Viewing sessions, and how many devices keep coming back."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
-from viewtally.functions.time import MINUTE_MS, period_index, shift, utc_day
+from viewtally.functions.grouping import hash_first
+from viewtally.functions.time import MINUTE_MS, period_index, utc_day
 from viewtally.operators.dedup import EVENT_ORDER
-from viewtally.operators.skew import in_one_shuffle
+from viewtally.operators.skew import split_hot_keys
 from viewtally.operators.viewing import viewing
 from viewtally.sources import logs
 
@@ -15,26 +15,59 @@ SESSION_GAP_MS = 10 * MINUTE_MS
 
 def viewing_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Cut each device's events wherever it is silent for more than `gap_ms`."""
-    rows = viewing(events).select("mac", *EVENT_ORDER, "channel")
-    return in_one_shuffle(rows, ["mac"], lambda devices: _sessions(devices.distinct(), gap_ms))
+    return split_hot_keys(
+        viewing(events).select("mac", *EVENT_ORDER, "channel"),
+        ["mac"],
+        usual=lambda rows: _sessions(_turning_points(rows, gap_ms)),
+        hot=lambda rows: _sessions(_spans(rows, gap_ms)),
+    )
+
+
+def _along_device(*order: str) -> WindowSpec:
+    return Window.partitionBy(*hash_first("mac")).orderBy(*order)
 
 
-def _sessions(records: DataFrame, gap_ms: int) -> DataFrame:
-    """No session can end inside a period as short as the gap.
+def _apart(earlier: Column | str, later: Column | str, gap_ms: int) -> Column:
+    """Whether a session ends between two times; it does if either is missing."""
+    return F.coalesce(F.unix_micros(later) - F.unix_micros(earlier) > gap_ms * 1000, F.lit(True))
 
-    So records are first folded into one span per device, channel and period, and only those spans
-    are put in order. The line-up and the calendar bound their number, even for a hot device.
+
+def _turning_points(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """Pieces of sessions, in one shuffle: the records that start or end one or change the channel.
+
+    Each also counts the records since the one before.
+    """
+    device, position = _along_device(*EVENT_ORDER), F.struct(*EVENT_ORDER)
+    marks = {
+        "number": F.dense_rank().over(device),
+        "starts": _apart(F.lag("event_ts").over(device), "event_ts", gap_ms),
+        "ends": _apart("event_ts", F.lead("event_ts").over(device), gap_ms),
+        "changes": F.lag("channel").over(device) != F.col("channel"),
+    }
+    points = rows.repartition("mac").withColumns(marks).where(F.col("starts") | F.col("ends") | F.col("changes"))
+    n_events = F.col("number") - F.lag("number", default=0).over(device)
+    return points.withColumns({"n_events": n_events, "first": position, "last": position})
+
+
+def _spans(rows: DataFrame, gap_ms: int) -> DataFrame:
+    """Pieces of a hot device's sessions: one per channel and period as short as the gap, inside which none can end.
+
+    The line-up and the calendar bound their number, however many events there are.
     """
     position = F.struct(*EVENT_ORDER)
-    spans = records.groupBy(*hash_first("mac", "channel", period_index("event_ts", gap_ms))).agg(
-        F.count("*").alias("n_events"), F.min(position).alias("first"), F.max(position).alias("last")
+    spans = (
+        rows.distinct()
+        .groupBy(*hash_first("mac", "channel", period_index("event_ts", gap_ms)))
+        .agg(F.count("*").alias("n_events"), F.min(position).alias("first"), F.max(position).alias("last"))
     )
-    in_order = Window.partitionBy(*hash_first("mac")).orderBy("first")
-    heard_until = F.max("last.event_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    starts_session = F.coalesce(F.col("first.event_ts") > shift(heard_until, gap_ms), F.lit(True))
+    heard_until = F.max("last.event_ts").over(_along_device("first").rowsBetween(Window.unboundedPreceding, -1))
+    return spans.repartition("mac").withColumn("starts", _apart(heard_until, "first.event_ts", gap_ms))
+
+
+def _sessions(pieces: DataFrame) -> DataFrame:
+    start = F.max(F.when(F.col("starts"), F.col("first.event_ts"))).over(_along_device("first"))
     return (
-        spans.withColumn("start", F.when(starts_session, F.col("first.event_ts")))
-        .withColumn("session_start", F.max("start").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        pieces.withColumn("session_start", start)
         .groupBy(*hash_first("mac", "session_start"))
         .agg(
             F.max("last.event_ts").alias("session_end"),

@@ -54,7 +54,8 @@ def linked_devices(client_log: DataFrame) -> DataFrame:
     links = client_log.select(box, "client.client_id").where((box != "") & (F.col("client_id") != "")).distinct()
     clients = links.groupBy("client_id").agg(F.min(box).alias("anchor"))
     anchored = checkpoint(links.join(clients, "client_id"))
-    boxes = anchored.groupBy(box).agg(F.min("anchor").alias("node"), F.count_if(F.col("anchor") == box).alias("clients"))
+    anchors = F.count_if(F.col("anchor") == box).alias("clients")
+    boxes = anchored.groupBy(box).agg(F.min("anchor").alias("node"), anchors)
     components = connected_components(anchored.join(boxes, "record_key").select("anchor", "node"))
     placed = boxes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = placed.groupBy("component").agg(F.count("*").alias("n_devices"), F.sum("clients").alias("n_clients"))

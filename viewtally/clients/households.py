@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.clients.table import box_holders
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import HOUR_MS, shift, utc_day
 from viewtally.operators.viewing import device_minutes, each_minute, minute_masks
 from viewtally.session import checkpoint

@@ -42,8 +42,13 @@ def unmatched_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
     The lookup comes first, so only the few unmatched events are shuffled to drop their copies.
     """
     lost = with_miss_reason(events.where(F.col("mac").isNotNull()), client_log).where(F.col("reason").isNotNull())
-    seen = [F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")]
-    return records(lost, "mac", "reason", "event_ts").groupBy("mac", "reason").agg(F.count("*").alias("n_events"), *seen)
+    return (
+        records(lost, "mac", "reason", "event_ts")
+        .groupBy("mac", "reason")
+        .agg(
+            F.count("*").alias("n_events"), F.min("event_ts").alias("first_seen"), F.max("event_ts").alias("last_seen")
+        )
+    )
 
 
 def respelt_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:

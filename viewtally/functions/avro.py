@@ -3,10 +3,10 @@
 A message is a zero byte, a four-byte schema id and the record in Avro's binary encoding. Every
 message of this service is a record of ["null", "string"] unions, so no Avro package is needed and
 a damaged message gives a status instead of an exception.
-"""
 
-from functools import reduce
-from operator import add
+Branches and lengths are varints: the number, doubled if it is not negative, in groups of seven
+bits, lowest first, with the top bit set in every byte but the last.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 FRAME_BYTES = 5
 MAX_VARINT_BYTES = 10
 # Five groups of seven bits hold the length of any value that Spark can store.
-SIGNIFICANT_BYTES = 5
+MAX_LENGTH_BYTES = 5
 
 NULL_BRANCH = 0
 STRING_BRANCH = 1
 
-# A varint in hexadecimal. Beyond the significant bytes it may only be padded with zero bits.
-_VARINT = "^((?:[89A-F].){0,4}[0-7].|(?:[89A-F].){5}(?:80){0,4}00)"
+_MORE = 0x80
+_BITS = 0x7F
 
 
 def frame(schema_id: int) -> bytes:
@@ -36,41 +36,39 @@ def _encode_optional_string(text: Column) -> Column:
     return F.coalesce(present, F.lit(bytes([NULL_BRANCH * 2])))
 
 
-def _encode_length(length: Column) -> Column:
-    zigzag = length.cast("bigint") * 2
+def _byte(value: Column) -> Column:
+    return F.substring(F.lit(bytes(range(256))), value.cast("int") + 1, 1)
 
-    def packed(size: int) -> Column:
-        groups = [F.shiftright(zigzag, 7 * i).bitwiseAND(0x7F) + (0x80 if i < size - 1 else 0) for i in range(size)]
-        return reduce(lambda word, group: word * 256 + group, groups)
 
-    choice = F.when(zigzag < 1 << 7, zigzag)
-    for size in range(2, SIGNIFICANT_BYTES + 1):
-        choice = choice.when(zigzag < 1 << 7 * size, packed(size))
-    return F.unhex(F.hex(choice))
+def _encode_length(length: Column) -> Column:
+    doubled = length.cast("bigint") * 2
+
+    def extend(encoded: Column, group: Column) -> Column:
+        rest = F.call_function("shiftright", doubled, 7 * group)
+        byte = _byte(F.when(rest > _BITS, rest.bitwiseAND(_BITS) + _MORE).otherwise(rest))
+        return F.when(rest > 0, F.concat(encoded, byte)).otherwise(encoded)
 
+    groups = F.sequence(F.lit(0), F.lit(MAX_LENGTH_BYTES - 1))
+    return F.when(doubled <= _BITS, _byte(doubled)).otherwise(F.aggregate(groups, F.lit(b""), extend))
 
-def varint_byte(payload: Column, position: Column) -> Column:
-    """The byte at a 1-based position if it is a whole varint, as nearly all are; else null."""
-    byte = F.substring(payload, position, 1)
-    return F.when(byte.between(b"\x00", b"\x7f"), F.ascii(byte.cast("string")))
 
+def read_varint(payload: Column, position: Column) -> Column:
+    """The `bits` and byte `size` of the varint at a 1-based position; `size` is null if it is cut off or endless."""
 
-def varint_digits(payload: Column, position: Column) -> Column:
-    """The hexadecimal digits of the varint at a 1-based position; empty if it is cut off or too large."""
-    return F.regexp_extract(F.hex(F.substring(payload, position, MAX_VARINT_BYTES)), _VARINT, 1)
+    def varint(bits: Column, size: Column) -> Column:
+        return F.struct(bits.cast("bigint").alias("bits"), size.cast("int").alias("size"))
 
+    def extend(so_far: Column, index: Column) -> Column:
+        byte = F.conv(F.hex(F.substring(payload, position + index, 1)), 16, 10).cast("bigint")
+        bits = so_far["bits"].bitwiseOR(F.call_function("shiftleft", byte.bitwiseAND(_BITS), 7 * index))
+        return F.when(so_far["size"].isNull(), varint(bits, F.when(byte < _MORE, index + 1))).otherwise(so_far)
 
-def varint_word(byte: Column, digits: Column) -> Column:
-    """The significant bytes of a varint as one big-endian number, from its only byte or else from its digits."""
-    longer = F.conv(F.rpad(digits, 2 * SIGNIFICANT_BYTES, "0"), 16, 10).cast("bigint")
-    return F.coalesce(F.shiftleft(byte.cast("bigint"), 8 * (SIGNIFICANT_BYTES - 1)), F.when(digits != "", longer))
+    first = F.substring(payload, position, 1)
+    longer = F.aggregate(F.sequence(F.lit(0), F.lit(MAX_VARINT_BYTES - 1)), varint(F.lit(0), F.lit(None)), extend)
+    return F.when(first.between(b"\x00", b"\x7f"), varint(F.ascii(first.cast("string")), F.lit(1))).otherwise(longer)
 
 
-def varint_value(word: Column) -> Column:
-    """The number that a varint stands for, or null if it is negative."""
-    groups = [
-        F.shiftleft(F.shiftright(word, 8 * (SIGNIFICANT_BYTES - 1 - i)).bitwiseAND(0x7F), 7 * i)
-        for i in range(SIGNIFICANT_BYTES)
-    ]
-    negative = F.bit_get(word, F.lit(8 * (SIGNIFICANT_BYTES - 1))) == 1
-    return F.when(~negative, F.shiftright(reduce(add, groups), 1))
+def varint_value(varint: Column) -> Column:
+    """The number that a result of `read_varint` stands for, or null if it is negative or incomplete."""
+    bits = varint["bits"]
+    return F.when(varint["size"].isNotNull() & (bits.bitwiseAND(1) == 0), F.shiftrightunsigned(bits, 1))

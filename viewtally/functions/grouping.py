@@ -1,4 +1,4 @@
-"""Grouping keys that sort quickly."""
+"""Expressions that decide which groups a row falls into."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ def hash_first(*keys: Column | str) -> list[Column | str]:
     channel names mostly start alike. With a hash in front, such a sort takes half the time.
     """
     return [F.hash(*keys), *keys]
+
+
+def each_of(count: int) -> Column:
+    """Repeat a row with each of the numbers from 0 up to, but not including, a positive `count`."""
+    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -74,7 +74,7 @@ def _sole_content(value: Column) -> Column:
 
 def _member(name: str) -> Column:
     """The member of that name in any case, unwrapped; null if there is none."""
-    named = F.filter("members", lambda entry: F.lower(entry["key"]) == name.lower())
+    named = F.filter("members", lambda entry: entry["key"].rlike(rf"(?i)\A{name}\z"))
     value = F.try_element_at(named, F.lit(-1))["value"]
     return F.coalesce(_sole_content(value), value)
 

@@ -15,7 +15,9 @@ CLUSTERS = 8
 MIN_CHANNEL_MINUTES = 10
 
 
-def viewer_clusters(events: DataFrame, clusters: int = CLUSTERS, min_minutes: int = MIN_CHANNEL_MINUTES, seed: int = 0) -> DataFrame:
+def viewer_clusters(
+    events: DataFrame, clusters: int = CLUSTERS, min_minutes: int = MIN_CHANNEL_MINUTES, seed: int = 0
+) -> DataFrame:
     """K-means over each device's shares of time per channel, for the devices with `min_minutes` to go by.
 
     A profile is a sparse vector with one entry per channel the device showed, so the line-up bounds it.
@@ -42,8 +44,9 @@ def viewer_clusters(events: DataFrame, clusters: int = CLUSTERS, min_minutes: in
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     # JSON is the one way to build an ML vector from its parts without leaving the JVM.
-    parts = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType([StructField("vector", VectorUDT())]))["vector"]
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType([StructField("vector", VectorUDT())]))["vector"]
 
 
 def run_viewer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtally.functions.grouping import each_of
 from viewtally.functions.time import HOUR_MS, epoch_millis, floor_div, period_index, period_start
 from viewtally.operators.viewing import before, viewing
 from viewtally.session import checkpoint
@@ -47,10 +48,12 @@ def forecast_audience(events: DataFrame, day: date) -> DataFrame:
 
     typical = _typical_hours(history, {age: _weight(day, day - timedelta(days=age)) for age in ages})
     own = F.col("typical")
-    curve = typical.groupBy("hour").agg((F.sum(own) / typical.select(F.sum(own)).scalar()).alias("curve"))
-    pooled = F.sum(own).over(Window.partitionBy("channel")) * F.col("curve")
+    # Sums of decimals do not depend on the order of the rows, so a rerun gives the very same forecast.
+    total = F.sum(own.cast("decimal(28, 12)"))
+    curve = typical.groupBy("hour").agg((total / typical.select(total.cast("double")).scalar()).alias("curve"))
+    pooled = total.over(Window.partitionBy("channel")) * F.col("curve")
     trust = pooled / (pooled + OWN_CURVE_AUDIENCE)
-    hours = history.select("channel").distinct().withColumn("hour", F.explode(F.lit(list(range(_HOURS)))))
+    hours = history.select("channel").distinct().withColumn("hour", each_of(_HOURS))
     return (
         hours.join(typical, ["channel", "hour"], "left")
         .join(curve, "hour", "left")
@@ -68,11 +71,12 @@ def _weight(day: date, earlier: date) -> float:
 
 
 def _typical_hours(history: DataFrame, weights: dict[int, float]) -> DataFrame:
-    """Per channel and hour of the day, the weighted mean over the days in `weights`; a day without events counts as 0."""
+    """Per channel and hour of the day, the weighted mean over the days in `weights`; a silent day counts as 0."""
     days = [F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0)) for age in weights]
     median = F.get(F.sort_array(F.array(*days).cast("array<double>")), len(days) // 2)
     cap = median + SPIKE_DEVIATIONS * F.sqrt(median + 1)
-    mean = sum((F.least(audience, cap) * weight / sum(weights.values()) for audience, weight in zip(days, weights.values())), F.lit(0.0))
+    capped = [F.least(audience, cap) * weight for audience, weight in zip(days, weights.values(), strict=True)]
+    mean = sum(capped, F.lit(0.0)) / (sum(weights.values()) or 1)
     return history.where(F.col("age").isNotNull()).groupBy("channel", "hour").agg(mean.alias("typical"))
 
 

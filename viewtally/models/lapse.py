@@ -27,7 +27,8 @@ def lapse_risk(events: DataFrame, cut: datetime, horizon: timedelta = HORIZON) -
     hours = checkpoint(
         before(events, cut)
         .where(F.col("mac").isNotNull())
-        .groupBy("mac", floor_time("event_ts", HOUR_MS).alias("hour"), (F.col("event_ts") < instant(earlier)).alias("early"))
+        .withColumns({"hour": floor_time("event_ts", HOUR_MS), "early": F.col("event_ts") < instant(earlier)})
+        .groupBy("mac", "hour", "early")
         .agg(F.bit_or(minute_bit("event_ts")).alias("minutes"), F.max("event_ts").alias("last_seen"))
     )
     now = _habits(hours, cut)

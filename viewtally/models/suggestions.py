@@ -1,12 +1,14 @@
 """Which channels to offer a box: the next one it may switch to, and new ones it may like."""
 
-from collections.abc import Sequence
+import math
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.behaviour.switches import switches
+from viewtally.functions.grouping import hash_first
+from viewtally.operators.lookup import Lookup
 from viewtally.operators.overlap import intersections
 from viewtally.operators.viewing import before, channel_minutes, viewing
 from viewtally.session import checkpoint
@@ -27,9 +29,9 @@ NEIGHBOUR_SMOOTHING = 5
 POPULARITY_WEIGHT = 2
 
 
-def best(rows: DataFrame, keys: Sequence[str], item: str, places: int) -> DataFrame:
-    """Per `keys`, the items with the highest `score`, numbered as `place`; ties go to the first item."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), item))
+def _best(rows: DataFrame, key: str, item: str, places: int) -> DataFrame:
+    """Per `key`, the items with the highest `score`, numbered as `place`; ties go to the first item."""
+    place = F.row_number().over(Window.partitionBy(*hash_first(key)).orderBy(F.desc("score"), item))
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
@@ -45,61 +47,63 @@ def next_channels(events: DataFrame, places: int = 3) -> DataFrame:
     """
     moves = checkpoint(switches(events).groupBy("mac", "from_channel", "to_channel").count())
     shown = checkpoint(viewing(events).select("mac", F.col("channel").alias("from_channel")).distinct())
-
-    def habits(key: str, weight: float) -> DataFrame:
-        counts = moves.groupBy(key, "to_channel").agg(F.sum("count").alias("count"))
-        scored = counts.withColumn("score", weight * _smoothed_share(F.col("count"), key, HABIT_SMOOTHING))
-        return shown.join(best(scored, [key], "to_channel", HABITS), key).select(*shown.columns, "to_channel", "score")
-
     popular = shown.groupBy("from_channel").count().orderBy(F.desc("count"), "from_channel").take(places + 1)
-    fillers = F.array(*[F.lit(row.from_channel) for row in popular]).cast("array<string>")
-    filling = shown.select("*", F.posexplode(fillers)).select(*shown.columns, "col", 1e-9 / (F.col("pos") + 1))
-    scores = (
-        habits("mac", OWN_HABIT_WEIGHT)
-        .union(habits("from_channel", 1 - OWN_HABIT_WEIGHT))
-        .union(filling)
-        .where(F.col("to_channel") != F.col("from_channel"))
-        .groupBy(*shown.columns, "to_channel")
-        .agg(F.sum("score").alias("score"))
+    fillers = F.lit([row.from_channel for row in popular]).cast("array<string>")
+
+    own, common = (F.coalesce(name, F.create_map().cast("map<string, double>")) for name in ("own", "common"))
+    negated_scores = F.map_zip_with(own, common, lambda _, one, other: -F.zeroifnull(one) - F.zeroifnull(other))
+    ranked = F.sort_array(F.arrays_zip(F.map_values("blend").alias("negated"), F.map_keys("blend").alias("channel")))
+    choices = F.slice(F.array_remove(F.array_union(ranked["channel"], fillers), F.col("from_channel")), 1, places)
+    return (
+        shown.join(_habits(moves, "mac", OWN_HABIT_WEIGHT, "own"), "mac", "left")
+        .join(_habits(moves, "from_channel", 1 - OWN_HABIT_WEIGHT, "common"), "from_channel", "left")
+        .withColumn("blend", negated_scores)
+        .select("mac", "from_channel", F.posexplode(choices).alias("place", "to_channel"))
+        .withColumn("place", F.col("place") + 1)
     )
-    return best(scores, shown.columns, "to_channel", places).select("mac", "from_channel", "place", "to_channel")
+
+
+def _habits(moves: DataFrame, key: str, weight: float, name: str) -> DataFrame:
+    """Per `key`, a map from its commonest targets to their weighted share of its switches."""
+    counts = moves.groupBy(key, "to_channel").agg(F.sum("count").alias("count"))
+    scored = counts.withColumn("score", weight * _smoothed_share(F.col("count"), key, HABIT_SMOOTHING))
+    targets = F.map_from_entries(F.collect_list(F.struct("to_channel", "score")))
+    return _best(scored, key, "to_channel", HABITS).groupBy(key).agg(targets.alias(name))
 
 
 def recommendations(events: DataFrame, places: int = 5) -> DataFrame:
     """For each device, channels it has not shown: those that the viewers of its own channels also watch.
 
-    A device that shows many channels says little about any two of them, and counts for less. One
-    that has shown little is steered more by plain popularity.
+    A device that has shown little is steered more by plain popularity.
     """
-    device = Window.partitionBy("mac")
-    interest = F.sqrt("minutes")
-    shown = checkpoint(
-        channel_minutes(events).select(
-            "mac",
-            "channel",
-            interest.alias("interest"),
-            F.count("*").over(device).alias("n_shown"),
-        )
-    )
-    pairs = intersections(shown.select(F.col("channel").alias("set"), F.col("mac").alias("member"), (1 / F.col("n_shown")).alias("weight")))
-    directed = pairs.select(F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("channel", "candidate"), "shared")
-    affinity = directed.withColumn("score", _smoothed_share(F.col("shared"), "channel", NEIGHBOUR_SMOOTHING))
-    related = shown.join(best(affinity, ["channel"], "candidate", NEIGHBOURS), "channel").select(
-        "mac", F.col("candidate").alias("channel"), (F.col("interest") * F.col("score")).alias("score")
-    )
-
-    # Whatever a device has shown, that many more of the most popular channels leave enough new ones.
-    reach = shown.groupBy("channel").count()
-    chart = reach.select(
-        "channel",
-        F.row_number().over(Window.orderBy(F.desc("count"), "channel")).alias("rank"),
-        (POPULARITY_WEIGHT * F.col("count") / reach.select(F.sum("count")).scalar()).alias("score"),
-    )
-    ranks = F.explode(F.sequence(F.lit(1), F.col("n_shown") + places)).alias("rank")
-    popular = shown.select("mac", "n_shown").distinct().select("mac", ranks).join(chart, "rank").select("mac", "channel", "score")
-
-    scores = related.union(popular).groupBy("mac", "channel").agg(F.sum("score").alias("score"))
-    return best(scores.join(shown, ["mac", "channel"], "left_anti"), ["mac"], "channel", places).select("mac", "place", "channel")
+    shown = checkpoint(channel_minutes(events).withColumn("n_shown", F.count("*").over(Window.partitionBy("mac"))))
+    related = _neighbours(shown).join(shown).select("mac", "candidate", F.sqrt("minutes") * F.col("score"))
+    # Minus infinity outweighs any evidence for a channel that the device already knows.
+    known = shown.select("mac", "channel", F.lit(-math.inf).alias("score"))
+    evidence = known.union(related).union(_popular(shown, places))
+    scores = evidence.groupBy("mac", "channel").agg(F.sum("score").alias("score")).where(F.col("score") >= 0)
+    return _best(scores, "mac", "channel", places).select("mac", "place", "channel")
+
+
+def _neighbours(shown: DataFrame) -> Lookup:
+    """Per channel, the `candidate` channels that share most viewers with it; a device with many counts for less."""
+    pairs = intersections(shown.select("channel", "mac", 1 / F.col("n_shown")).toDF("set", "member", "weight"))
+    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("channel", "candidate")
+    score = _smoothed_share(F.col("shared"), "channel", NEIGHBOUR_SMOOTHING)
+    nearest = _best(pairs.select(both_ways, "shared").withColumn("score", score), "channel", "candidate", NEIGHBOURS)
+    return Lookup(nearest.select("channel", "candidate", "score"), ["channel"])
+
+
+def _popular(shown: DataFrame, places: int) -> DataFrame:
+    """Per device, so many of the most widely shown channels that `places` of them are new to it, with a score."""
+    total, most_shown = shown.select(F.count("*"), F.zeroifnull(F.max("n_shown"))).first()
+    reach = shown.groupBy("channel").agg((POPULARITY_WEIGHT * F.count("*") / max(total, 1)).alias("score"))
+    leading = reach.orderBy(F.desc("score"), "channel").limit(most_shown + places)
+    chart = leading.agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "channel", "score"))).alias("chart"))
+    ranked = Lookup(chart.select(F.posexplode("chart").alias("rank", "entry")), ["rank"])
+    ranks = F.explode(F.sequence(F.lit(0), (F.col("n_shown") + places - 1).cast("int"))).alias("rank")
+    devices = shown.select("mac", "n_shown").distinct()
+    return ranked.join(devices.select("mac", ranks)).select("mac", "entry.channel", "entry.score")
 
 
 def run_next_channel(spark: SparkSession, data_dir: str, cut: datetime = NEXT_CHANNEL_CUT) -> DataFrame:

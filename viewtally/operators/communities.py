@@ -53,7 +53,8 @@ def _with_units(ties: DataFrame, core_nodes: int) -> DataFrame:
         .agg(F.min(F.struct(-F.col("weight"), "unit"))["unit"].alias("leader"))
     )
     unit = F.coalesce(F.col("leader") + core_nodes, F.lit(_NO_UNIT)).alias("unit")
-    return core.union(nodes.join(core, "node", "left_anti").join(leaders, "node", "left").select("node", "weight", unit))
+    followers = nodes.join(core, "node", "left_anti").join(leaders, "node", "left")
+    return core.union(followers.select("node", "weight", unit))
 
 
 def _group_units(contracted: pa.Table) -> pa.Table:

@@ -12,11 +12,11 @@ from viewtally.session import Scratch, checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From two columns of linked nodes: each `node` and the smallest node of its `component`, which itself has no row."""
+    """From two columns of linked nodes: each `node` and the smallest node of its `component`, which has no row."""
     a, b = map(F.col, edges.columns)
     with Scratch(edges.sparkSession, "components") as scratch:
-        # Every edge points from a node to a smaller one.
-        links = scratch.store(edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent")).distinct())
+        downward = edges.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
+        links = scratch.store(downward.distinct())
         while not _only_stars(links):
             links = scratch.store(_small_star(_large_star(links)))
         return checkpoint(links.withColumnRenamed("parent", "component"))
@@ -34,8 +34,9 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node and its other parents on its smallest parent."""
-    moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(_smallest_parents(links), "node").select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
+    node, parent, smallest = F.col("node"), F.col("parent"), F.col("smallest")
+    moved = F.when(parent == smallest, node).otherwise(parent)
+    return links.join(_smallest_parents(links), "node").select(moved.alias("node"), smallest.alias("parent")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -1,4 +1,4 @@
-"""Decode the `payload` column of a log. No payload, however damaged, raises an error."""
+"""Decode the `payload` column of a log. Unless asked to, no payload raises an error, however damaged."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions import avro, json
+from viewtally.schemas import RECORD_ID
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -63,11 +64,11 @@ def json_fault(required: Sequence[str]) -> Column:
     return fault
 
 
-def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str]) -> DataFrame:
+def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str], strict: bool = False) -> DataFrame:
     """Add the optional string `fields` of a framed Avro payload, and a `status`.
 
     The status is 'empty', 'bad_frame', 'unknown_schema', 'bad_record' or 'ok'. The fields are null
-    unless it is 'ok'. Bytes after the record are ignored.
+    unless it is 'ok'. Bytes after the record are ignored. With `strict`, damage raises an error.
     """
     payload = F.col("payload")
     # `_at` is the position of the next unread byte; it turns null at the first fault.
@@ -81,24 +82,24 @@ def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str]) -> DataFr
         .when(F.col("_at").isNull(), "bad_record")
         .otherwise("ok")
     )
+    if strict:
+        problem = F.format_string("%s message at partition %d, offset %d", status, *RECORD_ID)
+        status = F.when(status.isin("ok", "empty"), status).otherwise(F.raise_error(problem))
     values = [F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in fields]
     return evaluate_once(rows, status=status).select(*log.columns, *values, "status")
 
 
 def _read_varint(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
-    payload, at, byte, digits = F.col("payload"), F.col("_at"), F.col("_byte"), F.col("_digits")
-    rows = rows.withColumn("_byte", F.when(wanted, avro.varint_byte(payload, at)))
-    rows = rows.withColumn("_digits", F.when(wanted & byte.isNull(), avro.varint_digits(payload, at)))
-    rows = rows.withColumn("_word", avro.varint_word(byte, digits))
-    size = F.when(byte.isNotNull(), 1).otherwise(F.zeroifnull(F.shiftright(F.length(digits), 1)))
-    return rows.withColumns({name: avro.varint_value(F.col("_word")), "_at": at + size})
+    at, varint = F.col("_at"), F.col("_varint")
+    rows = rows.withColumn("_varint", F.when(wanted, avro.read_varint(F.col("payload"), at)))
+    return rows.withColumns({name: avro.varint_value(varint), "_at": at + F.zeroifnull(varint["size"])})
 
 
 def _read_optional_string(rows: DataFrame, name: str) -> DataFrame:
     payload, at, branch, length = F.col("payload"), F.col("_at"), F.col("_branch"), F.col("_length")
     rows = _read_varint(rows, "_branch", at.isNotNull())
     rows = _read_varint(rows, "_length", branch == avro.STRING_BRANCH)
-    complete = at + length - 1 <= F.length(payload)
+    complete = length <= F.length(payload) - at + 1
     return rows.withColumns(
         {
             name: F.when(complete, F.make_valid_utf8(F.substring(payload, at, length.cast("int")).cast("string"))),

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import MINUTE_MS
 from viewtally.operators.lateness import Windowing
 from viewtally.operators.skew import split_hot_keys

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import hash_first
 from viewtally.operators.skew import split_hot_keys
 from viewtally.session import checkpoint, parallelism
 

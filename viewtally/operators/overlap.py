@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.grouping import each_of
+
 # Together these keep a task's matrices within a few hundred megabytes.
 MEMBERS_PER_BLOCK = 4_096
 SETS_PER_TILE = 2_048
@@ -31,7 +33,7 @@ def intersections(memberships: DataFrame, sets_per_tile: int = SETS_PER_TILE) ->
     tile, other = F.col("tile"), F.col("other")
     products = (
         memberships.withColumn("tile", F.pmod(F.xxhash64("set"), F.lit(tiles)))
-        .withColumn("other", F.explode(F.lit(list(range(tiles)))))
+        .withColumn("other", each_of(tiles))
         .select(
             F.pmod(F.xxhash64("member"), F.lit(blocks)).alias("block"),
             F.least(tile, other).alias("low"),

@@ -22,7 +22,7 @@ LOCAL_EDGE_LIMIT = 1_000_000
 def pagerank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, local_edge_limit: int = LOCAL_EDGE_LIMIT
 ) -> DataFrame:
-    """From (`source`, `target`, `weight`): each `node` and its `score`. Together they are off by less than `tolerance`."""
+    """From (`source`, `target`, `weight`): each `node` and its `score`, in all off by less than `tolerance`."""
     edges = checkpoint(edges)
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
     iterate = _iterate_locally if edges.count() <= local_edge_limit else _iterate_on_cluster

@@ -1,51 +1,84 @@
-"""Find the pairs of similar sets without comparing all pairs: MinHash with banding."""
+"""Find the pairs of similar sets without comparing all pairs.
 
-from pyspark.sql import Column, DataFrame
+MinHash with banding proposes them. Where one band is shared by a crowd, as when a popular element
+dominates many sets, the crowd is not paired up: its members are searched by their rarest elements
+instead, which misses no similar pair among them (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008).
+
+Sets are given as distinct rows of an `owner` and an `element`, a 64-bit hash.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.session import parallelism
+from viewtally.functions.grouping import each_of, hash_first
+from viewtally.session import checkpoint, parallelism
 
 # Sets with Jaccard similarity s share a band with probability 1 - (1 - s^5)^48:
 # 98% at 0.6, 99.98% at 0.7, and 0.05% at 0.1.
 BANDS = 48
 HASHES_PER_BAND = 5
+# A signature is aggregated in sections, since Spark compiles only aggregates with few columns.
+BANDS_PER_SECTION = 6
 
+CROWD = 128
 ROWS_PER_LANE = 256
 
 
-def signatures(elements: DataFrame, owner: str, element: Column) -> DataFrame:
-    """Per `owner` of distinct elements: their number (`size`), a `fingerprint` that equal sets share, and the `bands`.
+def signatures(elements: DataFrame) -> DataFrame:
+    """Per `owner`: the `size` of its set, a `fingerprint` that equal sets share, and the `bands`.
 
     All three are plain aggregates, so no set is ever held as a whole. Partition `elements` by
     owner first, or each task shuffles a partial signature for every owner it meets.
     """
-    hashed = elements.select(owner, F.xxhash64(element).alias("hash"), F.xxhash64(F.lit(1), element).alias("check"))
-    minima = [f"min(xxhash64(hash, {i}))" for i in range(BANDS * HASHES_PER_BAND)]
-    bands = [f"xxhash64({band}, {', '.join(minima[band::BANDS])})" for band in range(BANDS)]
-    return hashed.groupBy(owner).agg(
-        F.count("*").alias("size"),
-        F.struct(F.bit_xor("hash").alias("hash"), F.bit_xor("check").alias("check")).alias("fingerprint"),
-        F.expr(f"array({', '.join(bands)})").alias("bands"),
+    minima = [f"min(xxhash64(hash ^ {i}))" for i in range(BANDS_PER_SECTION * HASHES_PER_BAND)]
+    bands = [F.expr(f"xxhash64({', '.join(minima[band::BANDS_PER_SECTION])})") for band in range(BANDS_PER_SECTION)]
+    sections = (
+        elements.withColumn("section", each_of(BANDS // BANDS_PER_SECTION))
+        .withColumn("hash", F.xxhash64("element", "section"))
+        .groupBy("owner", "section")
+        .agg(F.count("*").alias("size"), F.bit_xor("hash").alias("check"), F.array(*bands).alias("bands"))
+    )
+    return sections.groupBy("owner", "size").agg(
+        F.sort_array(F.collect_list("check")).alias("fingerprint"), F.flatten(F.collect_list("bands")).alias("bands")
+    )
+
+
+def candidate_pairs(signed: DataFrame, elements: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
+    """The owners `a` < `b`, with `size_a` and `size_b`, whose sets may reach the Jaccard `threshold`."""
+    banded = signed.select(F.explode("bands").alias("bucket"), "owner", "size")
+    shared = checkpoint(banded.join(banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket"))
+    crowded = shared.where(F.col("count") > crowd).select("owner", "size").distinct()
+    # `rest` is the most that a set can have in common with one that it first meets in this bucket.
+    entries = shared.where(F.col("count") <= crowd).select("bucket", "owner", "size", F.col("size").alias("rest"))
+    if not crowded.isEmpty():
+        entries = checkpoint(entries.union(_rarest_elements(elements.join(crowded, "owner"), threshold)))
+
+    left, right = (entries.toDF("bucket", side, f"size_{side}", f"rest_{side}") for side in "ab")
+    most = F.least("rest_a", "rest_b")
+    return (
+        fan_out(left, right, "bucket")
+        .where((F.col("a") < F.col("b")) & (most / (F.col("size_a") + F.col("size_b") - most) >= threshold))
+        .select("a", "b", "size_a", "size_b")
+        .distinct()
     )
 
 
-def candidate_pairs(signed: DataFrame, owner: str, threshold: float) -> DataFrame:
-    """The owners `a` < `b` that share a band and whose sizes `size_a` and `size_b` allow the threshold."""
-    banded = signed.select(F.explode("bands").alias("band"), owner, "size")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    pairs = fan_out(banded.toDF("band", "a", "size_a"), banded.toDF("band", "b", "size_b"), "band", at_least=2)
-    feasible = F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold
-    return pairs.where((F.col("a") < F.col("b")) & feasible).drop("band").distinct()
+def _rarest_elements(elements: DataFrame, threshold: float) -> DataFrame:
+    """So many of each set's elements, rarest first, that two similar sets must have one of them in common."""
+    rarest_first = Window.partitionBy(*hash_first("owner")).orderBy("count", "element")
+    rest = (F.col("size") + 1 - F.row_number().over(rarest_first)).alias("rest")
+    ranked = elements.join(elements.groupBy("element").count(), "element").select("element", "owner", "size", rest)
+    return ranked.where(F.col("rest") / F.col("size") >= threshold)
 
 
-def fan_out(left: DataFrame, right: DataFrame, key: str, at_least: int = 1) -> DataFrame:
-    """An equi-join for keys that may have many rows on both sides, of which `right` has `at_least` so many.
+def fan_out(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An equi-join for keys that may have many rows on both sides.
 
     Such a key yields far more than it reads, which adaptive skew handling does not see. Its right
     rows are dealt into lanes of bounded size, and its left rows visit every lane.
     """
-    counts = right.groupBy(key).count().where(F.col("count") >= at_least)
-    lanes = counts.select(key, F.ceil(F.col("count") / ROWS_PER_LANE).alias("_lanes"))
+    lanes = right.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
     dealt = right.join(lanes, key).withColumn("_lane", F.pmod(F.xxhash64(*right.columns), "_lanes"))
     visiting = left.join(lanes, key).withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
     spread = visiting.drop("_lanes").repartition(parallelism(left.sparkSession), key, "_lane")

@@ -43,12 +43,3 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step)
     if is_hot is None:
         return usual(rows)
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
-
-
-def in_one_shuffle(rows: DataFrame, keys: Sequence[str], job: Step) -> DataFrame:
-    """Run `job`, a chain of aggregates that all have `keys` among their groups.
-
-    The usual keys are brought together once, and the whole chain then runs where they are. Hot keys
-    take the chain's own shuffles, each of which spreads and shrinks them.
-    """
-    return split_hot_keys(rows, keys, lambda usual: job(usual.repartition(*keys)), job)

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.grouping import each_of
 from viewtally.functions.time import MINUTE_MS, floor_time, instant, period_index, utc_day
 
 MINUTES_PER_HOUR = 60
@@ -34,11 +35,6 @@ def before(events: DataFrame, cut: datetime) -> DataFrame:
     return events.where(F.col("event_ts") < instant(cut))
 
 
-def each_of(count: int) -> Column:
-    """A generator of the numbers from 0 up to, but not including, a positive `count`."""
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-
 def minute_bit(time: Column | str, period_minutes: int = MINUTES_PER_HOUR, minute_ms: int = MINUTE_MS) -> Column:
     """A mask with only the bit of the minute that `time` has in its period."""
     minute = F.pmod(period_index(time, minute_ms), F.lit(period_minutes)).cast("int")

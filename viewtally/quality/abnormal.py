@@ -4,11 +4,11 @@ Each signal is a rate: so many occurrences in so much exposure. A device is judg
 fleet's median, in units that allow both for how much healthy boxes differ and for how little has
 been seen of this one. So a box with three events cannot stand out by chance.
 
-    flooding        records per active minute
+    flooding        five-second slots with an event, per active minute
     restless        extra channels per active minute
     never_off       active minutes per active day
-    delayed         records that arrive over a minute after their event time, per record
-    from_future     records that arrive before their event time, per record
+    delayed         minutes with an event that took over a minute to arrive, per active minute
+    from_future     minutes with an event that arrived before its own time, per active minute
     undecodable     raw records without a usable channel, per raw record
     wrong_clock     raw records whose box clock is over five minutes off, per raw record
     shared_address  extra box models behind one address
@@ -17,19 +17,18 @@ been seen of this one. So a box with three events cannot stand out by chance.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.keys import hash_first
-from viewtally.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, millis_between, utc_day
+from viewtally.functions.grouping import hash_first
+from viewtally.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, millis_between, period_index, utc_day
 from viewtally.operators.decoding import decode_json, json_fault
 from viewtally.operators.dedup import records
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.skew import in_one_shuffle
 from viewtally.operators.viewing import device_minutes, minute_bit, minute_masks
 from viewtally.quality.payloads import string_member
-from viewtally.schemas import RECORD_ID
 from viewtally.session import checkpoint
 from viewtally.sources import logs
 
 FLAG_SCORE = 6.0
+SLOTS_PER_MINUTE = 12
 
 # Per signal, the least spread to assume between healthy boxes, even if the fleet shows none.
 MIN_SPREAD = {
@@ -55,38 +54,43 @@ def _signals(devices: DataFrame, **rates: tuple[Column | str, Column | str]) ->
     return devices.select("mac", F.inline(F.array(*rows)))
 
 
-def _reporting(events: DataFrame) -> DataFrame:
-    """Per device: its records, how many of them were mistimed, and its active minutes and days."""
-    delay = millis_between("event_ts", "arrived_at")
-    sums = [F.sum(name).alias(name) for name in ("records", "delayed", "from_future", "channel_minutes")]
-    return (
-        events.distinct()
-        .groupBy("mac", floor_time("event_ts", HOUR_MS).alias("hour"), "group_id")
-        .agg(
-            F.bit_or(minute_bit("event_ts")).alias("minutes"),
-            F.count("*").alias("records"),
-            F.count_if(delay > MINUTE_MS).alias("delayed"),
-            F.count_if(delay < -5 * SECOND_MS).alias("from_future"),
-        )
-        .withColumn("channel_minutes", F.bit_count("minutes"))
+def viewing_signals(events: DataFrame) -> DataFrame:
+    """(`mac`, `signal`, `occurrences`, `exposure`) from the typed events.
+
+    All are counted on minute masks, so copies play no part and the log shrinks before its first shuffle.
+    """
+    slot = F.pmod(period_index("event_ts", MINUTE_MS // SLOTS_PER_MINUTE), F.lit(SLOTS_PER_MINUTE))
+    rows = events.where(F.col("mac").isNotNull()).withColumns(
+        {"bit": minute_bit("event_ts"), "slot": slot, "delay": millis_between("event_ts", "arrived_at")}
+    )
+    slots = {f"slot_{i}": F.col("slot") == i for i in range(SLOTS_PER_MINUTE)}
+    masks = {
+        "minutes": F.lit(True),
+        "delayed": F.col("delay") > MINUTE_MS,
+        "from_future": F.col("delay") < -5 * SECOND_MS,
+        **slots,
+    }
+    devices = (
+        rows.groupBy("mac", floor_time("event_ts", HOUR_MS).alias("hour"), "group_id")
+        .agg(*[F.bit_or(F.when(holds, F.col("bit")).otherwise(0)).alias(name) for name, holds in masks.items()])
+        .repartition("mac")
         .groupBy("mac", "hour")
-        .agg(F.bit_or("minutes").alias("minutes"), *sums)
+        .agg(device_minutes().alias("channel_minutes"), *[F.bit_or(name).alias(name) for name in masks])
         .groupBy("mac")
-        .agg(device_minutes().alias("minutes"), F.count_distinct(utc_day("hour")).alias("days"), *sums)
+        .agg(
+            F.count_distinct(utc_day("hour")).alias("days"),
+            F.sum("channel_minutes").alias("channel_minutes"),
+            F.sum(sum(map(F.bit_count, slots))).alias("slots"),
+            *[F.sum(F.bit_count(name)).alias(name) for name in ("minutes", "delayed", "from_future")],
+        )
     )
-
-
-def viewing_signals(events: DataFrame) -> DataFrame:
-    """(`mac`, `signal`, `occurrences`, `exposure`) from the typed events."""
-    rows = events.where(F.col("mac").isNotNull()).select(*RECORD_ID, "event_ts", "arrived_at", "mac", "group_id")
-    devices = in_one_shuffle(rows, ["mac"], _reporting)
     return _signals(
         devices,
-        flooding=("records", "minutes"),
+        flooding=("slots", "minutes"),
         restless=(F.col("channel_minutes") - F.col("minutes"), "minutes"),
         never_off=("minutes", "days"),
-        delayed=("delayed", "records"),
-        from_future=("from_future", "records"),
+        delayed=("delayed", "minutes"),
+        from_future=("from_future", "minutes"),
     )
 
 

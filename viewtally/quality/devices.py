@@ -17,47 +17,59 @@ MIRROR_MIN_MINUTES = 20
 
 
 def heavy_devices(events: DataFrame, share: Fraction = HEAVY_SHARE) -> DataFrame:
-    """Per day, the addresses with at least `share` of its rows. Counts combine before the shuffle, so they can be exact."""
+    """Per day, the addresses with at least `share` of its rows. Counts combine before the shuffle and are exact."""
     devices = (
         events.where(F.col("mac").isNotNull())
         .groupBy(utc_day("event_ts").alias("event_day"), "mac")
         .agg(F.count("*").alias("rows_estimate"))
     )
     days = devices.groupBy("event_day").agg(F.sum("rows_estimate").alias("day_rows"))
-    return devices.join(days, "event_day").where(F.col("rows_estimate") * share.denominator >= F.col("day_rows") * share.numerator)
+    heavy = F.col("rows_estimate") * share.denominator >= F.col("day_rows") * share.numerator
+    # The calendar bounds the table of days, and a shuffle by day would put all of a day's devices in one task.
+    return devices.join(F.broadcast(days), "event_day").where(heavy)
 
 
 def mirrored_devices(events: DataFrame, min_minutes: int = MIRROR_MIN_MINUTES) -> DataFrame:
     """Pairs of devices whose traces, their sets of (channel, minute), have a Jaccard similarity of 0.6 or more.
 
     MinHash proposes the pairs and misses about 2% of those right at the threshold; every proposal
-    is then measured exactly. Devices with the same trace are searched and measured as one.
+    is then measured exactly. Devices with the same trace are searched and measured as one, their `leader`.
     """
-    masks = checkpoint(minute_masks(events).drop("last_seen").repartition("mac"))
-    traces = signatures(each_minute(masks.repartition("mac")), "mac", F.struct("channel", "window_start"))
-    traces = checkpoint(traces.where(F.col("size") >= min_minutes))
-    kinds = traces.groupBy("fingerprint", "size").agg(F.min("mac").alias("leader"), F.count("*").alias("copies"))
-    members = checkpoint(traces.join(kinds, ["fingerprint", "size"]).drop("fingerprint"))
-    leaders = members.where(F.col("mac") == F.col("leader"))
-
-    shared = F.col("shared_minutes")
-    period = ["channel", "period_start"]
-    similar = (
-        candidate_pairs(leaders, "mac", MIRROR_SIMILARITY)
-        .join(masks.select(F.col("mac").alias("a"), *period, F.col("minutes").alias("minutes_a")), "a")
-        .join(masks.select(F.col("mac").alias("b"), *period, F.col("minutes").alias("minutes_b")), ["b", *period])
+    masks = checkpoint(minute_masks(events).drop("last_seen"))
+    element = F.xxhash64("channel", "window_start").alias("element")
+    elements = each_minute(masks.repartition("mac")).select(F.col("mac").alias("owner"), element)
+    traces = checkpoint(signatures(elements).where(F.col("size") >= min_minutes))
+    kinds = traces.groupBy("size", "fingerprint").agg(F.min("owner").alias("leader"), F.count("*").alias("copies"))
+    members = checkpoint(traces.join(kinds, ["size", "fingerprint"]).drop("fingerprint"))
+    leaders = members.where(F.col("owner") == F.col("leader"))
+
+    similar = _measured(candidate_pairs(leaders, elements, MIRROR_SIMILARITY), masks)
+    identical = leaders.where(F.col("copies") > 1).select("owner", "leader", "size", F.lit(1.0))
+    return _for_all_members(similar.where(F.col("jaccard") >= MIRROR_SIMILARITY).union(identical), members)
+
+
+def _measured(candidates: DataFrame, masks: DataFrame) -> DataFrame:
+    period, shared = ["channel", "period_start"], F.col("shared_minutes")
+
+    def side(name: str) -> DataFrame:
+        return masks.select(F.col("mac").alias(name), *period, F.col("minutes").alias(f"minutes_{name}"))
+
+    return (
+        candidates.join(side("a"), "a")
+        .join(side("b"), ["b", *period])
         .groupBy("a", "b", "size_a", "size_b")
         .agg(F.sum(F.bit_count(F.col("minutes_a").bitwiseAND(F.col("minutes_b")))).alias("shared_minutes"))
         .select("a", "b", shared, (shared / (F.col("size_a") + F.col("size_b") - shared)).alias("jaccard"))
-        .where(F.col("jaccard") >= MIRROR_SIMILARITY)
     )
-    identical = leaders.where(F.col("copies") > 1).select("mac", "leader", "size", F.lit(1.0))
-    one, other = F.col("one"), F.col("other")
-    half = similar.union(identical).join(members.select(F.col("leader").alias("a"), F.col("mac").alias("one")), "a")
+
+
+def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of the devices that they stand for."""
+    led, one, other = members.select("leader", "owner"), F.col("one"), F.col("other")
     return (
-        fan_out(half, members.select(F.col("leader").alias("b"), F.col("mac").alias("other")), "b")
+        fan_out(pairs.join(led.toDF("a", "one"), "a"), led.toDF("b", "other"), "b")
         .where((F.col("a") != F.col("b")) | (one < other))
-        .select(F.least(one, other).alias("mac_a"), F.greatest(one, other).alias("mac_b"), shared, "jaccard")
+        .select(F.least(one, other).alias("mac_a"), F.greatest(one, other).alias("mac_b"), "shared_minutes", "jaccard")
     )
 
 

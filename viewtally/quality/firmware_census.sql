@@ -2,7 +2,8 @@
 WITH objects AS (
     SELECT *,
            CASE WHEN json_type(document, '$.shw') = 'VARCHAR' THEN json_extract_string(document, '$.shw') END AS model,
-           CASE WHEN json_type(document, '$.sfw') = 'VARCHAR' THEN json_extract_string(document, '$.sfw') END AS firmware,
+           CASE WHEN json_type(document, '$.sfw') = 'VARCHAR'
+                THEN json_extract_string(document, '$.sfw') END AS firmware,
            CASE WHEN json_type(document, '$.mac') = 'VARCHAR' THEN json_extract_string(document, '$.mac') END AS device,
            json_type(document, '$.groupId') NOT IN ('NULL', 'OBJECT', 'ARRAY')
                AND json_type(document, '$.mac') NOT IN ('NULL', 'OBJECT', 'ARRAY') AS accepted

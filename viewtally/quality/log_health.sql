@@ -8,7 +8,8 @@ WITH logs AS (
 ),
 records AS (
     SELECT *, count(*) AS copies,
-           log_offset - lag(log_offset) OVER in_order - 1 AS skipped, event_ts < lag(event_ts) OVER in_order AS backwards
+           log_offset - lag(log_offset) OVER in_order - 1 AS skipped,
+           event_ts < lag(event_ts) OVER in_order AS backwards
     FROM logs
     GROUP BY source, log_partition, log_offset, event_ts
     WINDOW in_order AS (PARTITION BY source, log_partition ORDER BY log_offset)

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewtally.functions.grouping import hash_first
 from viewtally.functions.json import json_type, members
-from viewtally.functions.keys import hash_first
 from viewtally.operators.decoding import decode_json, is_json_object, json_fault, parse_json
 from viewtally.operators.dedup import EVENT_ORDER, records
 from viewtally.schemas import RECORD_ID
@@ -20,7 +20,7 @@ def member_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     Records are counted by shape, their list of members and types, before the shapes are taken apart.
     """
-    named = [feed.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts", "payload") for name, feed in feeds.items()]
+    named = [log.select(F.lit(name).alias("source"), *RECORD_ID, "event_ts", "payload") for name, log in feeds.items()]
     # The start of a variant's schema tells its JSON type; the rest would only multiply the shapes.
     kinds = F.transform_values(members(F.col("document")), lambda _, value: F.schema_of_variant(value).substr(1, 7))
     objects = parse_json(reduce(DataFrame.union, named).distinct()).where(is_json_object())

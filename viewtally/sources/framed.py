@@ -53,16 +53,11 @@ class AvroDataset(Dataset):
 
     def decode(self, log: DataFrame) -> DataFrame:
         fields, status = AVRO_FIELDS[self.schema], F.col("status")
-        readable = status.isin("ok", "empty")
-        if not self.skip_damaged:
-            problem = F.format_string("%s message at partition %d, offset %d", status, *schemas.RECORD_ID)
-            readable = F.assert_true(readable, problem).isNull()
-        decoded = decode_avro(log, self.schema_id, fields)
-        if self.schema == schemas.CLIENTS:
-            typed = decoded.where(readable).withColumn("client", F.when(status == "ok", F.struct(*fields)))
-        else:
-            typed = decoded.where(readable & (status != "empty"))
-        return conform(typed, self.schema)
+        decoded = decode_avro(log, self.schema_id, fields, strict=not self.skip_damaged)
+        if self.schema != schemas.CLIENTS:
+            return conform(decoded.where(status == "ok"), self.schema)
+        client = F.when(status == "ok", F.struct(*fields))
+        return conform(decoded.where(status.isin("ok", "empty")).withColumn("client", client), self.schema)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         fields, client = AVRO_FIELDS[self.schema], F.col("client")

@@ -132,8 +132,8 @@ class DayTable:
         stored = _days_in(self._folder)
         wanted = stored if days is None else sorted(set(stored) & set(days))
         newest = [self._version(day, numbers[-1]).path for day in wanted if (numbers := self._numbers(day))]
-        reader = self.spark.read.schema(self.schema).option("basePath", self._folder.path)
-        return conform(reader.parquet(*newest), self.schema) if newest else self.spark.read.schema(self.schema).parquet()
+        base = {"basePath": self._folder.path} if newest else {}
+        return conform(self.spark.read.schema(self.schema).options(**base).parquet(*newest), self.schema)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, replace=False)

@@ -39,7 +39,8 @@ def first_events(assignments: DataFrame, sightings: DataFrame) -> DataFrame:
     """
     moment = ["record_key", "assigned_ts"]
     assigned = assignments.select(*moment, F.col("assigned_ts").alias("event_ts"))
-    credited = as_of(sightings.withColumnRenamed("mac", "record_key"), assigned, "record_key", "event_ts", "assigned_ts")
+    seen = sightings.withColumnRenamed("mac", "record_key")
+    credited = as_of(seen, assigned, "record_key", "event_ts", "assigned_ts")
     earliest = credited.groupBy(*moment).agg(F.min("event_ts").alias("own"))
 
     def with_later_ones(rows: DataFrame, order: Order) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
 from viewtally.audience.counts import MINUTES, in_format_of
-from viewtally.functions.keys import hash_first
+from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import MINUTE_MS, shift
 from viewtally.operators.dedup import ARRIVAL_ORDER
 from viewtally.operators.lateness import Windowing
@@ -38,12 +38,11 @@ def punctual(events: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataF
     In order of arrival these are out of order by twice the tolerance at most, so a watermark that
     long loses none of them.
     """
-    return events.where(F.col("event_ts").between(shift("arrived_at", -tolerance_ms), shift("arrived_at", tolerance_ms)))
+    earliest, latest = shift("arrived_at", -tolerance_ms), shift("arrived_at", tolerance_ms)
+    return events.where(F.col("event_ts").between(earliest, latest))
 
 
-def _start_counting(
-    rows: DataFrame, output: Dataset, run: Run, windowing: Windowing, slide_ms: int
-) -> StreamingQuery:
+def _start_counting(rows: DataFrame, output: Dataset, run: Run, windowing: Windowing, slide_ms: int) -> StreamingQuery:
     """Keep one small state row per open window, channel and device.
 
     All of a window's rows leave the state in the batch that closes it, so counting them needs no state of its own.
