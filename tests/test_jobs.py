@@ -9,6 +9,7 @@ from viewtally import schemas
 from viewtally.__main__ import main
 from viewtally.audience.late import audience_table
 from viewtally.audience.sketches import ReachSummaries
+from viewtally.catalogue import reports
 from viewtally.clients.table import stored_clients
 from viewtally.ingest.archive import open_archive
 from viewtally.plans import chains
@@ -167,6 +168,11 @@ def test_the_example_configurations_are_valid():
         assert all(settings.keys() <= JOBS[name].defaults.keys() for name, settings in config.jobs.items())
 
 
+def test_the_readme_names_every_job_and_report():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in [*JOBS, *reports()] if f"`{name}`" not in readme] == []
+
+
 def test_the_command_line(spark, tmp_path, sample_dir, capsys, monkeypatch):
     monkeypatch.setattr("viewtally.__main__.create_session", lambda *_: spark)
     main(["list"])
@@ -175,6 +181,9 @@ def test_the_command_line(spark, tmp_path, sample_dir, capsys, monkeypatch):
     main(["report", "device_retention", "--data", sample_dir, "--output", str(tmp_path / "retention")])
     assert spark.read.parquet(str(tmp_path / "retention")).count() > 0
 
+    main(["report", "audience_forecast", "--data", sample_dir, "--day", "2025-03-05"])
+    assert "2025-03-05" in capsys.readouterr().out
+
     config = tmp_path / "config.toml"
     config.write_text(
         f'[datasets]\nevents.location = "{sample_dir}/tv_events.parquet"\naudience.location = "{tmp_path}/audience"\n'

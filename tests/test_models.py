@@ -123,9 +123,9 @@ def test_lapse_risk_without_history_to_learn_from(spark):
     ("report", "cut"),
     [
         (forecast.run_audience_forecast, at(7 * DAY)),
-        (suggestions.run_next_channel, suggestions.NEXT_CHANNEL_CUT),
-        (suggestions.run_channel_recommendations, suggestions.RECOMMENDATION_CUT),
-        (lapse.run_lapse_risk, lapse.LAPSE_CUT),
+        (suggestions.run_next_channel, at(6 * DAY)),
+        (suggestions.run_channel_recommendations, at(5 * DAY)),
+        (lapse.run_lapse_risk, at(5 * DAY)),
     ],
 )
 def test_later_events_do_not_reach_a_model(spark, sample_dir, tmp_path, report, cut):

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+from datetime import date
 
 from viewtally.catalogue import reports
 from viewtally.plans.built_in import JOBS
@@ -23,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports(), metavar="NAME")
     report.add_argument("--data", required=True, help="the folder that holds the tables")
     report.add_argument("--output", help="a new folder for the result as Parquet; else the first rows are shown")
+    report.add_argument("--day", type=date.fromisoformat, help="for a predicting model, the first day it does not see")
     return parser
 
 
@@ -36,25 +38,36 @@ def _print_catalogue() -> None:
         print(f"  {name:28}{inspect.getdoc(report).splitlines()[0]}")
 
 
+def _start_jobs(options: argparse.Namespace) -> None:
+    config = Config.from_file(options.config)
+    for name in options.names:
+        find_job(name)
+    complete_jobs(create_session("+".join(options.names), config.spark), options.names, config)
+
+
+def _compute_report(options: argparse.Namespace) -> None:
+    report, extra = reports()[options.name], {"day": options.day} if options.day else {}
+    if extra.keys() - inspect.signature(report).parameters.keys():
+        raise ConfigError(f"{options.name} covers all days and takes no --day")
+    result = report(create_session(options.name), options.data, **extra)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def main(arguments: list[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        _print_catalogue()
-    elif options.command == "job":
-        try:
-            config = Config.from_file(options.config)
-            for name in options.names:
-                find_job(name)
-            complete_jobs(create_session("+".join(options.names), config.spark), options.names, config)
-        except ConfigError as error:
-            parser.error(str(error))
-    else:
-        result = reports()[options.name](create_session(options.name), options.data)
-        if options.output:
-            result.write.parquet(options.output)
+    try:
+        if options.command == "job":
+            _start_jobs(options)
+        elif options.command == "report":
+            _compute_report(options)
         else:
-            result.show(truncate=False)
+            _print_catalogue()
+    except ConfigError as error:
+        parser.error(str(error))
 
 
 if __name__ == "__main__":

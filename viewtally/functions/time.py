@@ -1,6 +1,6 @@
 """Epoch-aligned periods in integer arithmetic, so that the session's time zone plays no part."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +46,10 @@ def millis_between(start: Column | str, end: Column | str) -> Column:
     return floor_div(F.unix_micros(end) - F.unix_micros(start), 1000)
 
 
+def midnight(day: date) -> datetime:
+    return datetime(day.year, day.month, day.day, tzinfo=UTC)
+
+
 def epoch_millis(moment: datetime) -> int:
     if moment.tzinfo is None:
         raise ValueError(f"{moment} needs a time zone")

@@ -1,12 +1,12 @@
 """Tomorrow's hourly audiences, from the week before."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.grouping import each_of
-from viewtally.functions.time import HOUR_MS, epoch_millis, floor_div, period_index, period_start
+from viewtally.functions.time import HOUR_MS, epoch_millis, floor_div, midnight, period_index, period_start
 from viewtally.operators.viewing import before, viewing
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -31,13 +31,12 @@ def forecast_audience(events: DataFrame, day: date) -> DataFrame:
     channel that is mostly noise, so it is blended with the channel's level spread along the daily
     curve of all channels.
     """
-    midnight = datetime.combine(day, time(), UTC)
-    first_hour = epoch_millis(midnight) // HOUR_MS
+    first_hour = epoch_millis(midnight(day)) // HOUR_MS
     hour = period_index("event_ts", HOUR_MS) - first_hour
     age = (-floor_div(hour, _HOURS)).alias("age")
     # Older events only show that their channel exists, so they collapse into one row.
     recent = age <= HISTORY_DAYS
-    viewers = viewing(before(events, midnight)).select(
+    viewers = viewing(before(events, midnight(day))).select(
         "channel",
         F.when(recent, age).alias("age"),
         F.when(recent, F.pmod(hour, F.lit(_HOURS))).alias("hour"),

@@ -1,18 +1,18 @@
 """The risk that a box goes silent."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.time import DAY_MS, HOUR_MS, floor_time, instant, millis_between
+from viewtally.functions.time import DAY_MS, HOUR_MS, floor_time, instant, midnight, millis_between
 from viewtally.operators.viewing import before, device_minutes, minute_bit
 from viewtally.session import checkpoint
 from viewtally.sources import logs
 
-LAPSE_CUT = datetime(2025, 3, 8, tzinfo=UTC)
+LAPSE_DAY = date(2025, 3, 8)
 HORIZON = timedelta(days=2)
 
 
@@ -49,6 +49,6 @@ def _habits(hours: DataFrame, moment: datetime) -> DataFrame:
     return hours.groupBy("mac").agg(F.max("last_seen").alias("last_seen"), array_to_vector(features).alias("features"))
 
 
-def run_lapse_risk(spark: SparkSession, data_dir: str, cut: datetime = LAPSE_CUT) -> DataFrame:
+def run_lapse_risk(spark: SparkSession, data_dir: str, day: date = LAPSE_DAY) -> DataFrame:
     """Score each box's risk of going silent in the coming days."""
-    return lapse_risk(logs.events(spark, data_dir), cut)
+    return lapse_risk(logs.events(spark, data_dir), midnight(day))

@@ -1,21 +1,22 @@
 """Which channels to offer a box: the next one it may switch to, and new ones it may like."""
 
 import math
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.behaviour.switches import switches
 from viewtally.functions.grouping import hash_first
+from viewtally.functions.time import midnight
 from viewtally.operators.lookup import Lookup
 from viewtally.operators.overlap import intersections
 from viewtally.operators.viewing import before, channel_minutes, viewing
 from viewtally.session import checkpoint
 from viewtally.sources import logs
 
-NEXT_CHANNEL_CUT = datetime(2025, 3, 9, tzinfo=UTC)
-RECOMMENDATION_CUT = datetime(2025, 3, 8, tzinfo=UTC)
+NEXT_CHANNEL_DAY = date(2025, 3, 9)
+RECOMMENDATION_DAY = date(2025, 3, 8)
 
 # The next-channel model: so many habits per device and per channel, and the device's part in the blend.
 HABITS = 8
@@ -106,11 +107,11 @@ def _popular(shown: DataFrame, places: int) -> DataFrame:
     return ranked.join(devices.select("mac", ranks)).select("mac", "entry.channel", "entry.score")
 
 
-def run_next_channel(spark: SparkSession, data_dir: str, cut: datetime = NEXT_CHANNEL_CUT) -> DataFrame:
+def run_next_channel(spark: SparkSession, data_dir: str, day: date = NEXT_CHANNEL_DAY) -> DataFrame:
     """Predict the three channels a box is most likely to switch to, so that they can be preloaded."""
-    return next_channels(before(logs.events(spark, data_dir), cut))
+    return next_channels(before(logs.events(spark, data_dir), midnight(day)))
 
 
-def run_channel_recommendations(spark: SparkSession, data_dir: str, cut: datetime = RECOMMENDATION_CUT) -> DataFrame:
+def run_channel_recommendations(spark: SparkSession, data_dir: str, day: date = RECOMMENDATION_DAY) -> DataFrame:
     """Recommend to each box five channels that it has not shown yet."""
-    return recommendations(before(logs.events(spark, data_dir), cut))
+    return recommendations(before(logs.events(spark, data_dir), midnight(day)))
