@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import EPOCH, MONDAY, at, event, frame, rows, same
 from viewtally import schemas
-from viewtally.audience import counts, late
+from viewtally.audience import backfill, counts, late
 from viewtally.operators.dedup import first_per_window, first_per_window_unless_null
 from viewtally.operators.lateness import Windowing
 from viewtally.sources import logs
@@ -141,12 +141,13 @@ def test_a_rerun_publishes_only_the_windows_closed_since(spark, tmp_path, schema
 
 
 def test_backfill_raises_and_inserts_counts_once(spark, tmp_path):
-    log, table = log_of(spark, EVENING), late.audience_table(spark, str(tmp_path))
+    log, table = log_of(spark, EVENING), backfill.audience_table(spark, str(tmp_path))
     table.replace(counts.final_audience(log))
-    assert same(rows(late.backfill(table, late.recount(log))), [("news", at(0), 2, 3), ("film", at(0), 0, 1)])
+    recounted = backfill.recount(log)
+    assert same(rows(backfill.merge_corrections(table, recounted)), [("news", at(0), 2, 3), ("film", at(0), 0, 1)])
     files = sorted(tmp_path.rglob("*"))
 
-    assert rows(late.backfill(table, late.recount(log))) == []
+    assert rows(backfill.merge_corrections(table, recounted)) == []
     assert sorted(tmp_path.rglob("*")) == files
     assert same(
         audiences(table.read()), [("news", at(0), 3), ("film", at(0), 1), ("news", at(60), 3), ("film", at(60), 2)]

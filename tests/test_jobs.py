@@ -7,7 +7,7 @@ import pytest
 from tests.support import at, client, deletion, deliver, event, raw, rows
 from viewtally import schemas
 from viewtally.__main__ import main
-from viewtally.audience.late import audience_table
+from viewtally.audience.backfill import audience_table
 from viewtally.audience.sketches import ReachSummaries
 from viewtally.catalogue import reports
 from viewtally.clients.table import stored_clients

@@ -27,7 +27,7 @@ def count_devices(rows: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
 
     Repeats are removed per device first, which spreads a popular channel over all tasks.
     """
-    return count_by_minute(masks_of(rows, minute_ms=windowing.size_ms), "channel", minute_ms=windowing.size_ms)
+    return count_by_minute(masks_of(rows, window_ms=windowing.size_ms), "channel", window_ms=windowing.size_ms)
 
 
 def running_audience(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
@@ -84,20 +84,20 @@ def publish_audience(events: DataFrame, output: Dataset, windowing: Windowing =
     output.append_new(rows, ["channel" if "channel" in rows.columns else "record_key", "window_start"])
 
 
-def _published(spark: SparkSession, data_dir: str, schema: str) -> DataFrame:
+def _published(spark: SparkSession, data_dir: str, schema: str, windowing: Windowing) -> DataFrame:
     output = new_output(spark, "audience", schema)
-    publish_audience(logs.events(spark, data_dir), output)
+    publish_audience(logs.events(spark, data_dir), output, windowing)
     return output.read(spark)
 
 
-def run_audience_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_audience_count(spark: SparkSession, data_dir: str, windowing: Windowing = MINUTES) -> DataFrame:
     """Publish one final text message per channel and minute."""
-    return _published(spark, data_dir, schemas.AUDIENCE_MESSAGES).select("record_key", "message")
+    return _published(spark, data_dir, schemas.AUDIENCE_MESSAGES, windowing).select("record_key", "message")
 
 
-def run_audience_structured(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_audience_structured(spark: SparkSession, data_dir: str, windowing: Windowing = MINUTES) -> DataFrame:
     """Publish one final typed record per channel and minute."""
-    return _published(spark, data_dir, schemas.AUDIENCE_RECORDS)
+    return _published(spark, data_dir, schemas.AUDIENCE_RECORDS, windowing)
 
 
 def run_window_event_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,29 +1,25 @@
-"""What the grace period costs, and how to repair the published audiences afterwards."""
+"""The events that the audience count drops: which they are, what made them late, and what more grace would save."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally import schemas
-from viewtally.audience.counts import MINUTES, judged_events
-from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, millis_between
+from viewtally.audience.counts import MINUTES
+from viewtally.functions.time import MINUTE_MS, SECOND_MS, millis_between
 from viewtally.operators.dedup import collapse_floods, records
-from viewtally.operators.lateness import Windowing, closing_offsets, is_late, with_stream_time
+from viewtally.operators.lateness import Closings, Windowing, closed_at, is_late, with_stream_time
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.viewing import MINUTES_PER_HOUR, each_minute, minute_bit, on_a_channel
-from viewtally.session import Scratch, checkpoint, new_folder
+from viewtally.operators.viewing import device_minutes, masks_of, on_a_channel
+from viewtally.schemas import RECORD_ID
 from viewtally.sources import logs
-from viewtally.sources.tables import KeyedTable
 
 GRACE_CANDIDATES_SECONDS = (0, 1, 5, 15, 60, 300)
 
-WINDOW = ["channel", "window_start"]
-
 
 def late_events(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
     """The records that the audience count drops, with the stream time they met and by how much they missed."""
-    used = events.where(F.col("group_id").isNotNull()).select(*schemas.RECORD_ID, "event_ts", "group_id", "mac")
+    used = events.where(F.col("group_id").isNotNull()).select(*RECORD_ID, "event_ts", "group_id", "mac")
     deadline = windowing.deadline(windowing.start("event_ts"))
     # A record's own time is before its deadline, so all its copies are judged alike and can be dropped afterwards.
     late = with_stream_time(collapse_floods(used).drop("copies")).where(deadline <= F.col("stream_time")).distinct()
@@ -36,25 +32,16 @@ def early_closures(events: DataFrame, windowing: Windowing = MINUTES) -> DataFra
     One box whose clock runs ahead moves the stream time of its whole partition. A record is
     punctual if it arrived before its window's deadline, so only such a jump can have made it late.
     """
-    used = on_a_channel(events).withColumn("window_start", windowing.start("event_ts"))
-    closings, closer = closing_offsets(used, windowing.size_ms, [windowing.grace_ms]), f"closed_at_{windowing.grace_ms}"
+    used, grace = on_a_channel(events), windowing.grace_ms
+    judged = Closings(used, windowing.size_ms, [grace]).attach(used).withColumn("closer", closed_at(grace))
     punctual = F.col("arrived_at") < windowing.deadline("window_start")
     losses = (
-        records(closings.join(used).where(is_late(windowing.grace_ms) & punctual), closer, "channel")
-        .groupBy("log_partition", F.col(closer).alias("log_offset"))
+        records(judged.where(is_late(grace) & punctual), "closer", "channel")
+        .groupBy("log_partition", F.col("closer").alias("log_offset"))
         .agg(F.count("*").alias("dropped_events"), F.count_distinct("channel").alias("channels"))
     )
-    closers = Lookup(losses, schemas.RECORD_ID).join(used)
-    ahead = closers.withColumn("ahead_ms", millis_between("arrived_at", "event_ts"))
-    return records(ahead, "event_ts", "mac", "ahead_ms", "dropped_events", "channels")
-
-
-def _masks_by(judged: DataFrame, window_ms: int, conditions: Mapping[str, Column]) -> DataFrame:
-    """Per channel, device and period: the mask of all its windows, and one of those in which each condition held."""
-    bit = minute_bit("event_ts", minute_ms=window_ms)
-    period = floor_time("event_ts", MINUTES_PER_HOUR * window_ms).alias("period_start")
-    masks = [F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in conditions.items()]
-    return judged.groupBy("channel", "mac", period).agg(F.bit_or(bit).alias("minutes"), *masks)
+    closers = Lookup(losses, RECORD_ID).join(used).withColumn("ahead_ms", millis_between("arrived_at", "event_ts"))
+    return records(closers, "event_ts", "mac", "ahead_ms", "dropped_events", "channels")
 
 
 def grace_costs(
@@ -62,68 +49,42 @@ def grace_costs(
 ) -> DataFrame:
     """Per grace period, the records it would drop and the viewers that would go uncounted.
 
-    All candidates are judged in the same passes over the log. Only the late records are told apart
-    by their id; the viewers are counted on masks.
+    All candidates are judged in the same passes over the log, each in columns of its own.
     """
-    graces = {f"grace_{seconds}": seconds for seconds in sorted(set(graces_seconds))}
-    graces_ms = [Windowing(window_ms, seconds * SECOND_MS).grace_ms for seconds in graces.values()]
-    used = on_a_channel(events).withColumn("window_start", floor_time("event_ts", window_ms))
-    misses = dict(zip(graces, map(is_late, graces_ms), strict=True))
-    judged = closing_offsets(used, window_ms, graces_ms).join(used, "left").withColumns(misses)
-
-    def per_grace(totals: DataFrame, **figures: Callable[[str], Column]) -> DataFrame:
-        rows = [
-            F.struct(F.lit(seconds).alias("grace_seconds"), *[figures[name](grace).alias(name) for name in figures])
-            for grace, seconds in graces.items()
-        ]
-        return totals.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-    late = per_grace(records(judged.where(is_late(graces_ms[0])), *graces), late_events=F.count_if)
-    lost = {grace: F.col("minutes") - F.col(grace) for grace in graces}
-    periods = (
-        _masks_by(judged, window_ms, {grace: ~F.col(grace) for grace in graces})
-        .groupBy("channel", "period_start")
-        .agg(
-            F.sum(F.bit_count("minutes")).alias("viewers"),
-            *[F.sum(F.bit_count(mask)).alias(f"{grace}_viewers") for grace, mask in lost.items()],
-            *[F.bit_count(F.bit_or(mask)).alias(f"{grace}_windows") for grace, mask in lost.items()],
-        )
-    )
-    uncounted = per_grace(
-        periods,
-        lost_viewers=lambda grace: F.zeroifnull(F.sum(f"{grace}_viewers")),
-        windows_affected=lambda grace: F.zeroifnull(F.sum(f"{grace}_windows")),
-        lost_share=lambda grace: F.sum(f"{grace}_viewers") / F.sum("viewers"),
-    )
-    return late.join(uncounted, "grace_seconds")
+    graces = sorted({Windowing(window_ms, seconds * SECOND_MS).grace_ms for seconds in graces_seconds})
+    used = on_a_channel(events)
+    judged = Closings(used, window_ms, graces).attach(used)
+    return _dropped_records(judged, graces).join(_lost_viewers(judged, graces, window_ms), "grace_seconds")
 
 
-def audience_table(spark: SparkSession, location: str) -> KeyedTable:
-    """A stored audience per channel and window. More events can only raise a count, so the highest one stands."""
+def _dropped_records(judged: DataFrame, graces: list[int]) -> DataFrame:
+    """Only the records that miss the shortest grace period are shuffled to drop their copies."""
+    late = judged.where(is_late(graces[0])).select(*RECORD_ID, *map(closed_at, graces)).distinct()
+    return _row_per_grace(late, {grace: [F.count_if(is_late(grace)).alias("late_events")] for grace in graces})
 
-    def highest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WINDOW).agg(F.max("audience").alias("audience"))
 
-    return KeyedTable(spark, location, schemas.MINUTE_AUDIENCE, highest)
+def _lost_viewers(judged: DataFrame, graces: list[int], window_ms: int) -> DataFrame:
+    masks = masks_of(judged, window_ms=window_ms, **{f"in_time_{grace}": ~is_late(grace) for grace in graces})
+    lost = {grace: F.col("minutes").bitwiseXOR(F.col(f"in_time_{grace}")) for grace in graces}
+    periods = masks.groupBy("channel", "period_start").agg(
+        device_minutes().alias("viewers"),
+        *[F.sum(F.bit_count(mask)).alias(f"viewers_{grace}") for grace, mask in lost.items()],
+        *[F.bit_count(F.bit_or(mask)).alias(f"windows_{grace}") for grace, mask in lost.items()],
+    )
 
+    def totals(grace: int) -> list[Column]:
+        return [
+            F.zeroifnull(F.sum(f"viewers_{grace}")).alias("lost_viewers"),
+            F.zeroifnull(F.sum(f"windows_{grace}")).alias("windows_affected"),
+            (F.sum(f"viewers_{grace}") / F.sum("viewers")).alias("lost_share"),
+        ]
 
-def recount(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
-    """Per closed window, its devices `on_time` and its devices `in_all`, late events included."""
-    closed = judged_events(events, windowing).where("closed")
-    viewers = each_minute(_masks_by(closed, windowing.size_ms, {"in_time": ~F.col("late")}), windowing.size_ms)
-    on_time = F.count_if(F.bit_get("in_time", "minute") == 1)
-    return viewers.groupBy(*WINDOW).agg(on_time.alias("on_time"), F.count("*").alias("in_all"))
+    return _row_per_grace(periods, {grace: totals(grace) for grace in graces})
 
 
-def backfill(published: KeyedTable, recounted: DataFrame) -> DataFrame:
-    """Raise the published counts to the recounted ones, and return the windows that changed."""
-    compared = recounted.join(published.read(), WINDOW, "left").select(
-        *WINDOW, F.coalesce("audience", F.lit(0)).alias("published"), F.col("in_all").alias("corrected")
-    )
-    corrections = checkpoint(compared.where(F.col("corrected") > F.col("published")))
-    if not corrections.isEmpty():
-        published.upsert(corrections.withColumnRenamed("corrected", "audience"))
-    return corrections
+def _row_per_grace(rows: DataFrame, totals: dict[int, list[Column]]) -> DataFrame:
+    results = [F.struct(F.lit(grace // SECOND_MS).alias("grace_seconds"), *totals[grace]) for grace in totals]
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def run_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +100,3 @@ def run_early_closures(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_grace_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare grace periods from none to five minutes."""
     return grace_costs(logs.events(spark, data_dir))
-
-
-def run_audience_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the on-time audiences to a table, then merge in what the late events add."""
-    published = audience_table(spark, new_folder(spark, "published-audience"))
-    with Scratch(spark, "recount") as scratch:
-        counts = scratch.store(recount(logs.events(spark, data_dir)))
-        published.replace(counts.where(F.col("on_time") > 0).withColumnRenamed("on_time", "audience"))
-        return backfill(published, counts)

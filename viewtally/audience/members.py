@@ -15,7 +15,7 @@ def window_members(events: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     A result row holds a whole set by definition. Repeats are removed first, across all tasks, so
     that no task gathers more than it has to write.
     """
-    viewers = each_minute(masks_of(viewing(events), minute_ms=window_ms), window_ms)
+    viewers = each_minute(masks_of(viewing(events), window_ms=window_ms), window_ms)
     sets = viewers.groupBy("window_start", "channel").agg(F.collect_list("mac").alias("macs"))
     size = F.size("macs").cast("bigint").alias("n_members")
     return sets.select("channel", "window_start", size, join_members(F.col("macs")).alias("members"))

@@ -1,6 +1,6 @@
 """The events and devices that enrichment loses, and which of them are only spelt differently."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.clients.table import client_table, latest_records
@@ -11,27 +11,34 @@ from viewtally.operators.lookup import Lookup
 from viewtally.sources import logs
 
 
-def with_miss_reason(events: DataFrame, client_log: DataFrame) -> DataFrame:
-    """Add `reason`: 'deleted' or 'unknown' if the box has no client record in force, else null."""
-    deleted = F.col("deleted")
-    boxes = latest_records(client_log).select("record_key", F.col("client").isNull()).toDF("mac", "deleted")
-    reason = F.when(deleted, "deleted").when(deleted.isNull(), "unknown")
-    return Lookup(boxes, ["mac"]).join(events, "left").select(*events.columns, reason.alias("reason"))
+def _listed_boxes(client_log: DataFrame) -> DataFrame:
+    return latest_records(client_log).select("record_key", F.col("client").isNull()).toDF("mac", "deleted")
+
+
+def _miss_reason() -> Column:
+    """For rows left-joined to `_listed_boxes`: why the box has no client record in force, or null if it has one."""
+    return F.when(F.col("deleted"), "deleted").when(F.col("deleted").isNull(), "unknown")
 
 
 def enrich_coverage(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Per hour, how many rows the enrich job passes and how many it loses for each reason; they add up to `n_rows`."""
+    hour, keyless = floor_time("event_ts", HOUR_MS).alias("hour_start"), F.col("record_key").isNull().alias("keyless")
     outcome = (
         F.when(F.col("mac").isNull(), "no_address")
-        .when(F.col("record_key").isNull(), "no_key")
-        .otherwise(F.coalesce("reason", F.lit("matched")))
+        .when(F.col("keyless"), "no_key")
+        .otherwise(F.coalesce(_miss_reason(), F.lit("matched")))
     )
-    outcomes = ("matched", "no_address", "no_key", "deleted", "unknown")
+    totals = [
+        F.sum(F.when(F.col("outcome") == name, F.col("count")).otherwise(0)).alias(name)
+        for name in ("matched", "no_address", "no_key", "deleted", "unknown")
+    ]
     return (
-        with_miss_reason(events, client_log)
-        .select(floor_time("event_ts", HOUR_MS).alias("hour_start"), outcome.alias("outcome"))
+        events.groupBy(hour, "mac", keyless)
+        .count()
+        .join(_listed_boxes(client_log).hint("shuffle_hash"), "mac", "left")
+        .withColumn("outcome", outcome)
         .groupBy("hour_start")
-        .agg(F.count("*").alias("n_rows"), *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes])
+        .agg(F.sum("count").alias("n_rows"), *totals)
         .withColumn("coverage", F.col("matched") / F.col("n_rows"))
     )
 
@@ -41,7 +48,8 @@ def unmatched_devices(events: DataFrame, client_log: DataFrame) -> DataFrame:
 
     The lookup comes first, so only the few unmatched events are shuffled to drop their copies.
     """
-    lost = with_miss_reason(events.where(F.col("mac").isNotNull()), client_log).where(F.col("reason").isNotNull())
+    looked_up = Lookup(_listed_boxes(client_log), ["mac"]).join(events.where(F.col("mac").isNotNull()), "left")
+    lost = looked_up.withColumn("reason", _miss_reason()).where(F.col("reason").isNotNull())
     return (
         records(lost, "mac", "reason", "event_ts")
         .groupBy("mac", "reason")

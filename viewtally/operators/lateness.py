@@ -10,10 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, period_index, period_start, shift
+from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, period_index, shift
 from viewtally.operators.lookup import Lookup
 from viewtally.operators.ordered import Order, offset_block
 
+WINDOWS_PER_ROW = 60
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -39,14 +41,68 @@ class Windowing:
         return shift(start, self.size_ms + self.grace_ms)
 
 
-def closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -> Lookup:
-    """Per partition and window, the offset of the record that closed the window there.
+class Closings:
+    """Per partition, window and grace period, the offset of the record that closed the window there.
 
     A record is late exactly if its offset is beyond that one. So lateness takes an aggregate and a
-    lookup, not a sort of the log, and the table grows with time and partitions but not with traffic.
-    It has a column `closed_at_<grace>` per grace period, and the window's `latest` event time.
-    Windows that closed without a late record are left out.
+    lookup, not a sort of the log. The table does not grow with traffic, and at about nine bytes per
+    window a week of a thousand partitions can still be broadcast.
     """
+
+    def __init__(self, events: DataFrame, size_ms: int, graces_ms: Sequence[int]):
+        self._size_ms = size_ms
+        self._columns = [_closed_at_name(grace) for grace in graces_ms]
+        soonest = closed_at(min(graces_ms))
+        windows = _closing_offsets(events, size_ms, graces_ms).withColumns(_row_and_slot(F.col("window")))
+        rows = (
+            windows.where(soonest.isNull() | (F.col("last") > soonest))
+            .groupBy("log_partition", "_row")
+            .agg(F.max("latest").alias("_latest"), *[_by_slot(name).alias(name) for name in self._columns])
+        )
+        self._lookup = Lookup(rows, ["log_partition", "_row"])
+
+    def attach(self, events: DataFrame) -> DataFrame:
+        """Add `window_start`, and the columns behind `closed_at` and `is_late`."""
+        placed = events.withColumns(_row_and_slot(period_index("event_ts", self._size_ms)))
+        return self._lookup.join(placed, "left").select(
+            *events.columns,
+            floor_time("event_ts", self._size_ms).alias("window_start"),
+            *[F.get(name, "_slot").alias(name) for name in self._columns],
+        )
+
+    def log_end(self) -> Column:
+        """The largest `event_ts` of all partitions."""
+        return self._lookup.table.select(F.max("_latest")).scalar()
+
+
+def closed_at(grace_ms: int) -> Column:
+    """The offset that closed a row's window; it may be null if none of the window's records is late."""
+    return F.col(_closed_at_name(grace_ms))
+
+
+def is_late(grace_ms: int) -> Column:
+    return F.coalesce(F.col("log_offset") > closed_at(grace_ms), F.lit(False))
+
+
+def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
+    """Add `window_start`, `late`, and `closed`: whether any partition has reached the window's deadline."""
+    closings = Closings(events, windowing.size_ms, [windowing.grace_ms])
+    return closings.attach(events).select(
+        *events.columns,
+        "window_start",
+        is_late(windowing.grace_ms).alias("late"),
+        (windowing.deadline("window_start") <= closings.log_end()).alias("closed"),
+    )
+
+
+def with_stream_time(log: DataFrame) -> DataFrame:
+    """Add `stream_time`: the largest `event_ts` of the partition's rows before, null for its first row."""
+    in_log_order = Order(["log_partition"], ["log_offset"], offset_block())
+    return in_log_order.fold(log, {"stream_time": (F.max, F.col("event_ts"))})
+
+
+def _closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -> DataFrame:
+    """Per partition and `window` number: its `latest` time, its `last` offset, and the first offset past a deadline."""
     into_window, offset = F.pmod(F.unix_micros("event_ts"), F.lit(size_ms * 1000)), F.col("log_offset")
     remainders = {grace % size_ms for grace in graces_ms}
     windows = events.groupBy("log_partition", period_index("event_ts", size_ms).alias("window")).agg(
@@ -60,37 +116,24 @@ def closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -
     def lowest(column: str, windows_ahead: int) -> Column:
         return F.min(column).over(newest_first.rangeBetween(Window.unboundedPreceding, -windows_ahead))
 
-    def closed_at(grace: int) -> Column:
+    def first_past(grace: int) -> Column:
         # The deadline falls inside one later window: its rest counts, and all of those after it.
         whole, rest = divmod(grace, size_ms)
-        return F.least(lowest(f"first_{rest}", whole + 1), lowest("first", whole + 2)).alias(f"closed_at_{grace}")
+        return F.least(lowest(f"first_{rest}", whole + 1), lowest("first", whole + 2))
 
-    start = period_start(F.col("window"), size_ms).alias("window_start")
-    table = windows.select("log_partition", start, "latest", "last", *map(closed_at, graces_ms))
-    soonest = F.col(f"closed_at_{min(graces_ms)}")
-    needed = table.where(soonest.isNull() | (F.col("last") > soonest)).drop("last")
-    return Lookup(needed, ["log_partition", "window_start"])
+    return windows.withColumns({_closed_at_name(grace): first_past(grace) for grace in graces_ms})
 
 
-def is_late(grace_ms: int) -> Column:
-    """For rows that were left-joined to `closing_offsets`."""
-    return F.coalesce(F.col("log_offset") > F.col(f"closed_at_{grace_ms}"), F.lit(False))
+def _closed_at_name(grace_ms: int) -> str:
+    return f"closed_at_{grace_ms}"
 
 
-def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
-    """Add `window_start`, `late`, and `closed`: whether any partition has reached the window's deadline."""
-    closings = closing_offsets(events, windowing.size_ms, [windowing.grace_ms])
-    log_end = closings.table.select(F.max("latest")).scalar()
-    windowed = closings.join(events.withColumn("window_start", windowing.start("event_ts")), "left")
-    return windowed.select(
-        *events.columns,
-        "window_start",
-        is_late(windowing.grace_ms).alias("late"),
-        (windowing.deadline("window_start") <= log_end).alias("closed"),
-    )
+def _row_and_slot(window: Column) -> dict[str, Column]:
+    slot = F.pmod(window, F.lit(WINDOWS_PER_ROW))
+    return {"_row": window - slot, "_slot": slot.cast("int")}
 
 
-def with_stream_time(log: DataFrame) -> DataFrame:
-    """Add `stream_time`: the largest `event_ts` of the partition's rows before, null for its first row."""
-    in_log_order = Order(["log_partition"], ["log_offset"], offset_block())
-    return in_log_order.fold(log, {"stream_time": (F.max, F.col("event_ts"))})
+def _by_slot(name: str) -> Column:
+    """The aggregate that puts each window's value at its slot in an array."""
+    values = F.map_from_entries(F.collect_list(F.struct("_slot", name)))
+    return F.transform(F.sequence(F.lit(0), F.lit(WINDOWS_PER_ROW - 1)), lambda slot: values[slot])

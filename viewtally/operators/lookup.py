@@ -6,7 +6,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from viewtally.operators.skew import HOT_KEYS_PER_PARTITION, hot_keys
 from viewtally.session import checkpoint, parallelism
@@ -63,5 +63,7 @@ def _field_sizes(value: Column, data_type: DataType) -> Iterator[Column]:
     elif isinstance(data_type, StructType):
         for field in data_type:
             yield from _field_sizes(value[field.name], field.dataType)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        yield F.zeroifnull(F.array_size(value)) * _FIELD_BYTES
     elif data_type.typeName() in ("array", "map", "variant"):
         raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")

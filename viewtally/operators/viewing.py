@@ -35,22 +35,32 @@ def before(events: DataFrame, cut: datetime) -> DataFrame:
     return events.where(F.col("event_ts") < instant(cut))
 
 
-def minute_bit(time: Column | str, period_minutes: int = MINUTES_PER_HOUR, minute_ms: int = MINUTE_MS) -> Column:
+def minute_bit(time: Column | str, period_minutes: int = MINUTES_PER_HOUR, window_ms: int = MINUTE_MS) -> Column:
     """A mask with only the bit of the minute that `time` has in its period."""
-    minute = F.pmod(period_index(time, minute_ms), F.lit(period_minutes)).cast("int")
+    minute = F.pmod(period_index(time, window_ms), F.lit(period_minutes)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), minute)
 
 
-def masks_of(rows: DataFrame, period_minutes: int = MINUTES_PER_HOUR, minute_ms: int = MINUTE_MS) -> DataFrame:
+def masks_of(
+    rows: DataFrame, period_minutes: int = MINUTES_PER_HOUR, window_ms: int = MINUTE_MS, **conditions: Column
+) -> DataFrame:
     """Per `channel`, `mac` and `period_start`: the mask of its `minutes` and when it was `last_seen`.
 
-    With another `minute_ms`, each bit stands for a window of that size.
+    Each of the `conditions` adds the mask of the minutes in which a row met it. With another
+    `window_ms`, a bit stands for a window of that size instead of a minute.
     """
     if not 0 < period_minutes <= MINUTES_PER_HOUR:
         raise ValueError(f"a mask covers 1 to {MINUTES_PER_HOUR} minutes, not {period_minutes}")
-    period = floor_time("event_ts", period_minutes * minute_ms).alias("period_start")
-    minutes = F.bit_or(minute_bit("event_ts", period_minutes, minute_ms))
-    return rows.groupBy("channel", "mac", period).agg(minutes.alias("minutes"), F.max("event_ts").alias("last_seen"))
+    bit = F.col("_bit")
+    return (
+        rows.withColumn("_bit", minute_bit("event_ts", period_minutes, window_ms))
+        .groupBy("channel", "mac", floor_time("event_ts", period_minutes * window_ms).alias("period_start"))
+        .agg(
+            F.bit_or(bit).alias("minutes"),
+            F.max("event_ts").alias("last_seen"),
+            *[F.bit_or(F.when(holds, bit).otherwise(0)).alias(name) for name, holds in conditions.items()],
+        )
+    )
 
 
 def minute_masks(events: DataFrame, period_minutes: int = MINUTES_PER_HOUR) -> DataFrame:
@@ -73,9 +83,9 @@ def channel_minutes(events: DataFrame) -> DataFrame:
     return minute_masks(events).repartition("mac").groupBy("mac", "channel").agg(device_minutes().alias("minutes"))
 
 
-def each_minute(masks: DataFrame, minute_ms: int = MINUTE_MS) -> DataFrame:
+def each_minute(masks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """One row per set bit of `minutes`, with its position as `minute` and its time as `window_start`."""
-    start = F.unix_millis("period_start") + F.col("minute").cast("bigint") * minute_ms
+    start = F.unix_millis("period_start") + F.col("minute").cast("bigint") * window_ms
     return (
         masks.withColumn("minute", each_of(MINUTES_PER_HOUR))
         .where(F.bit_get("minutes", "minute") == 1)
@@ -83,6 +93,6 @@ def each_minute(masks: DataFrame, minute_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
-def count_by_minute(masks: DataFrame, *keys: str, minute_ms: int = MINUTE_MS) -> DataFrame:
+def count_by_minute(masks: DataFrame, *keys: str, window_ms: int = MINUTE_MS) -> DataFrame:
     """Per `keys` and `window_start`, the number of masks that have the minute, as `audience`."""
-    return each_minute(masks, minute_ms).groupBy(*keys, "window_start").agg(F.count("*").alias("audience"))
+    return each_minute(masks, window_ms).groupBy(*keys, "window_start").agg(F.count("*").alias("audience"))

@@ -3,7 +3,7 @@
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
-from viewtally.audience import counts, late
+from viewtally.audience import backfill, counts
 from viewtally.audience.sketches import ReachSummaries
 from viewtally.clients import enrich, purge, table
 from viewtally.functions.time import MINUTE_MS
@@ -65,8 +65,8 @@ def count_audience_continuously(job: JobContext) -> StreamingQuery:
 
 def backfill_audience(job: JobContext) -> None:
     """events -> table corrected_audience"""
-    corrected = late.audience_table(job.spark, job.config.table("corrected_audience"))
-    late.backfill(corrected, late.recount(job.read("events"), _windowing(job)))
+    corrected = backfill.audience_table(job.spark, job.config.table("corrected_audience"))
+    backfill.merge_corrections(corrected, backfill.recount(job.read("events"), _windowing(job)))
 
 
 def slide_audience(job: JobContext) -> StreamingQuery:

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.grouping import hash_first
-from viewtally.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_time, millis_between, period_index, utc_day
+from viewtally.functions.time import MINUTE_MS, SECOND_MS, millis_between, period_index, utc_day
 from viewtally.operators.decoding import decode_json, json_fault
 from viewtally.operators.dedup import records
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.viewing import device_minutes, minute_bit, minute_masks
+from viewtally.operators.viewing import device_minutes, masks_of, minute_masks
 from viewtally.quality.payloads import string_member
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -61,27 +61,22 @@ def viewing_signals(events: DataFrame) -> DataFrame:
     """
     slot = F.pmod(period_index("event_ts", MINUTE_MS // SLOTS_PER_MINUTE), F.lit(SLOTS_PER_MINUTE))
     rows = events.where(F.col("mac").isNotNull()).withColumns(
-        {"bit": minute_bit("event_ts"), "slot": slot, "delay": millis_between("event_ts", "arrived_at")}
+        {"channel": F.col("group_id"), "slot": slot, "delay": millis_between("event_ts", "arrived_at")}
     )
     slots = {f"slot_{i}": F.col("slot") == i for i in range(SLOTS_PER_MINUTE)}
-    masks = {
-        "minutes": F.lit(True),
-        "delayed": F.col("delay") > MINUTE_MS,
-        "from_future": F.col("delay") < -5 * SECOND_MS,
-        **slots,
-    }
+    mistimed = {"delayed": F.col("delay") > MINUTE_MS, "from_future": F.col("delay") < -5 * SECOND_MS}
+    on_any_channel = [F.bit_or(name).alias(name) for name in ("minutes", *mistimed, *slots)]
     devices = (
-        rows.groupBy("mac", floor_time("event_ts", HOUR_MS).alias("hour"), "group_id")
-        .agg(*[F.bit_or(F.when(holds, F.col("bit")).otherwise(0)).alias(name) for name, holds in masks.items()])
+        masks_of(rows, **mistimed, **slots)
         .repartition("mac")
-        .groupBy("mac", "hour")
-        .agg(device_minutes().alias("channel_minutes"), *[F.bit_or(name).alias(name) for name in masks])
+        .groupBy("mac", "period_start")
+        .agg(device_minutes().alias("channel_minutes"), *on_any_channel)
         .groupBy("mac")
         .agg(
-            F.count_distinct(utc_day("hour")).alias("days"),
+            F.count_distinct(utc_day("period_start")).alias("days"),
             F.sum("channel_minutes").alias("channel_minutes"),
             F.sum(sum(map(F.bit_count, slots))).alias("slots"),
-            *[F.sum(F.bit_count(name)).alias(name) for name in ("minutes", "delayed", "from_future")],
+            *[F.sum(F.bit_count(name)).alias(name) for name in ("minutes", *mistimed)],
         )
     )
     return _signals(

@@ -4,15 +4,20 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    def __init__(self, spark: SparkSession, path: str):
+    """A path, which need not exist yet. One that is made by `child` shares its parent's client."""
+
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        if parent:
+            self._system = parent._system
+        else:
+            self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._created = False
 
     def child(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -20,9 +25,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """The number and total size of the files in and below the folder."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.audience.late import audience_table
+from viewtally.audience.backfill import audience_table
 from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import HOUR_MS, MINUTE_MS, period_index, period_start, shift, utc_day
 from viewtally.operators.viewing import count_by_minute, masks_of, merge_masks, on_a_channel

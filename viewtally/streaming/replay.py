@@ -48,11 +48,12 @@ def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJ
 
     The files are read where they lie, unless there are too few of them to make the batches.
     """
-    if len(log.read(spark).inputFiles()) < min_batches:
+    files, size = Folder(spark, log.location).files_and_bytes()
+    if files <= min_batches:
         replay(log.read(spark), start_job, min_batches)
         return
-    size = min(Folder(spark, log.location).size() // min_batches, PORTION_BYTES_PER_PARTITION * parallelism(spark))
-    portions = replace(log, options={**log.options, "maxBytesPerTrigger": str(max(1, size))})
+    portion = min(size // min_batches + 1, PORTION_BYTES_PER_PARTITION * parallelism(spark))
+    portions = replace(log, options={**log.options, "maxBytesPerTrigger": str(portion)})
     start_job(portions.read_stream(spark), new_run(spark, "replay")).awaitTermination()
 
 
