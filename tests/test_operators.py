@@ -17,6 +17,7 @@ from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from viewtally.operators.ordered import Order, in_order
 from viewtally.operators.overlap import intersections
 from viewtally.operators.pagerank import pagerank
+from viewtally.operators.ranking import best_new_items
 from viewtally.operators.skew import hot_keys
 
 EDGES = "source string, target string, weight bigint"
@@ -170,6 +171,30 @@ def test_intersections_in_one_tile_or_many(spark, sets_per_tile):
     assert same(rows(result), [pair for pair in shared if pair[2]])
 
 
+@pytest.mark.parametrize("scores_per_block", [10_000, 20])
+def test_the_best_new_items_in_one_block_or_many(spark, scores_per_block):
+    rng, items = random.Random(7), ["", "a", "a\0", "b", "c", "d", "～", "\U0001f4fa"]
+    affinity = {(None, item): rng.randrange(3) for item in items}
+    affinity |= {pair: rng.randrange(4) for pair in itertools.permutations(items[1:], 2) if rng.random() < 0.5}
+    users = {str(user): {item: rng.randint(1, 2) for item in rng.sample(items, 1 + user % 8)} for user in range(40)}
+    expected = []
+    for user, own in users.items():
+        weights = {None: 1, **own}
+        scores = {item: sum(weights[seen] * affinity.get((seen, item), 0) for seen in weights) for item in items}
+        ranked = sorted((-score, item) for item, score in scores.items() if item not in own)
+        expected += [(user, place, item) for place, (_, item) in enumerate(ranked[:3], 1)]
+
+    interests = [(user, item, weight) for user, own in users.items() for item, weight in own.items()]
+    affinities = [(*pair, score) for pair, score in affinity.items()]
+    result = best_new_items(
+        spark.createDataFrame(interests, "user string, item string, weight int"),
+        spark.createDataFrame(affinities, "item string, candidate string, score int"),
+        places=3,
+        scores_per_block=scores_per_block,
+    )
+    assert same(rows(result), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     names = [f"n{i:03d}" for i in range(300)]
     random.Random(4).shuffle(names)

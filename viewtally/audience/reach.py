@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.time import HOUR_MS, period_index, period_start
 from viewtally.operators.overlap import intersections
 from viewtally.operators.viewing import viewing, viewing_days
-from viewtally.session import checkpoint
+from viewtally.session import checkpoint, parallelism
 from viewtally.sources import logs
 
 
@@ -71,7 +71,7 @@ def plan_reach(events: DataFrame, steps: int = 10) -> DataFrame:
     """
     spark = events.sparkSession
     visits = viewing(events).select("mac", "channel", period_index("event_ts", HOUR_MS).alias("hour")).distinct()
-    visits = visits.repartition("mac").persist()
+    visits = visits.repartition(parallelism(spark), "mac").persist()
     picks, picked, total = [], F.lit(False), 0
     try:
         for step in range(1, steps + 1):

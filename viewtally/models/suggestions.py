@@ -1,16 +1,14 @@
 """Which channels to offer a box: the next one it may switch to, and new ones it may like."""
 
-import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.behaviour.switches import switches
-from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import midnight
-from viewtally.operators.lookup import Lookup
 from viewtally.operators.overlap import intersections
+from viewtally.operators.ranking import best_new_items
 from viewtally.operators.viewing import before, channel_minutes, viewing
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -18,93 +16,76 @@ from viewtally.sources import logs
 NEXT_CHANNEL_DAY = date(2025, 3, 9)
 RECOMMENDATION_DAY = date(2025, 3, 8)
 
-# The next-channel model: so many habits per device and per channel, and the device's part in the blend.
-HABITS = 8
+# The next-channel model: the part that a device's own habits have in the blend.
 OWN_HABIT_WEIGHT = 0.6
 # Shares are taken of this many extra switches, so that a few switches do not pass for a habit.
 HABIT_SMOOTHING = 15
 
-# The recommendation model: so many neighbours per channel, and the evidence that popularity starts with.
-NEIGHBOURS = 48
-NEIGHBOUR_SMOOTHING = 5
+# The recommendation model: the same for viewers in common, and the weight of plain popularity.
+AFFINITY_SMOOTHING = 5
 POPULARITY_WEIGHT = 2
 
 
-def _best(rows: DataFrame, key: str, item: str, places: int) -> DataFrame:
-    """Per `key`, the items with the highest `score`, numbered as `place`; ties go to the first item."""
-    place = F.row_number().over(Window.partitionBy(*hash_first(key)).orderBy(F.desc("score"), item))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
-
-
-def _smoothed_share(amount: Column, key: str, smoothing: float) -> Column:
-    return amount / (F.sum(amount).over(Window.partitionBy(key)) + smoothing)
-
-
 def next_channels(events: DataFrame, places: int = 3) -> DataFrame:
     """For each device and each channel it has shown, the channels it is most likely to switch to.
 
-    The score blends where this device usually goes with where everybody goes from this channel.
-    The most widely shown channels fill any places left.
+    The score blends where this device usually goes with where everybody goes from this channel. A
+    target that is neither the device's own nor among the channel's `places` commonest cannot win, so
+    only those are scored. The most widely shown channels fill any places left.
     """
     moves = checkpoint(switches(events).groupBy("mac", "from_channel", "to_channel").count())
     shown = checkpoint(viewing(events).select("mac", F.col("channel").alias("from_channel")).distinct())
     popular = shown.groupBy("from_channel").count().orderBy(F.desc("count"), "from_channel").take(places + 1)
     fillers = F.lit([row.from_channel for row in popular]).cast("array<string>")
 
-    own, common = (F.coalesce(name, F.create_map().cast("map<string, double>")) for name in ("own", "common"))
-    negated_scores = F.map_zip_with(own, common, lambda _, one, other: -F.zeroifnull(one) - F.zeroifnull(other))
-    ranked = F.sort_array(F.arrays_zip(F.map_values("blend").alias("negated"), F.map_keys("blend").alias("channel")))
-    choices = F.slice(F.array_remove(F.array_union(ranked["channel"], fillers), F.col("from_channel")), 1, places)
+    def placed(target: Column) -> Column:
+        own_share, common_share = (F.zeroifnull(F.col(habits)[target]) for habits in ("own", "common"))
+        score = OWN_HABIT_WEIGHT * own_share + (1 - OWN_HABIT_WEIGHT) * common_share
+        return F.struct((-score).alias("negated"), target.alias("channel"))
+
+    own, common = (F.coalesce(F.map_keys(habits), F.array()) for habits in ("own", "common"))
+    ranked = F.sort_array(F.transform(F.array_union(own, F.slice(common, 1, places)), placed))["channel"]
+    choices = F.slice(F.array_remove(F.array_union(ranked, fillers), F.col("from_channel")), 1, places)
     return (
-        shown.join(_habits(moves, "mac", OWN_HABIT_WEIGHT, "own"), "mac", "left")
-        .join(_habits(moves, "from_channel", 1 - OWN_HABIT_WEIGHT, "common"), "from_channel", "left")
-        .withColumn("blend", negated_scores)
+        shown.join(_habits(moves, "mac", "own"), "mac", "left")
+        .join(_habits(moves, "from_channel", "common"), "from_channel", "left")
         .select("mac", "from_channel", F.posexplode(choices).alias("place", "to_channel"))
         .withColumn("place", F.col("place") + 1)
     )
 
 
-def _habits(moves: DataFrame, key: str, weight: float, name: str) -> DataFrame:
-    """Per `key`, a map from its commonest targets to their weighted share of its switches."""
-    counts = moves.groupBy(key, "to_channel").agg(F.sum("count").alias("count"))
-    scored = counts.withColumn("score", weight * _smoothed_share(F.col("count"), key, HABIT_SMOOTHING))
-    targets = F.map_from_entries(F.collect_list(F.struct("to_channel", "score")))
-    return _best(scored, key, "to_channel", HABITS).groupBy(key).agg(targets.alias(name))
-
-
 def recommendations(events: DataFrame, places: int = 5) -> DataFrame:
     """For each device, channels it has not shown: those that the viewers of its own channels also watch.
 
-    A device that has shown little is steered more by plain popularity.
+    A device that shows many channels says little about any two of them, and counts for less. One
+    that has shown little is steered more by plain popularity.
     """
-    shown = checkpoint(channel_minutes(events).withColumn("n_shown", F.count("*").over(Window.partitionBy("mac"))))
-    related = _neighbours(shown).join(shown).select("mac", "candidate", F.sqrt("minutes") * F.col("score"))
-    # Minus infinity outweighs any evidence for a channel that the device already knows.
-    known = shown.select("mac", "channel", F.lit(-math.inf).alias("score"))
-    evidence = known.union(related).union(_popular(shown, places))
-    scores = evidence.groupBy("mac", "channel").agg(F.sum("score").alias("score")).where(F.col("score") >= 0)
-    return _best(scores, "mac", "channel", places).select("mac", "place", "channel")
-
-
-def _neighbours(shown: DataFrame) -> Lookup:
-    """Per channel, the `candidate` channels that share most viewers with it; a device with many counts for less."""
-    pairs = intersections(shown.select("channel", "mac", 1 / F.col("n_shown")).toDF("set", "member", "weight"))
-    both_ways = F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("channel", "candidate")
-    score = _smoothed_share(F.col("shared"), "channel", NEIGHBOUR_SMOOTHING)
-    nearest = _best(pairs.select(both_ways, "shared").withColumn("score", score), "channel", "candidate", NEIGHBOURS)
-    return Lookup(nearest.select("channel", "candidate", "score"), ["channel"])
-
-
-def _popular(shown: DataFrame, places: int) -> DataFrame:
-    """Per device, so many of the most widely shown channels that `places` of them are new to it, with a score."""
-    total, most_shown = shown.select(F.count("*"), F.zeroifnull(F.max("n_shown"))).first()
-    reach = shown.groupBy("channel").agg((POPULARITY_WEIGHT * F.count("*") / max(total, 1)).alias("score"))
-    leading = reach.orderBy(F.desc("score"), "channel").limit(most_shown + places)
-    chart = leading.agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "channel", "score"))).alias("chart"))
-    ranked = Lookup(chart.select(F.posexplode("chart").alias("rank", "entry")), ["rank"])
-    ranks = F.explode(F.sequence(F.lit(0), (F.col("n_shown") + places - 1).cast("int"))).alias("rank")
-    devices = shown.select("mac", "n_shown").distinct()
-    return ranked.join(devices.select("mac", ranks)).select("mac", "entry.channel", "entry.score")
+    n_shown = F.count("*").over(Window.partitionBy("mac"))
+    shown = checkpoint(channel_minutes(events).withColumn("vote", 1 / n_shown))
+
+    pairs = intersections(shown.select("channel", "mac", "vote").toDF("set", "member", "weight"))
+    both_ways = pairs.select(F.stack(F.lit(2), "set_a", "set_b", "set_b", "set_a").alias("item", "candidate"), "shared")
+    related = both_ways.select("item", "candidate", _share("shared", "item", AFFINITY_SMOOTHING).alias("score"))
+    popularity = POPULARITY_WEIGHT * F.col("count") / shown.select(F.count("*")).scalar()
+    popular = shown.groupBy("channel").count().select(F.lit(None), "channel", popularity)
+
+    interests = shown.select("mac", "channel", F.sqrt("minutes")).toDF("user", "item", "weight")
+    return best_new_items(interests, related.union(popular), places).toDF("mac", "place", "channel")
+
+
+def _habits(moves: DataFrame, key: str, name: str) -> DataFrame:
+    """Per `key`, a map from its targets to their share of its switches, commonest first. The line-up bounds it."""
+    counts = moves.groupBy(key, "to_channel").agg(F.sum("count").alias("count"))
+    targets = F.sort_array(F.collect_list(F.struct(-F.col("count"), "to_channel", "share")))
+    return (
+        counts.withColumn("share", _share("count", key, HABIT_SMOOTHING))
+        .groupBy(key)
+        .agg(F.map_from_arrays(targets["to_channel"], targets["share"]).alias(name))
+    )
+
+
+def _share(amount: str, key: str, smoothing: float) -> Column:
+    return F.col(amount) / (F.sum(amount).over(Window.partitionBy(key)) + smoothing)
 
 
 def run_next_channel(spark: SparkSession, data_dir: str, day: date = NEXT_CHANNEL_DAY) -> DataFrame:

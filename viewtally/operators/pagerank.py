@@ -2,8 +2,8 @@
 
 The walk follows an edge with the probability `damping` and otherwise jumps to any node; from a
 node without edges out it always jumps. Since all jumps are uniform, the limit is proportional to
-the sum of the series 1, Ax, A²x, ... in which dead ends simply lose their mass, so no step needs a
-global total.
+the solution of visits = 1 + (the visits that arrive along edges), in which dead ends simply lose
+their mass, so no step needs a global total.
 """
 
 import math
@@ -25,8 +25,10 @@ def pagerank(
     """From (`source`, `target`, `weight`): each `node` and its `score`, in all off by less than `tolerance`."""
     edges = checkpoint(edges)
     steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    iterate = _iterate_locally if edges.count() <= local_edge_limit else _iterate_on_cluster
-    visits = iterate(edges, damping, steps)
+    if edges.count() <= local_edge_limit:
+        visits = _iterate_locally(edges, damping, steps)
+    else:
+        visits = _iterate_on_cluster(edges, damping, steps, tolerance)
     return visits.select("node", (F.col("visits") / visits.select(F.sum("visits")).scalar()).alias("score"))
 
 
@@ -42,14 +44,20 @@ def _iterate_locally(edges: DataFrame, damping: float, steps: int) -> DataFrame:
     return edges.sparkSession.createDataFrame(pa.table({"node": ends.dictionary, "visits": visits.astype(float)}))
 
 
-def _iterate_on_cluster(edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _iterate_on_cluster(edges: DataFrame, damping: float, most_steps: int, tolerance: float) -> DataFrame:
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
         chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
         moves = scratch.store(edges.join(leaving, "source").select(F.col("source").alias("node"), "target", chance))
         nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-        visits = starts = scratch.store(nodes.withColumn("visits", F.lit(1.0)))
-        for _ in range(steps):
-            arriving = moves.join(visits, "node").select("target", F.col("chance") * F.col("visits"))
-            visits = scratch.store(starts.union(arriving).groupBy("node").agg(F.sum("visits").alias("visits")))
+        # Without dead ends this is already the right total, and only its spread has to settle.
+        visits = scratch.store(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
+        for _ in range(most_steps):
+            starting = visits.select("node", F.lit(1.0).alias("visits"), F.col("visits").alias("before"))
+            arriving = moves.join(visits, "node").select("target", F.col("chance") * F.col("visits"), F.lit(0.0))
+            sums = [F.sum(name).alias(name) for name in ("visits", "before")]
+            visits = scratch.store(starting.union(arriving).groupBy("node").agg(*sums))
+            change = visits.select(F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits")).first()[0]
+            if 2 * change * damping / (1 - damping) < tolerance:
+                break
         return checkpoint(visits)
