@@ -1,6 +1,8 @@
 """Builders for small logs, and comparisons with DuckDB."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -80,6 +82,12 @@ def same(actual: list[tuple], expected) -> bool:
     return Counter(actual) == Counter(map(tuple, expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The tables as views, and `viewing`: the events with both a channel and a device."""
     connection = duckdb.connect()

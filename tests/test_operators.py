@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, rows, same
+from tests.support import at, frame, physical_plan, rows, same
 from viewtally.operators import similarity
 from viewtally.operators.as_of import as_of
 from viewtally.operators.communities import communities
@@ -83,8 +83,7 @@ def test_ordinary_keys_are_ordered_in_one_shuffle(spark, sixteen_partitions):
             order.with_previous(part, "id"), "id"
         ).groupBy("key").agg(F.count("previous"), F.count("next"))
 
-    plan = in_order(skewed(spark), ["key"], ["id"], job)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 1
+    assert physical_plan(in_order(skewed(spark), ["key"], ["id"], job)).count(") Exchange") == 1
 
 
 @pytest.mark.parametrize("node_bits", [5, 1])

@@ -1,9 +1,11 @@
 """Every report against the SQL that specifies it, and the plans that they are allowed to have."""
 
+import re
+
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, physical_plan, write_tables
 from viewtally.catalogue import reports, specification
 from viewtally.sources import logs
 
@@ -43,10 +45,28 @@ def test_report_matches_its_sql(spark, data_dir, name):
     result = REPORTS[name](spark, data_dir)
     assert_matches_sql(result, specification(REPORTS[name]), data_dir)
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(result)
     assert not [node for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if node in plan]
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "shuffles"),
+    [
+        ("approx_audience", "event_ts group_id mac", 1),
+        ("audience_rollup", "event_ts group_id mac", 3),
+        ("audience_share", "event_ts group_id mac", 3),
+        ("minute_attribution", "log_partition log_offset event_ts group_id mac", 2),
+        ("viewing_sessions", "log_partition log_offset event_ts group_id mac", 1),
+    ],
+)
+def test_report_scans_once_and_only_what_it_needs(spark, odd_dir, name, columns, shuffles):
+    plan = physical_plan(REPORTS[name](spark, odd_dir))
+    [read_schema] = re.findall(r"ReadSchema: (.*)", plan)
+    assert re.findall(r"(\w+):", read_schema) == columns.split()
+    assert re.search(r"PushedFilters: .*IsNotNull\(mac\)", plan)
+    assert plan.count(") Exchange") == shuffles
+
+
 @pytest.mark.parametrize("name", ADAPTIVE)
 def test_report_is_the_same_with_hot_keys_and_no_broadcasts(spark, odd_dir, no_broadcasts, small_keys_are_hot, name):
     assert_matches_sql(REPORTS[name](spark, odd_dir), specification(REPORTS[name]), odd_dir)

@@ -14,7 +14,7 @@ from viewtally import schemas
 from viewtally.clients.table import client_table, keyed
 from viewtally.functions.time import MINUTE_MS
 from viewtally.operators.as_of import as_of
-from viewtally.operators.dedup import LOG_ORDER, records
+from viewtally.operators.dedup import LOG_ORDER
 from viewtally.operators.lookup import Lookup
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
@@ -102,10 +102,10 @@ def holder_at_event_time(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """For each event record, who held the box at its `event_ts`: 'matched', 'deleted' or 'unknown'."""
     record = F.struct("event_ts", *LOG_ORDER, F.col("client").isNull().alias("deleted"), "client.client_id")
     facts = keyed(client_log).select(F.col("record_key").alias("mac"), "event_ts", record.alias("record"))
-    sent = records(events.where(F.col("mac").isNotNull()), "event_ts", "mac")
+    sent = events.where(F.col("mac").isNotNull()).select(*schemas.RECORD_ID, "event_ts", "mac")
     status = F.when(F.col("record").isNull(), "unknown").when(F.col("record.deleted"), "deleted").otherwise("matched")
     matched = as_of(sent, facts, "mac", "event_ts", "record")
-    return matched.select(*sent.columns, status.alias("status"), "record.client_id")
+    return matched.select(*sent.columns, status.alias("status"), "record.client_id").distinct()
 
 
 def run_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +126,7 @@ def run_enriched_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_enrich_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow events and client records together, giving each event the client known when it arrived."""
-    events = logs.stream(spark, data_dir, logs.EVENTS)
-    client_log = logs.dataset(data_dir, logs.CLIENTS).read_stream(spark)
+    events, client_log = (logs.stream(spark, data_dir, table) for table in (logs.EVENTS, logs.CLIENTS))
     known_clients = new_output(spark, "known-clients", schemas.CLIENTS)
     output = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS)
     start_enrich_at_arrival(events, client_log, known_clients, output, new_run(spark, "enrich")).awaitTermination()

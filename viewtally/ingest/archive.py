@@ -30,7 +30,7 @@ def archive_events(archive: DayTable, events: DataFrame) -> None:
         return
     nearby = archive.read(days).where(F.col("arrived_at") >= first_arrival)
     stored = Lookup(nearby.select(*schemas.RECORD_ID), schemas.RECORD_ID)
-    new = stored.join(events.drop("record_key").distinct(), "left_anti")
+    new = stored.join(events.drop("record_key"), "left_anti").distinct()
     archive.append(rekey_by_channel(new).withColumn(DAY, utc_day("event_ts")))
 
 

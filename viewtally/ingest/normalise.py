@@ -85,7 +85,7 @@ def _require_none(rejected: DataFrame) -> None:
 def _normalise(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     typed = new_output(spark, f"{feed.name}-typed", feed.typed_schema)
     quarantine = new_output(spark, f"{feed.name}-quarantine", schemas.QUARANTINE)
-    raw = logs.stream(spark, data_dir, feed.name)
+    raw = logs.dataset(data_dir, feed.name).in_portions(spark).read_stream(spark)
     start_normalise(feed, raw, typed, quarantine, new_run(spark, feed.name)).awaitTermination()
     return typed.read(spark)
 

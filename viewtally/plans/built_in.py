@@ -42,13 +42,13 @@ def normalise_clients(job: JobContext) -> StreamingQuery:
 def enrich_events(job: JobContext) -> StreamingQuery:
     """events, clients -> enriched_events"""
     clients, output = job.dataset("clients"), job.dataset("enriched_events")
-    return enrich.start_enrich(job.portions("events"), clients, output, job.run, job.number("clientRefreshMs"))
+    return enrich.start_enrich(job.stream("events"), clients, output, job.run, job.number("clientRefreshMs"))
 
 
 def enrich_events_at_arrival(job: JobContext) -> StreamingQuery:
     """events, clients -> enriched_events, table known_clients"""
     known, output = FileDataset(job.config.table("known_clients"), schemas.CLIENTS), job.dataset("enriched_events")
-    return enrich.start_enrich_at_arrival(job.portions("events"), job.stream("clients"), known, output, job.run)
+    return enrich.start_enrich_at_arrival(job.stream("events"), job.stream("clients"), known, output, job.run)
 
 
 def count_audience(job: JobContext) -> None:
@@ -95,7 +95,7 @@ def keep_client_table(job: JobContext) -> StreamingQuery:
 
 def keep_live_audience(job: JobContext) -> StreamingQuery:
     """events -> table live_audience"""
-    return LiveAudience(job.spark, job.config.table("live_audience")).start(job.portions("events"), job.run)
+    return LiveAudience(job.spark, job.config.table("live_audience")).start(job.stream("events"), job.run)
 
 
 def keep_current_channels(job: JobContext) -> StreamingQuery:
@@ -106,7 +106,7 @@ def keep_current_channels(job: JobContext) -> StreamingQuery:
 def keep_activations(job: JobContext) -> StreamingQuery:
     """events, clients -> table activations"""
     activations = Activations(job.spark, job.config.table("activations"))
-    return activations.start(job.portions("events"), job.portions("clients"), job.run)
+    return activations.start(job.stream("events"), job.stream("clients"), job.run)
 
 
 def keep_reach_summaries(job: JobContext) -> StreamingQuery:

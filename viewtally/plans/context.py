@@ -27,7 +27,7 @@ class JobContext:
         return self.dataset(dataset_id).read(self.spark)
 
     def stream(self, dataset_id: str) -> DataFrame:
-        """A stream in which each batch has all that is new, as a job with a watermark needs."""
+        """A stream in which each batch has all that is new."""
         return self.dataset(dataset_id).read_stream(self.spark)
 
     def portions(self, dataset_id: str) -> DataFrame:

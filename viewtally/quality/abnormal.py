@@ -142,21 +142,17 @@ def abnormal_devices(events: DataFrame, raw_events: DataFrame, flag_score: float
     )
 
 
-def _flagged(scores: DataFrame) -> Lookup:
-    return Lookup(scores.where("flagged").select("mac", "flagged"), ["mac"])
-
-
 def without_flagged(events: DataFrame, scores: DataFrame) -> DataFrame:
     """The events of all other devices, to count audiences from."""
-    return _flagged(scores).join(events, "left_anti")
+    return Lookup(scores.where("flagged").select("mac"), ["mac"]).join(events, "left_anti")
 
 
 def trusted_audience(events: DataFrame, scores: DataFrame) -> DataFrame:
     """Per channel and day, reach and minutes watched with and without the flagged devices."""
     trusted, minutes = F.col("flagged").isNull(), F.col("minutes")
     devices = (
-        _flagged(scores)
-        .join(minute_masks(events), "left")
+        minute_masks(events)
+        .join(scores.where("flagged").select("mac", "flagged").hint("shuffle_hash"), "mac", "left")
         .groupBy("channel", utc_day("period_start").alias("event_day"), "mac", "flagged")
         .agg(device_minutes().alias("minutes"))
     )

@@ -30,7 +30,8 @@ class Dataset(ABC):
     def in_portions(self, spark: SparkSession) -> "Dataset":
         """The same dataset, whose stream works off a backlog in batches that suit the size of the cluster.
 
-        Portions do not follow event time, so this is for jobs without a watermark.
+        Portions do not follow event time, so they do not suit a job with a watermark. Nor do they
+        suit one that consults a large table in every batch, which is cheapest with few batches.
         """
 
     @abstractmethod

@@ -43,5 +43,4 @@ def clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table as a stream, in no particular order."""
-    return dataset(data_dir, table).in_portions(spark).read_stream(spark)
+    return dataset(data_dir, table).read_stream(spark)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.session import WRITE_DEFAULTS, Scratch, parallelism, unless_set
-from viewtally.sources.datasets import PORTION_BYTES_PER_PARTITION, FileDataset
+from viewtally.sources.datasets import FileDataset
 from viewtally.sources.files import Folder
 from viewtally.streaming.runner import Run, new_run
 
@@ -52,8 +52,7 @@ def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJ
     if files <= min_batches:
         replay(log.read(spark), start_job, min_batches)
         return
-    portion = min(size // min_batches + 1, PORTION_BYTES_PER_PARTITION * parallelism(spark))
-    portions = replace(log, options={**log.options, "maxBytesPerTrigger": str(portion)})
+    portions = replace(log, options={**log.options, "maxBytesPerTrigger": str(size // min_batches + 1)})
     start_job(portions.read_stream(spark), new_run(spark, "replay")).awaitTermination()
 
 
