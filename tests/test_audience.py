@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import EPOCH, MONDAY, at, event, frame, rows, same
 from viewtally import schemas
-from viewtally.audience import backfill, counts, late
+from viewtally.audience import backfill, counts, late, members
 from viewtally.operators.dedup import first_per_window, first_per_window_unless_null
 from viewtally.operators.lateness import Windowing
 from viewtally.sources import logs
@@ -140,6 +140,14 @@ def test_a_rerun_publishes_only_the_windows_closed_since(spark, tmp_path, schema
         assert output.read(spark).count() == published
 
 
+def test_the_members_of_a_hot_window_are_whole_and_in_order(spark, small_keys_are_hot):
+    crowd = ["", "a|b", "～", "\U0001f4fa", *map(str, range(500))]
+    trace = [(30, "final", mac) for mac in crowd * 2] + [(60 * minute, "news", "m") for minute in range(3)]
+    expected = [("final", at(0), len(crowd), "|".join(sorted(crowd)))]
+    expected += [("news", at(60 * minute), 1, "m") for minute in range(3)]
+    assert same(rows(members.window_members(log_of(spark, trace))), expected)
+
+
 def test_backfill_raises_and_inserts_counts_once(spark, tmp_path):
     log, table = log_of(spark, EVENING), backfill.audience_table(spark, str(tmp_path))
     table.replace(counts.final_audience(log))

@@ -16,6 +16,7 @@ SPECIFIED = [name for name, report in REPORTS.items() if specification(report)]
 ADAPTIVE = [
     "activation_join_stream",
     "audience_lookup",
+    "audience_members",
     "audience_structured",
     "channel_switches",
     "client_history",

@@ -23,7 +23,8 @@ DAY = 86_400
 
 @pytest.mark.parametrize("file_format", ["parquet", "json", "orc"])
 def test_a_label_is_appended_once(spark, tmp_path, file_format):
-    output, events = FileDataset(str(tmp_path), schemas.EVENTS, file_format), frame(spark, [event(1, 1.5, None, "m")])
+    output = FileDataset(str(tmp_path), schemas.EVENTS, file_format)
+    events = frame(spark, [event(1, 1.500_001, None, "m")])
     assert [output.append(events, label) for label in ("a", "a", "b")] == [True, False, True]
     assert rows(output.read(spark)) == rows(events) * 2
 

@@ -3,22 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.text import join_members, split_members
-from viewtally.functions.time import MINUTE_MS
+from viewtally.functions.text import MEMBER_SEPARATOR, join_members, split_members
+from viewtally.functions.time import MINUTE_MS, floor_time
+from viewtally.operators.skew import split_hot_keys
 from viewtally.operators.viewing import each_minute, masks_of, viewing, viewing_days
+from viewtally.session import parallelism
 from viewtally.sources import logs
 
+_WINDOW = ["window_start", "channel"]
+
 
 def window_members(events: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Per channel and window, its devices in one text.
 
-    A result row holds a whole set by definition. Repeats are removed first, across all tasks, so
-    that no task gathers more than it has to write.
+    A result row holds a whole set by definition. For a hot window, many tasks each sort and join
+    one range of addresses, and the last step only puts their texts end to end.
     """
-    viewers = each_minute(masks_of(viewing(events), window_ms=window_ms), window_ms)
-    sets = viewers.groupBy("window_start", "channel").agg(F.collect_list("mac").alias("macs"))
-    size = F.size("macs").cast("bigint").alias("n_members")
-    return sets.select("channel", "window_start", size, join_members(F.col("macs")).alias("members"))
+
+    def usual(rows: DataFrame) -> DataFrame:
+        return _as_texts(each_minute(masks_of(rows, window_ms=window_ms), window_ms), _WINDOW)
+
+    def hot(rows: DataFrame) -> DataFrame:
+        viewers = rows.select(*_WINDOW, "mac").distinct()
+        ranges = viewers.repartitionByRange(parallelism(rows.sparkSession), *viewers.columns)
+        pieces = _as_texts(ranges.withColumn("range", F.spark_partition_id()), [*_WINDOW, "range"])
+        in_order = F.sort_array(F.collect_list(F.struct("range", "members")))["members"]
+        return pieces.groupBy(_WINDOW).agg(
+            F.sum("n_members").alias("n_members"), F.array_join(in_order, MEMBER_SEPARATOR).alias("members")
+        )
+
+    windowed = viewing(events).withColumn("window_start", floor_time("event_ts", window_ms))
+    return split_hot_keys(windowed, _WINDOW, usual, hot).select("channel", "window_start", "n_members", "members")
+
+
+def _as_texts(viewers: DataFrame, keys: list[str]) -> DataFrame:
+    members = join_members(F.collect_list("mac"))
+    return viewers.groupBy(keys).agg(F.count("*").alias("n_members"), members.alias("members"))
 
 
 def expand_sets(device_sets: DataFrame) -> DataFrame:

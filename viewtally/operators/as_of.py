@@ -32,13 +32,12 @@ def as_of(log: DataFrame, facts: DataFrame, key: str, time: str, value: str, nod
         )
 
     moments = facts.groupBy(key, moment.alias("_from")).agg(F.max(value).alias(value))
-    spans = Lookup(in_order(moments, [key], ["_from"], as_spans), node)
+    spans = Lookup(in_order(moments, [key], ["_from"], as_spans), node, last_node=F.zeroifnull(F.max("_node")))
     within = (moment >= F.col("_from")) & (moment < F.col("_until"))
 
     # A row that a coarse lookup does not match belongs to node 0, so those tables hold the long histories only.
     placed = log.withColumn("_node", F.lit(0).cast("bigint"))
-    last_node = spans.table.select(F.max("_node")).first()[0] or 0
-    for shift in reversed(range(0, last_node.bit_length(), node_bits)):
+    for shift in reversed(range(0, spans.figures["last_node"].bit_length(), node_bits)):
         children = (
             spans.table.groupBy(key, F.shiftright("_node", shift).alias("_child"))
             .agg(F.min("_from").alias("_from"), F.max("_until").alias("_until"))

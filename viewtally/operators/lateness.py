@@ -59,7 +59,7 @@ class Closings:
             .groupBy("log_partition", "_row")
             .agg(F.max("latest").alias("_latest"), *[_by_slot(name).alias(name) for name in self._columns])
         )
-        self._lookup = Lookup(rows, ["log_partition", "_row"])
+        self._lookup = Lookup(rows, ["log_partition", "_row"], log_end=F.unix_micros(F.max("_latest")))
 
     def attach(self, events: DataFrame) -> DataFrame:
         """Add `window_start`, and the columns behind `closed_at` and `is_late`."""
@@ -72,7 +72,7 @@ class Closings:
 
     def log_end(self) -> Column:
         """The largest `event_ts` of all partitions."""
-        return self._lookup.table.select(F.max("_latest")).scalar()
+        return F.timestamp_micros(F.lit(self._lookup.figures["log_end"]))
 
 
 def closed_at(grace_ms: int) -> Column:

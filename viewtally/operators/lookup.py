@@ -23,13 +23,17 @@ class Lookup:
 
     Within the broadcast limit, the log is not shuffled at all. Beyond it, the join is a shuffle in
     which the log's hot keys are spread over all partitions.
+
+    Any `figures` are aggregates to take of the table in the same pass as its size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **figures: Column):
         self.keys = list(keys)
         self.table = checkpoint(table)
+        size, *values = self.table.select(_total_bytes(table.schema), *figures.values()).first()
+        self.figures = dict(zip(figures, values, strict=True))
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.broadcasts = _size_in_bytes(self.table) <= limit
+        self.broadcasts = size <= limit
 
     def join(self, log: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """Join with `log` on the left ('inner', 'left', 'left_semi' or 'left_anti'), by key and any `condition`."""
@@ -51,9 +55,9 @@ class Lookup:
         return joined.select(*self.keys, *[name for name in joined.columns if name not in (*keys, *renamed.values())])
 
 
-def _size_in_bytes(table: DataFrame) -> int:
-    sizes = [size for field in table.schema for size in _field_sizes(F.col(field.name), field.dataType)]
-    return table.select(F.sum(reduce(add, sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint")))).first()[0] or 0
+def _total_bytes(schema: StructType) -> Column:
+    sizes = [size for field in schema for size in _field_sizes(F.col(field.name), field.dataType)]
+    return F.zeroifnull(F.sum(reduce(add, sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))))
 
 
 def _field_sizes(value: Column, data_type: DataType) -> Iterator[Column]:

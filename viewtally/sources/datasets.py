@@ -13,6 +13,8 @@ from viewtally.sources.files import Folder
 from viewtally.sources.tables import conform, staging
 
 PORTION_BYTES_PER_PARTITION = 128 * 1024 * 1024
+# Text formats would otherwise cut timestamps down to milliseconds.
+WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 class Dataset(ABC):
@@ -85,7 +87,7 @@ class FileDataset(Dataset):
         if target.exists():
             return False
         with staging(folder) as staged:
-            conform(rows, self.schema).write.format(self.format).options(**self.options).save(staged.path)
+            conform(rows, self.schema).write.save(staged.path, self.format, **{**WRITE_OPTIONS, **self.options})
             staged.move_to(target)
         return True
 
