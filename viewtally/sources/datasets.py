@@ -7,6 +7,7 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from viewtally.session import new_folder, parallelism
 from viewtally.sources.files import Folder
@@ -81,6 +82,11 @@ class FileDataset(Dataset):
         size = PORTION_BYTES_PER_PARTITION * parallelism(spark)
         return replace(self, options={"maxBytesPerTrigger": str(size), **self.options})
 
+    def without(self, *columns: str) -> "FileDataset":
+        """The same files, read without some of their columns."""
+        kept = [column for column in StructType.fromDDL(self.schema) if column.name not in columns]
+        return replace(self, schema=StructType(kept).toDDL())
+
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         folder = Folder(rows.sparkSession, self.location)
         target = folder.child(f"load-{label or uuid.uuid4().hex}")

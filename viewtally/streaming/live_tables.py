@@ -86,12 +86,12 @@ class CurrentChannels:
 def run_audience_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into the live table of minute audiences."""
     audience = LiveAudience(spark, new_folder(spark, "live-audience"))
-    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS), audience.start)
+    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS).without("record_key", *RECORD_ID), audience.start)
     return audience.counts.read()
 
 
 def run_current_channel_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into the live table of what each box shows."""
     channels = CurrentChannels(spark, new_folder(spark, "current-channels"))
-    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS), channels.start)
+    replay_in_any_order(spark, logs.dataset(data_dir, logs.EVENTS).without("record_key"), channels.start)
     return channels.read()
