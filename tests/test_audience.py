@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import EPOCH, MONDAY, at, event, frame, rows, same
 from viewtally import schemas
-from viewtally.audience import backfill, counts, late, members
+from viewtally.audience import backfill, counts, late, ledger, members
 from viewtally.operators.dedup import first_per_window, first_per_window_unless_null
 from viewtally.operators.lateness import Windowing
 from viewtally.sources import logs
@@ -63,6 +63,11 @@ def test_a_clock_that_runs_ahead_is_blamed_only_for_punctual_events(spark):
     assert rows(late.early_closures(frame(spark, log))) == [(0, 0, at(100), "fast clock", 90_000, 2, 2)]
 
 
+def test_the_ledger_accounts_for_every_row(spark):
+    [hour] = ledger.ledger(log_of(spark, EVENING)).drop("hour_start").collect()
+    assert hour.asDict() == {"n_rows": 14, "no_channel": 1, "late": 3, "still_open": 1, "repeats": 2, "counted": 7}
+
+
 def test_message_text(spark):
     start = (EPOCH - MONDAY).total_seconds()
     log = log_of(spark, [(start + 70, "channel1", "a"), (start + 200, "channel1", "a")])
