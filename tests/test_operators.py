@@ -18,7 +18,7 @@ from viewtally.operators.ordered import Order, in_order
 from viewtally.operators.overlap import intersections
 from viewtally.operators.pagerank import pagerank
 from viewtally.operators.ranking import best_new_items
-from viewtally.operators.skew import hot_keys
+from viewtally.operators.skew import hot_keys, totals_to_join
 
 EDGES = "source string, target string, weight bigint"
 
@@ -45,6 +45,20 @@ def test_a_key_is_hot_only_with_both_many_rows_and_a_large_share(spark):
     assert hot_keys(spark.range(4_000_000).withColumn("key", F.col("id") % 40), ["key"]) is None
 
 
+def test_a_hot_key_is_joined_to_its_totals_in_many_tasks(spark, no_broadcasts, configure):
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        }
+    )
+    log = skewed(spark)
+    joined = log.join(totals_to_join(log, ["key"], lowest=F.min("id")), "key").where("id >= lowest")
+    assert largest_share(joined) < 0.15
+
+
 def test_only_a_flood_of_copies_is_collapsed(spark, small_keys_are_hot):
     log = skewed(spark).select(F.lit(0).alias("log_partition"), F.col("key").alias("log_offset"))
     assert rows(collapse_floods(log).groupBy("copies").count()) == [(1, 39_992), (20_008, 1)]

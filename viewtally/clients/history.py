@@ -7,6 +7,7 @@ from viewtally.clients.table import keyed
 from viewtally.operators.components import connected_components
 from viewtally.operators.dedup import LOG_ORDER
 from viewtally.operators.ordered import Order, in_order
+from viewtally.operators.skew import totals_to_join
 from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
 from viewtally.sources.tables import SnapshotTable
@@ -52,13 +53,11 @@ def linked_devices(client_log: DataFrame) -> DataFrame:
     """
     box = F.col("record_key")
     links = client_log.select(box, "client.client_id").where((box != "") & (F.col("client_id") != "")).distinct()
-    clients = links.groupBy("client_id").agg(F.min(box).alias("anchor"))
-    anchored = checkpoint(links.join(clients, "client_id"))
-    anchors = F.count_if(F.col("anchor") == box).alias("clients")
-    boxes = anchored.groupBy(box).agg(F.min("anchor").alias("node"), anchors)
+    anchored = checkpoint(links.join(totals_to_join(links, ["client_id"], anchor=F.min(box)), "client_id"))
+    boxes = totals_to_join(anchored, ["record_key"], node=F.min("anchor"), clients=F.count_if(F.col("anchor") == box))
     components = connected_components(anchored.join(boxes, "record_key").select("anchor", "node"))
     placed = boxes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = placed.groupBy("component").agg(F.count("*").alias("n_devices"), F.sum("clients").alias("n_clients"))
+    sizes = totals_to_join(placed, ["component"], n_devices=F.count("*"), n_clients=F.sum("clients"))
     return placed.join(sizes, "component").select("record_key", "component", "n_devices", "n_clients")
 
 

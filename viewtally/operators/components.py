@@ -8,6 +8,7 @@ minimum and a join, so a node with very many neighbours is never gathered in one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.operators.skew import totals_to_join
 from viewtally.session import Scratch, checkpoint
 
 
@@ -23,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    return totals_to_join(links, ["node"], smallest=F.min("parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.grouping import each_of, hash_first
+from viewtally.operators.skew import totals_to_join
 from viewtally.session import checkpoint, parallelism
 
 # Sets with Jaccard similarity s share a band with probability 1 - (1 - s^5)^48:
@@ -21,6 +22,7 @@ HASHES_PER_BAND = 5
 # A signature is aggregated in sections, since Spark compiles only aggregates with few columns.
 BANDS_PER_SECTION = 6
 
+# A bucket with more sets than this is a crowd.
 CROWD = 128
 ROWS_PER_LANE = 256
 
@@ -47,7 +49,8 @@ def signatures(elements: DataFrame) -> DataFrame:
 def candidate_pairs(signed: DataFrame, elements: DataFrame, threshold: float, crowd: int = CROWD) -> DataFrame:
     """The owners `a` < `b`, with `size_a` and `size_b`, whose sets may reach the Jaccard `threshold`."""
     banded = signed.select(F.explode("bands").alias("bucket"), "owner", "size")
-    shared = checkpoint(banded.join(banded.groupBy("bucket").count().where(F.col("count") > 1), "bucket"))
+    buckets = totals_to_join(banded, ["bucket"], count=F.count("*"))
+    shared = checkpoint(banded.join(buckets.where(F.col("count") > 1), "bucket"))
     crowded = shared.where(F.col("count") > crowd).select("owner", "size").distinct()
     # `rest` is the most that a set can have in common with one that it first meets in this bucket.
     entries = shared.where(F.col("count") <= crowd).select("bucket", "owner", "size", F.col("size").alias("rest"))
@@ -68,7 +71,8 @@ def _rarest_elements(elements: DataFrame, threshold: float) -> DataFrame:
     """So many of each set's elements, rarest first, that two similar sets must have one of them in common."""
     rarest_first = Window.partitionBy(*hash_first("owner")).orderBy("count", "element")
     rest = (F.col("size") + 1 - F.row_number().over(rarest_first)).alias("rest")
-    ranked = elements.join(elements.groupBy("element").count(), "element").select("element", "owner", "size", rest)
+    frequencies = totals_to_join(elements, ["element"], count=F.count("*"))
+    ranked = elements.join(frequencies, "element").select("element", "owner", "size", rest)
     return ranked.where(F.col("rest") / F.col("size") >= threshold)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.grouping import hash_first
 from viewtally.session import parallelism
 
 # No key with fewer rows than this is hot, whatever its share.
@@ -43,3 +44,13 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step)
     if is_hot is None:
         return usual(rows)
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
+
+def totals_to_join(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Aggregates per key, to be joined to rows in which a key may be hot.
+
+    Spark splits a skewed join only if it shuffles both sides for it. A plain aggregate is already
+    partitioned by its keys and so prevents that; one that is grouped with a hash in front is not.
+    """
+    totals = rows.groupBy(*hash_first(*keys)).agg(*[value.alias(name) for name, value in aggregates.items()])
+    return totals.select(*keys, *aggregates)

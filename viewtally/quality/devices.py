@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.time import utc_day
 from viewtally.operators.similarity import candidate_pairs, fan_out, signatures
+from viewtally.operators.skew import totals_to_join
 from viewtally.operators.viewing import each_minute, minute_masks
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -39,7 +40,7 @@ def mirrored_devices(events: DataFrame, min_minutes: int = MIRROR_MIN_MINUTES) -
     element = F.xxhash64("channel", "window_start").alias("element")
     elements = each_minute(masks.repartition("mac")).select(F.col("mac").alias("owner"), element)
     traces = checkpoint(signatures(elements).where(F.col("size") >= min_minutes))
-    kinds = traces.groupBy("size", "fingerprint").agg(F.min("owner").alias("leader"), F.count("*").alias("copies"))
+    kinds = totals_to_join(traces, ["size", "fingerprint"], leader=F.min("owner"), copies=F.count("*"))
     members = checkpoint(traces.join(kinds, ["size", "fingerprint"]).drop("fingerprint"))
     leaders = members.where(F.col("owner") == F.col("leader"))
 
