@@ -14,6 +14,8 @@ from viewtally.sources import logs
 
 LAPSE_DAY = date(2025, 3, 8)
 HORIZON = timedelta(days=2)
+# The last digits of a fit depend on the order in which tasks finish; these do not.
+RISK_DIGITS = 6
 
 
 def lapse_risk(events: DataFrame, cut: datetime, horizon: timedelta = HORIZON) -> DataFrame:
@@ -38,7 +40,8 @@ def lapse_risk(events: DataFrame, cut: datetime, horizon: timedelta = HORIZON) -
         silence = millis_between("last_seen", instant(cut)) / (horizon / timedelta(milliseconds=1))
         return now.select("mac", "last_seen", (1 - F.exp(-silence)).alias("risk"))
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)
-    return model.transform(now).select("mac", "last_seen", vector_to_array("probability")[1].alias("risk"))
+    risk = F.round(vector_to_array("probability")[1], RISK_DIGITS)
+    return model.transform(now).select("mac", "last_seen", risk.alias("risk"))
 
 
 def _habits(hours: DataFrame, moment: datetime) -> DataFrame:
