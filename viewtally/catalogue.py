@@ -16,15 +16,18 @@ import viewtally
 
 Report = Callable[[SparkSession, str], DataFrame]
 
+REPORT_PACKAGES = ("audience", "behaviour", "clients", "ingest", "models", "plans", "quality", "streaming")
+
 _PREFIX = "run_"
 
 
 def reports() -> dict[str, Report]:
     found = {}
-    for info in pkgutil.walk_packages(viewtally.__path__, f"{viewtally.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            if name.startswith(_PREFIX):
-                found[name.removeprefix(_PREFIX)] = function
+    for package in (importlib.import_module(f"{viewtally.__name__}.{name}") for name in REPORT_PACKAGES):
+        for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
+                if name.startswith(_PREFIX):
+                    found[name.removeprefix(_PREFIX)] = function
     return dict(sorted(found.items()))
 
 

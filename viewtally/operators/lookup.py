@@ -51,7 +51,7 @@ class Lookup:
         matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
         if condition is not None:
             matches.append(condition)
-        joined = log.join(F.broadcast(table) if self.broadcasts else table.hint("shuffle_hash"), matches, how)
+        joined = log.join(F.broadcast(table) if self.broadcasts else table, matches, how)
         return joined.select(*self.keys, *[name for name in joined.columns if name not in (*keys, *renamed.values())])
 
 
@@ -69,5 +69,9 @@ def _field_sizes(value: Column, data_type: DataType) -> Iterator[Column]:
             yield from _field_sizes(value[field.name], field.dataType)
     elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
         yield F.zeroifnull(F.array_size(value)) * _FIELD_BYTES
-    elif data_type.typeName() in ("array", "map", "variant"):
+    elif isinstance(data_type, ArrayType):
+        nothing, element = F.lit(0).cast("bigint"), data_type.elementType
+        total = F.aggregate(value, nothing, lambda size, item: reduce(add, _field_sizes(item, element), size))
+        yield F.zeroifnull(total)
+    elif data_type.typeName() in ("map", "variant"):
         raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")

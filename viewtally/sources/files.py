@@ -40,6 +40,14 @@ class Folder:
         if not self.exists():
             self._created = self._system.mkdirs(self._path)
 
+    def write_file(self, content: bytes) -> None:
+        """Make this path a new file."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
