@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, physical_plan, rows, same
-from viewtally.operators import similarity
+from viewtally.operators import ranking, similarity
 from viewtally.operators.as_of import as_of
 from viewtally.operators.communities import communities
 from viewtally.operators.components import connected_components
@@ -184,8 +184,9 @@ def test_intersections_in_one_tile_or_many(spark, sets_per_tile):
     assert same(rows(result), [pair for pair in shared if pair[2]])
 
 
-@pytest.mark.parametrize("scores_per_block", [10_000, 20])
-def test_the_best_new_items_in_one_block_or_many(spark, scores_per_block):
+@pytest.mark.parametrize("rows_per_block", [10_000, 15])
+def test_the_best_new_items_in_one_block_or_many(spark, monkeypatch, rows_per_block):
+    monkeypatch.setattr(ranking, "SCORES_AT_ONCE", 50)
     rng, items = random.Random(7), ["", "a", "a\0", "b", "c", "d", "～", "\U0001f4fa"]
     affinity = {(None, item): rng.randrange(3) for item in items}
     affinity |= {pair: rng.randrange(4) for pair in itertools.permutations(items[1:], 2) if rng.random() < 0.5}
@@ -203,7 +204,7 @@ def test_the_best_new_items_in_one_block_or_many(spark, scores_per_block):
         spark.createDataFrame(interests, "user string, item string, weight int"),
         spark.createDataFrame(affinities, "item string, candidate string, score int"),
         places=3,
-        scores_per_block=scores_per_block,
+        rows_per_block=rows_per_block,
     )
     assert same(rows(result), expected)
 
@@ -217,24 +218,24 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert same(rows(connected_components(spark.createDataFrame(edges * 2, "a string, b string"))), expected)
 
 
-@pytest.mark.parametrize(("local_edge_limit", "damping", "tolerance"), [(100, 0.85, 1e-12), (0, 0.3, 1e-4)])
-def test_pagerank_is_the_limit_of_the_walk(spark, local_edge_limit, damping, tolerance):
+@pytest.mark.parametrize(("damping", "tolerance"), [(0.85, 1e-12), (0.3, 1e-4)])
+def test_pagerank_is_the_limit_of_the_walk(spark, damping, tolerance):
     weights = np.array([[0, 5, 1, 0], [2, 0, 0, 3], [0, 1, 0, 0], [0, 0, 0, 0]])
     leaving = weights.sum(axis=1, keepdims=True)
     walk = np.where(leaving > 0, damping * weights / np.maximum(leaving, 1) + (1 - damping) / 4, 1 / 4)
     edges = spark.createDataFrame([(str(i), str(j), int(weights[i, j])) for i, j in zip(*weights.nonzero())], EDGES)
-    scores = [score for _, score in rows(pagerank(edges, damping, tolerance, local_edge_limit))]
+    scores = [score for _, score in rows(pagerank(edges, damping, tolerance))]
     assert scores == pytest.approx(np.linalg.matrix_power(walk, 500)[0], abs=tolerance)
 
 
-@pytest.mark.parametrize("core_nodes", [100, 6])
-def test_communities_split_at_the_weak_tie(spark, core_nodes):
+def test_communities_split_at_the_weak_tie(spark):
     cliques = [(a, b, 10) for group in ("abc", "xyz") for a, b in itertools.combinations(group, 2)]
     edges = spark.createDataFrame([*cliques, ("c", "x", 1), ("d", "a", 2), ("w", "y", 2), ("w", "a", 1)], EDGES)
     expected = [(node, group[0]) for group in ("abcd", "wxyz") for node in group]
-    assert rows(communities(edges, core_nodes), "node", "community") == expected
+    assert rows(communities(edges), "node", "community") == expected
 
 
-def test_a_light_node_without_a_tie_to_a_heavy_one_stays_alone(spark):
-    edges = spark.createDataFrame([("a", "b", 900), ("x", "y", 1)], EDGES)
-    assert rows(communities(edges, core_nodes=2)) == [("a", 900, "a"), ("b", 900, "a"), ("x", 1, "x"), ("y", 1, "y")]
+def test_thousands_of_separate_pairs_are_as_many_communities(spark, no_broadcasts):
+    edges = spark.range(4_000).selectExpr("concat('a', id) AS source", "concat('b', id) AS target", "id + 1 AS weight")
+    expected = [(f"{side}{pair}", pair + 1, f"a{pair}") for pair in range(4_000) for side in "ab"]
+    assert same(rows(communities(edges)), expected)

@@ -9,6 +9,7 @@ from viewtally.behaviour.switches import switches
 from viewtally.functions.time import midnight
 from viewtally.operators.overlap import intersections
 from viewtally.operators.ranking import best_new_items
+from viewtally.operators.skew import totals_to_join
 from viewtally.operators.viewing import before, channel_minutes, viewing
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -70,18 +71,16 @@ def recommendations(events: DataFrame, places: int = 5) -> DataFrame:
     popular = shown.groupBy("channel").count().select(F.lit(None), "channel", popularity)
 
     interests = shown.select("mac", "channel", F.sqrt("minutes")).toDF("user", "item", "weight")
-    return best_new_items(interests, related.union(popular), places).toDF("mac", "place", "channel")
+    return best_new_items(interests, checkpoint(related.union(popular)), places).toDF("mac", "place", "channel")
 
 
 def _habits(moves: DataFrame, key: str, name: str) -> DataFrame:
     """Per `key`, a map from its targets to their share of its switches, commonest first. The line-up bounds it."""
     counts = moves.groupBy(key, "to_channel").agg(F.sum("count").alias("count"))
-    targets = F.sort_array(F.collect_list(F.struct(-F.col("count"), "to_channel", "share")))
-    return (
-        counts.withColumn("share", _share("count", key, HABIT_SMOOTHING))
-        .groupBy(key)
-        .agg(F.map_from_arrays(targets["to_channel"], targets["share"]).alias(name))
-    )
+    targets = F.sort_array(F.collect_list(F.struct(-F.col("count"), "to_channel", "count")))
+    totals = totals_to_join(counts, [key], targets=targets, total=F.sum("count") + HABIT_SMOOTHING)
+    shares = F.transform("targets.count", lambda count: count / F.col("total"))
+    return totals.select(key, F.map_from_arrays("targets.to_channel", shares).alias(name))
 
 
 def _share(amount: str, key: str, smoothing: float) -> Column:

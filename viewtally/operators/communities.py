@@ -1,94 +1,113 @@
 """Communities of a weighted graph, by modularity.
 
-Spark contracts the graph to a bounded number of units: each of the heaviest nodes is one, and the
-other nodes form one per heavy node that they are tied to most. Contraction keeps modularity exact,
-so after a search over the units no merge, and no move of a heavy node, can raise it. Any other node
-has less than a thousandth of all weight, and moving it gains less than 0.004.
+This is the method of Blondel et al. (2008) with synchronous steps. Nodes move to the neighbouring
+community that suits them best until none gains. Then whole communities do the same in the contracted
+graph, and the two phases alternate until neither a move nor a merge is left.
+
+Moves that are made together can undo each other. A step that fails to raise modularity is taken
+back and tried with half as many nodes, down to the single best move, which always succeeds.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from itertools import count
+from typing import NamedTuple
 
-from viewtally.session import checkpoint
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
-CORE_NODES = 1_000
+from viewtally.operators.skew import totals_to_join
+from viewtally.session import Scratch, checkpoint, parallelism, unless_set
 
 _MIN_GAIN = 1e-12
-# Stands in the contracted graph for the nodes without a tie to any heavy one. Each stays on its own.
-_NO_UNIT = -1
 
 
-def communities(edges: DataFrame, core_nodes: int = CORE_NODES) -> DataFrame:
+class _Split(NamedTuple):
+    """Each node's `community`, its best `target` and that move's `gain`; `quality` is modularity plus a constant."""
+
+    nodes: DataFrame
+    quality: float
+    best_gain: float
+    best_node: int
+
+
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node`, its `weight` and its `community`, which is named after its smallest node.
 
     `edges` has the columns `source`, `target` and `weight`. It is read as undirected, and must have no loops.
     """
-    ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("node", "neighbour")
-    ties = checkpoint(edges.select(ends, "weight").groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
-    nodes = checkpoint(_with_units(ties, core_nodes))
-    contracted = (
-        ties.join(nodes.select("node", "unit"), "node")
-        .join(nodes.select(F.col("node").alias("neighbour"), F.col("unit").alias("other")), "neighbour")
-        .groupBy("unit", "other")
-        .agg(F.sum("weight").alias("weight"))
+    spark = edges.sparkSession
+    ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("name", "other")
+    partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with Scratch(spark, "communities") as scratch, unless_set(spark, partitions):
+        named = scratch.store(edges.select(ends, "weight"))
+        nodes = named.groupBy("name").agg(F.sum("weight").alias("weight"))
+        nodes = scratch.store(nodes.withColumn("node", F.xxhash64("name")))
+        total = nodes.select(F.sum("weight")).first()[0]
+        placed = nodes.select("node", "weight", F.col("node").alias("community"))
+        if total:
+            ties = named.select(F.xxhash64("name").alias("node"), F.xxhash64("other").alias("neighbour"), "weight")
+            placed = _maximise(scratch.store(_summed(ties)), placed, total, scratch)
+        members = placed.select("node", "community").join(nodes, "node")
+        labelled = members.join(totals_to_join(members, ["community"], first=F.min("name")), "community")
+        return checkpoint(labelled.select("name", "weight", "first").toDF("node", "weight", "community"))
+
+
+def _maximise(ties: DataFrame, placed: DataFrame, total: int, scratch: Scratch) -> DataFrame:
+    for phase in count():
+        placed, _ = _move_nodes(ties, placed, total, scratch, phase)
+        between = _relabelled(_relabelled(ties, "node", placed), "neighbour", placed).where("node != neighbour")
+        units = placed.groupBy("community").agg(F.sum("weight").alias("weight")).withColumn("node", F.col("community"))
+        merged, any_merge = _move_nodes(scratch.store(_summed(between)), units, total, scratch, phase)
+        if not any_merge:
+            return placed
+        placed = scratch.store(_relabelled(placed, "community", merged))
+
+
+def _move_nodes(ties: DataFrame, placed: DataFrame, total: int, scratch: Scratch, phase: int) -> tuple[DataFrame, bool]:
+    """The nodes in communities that no single move improves, and whether any has moved."""
+    start = split = _evaluate(ties, placed, total, scratch)
+    share = 1.0
+    for step in count():
+        if split.best_gain <= _MIN_GAIN:
+            return split.nodes.select("node", "weight", "community"), split is not start
+        lot = F.xxhash64("node", F.lit(phase), F.lit(step))
+        drawn = (F.shiftrightunsigned(lot, 11) < share * 2**53) | (F.col("node") == split.best_node)
+        # A node without a target founds a community under a new label.
+        community = F.when(drawn & (F.col("gain") > _MIN_GAIN), F.coalesce("target", lot)).otherwise(F.col("community"))
+        tried = _evaluate(ties, split.nodes.select("node", "weight", community.alias("community")), total, scratch)
+        if tried.quality > split.quality + _MIN_GAIN / 2:
+            split, share = tried, min(1.0, 1.5 * share)
+        else:
+            share /= 2
+
+
+def _evaluate(ties: DataFrame, placed: DataFrame, total: int, scratch: Scratch) -> _Split:
+    """A community's pull on a node is their tie, less what a random graph with these weights would give."""
+    offers = _relabelled(ties, "neighbour", placed).union(placed.select("node", "community", F.lit(0)))
+    options = _summed(offers).toDF("node", "target", "tie")
+    sizes = totals_to_join(placed, ["community"], size=F.sum("weight")).withColumnRenamed("community", "target")
+    at_home, weight = F.col("target") == F.col("community"), F.col("weight")
+    pull = (F.col("tie") - weight / total * (F.col("size") - F.when(at_home, weight).otherwise(0))) / total
+    choices = (
+        options.join(sizes, "target")
+        .join(placed, "node")
+        .groupBy("node", "weight", "community")
+        .agg(
+            F.max(F.when(at_home, pull)).alias("stay"),
+            F.max(F.when(~at_home & (pull > 0), F.struct(pull.alias("pull"), "target"))).alias("best"),
+        )
+        .withColumn("gain", 2 * (F.zeroifnull("best.pull") - F.col("stay")))
     )
-    placed = nodes.join(edges.sparkSession.createDataFrame(_group_units(contracted.toArrow())), "unit", "left")
-    names = placed.groupBy("group").agg(F.min("node").alias("name"))
-    return placed.join(names, "group", "left").select("node", "weight", F.coalesce("name", "node").alias("community"))
-
-
-def _with_units(ties: DataFrame, core_nodes: int) -> DataFrame:
-    """Each `node` with its `weight` and the number of its `unit`, which is below twice `core_nodes`."""
-    nodes = ties.groupBy("node").agg(F.sum("weight").alias("weight"))
-    heaviest = nodes.orderBy(F.desc("weight"), "node").limit(core_nodes).toArrow()
-    core = ties.sparkSession.createDataFrame(heaviest.append_column("unit", [np.arange(len(heaviest))]))
-    if len(heaviest) < core_nodes:
-        return core
-
-    leaders = (
-        ties.join(core.select(F.col("node").alias("neighbour"), "unit"), "neighbour")
-        .groupBy("node")
-        .agg(F.min(F.struct(-F.col("weight"), "unit"))["unit"].alias("leader"))
-    )
-    unit = F.coalesce(F.col("leader") + core_nodes, F.lit(_NO_UNIT)).alias("unit")
-    followers = nodes.join(core, "node", "left_anti").join(leaders, "node", "left")
-    return core.union(followers.select("node", "weight", unit))
-
-
-def _group_units(contracted: pa.Table) -> pa.Table:
-    """The `group` of each `unit`."""
-    units, rows = np.unique(contracted["unit"].to_numpy(), return_inverse=True)
-    shares = np.zeros((len(units), len(units)))
-    shares[rows, np.searchsorted(units, contracted["other"].to_numpy())] = contracted["weight"].to_numpy()
-    shares /= shares.sum() or 1
-    affinity, real = shares - np.outer(shares.sum(axis=1), shares.sum(axis=0)), units != _NO_UNIT
-    return pa.table({"unit": units[real], "group": _maximise(affinity[np.ix_(real, real)])})
-
-
-def _maximise(affinity: np.ndarray) -> np.ndarray:
-    """Labels under which no move of one node, and no merge of two communities, adds affinity within communities."""
-    labels = np.arange(len(affinity))
-    while len(labels):
-        _, labels = np.unique(_move_nodes(affinity, labels), return_inverse=True)
-        members = np.eye(labels.max() + 1)[labels]
-        separate = np.arange(members.shape[1])
-        merged = _move_nodes(members.T @ affinity @ members, separate)
-        if np.array_equal(merged, separate):
-            break
-        labels = merged[labels]
-    return labels
-
-
-def _move_nodes(affinity: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    labels, moved = labels.copy(), True
-    while moved:
-        moved = False
-        for node, row in enumerate(affinity):
-            # Unused labels have no pull, which offers the node a community of its own.
-            pull = np.bincount(labels, row, len(labels))
-            pull[labels[node]] -= row[node]
-            if pull.max() > pull[labels[node]] + _MIN_GAIN:
-                labels[node], moved = pull.argmax(), True
-    return labels
+    figures = Observation()
+    observed = choices.observe(figures, F.sum("stay").alias("quality"), F.max(F.struct("gain", "node")).alias("best"))
+    stored = scratch.store(observed.select("node", "weight", "community", "best.target", "gain"))
+    return _Split(stored, figures.get["quality"], *figures.get["best"])
+
+
+def _relabelled(rows: DataFrame, column: str, placed: DataFrame) -> DataFrame:
+    """`rows`, with the nodes in `column` replaced by their communities."""
+    labels = placed.select(F.col("node").alias(column), F.col("community").alias("_label"))
+    return rows.join(labels, column).withColumn(column, F.col("_label")).select(rows.columns)
+
+
+def _summed(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))

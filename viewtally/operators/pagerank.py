@@ -4,60 +4,83 @@ The walk follows an edge with the probability `damping` and otherwise jumps to a
 node without edges out it always jumps. Since all jumps are uniform, the limit is proportional to
 the solution of visits = 1 + (the visits that arrive along edges), in which dead ends simply lose
 their mass, so no step needs a global total.
+
+The edges stay cached, partitioned and sorted by their source. A step then shuffles only one partial
+sum per node and task, and many steps make one job. Between jobs, reduced rank extrapolation skips ahead.
 """
 
 import math
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.session import Scratch, checkpoint
+from viewtally.session import Scratch, checkpoint, parallelism, unless_set
 
-# A graph that has been aggregated down to this many edges is not worth a Spark job per step.
-LOCAL_EDGE_LIMIT = 1_000_000
+STEPS_PER_TABLE = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, local_edge_limit: int = LOCAL_EDGE_LIMIT
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """From (`source`, `target`, `weight`): each `node` and its `score`, in all off by less than `tolerance`."""
-    edges = checkpoint(edges)
-    steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
-    if edges.count() <= local_edge_limit:
-        visits = _iterate_locally(edges, damping, steps)
-    else:
-        visits = _iterate_on_cluster(edges, damping, steps, tolerance)
-    return visits.select("node", (F.col("visits") / visits.select(F.sum("visits")).scalar()).alias("score"))
-
-
-def _iterate_locally(edges: DataFrame, damping: float, steps: int) -> DataFrame:
-    table = edges.toArrow()
-    ends = pa.concat_arrays([table["source"].combine_chunks(), table["target"].combine_chunks()]).dictionary_encode()
-    source, target = np.split(ends.indices.to_numpy(), 2)
-    weight, size = table["weight"].to_numpy().astype(float), len(ends.dictionary)
-    chance = damping * weight / np.bincount(source, weight, size)[source]
-    visits = np.ones(size)
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, chance * visits[source], size)
-    return edges.sparkSession.createDataFrame(pa.table({"node": ends.dictionary, "visits": visits.astype(float)}))
-
-
-def _iterate_on_cluster(edges: DataFrame, damping: float, most_steps: int, tolerance: float) -> DataFrame:
-    with Scratch(edges.sparkSession, "pagerank") as scratch:
-        leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-        chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-        moves = scratch.store(edges.join(leaving, "source").select(F.col("source").alias("node"), "target", chance))
-        nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-        # Without dead ends this is already the right total, and only its spread has to settle.
-        visits = scratch.store(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
-        for _ in range(most_steps):
-            starting = visits.select("node", F.lit(1.0).alias("visits"), F.col("visits").alias("before"))
-            arriving = moves.join(visits, "node").select("target", F.col("chance") * F.col("visits"), F.lit(0.0))
-            sums = [F.sum(name).alias(name) for name in ("visits", "before")]
-            visits = scratch.store(starting.union(arriving).groupBy("node").agg(*sums))
-            change = visits.select(F.sum(F.abs(F.col("visits") - F.col("before"))) / F.sum("visits")).first()[0]
-            if 2 * change * damping / (1 - damping) < tolerance:
-                break
-        return checkpoint(visits)
+    spark, partitions = edges.sparkSession, parallelism(edges.sparkSession)
+    # All steps have the same shape, so planning each one anew would only cost time.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    with Scratch(spark, "pagerank") as scratch:
+        stored = scratch.store(_moves(scratch.store(edges), damping))
+        with unless_set(spark, fixed_plan):
+            moves = stored.repartition(partitions, "node").sortWithinPartitions("node").persist()
+            try:
+                visits = _settle(moves, damping, tolerance, scratch)
+            finally:
+                moves.unpersist()
+        score = F.col("visits") / visits.select(F.sum("visits")).scalar()
+        return checkpoint(visits.select("node", score.alias("score")))
+
+
+def _moves(edges: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of each edge, and for every node a row that `stays`, so that no step loses a node."""
+    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    chance = damping * F.col("weight") / F.col("leaving")
+    along = edges.join(leaving, "source").select("source", "target", chance, F.lit(False))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return along.union(nodes.select("node", "node", F.lit(0.0), F.lit(True))).toDF("node", "target", "chance", "stays")
+
+
+def _settle(moves: DataFrame, damping: float, tolerance: float, scratch: Scratch) -> DataFrame:
+    """Step until the last change bounds the error. Extrapolation is given up if it does worse than plain steps must."""
+    plain_steps = math.ceil(math.log(tolerance * (1 - damping) / 2, damping))
+    # Without dead ends this is already the right total, and only its spread has to settle.
+    visits, start, promised = moves.where("stays"), F.lit(1 / (1 - damping)), math.inf
+    while plain_steps > 0:
+        visits = visits.select("node", start.alias("visits"))
+        for _ in range(STEPS_PER_TABLE):
+            visits = _step(moves, visits)
+        visits = scratch.store(visits)
+        changes = visits.columns[2:]
+        products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+        change, total, gram = visits.selectExpr(f"sum(abs({changes[-1]}))", "sum(visits)", f"array({products})").first()
+        if not change or 2 * change * damping / (1 - damping) < tolerance * total:
+            break
+        if change <= promised:
+            start, promised = _extrapolated(changes, np.array(gram)), change * damping**STEPS_PER_TABLE
+        else:
+            start, promised, plain_steps = F.col("visits"), 0, plain_steps - STEPS_PER_TABLE
+    return visits
+
+
+def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
+    """The next `visits`, and one more column of changes."""
+    before, *changes = (f"max(if(stays, {name}, NULL))" for name in visits.columns[1:])
+    now = "1 + sum(chance * visits)"
+    columns = [F.expr(change).alias(f"change_{step}") for step, change in enumerate([*changes, f"{now} - {before}"])]
+    arriving = moves.hint("merge").join(visits, "node").groupBy(F.col("target").alias("node"))
+    return arriving.agg(F.expr(now).alias("visits"), *columns)
+
+
+def _extrapolated(changes: list[str], gram: np.ndarray) -> Column:
+    """The mean of the last steps' visits with the weights under which their changes cancel best."""
+    gram = gram.reshape(len(changes), -1)
+    norms = np.sqrt(gram.diagonal())
+    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-13 * np.eye(len(changes)), 1 / norms) / norms
+    taken_back = zip((np.cumsum(weights) / weights.sum())[:-1].tolist(), changes[1:], strict=True)
+    return F.col("visits") - sum(share * F.col(change) for share, change in taken_back)

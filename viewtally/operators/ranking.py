@@ -1,7 +1,8 @@
 """Score every item for every user, and keep each user's best.
 
-A join would emit one row per user, item and related item. Instead, users are hashed into blocks of
-bounded size, and each block's scores are one matrix. Only the winners leave the task.
+A join would emit one row per user, item and related item. Instead, users are hashed into blocks and
+candidates into tiles, and each block meets each tile in one task that keeps only the winners. Blocks
+and tiles have equally many rows, so the copies of the affinities never outweigh the users' own rows.
 """
 
 import math
@@ -11,54 +12,72 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SCORES_PER_BLOCK = 2_000_000
+from viewtally.functions.grouping import each_of
+
+ROWS_PER_BLOCK = 1_000_000
+SCORES_AT_ONCE = 2_000_000
 
 
 def best_new_items(
-    interests: DataFrame, affinities: DataFrame, places: int, scores_per_block: int = SCORES_PER_BLOCK
+    interests: DataFrame, affinities: DataFrame, places: int, rows_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Per `user`, the best `item` values that are not among their interests yet, numbered as `place`.
 
     `interests` has one row per `user` and `item`, with a `weight`. `affinities` has one per `item` and
     `candidate`, with the `score` that each unit of weight lends the candidate. Its rows with a null
     item give everybody's starting scores, and must name every item. Ties go to the first item by name.
+    Both are read twice, so checkpoint them if they are costly.
     """
-    n_users, n_items = interests.select(F.approx_count_distinct("user"), F.approx_count_distinct("item")).first()
-    blocks = max(1, math.ceil(n_users * n_items / scores_per_block))
-    users = interests.select(F.pmod(F.xxhash64("user"), F.lit(blocks)).alias("block"), "user", "item", "weight")
-    needed = users.select(F.col("block").alias("for_block"), F.explode(F.array("item", F.lit(None))).alias("needed"))
-    related = needed.distinct().join(affinities, F.col("needed").eqNullSafe(F.col("item"))).drop("needed")
-    together = users.groupBy("block").cogroup(related.groupBy("for_block"))
-    return together.applyInArrow(_block_ranking(places), "user string, place int, item string")
+    blocks, tiles = (max(1, math.ceil(side.count() / rows_per_block)) for side in (interests, affinities))
+    block, tile = F.pmod(F.hash("user"), F.lit(blocks)), F.pmod(F.hash("candidate"), F.lit(tiles))
+    users = interests.select(block.alias("block"), each_of(tiles).alias("tile"), "user", "item", "weight")
+    related = affinities.select(each_of(blocks).alias("block"), tile.alias("tile"), "item", "candidate", "score")
+    together = users.groupBy("block", "tile").cogroup(related.groupBy("block", "tile"))
+    winners = together.applyInArrow(_block_ranking(places, SCORES_AT_ONCE), "user string, item string, score float")
+    place = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
+    return winners.select("user", place.alias("place"), "item").where(F.col("place") <= places)
 
 
-def _block_ranking(places: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+def _block_ranking(places: int, scores_at_once: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     # A local function travels to the executors by value, so they need not have this package installed.
     def rank(interests: pa.Table, affinities: pa.Table) -> pa.Table:
-        users, items = pc.unique(interests["user"]), pc.unique(affinities["candidate"]).sort()
+        users, sources = pc.unique(interests["user"]), pc.unique(interests["item"])
+        items = pc.unique(affinities["candidate"]).sort()
+        found = [pa.table({"user": users[:0], "item": items[:0], "score": np.zeros(0, np.float32)})]
+        if not len(items):
+            return found[0]
 
         def numbered(names: pa.ChunkedArray, known: pa.Array) -> np.ndarray:
             return pc.index_in(names, known).fill_null(-1).to_numpy()
 
-        user, own = numbered(interests["user"], users), numbered(interests["item"], items)
-        source, candidate = numbered(affinities["item"], items), numbered(affinities["candidate"], items)
-        weight, score = interests["weight"].to_numpy(), affinities["score"].to_numpy()
-        fans_of, related_to = (pd.Series(keys).groupby(keys).indices for keys in (own, source))
-
-        scores, start = np.zeros((len(users), len(items))), related_to.pop(-1)
-        scores[:, candidate[start]] = score[start]
-        for item, related in related_to.items():
-            fans = fans_of[item]
-            scores[np.ix_(user[fans], candidate[related])] += np.outer(weight[fans], score[related])
-        scores[user, own] = -np.inf
-
-        # In single precision, the order in which a score was added up cannot break a tie.
-        best = np.argsort(-scores.astype(np.float32), axis=1, kind="stable")[:, :places]
-        row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
-        ranks = (place + 1).astype(np.int32)
-        return pa.table({"user": users.take(row), "place": ranks, "item": items.take(best[row, place])})
+        def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+            return pd.Series(values).groupby(values).indices
+
+        user, weight = numbered(interests["user"], users), interests["weight"].to_numpy()
+        source, own = numbered(interests["item"], sources), numbered(interests["item"], items)
+        candidate, score = numbered(affinities["candidate"], items), affinities["score"].to_numpy()
+        related_to = rows_by_value(numbered(affinities["item"], sources))
+        start = affinities["item"].is_null().to_numpy()
+
+        step = max(1, scores_at_once // len(items))
+        for part, rows in rows_by_value(user // step).items():
+            scores = np.zeros((min(step, len(users) - part * step), len(items)))
+            scores[:, candidate[start]] = score[start]
+            for item, positions in rows_by_value(source[rows]).items():
+                fans, related = rows[positions], related_to.get(item, rows[:0])
+                scores[np.ix_(user[fans] % step, candidate[related])] += np.outer(weight[fans], score[related])
+            known = rows[own[rows] >= 0]
+            scores[user[known] % step, own[known]] = -np.inf
+
+            # In single precision, the order in which a score was added up cannot break a tie.
+            scores = scores.astype(np.float32)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :places]
+            row, place = np.nonzero(np.take_along_axis(scores, best, axis=1) > -np.inf)
+            winners = {"user": users.take(part * step + row), "item": items.take(best[row, place])}
+            found.append(pa.table({**winners, "score": scores[row, best[row, place]]}))
+        return pa.concat_tables(found)
 
     return rank
