@@ -16,8 +16,8 @@ from viewtally.operators.viewing import (
     each_minute,
     merge_masks,
     minute_masks,
-    viewing,
 )
+from viewtally.session import checkpoint
 from viewtally.sources import logs
 
 
@@ -134,11 +134,12 @@ def drop_alerts(events: DataFrame, baseline_minutes: int = 5, min_baseline: int
 
     Each minute hands its audience on to those that follow it, so a minute without any events is judged too.
     """
-    log_end = viewing(events).select(F.max("event_ts")).scalar()
+    masks = checkpoint(minute_masks(events))
+    log_end = masks.select(F.max("last_seen")).scalar()
     ahead = F.col("ahead")
     judged = F.timestamp_millis(F.unix_millis("window_start") + ahead * MINUTE_MS).alias("window_start")
     minutes = (
-        count_by_minute(minute_masks(events), "channel")
+        count_by_minute(masks, "channel")
         .repartition("channel")
         .withColumn("ahead", each_of(baseline_minutes + 1))
         .groupBy("channel", judged)

@@ -71,13 +71,13 @@ def plan_reach(events: DataFrame, steps: int = 10) -> DataFrame:
     """
     spark = events.sparkSession
     visits = viewing(events).select("mac", "channel", period_index("event_ts", HOUR_MS).alias("hour")).distinct()
-    visits = visits.repartition(parallelism(spark), "mac").persist()
+    visits = visits.repartition(parallelism(spark), "mac").sortWithinPartitions("mac").persist()
     picks, picked, total = [], F.lit(False), 0
     try:
         for step in range(1, steps + 1):
             reached = visits.where(picked).select("mac").distinct().withColumn("reached", F.lit(True))
             best = (
-                visits.join(reached.hint("shuffle_hash"), "mac", "left")
+                visits.join(reached, "mac", "left")
                 .groupBy("channel", "hour")
                 .agg(F.count("*").alias("slot_reach"), F.count_if(F.col("reached").isNull()).alias("new_devices"))
                 .orderBy(F.desc("new_devices"), "hour", "channel")

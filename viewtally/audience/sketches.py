@@ -75,7 +75,7 @@ def estimated_segment_reach(events: DataFrame, device_sets: DataFrame) -> DataFr
     in_both = F.theta_sketch_estimate(F.theta_intersection("watching", "targeted"))
     return (
         channels.withColumn("lane", F.pmod(F.hash("channel"), F.lit(lanes)))
-        .join(segments.withColumn("lane", each_of(lanes)).hint("shuffle_hash"), "lane")
+        .join(segments.withColumn("lane", each_of(lanes)), "lane")
         .select("segment", "channel", in_both.alias("reach_estimate"))
     )
 

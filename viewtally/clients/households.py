@@ -19,7 +19,7 @@ def household_audience(events: DataFrame, client_log: DataFrame) -> DataFrame:
     # One mask per device, and one without an address for all the devices of a client together.
     masks = (
         minute_masks(events)
-        .join(box_holders(client_log).hint("shuffle_hash"), "mac", "left")
+        .join(box_holders(client_log), "mac", "left")
         .groupingSets([[*household, "mac"], household], *household, "mac")
         .agg(F.bit_or("minutes").alias("minutes"))
     )
@@ -37,7 +37,7 @@ def household_audience(events: DataFrame, client_log: DataFrame) -> DataFrame:
 
 def viewing_profiles(events: DataFrame, client_log: DataFrame) -> DataFrame:
     """Per client, over all their boxes: how much they watch, how varied, and their favourite channel."""
-    masks = checkpoint(minute_masks(events).join(box_holders(client_log).hint("shuffle_hash"), "mac"))
+    masks = checkpoint(minute_masks(events).join(box_holders(client_log), "mac"))
     amount = (
         masks.groupBy("client_id", "mac", "period_start")
         .agg(F.bit_or("minutes").alias("minutes"), F.max("last_seen").alias("last_seen"))
@@ -63,8 +63,8 @@ def viewing_profiles(events: DataFrame, client_log: DataFrame) -> DataFrame:
 
 def silent_clients(events: DataFrame, client_log: DataFrame, silent_after_ms: int = SILENT_AFTER_MS) -> DataFrame:
     """Current clients none of whose boxes has reported lately, judged against the end of the log."""
-    boxes = events.groupBy("mac").agg(F.max("event_ts").alias("last_seen"))
-    log_end = events.select(F.max("event_ts")).scalar()
+    boxes = checkpoint(events.groupBy("mac").agg(F.max("event_ts").alias("last_seen")))
+    log_end = boxes.select(F.max("last_seen")).scalar()
     return (
         box_holders(client_log)
         .join(boxes, "mac", "left")

@@ -35,7 +35,7 @@ def enrich_coverage(events: DataFrame, client_log: DataFrame) -> DataFrame:
     return (
         events.groupBy(hour, "mac", keyless)
         .count()
-        .join(_listed_boxes(client_log).hint("shuffle_hash"), "mac", "left")
+        .join(_listed_boxes(client_log), "mac", "left")
         .withColumn("outcome", outcome)
         .groupBy("hour_start")
         .agg(F.sum("count").alias("n_rows"), *totals)

@@ -24,17 +24,18 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """The condition that a row has a hot key, or None if no key is hot. This scans the key columns."""
-    spark = rows.sparkSession
-    least_rows = max(1, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
-    most_keys = HOT_KEYS_PER_PARTITION * parallelism(spark)
+    """The condition that a row has a hot key, or None if no key is hot.
 
-    key_hash = F.xxhash64(*keys)
-    counts = rows.sample(fraction, seed=0).select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    largest = dict(counts.where(F.col("count") >= least_rows * fraction).orderBy(F.desc("count")).take(most_keys + 1))
-    sampled = largest.pop(None, 0)
-    hot = [key for key, count in largest.items() if count * most_keys >= sampled]
+    This counts the rows and scans the key columns. The sample's size follows the number of partitions, not of rows.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    most_keys = HOT_KEYS_PER_PARTITION * parallelism(spark)
+    hot_rows = max(1, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), total / most_keys)
+    if total < hot_rows:
+        return None
+    fraction, key_hash = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows), F.xxhash64(*keys)
+    counts = rows.sample(fraction, seed=0).groupBy(key_hash).count()
+    hot = [key for key, _ in counts.where(F.col("count") >= hot_rows * fraction).collect()]
     return key_hash.isin(hot) if hot else None
 
 

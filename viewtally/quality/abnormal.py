@@ -152,7 +152,7 @@ def trusted_audience(events: DataFrame, scores: DataFrame) -> DataFrame:
     trusted, minutes = F.col("flagged").isNull(), F.col("minutes")
     devices = (
         minute_masks(events)
-        .join(scores.where("flagged").select("mac", "flagged").hint("shuffle_hash"), "mac", "left")
+        .join(scores.where("flagged").select("mac", "flagged"), "mac", "left")
         .groupBy("channel", utc_day("period_start").alias("event_day"), "mac", "flagged")
         .agg(device_minutes().alias("minutes"))
     )
