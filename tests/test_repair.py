@@ -19,7 +19,8 @@ REPAIRABLE = {
     '{"GROUPID":"news","Mac":"m1"}': ("news", False),
     '{"groupId":["news"],"mac":{"id":"m1"}}': ("news", False),
     '{"mac":"m1","lcn":"1"}': ("film", True),
-    '{"lcn":1,"mac":"m1","groupId":"cut of': ("film", True),
+    '{"lcn":1,"mac":"m1","groupId":"fi': ("film", True),
+    '{"lcn":1,"mac":"m1","groupId":': ("film", True),
 }
 BEYOND_REPAIR = [
     *[None, "", "ERR timeout", "17", "null", "[]", "{}", f"[{WHOLE},{WHOLE}]"],
@@ -29,6 +30,7 @@ BEYOND_REPAIR = [
     '{"mac":"m1","lcn":"2"}',
     '{"mac":"m1","lcn":"3"}',
     '{"mac":"m1","lcn":1',
+    *[f'{{"lcn":1,"mac":"m1","groupId":{rest}' for rest in ("null", " nu", '"new', "[")],
     "{'groupId':'it's','mac':'m1'}",
 ]
 

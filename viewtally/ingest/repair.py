@@ -3,7 +3,7 @@
 Three kinds of damage are undone. A payload may be single-quoted, cut off, or wrapped in an array or
 a string. A member may have its name in another case, or its value wrapped in an array or object.
 And a missing channel follows from the channel number `lcn`. A channel that is JSON null is left
-alone, because the box was in a menu or on standby.
+alone, because the box was in a menu or on standby, and so is one whose cut-off start contradicts the number.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,8 @@ MIN_AGREEMENT = 0.9
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # The start of an object, up to the end of its last whole member. A number is whole only if a comma follows.
 _WHOLE_MEMBERS = rf"\A\s*+\{{(?:\s*+,?\s*+{_STRING}\s*+:\s*+(?:{_STRING}|[\w.+-]++(?=\s*,)))++"
+# What is left of the channel's value if the payload ends inside it.
+_CUT_CHANNEL = rf'(?is){_WHOLE_MEMBERS}\s*+,\s*+"groupId"\s*+:\s*+(.*)'
 
 
 def channel_numbers(raw_events: DataFrame, min_agreement: float = MIN_AGREEMENT) -> Lookup:
@@ -40,14 +42,17 @@ def channel_numbers(raw_events: DataFrame, min_agreement: float = MIN_AGREEMENT)
 
 def repair_events(quarantine: DataFrame, numbers: Lookup) -> DataFrame:
     """Typed events, each with the `reason` it was rejected for and whether its channel was `inferred`."""
-    mended = evaluate_once(parse_json(quarantine), mended=_mended_payload()).drop("payload", "document")
-    objects = parse_json(mended.withColumnRenamed("mended", "payload"))
+    cut_channel = F.when(F.col("document").isNull(), F.regexp_extract("payload", _CUT_CHANNEL, 1)).otherwise("")
+    mended = evaluate_once(parse_json(quarantine), mended=_mended_payload(), cut_channel=cut_channel)
+    objects = parse_json(mended.drop("payload", "document").withColumnRenamed("mended", "payload"))
     found = evaluate_once(
         objects.withColumn("members", F.map_entries(json.members(F.col("document")))),
         **{column: _member(name) for column, name in (("channel", "groupId"), ("device", "mac"), ("number", "lcn"))},
     )
     inferred, mac = F.col("channel").isNull(), _text(F.col("device"))
-    channel = F.when(inferred, F.col("numbered_channel")).otherwise(_text(F.col("channel")))
+    numbered = F.col("numbered_channel")
+    plausible = F.to_json(numbered.cast("variant")).startswith(F.col("cut_channel"))
+    channel = F.when(~inferred, _text(F.col("channel"))).when(plausible, numbered)
     return (
         numbers.join(found.withColumn("lcn", _text(F.col("number"))), "left")
         .withColumns({"record_key": mac, "group_id": channel, "mac": mac, "inferred": inferred})
