@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from viewtally.ingest.archive import archive_events, open_archive
 from viewtally.session import Scratch, shared_folder
 from viewtally.sources.datasets import FileDataset
 from viewtally.sources.files import Folder
-from viewtally.sources.tables import KeyedTable, SnapshotTable
+from viewtally.sources.tables import DayTable, KeyedTable, SnapshotTable
 
 DAY = 86_400
 
@@ -43,9 +44,6 @@ def test_upserts_in_any_order_give_the_same_table_across_compactions(spark, tmp_
     changes = [client(5, "a", "C5"), deletion(9, "b"), client(3, "a", "C3"), client(4, "b", "C4"), client(6, "a", "C6")]
     for change in changes:
         table.upsert(frame(spark, [change], schemas.CLIENTS))
-    assert table.superseded()
-    for path in table.superseded():
-        shutil.rmtree(path)
     assert rows(table.read(), "record_key", "log_offset", "client.client_id") == [("a", 6, "C6"), ("b", 9, None)]
 
 
@@ -97,10 +95,32 @@ def test_an_interrupted_purge_is_finished_by_a_rerun(spark, tmp_path, monkeypatc
     assert [
         removed for _, removed in rows(purge_deleted_devices(table, clients), "event_day", "rows_removed")
     ] == [0, 2, 0]
-    assert len(table.superseded()) == 2
-    for path in table.superseded():
-        shutil.rmtree(path)
-    assert same(rows(table.read().drop("event_day")), rows(frame(spark, kept * 2)))
+    expected = frame(spark, kept * 2)
+    assert same(rows(table.read().drop("event_day")), rows(expected))
+    assert same(rows(spark.read.parquet(str(tmp_path)), *expected.columns), rows(expected))
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == len(kept) * 2
+
+
+def test_a_purge_hides_but_does_not_remove_the_files_of_an_earlier_run(spark, tmp_path):
+    store_events(frame(spark, [event(0, 0, "c", "gone"), event(1, 0, "c", "kept")]), str(tmp_path))
+    table = open_archive(spark, str(tmp_path))
+    purge_deleted_devices(table, frame(spark, [deletion(0, "gone")], schemas.CLIENTS))
+    assert rows(spark.read.parquet(str(tmp_path)), "mac") == [("kept",)]
+    [hidden] = table.superseded()
+    shutil.rmtree(hidden)
+    assert rows(table.read(), "mac") == [("kept",)]
+
+
+def test_small_changes_leave_few_folders_and_do_not_rewrite_a_large_part(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), "id bigint", lambda part: part.distinct(), compact_after=3)
+    by_day = DayTable(spark, str(tmp_path / "days"), "id bigint", compact_after=3)
+    for change in [spark.range(50_000), *[spark.range(-number, 1 - number) for number in range(1, 13)]]:
+        keyed.upsert(change)
+        by_day.append(change.withColumn("event_day", F.lit(date(2025, 3, 3))))
+    for table, folder, most in ((keyed, "keyed", 7), (by_day, "days/event_day=2025-03-03", 3)):
+        parts = sorted(path.name for path in (tmp_path / folder).iterdir())
+        assert len(parts) <= most and parts[0].startswith("part=000000000000")
+        assert sorted(rows(table.read(), "id")) == [(number,) for number in range(-12, 50_000)]
 
 
 def test_a_day_can_grow_after_it_was_replaced(spark, tmp_path):

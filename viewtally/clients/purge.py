@@ -22,8 +22,9 @@ def store_events(events: DataFrame, location: str) -> DayTable:
 def purge_deleted_devices(table: DayTable, client_log: DataFrame) -> DataFrame:
     """Rewrite the days that hold events of a deleted box, and report per day what went and what stayed.
 
-    Days are replaced one at a time, so after an interruption a rerun finds just the rest. The old
-    files stay on disk until the paths in `table.superseded()` are removed.
+    Days are replaced one at a time, so after an interruption a rerun finds just the rest. Afterwards no
+    reader sees the purged rows. Old files that `table` itself wrote are gone; those of an earlier run
+    are hidden, and stay on disk until the paths in `table.superseded()` are removed.
     """
     gone = latest_records(client_log).where(F.col("client").isNull())
     deleted = Lookup(gone.select(F.col("record_key").alias("mac"), F.col("record_key").alias("deleted_mac")), ["mac"])
@@ -39,6 +40,7 @@ def purge_deleted_devices(table: DayTable, client_log: DataFrame) -> DataFrame:
     days = [row[DAY] for row in report.collect() if row.rows_removed]
     if days:
         table.replace_days(deleted.join(table.read(days), "left_anti"), emptied=days)
+    table.retire()
     return report
 
 

@@ -14,7 +14,12 @@ class Folder:
             self._system = parent._system
         else:
             self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._created = False
+        # Whatever lies in a folder that this run has made, this run has made too.
+        self._created = parent is not None and parent._created
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
 
     def child(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}", self)
@@ -25,10 +30,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def files_and_bytes(self) -> tuple[int, int]:
-        """The number and total size of the files in and below the folder."""
-        summary = self._system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
@@ -48,13 +52,21 @@ class Folder:
         finally:
             stream.close()
 
+    def read_file(self) -> bytes:
+        stream = self._system.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def move_to(self, target: "Folder") -> None:
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}; is another job writing there?")
+        target._created, self._created = self._created, False
 
     def remove_if_created(self) -> None:
-        """Remove the folder, but only if this very object made it."""
+        """Remove the folder, but only if this very object made it or took it over from one that did."""
         if self._created:
             self._system.delete(self._path, True)
             self._created = False

@@ -1,14 +1,16 @@
 """Stored Parquet tables whose content changes: by snapshot, by key or by day.
 
 A change is written to a hidden folder and then renamed into place, so readers see all of it or
-none. Stored files are never overwritten or removed; `superseded` lists those that no reader needs
-any more. A table has one writer at a time.
+none. A table removes the parts that it has itself written once they are superseded. Those of an earlier
+run it only hides; `superseded` lists what is left to remove. A table has one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,14 @@ from pyspark.sql.types import StructType
 from viewtally.functions.time import utc_day
 from viewtally.session import WRITE_DEFAULTS, unless_set
 from viewtally.sources.files import Folder
+from viewtally.sources.parts import Parts
 
 DAY = "event_day"
+COMPACT_AFTER = 16
+
+_NOTE = "_note.json"
+
+Merge = Callable[[DataFrame], DataFrame]
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -48,40 +56,39 @@ def days_and_start(rows: DataFrame, time: str, since: str | None = None) -> tupl
 
 
 class SnapshotTable:
-    """A table that is rewritten as a whole; readers get the newest snapshot."""
+    """A table that is rewritten as a whole. Readers get the newest snapshot; the one before stays until the next."""
 
     def __init__(self, spark: SparkSession, location: str, schema: str):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, location)
+        self._parts = Parts(self._folder)
 
     def read(self) -> DataFrame:
-        return self._read(self._live())
-
-    def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, "snapshot")
+        return self._read(self._parts.live())
 
-    def superseded(self) -> list[str]:
-        live = set(self._live())
-        return [f"{self._folder.path}/{name}" for name in self._commits() if name not in live]
+    def replace(self, rows: DataFrame, note: Mapping[str, Any] | None = None) -> None:
+        """Store `rows`, and in the same step a small `note` about them."""
+        self._commit(rows, self._parts.live(), note)
 
-    def _commits(self) -> list[str]:
-        return [name for name in self._folder.names() if name[0].isdigit()]
+    def note(self) -> dict[str, Any]:
+        notes = [part.child(_NOTE) for part in self._parts.live()[-1:]]
+        return json.loads(notes[0].read_file()) if notes and notes[0].exists() else {}
 
-    def _live(self) -> list[str]:
-        commits = self._commits()
-        snapshots = [i for i, name in enumerate(commits) if name.endswith("snapshot")]
-        return commits[snapshots[-1] :] if snapshots else commits
+    def superseded(self) -> list[str]:
+        return [part.path for part in self._parts.superseded()]
 
-    def _read(self, commits: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*[f"{self._folder.path}/{name}" for name in commits])
+    def _read(self, parts: Sequence[Folder]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*[part.path for part in parts])
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
-        commits = self._commits()
-        number = int(commits[-1].partition("-")[0]) + 1 if commits else 0
+    def _commit(self, rows: DataFrame, replacing: Sequence[Folder] = (), note: Mapping[str, Any] | None = None) -> None:
         with staging(self._folder) as staged:
             conform(rows, self.schema).write.parquet(staged.path)
-            staged.move_to(self._folder.child(f"{number:012d}-{kind}"))
+            if note:
+                staged.child(_NOTE).write_file(json.dumps(note).encode())
+            if replacing:
+                self._parts.retire()
+            self._parts.add(staged, replacing)
 
 
 class KeyedTable(SnapshotTable):
@@ -89,30 +96,28 @@ class KeyedTable(SnapshotTable):
 
     `merge` reduces any rows of the table's schema to one per key. Its result must not depend on
     their order or on repeats, as with a maximum or a union; that is what makes a replayed upsert
-    harmless. Readers merge the last snapshot with the changes since, and every `compact_after`
-    changes become a new snapshot.
+    harmless. Readers merge at most `compact_after` parts. Beyond that the small, recent ones become one.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_after: int = 16,
+        self, spark: SparkSession, location: str, schema: str, merge: Merge, compact_after: int = COMPACT_AFTER
     ):
         super().__init__(spark, location, schema)
         self._merge = merge
         self._compact_after = compact_after
 
     def read(self) -> DataFrame:
-        live = self._live()
+        live = self._parts.live()
         return self._merge(self._read(live)) if len(live) > 1 else self._read(live)
 
     def upsert(self, rows: DataFrame) -> None:
-        self._commit(self._merge(conform(rows, self.schema)), "change")
-        if len(self._live()) > self._compact_after:
-            self.replace(self.read())
+        self._commit(self._merge(conform(rows, self.schema)))
+        if parts := self._parts.worth_merging(self._compact_after):
+            self._commit(self._merge(self._read(parts)), parts)
+
+    def version(self) -> str | None:
+        """A text that changes whenever the table does."""
+        return next((part.name for part in reversed(self._parts.live())), None)
 
 
 class DayTable:
@@ -120,52 +125,74 @@ class DayTable:
 
     A write shuffles nothing: each partition of its rows becomes one file per day that it has. It
     takes effect day by day, so one that is interrupted leaves each day either done or untouched.
+    A day has at most `compact_after` parts; `merge` may condense their rows when they are joined.
+    Any Parquet reader sees the table's rows and no others.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: str,
+        merge: Merge | None = None,
+        compact_after: int = COMPACT_AFTER,
+    ):
         self.spark = spark
         self.schema = f"{schema}, {DAY} date"
         self._folder = Folder(spark, location)
+        self._merge = merge
+        self._compact_after = compact_after
+        self._days: dict[date, Parts] = {}
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of `days`; the folders of other days are not even listed."""
         stored = _days_in(self._folder)
         wanted = stored if days is None else sorted(set(stored) & set(days))
-        newest = [self._version(day, numbers[-1]).path for day in wanted if (numbers := self._numbers(day))]
-        base = {"basePath": self._folder.path} if newest else {}
-        return conform(self.spark.read.schema(self.schema).options(**base).parquet(*newest), self.schema)
+        return self._read([part for day in wanted for part in self._parts(day).live()])
 
     def append(self, rows: DataFrame) -> None:
-        self._write(rows, replace=False)
+        days = self._write(rows, lambda day: [])
+        crowded = {day: parts for day in days if (parts := self._parts(day).worth_merging(self._compact_after))}
+        if crowded:
+            joined = self._read([part for parts in crowded.values() for part in parts])
+            self._write(self._merge(joined) if self._merge else joined, crowded.get)
 
     def replace_days(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
         """Replace every day that occurs in `rows`; a day in `emptied` that does not is left without rows."""
-        self._write(rows, replace=True, also=emptied)
+        self._write(rows, lambda day: self._parts(day).live(), emptied)
+
+    def retire(self) -> None:
+        """Finish what an interrupted write has left: take all superseded parts out of sight."""
+        for day in _days_in(self._folder):
+            self._parts(day).retire()
 
     def superseded(self) -> list[str]:
-        return [self._version(day, number).path for day in _days_in(self._folder) for number in self._numbers(day)[:-1]]
+        return [part.path for day in _days_in(self._folder) for part in self._parts(day).superseded()]
+
+    def _read(self, parts: Sequence[Folder]) -> DataFrame:
+        base = {"basePath": self._folder.path} if parts else {}
+        reader = self.spark.read.schema(self.schema).options(**base)
+        return conform(reader.parquet(*[part.path for part in parts]), self.schema)
 
-    def _write(self, rows: DataFrame, replace: bool, also: Iterable[date] = ()) -> None:
-        load = f"load={uuid.uuid4()}"
+    def _write(
+        self, rows: DataFrame, replaced: Callable[[date], list[Folder]], also: Iterable[date] = ()
+    ) -> list[date]:
         with staging(self._folder) as staged:
             conform(rows, self.schema).write.partitionBy(DAY).parquet(staged.path)
             for day in also:
                 staged.child(f"{DAY}={day}").create()
-            for day in _days_in(staged):
-                written, newest = staged.child(f"{DAY}={day}"), max(self._numbers(day), default=0)
-                if replace:
-                    # A new version is put together out of sight, or readers could meet it while it is still empty.
-                    version = staged.child(f"new-{day}")
-                    written.move_to(version.child(load))
-                    version.move_to(self._version(day, newest + 1))
-                else:
-                    written.move_to(self._version(day, newest).child(load))
-
-    def _numbers(self, day: date) -> list[int]:
-        return [int(name.removeprefix("version=")) for name in self._folder.child(f"{DAY}={day}").names()]
-
-    def _version(self, day: date, number: int) -> Folder:
-        return self._folder.child(f"{DAY}={day}/version={number:06d}")
+            days = _days_in(staged)
+            for day in days:
+                replacing = replaced(day)
+                self._parts(day).add(staged.child(f"{DAY}={day}"), replacing)
+                if replacing:
+                    self._parts(day).retire()
+        return days
+
+    def _parts(self, day: date) -> Parts:
+        if day not in self._days:
+            self._days[day] = Parts(self._folder.child(f"{DAY}={day}"))
+        return self._days[day]
 
 
 def _days_in(folder: Folder) -> list[date]:

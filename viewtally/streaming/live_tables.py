@@ -32,7 +32,13 @@ class LiveAudience:
 
     def __init__(self, spark: SparkSession, location: str):
         self.counts = audience_table(spark, f"{location}/counts")
-        self._viewers = DayTable(spark, f"{location}/viewers", VIEWER_MASKS)
+        self._viewers = DayTable(spark, f"{location}/viewers", VIEWER_MASKS, self._united)
+
+    @staticmethod
+    def _united(masks: DataFrame) -> DataFrame:
+        """One mask per viewer and hour, in order of the hour so that a recount skips the others."""
+        united = masks.groupBy(DAY, "hour", "channel", "mac").agg(F.bit_or("minutes").alias("minutes"))
+        return united.sortWithinPartitions(DAY, "hour")
 
     def add(self, events: DataFrame) -> None:
         """Record who watched in which minutes, then recount only the channel hours that these events touch."""
