@@ -1,20 +1,22 @@
-"""Framed Avro records of optional strings, in built-in expressions.
+"""Framed Avro records, in built-in expressions.
 
 A message is a zero byte, a four-byte schema id and the record in Avro's binary encoding. Every
-message of this service is a record of ["null", "string"] unions, so no Avro package is needed and
-a damaged message gives a status instead of an exception.
+message of this service is a flat record of strings, longs and ["null", "string"] unions, so no Avro
+package is needed and a damaged message gives a status instead of an exception.
 
-Branches and lengths are varints: the number, doubled if it is not negative, in groups of seven
+Branches, lengths and longs are varints: the number, doubled if it is not negative, in groups of seven
 bits, lowest first, with the top bit set in every byte but the last.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRAME_BYTES = 5
 MAX_VARINT_BYTES = 10
-# Five groups of seven bits hold the length of any value that Spark can store.
-MAX_LENGTH_BYTES = 5
+
+OPTIONAL_STRING, STRING, LONG = "optional string", "string", "long"
 
 NULL_BRANCH = 0
 STRING_BRANCH = 1
@@ -27,29 +29,37 @@ def frame(schema_id: int) -> bytes:
     return b"\x00" + schema_id.to_bytes(FRAME_BYTES - 1, "big")
 
 
-def encode_message(schema_id: int, fields: list[Column]) -> Column:
-    return F.concat(F.lit(frame(schema_id)), *[_encode_optional_string(field) for field in fields])
+def encode_message(schema_id: int, fields: Sequence[Column], types: Sequence[str] | None = None) -> Column:
+    """A framed record. Without `types`, all fields are optional strings."""
+    encoders = {OPTIONAL_STRING: _encode_optional_string, STRING: _encode_string, LONG: _encode_long}
+    typed = zip(fields, types or [OPTIONAL_STRING] * len(fields), strict=True)
+    return F.concat(F.lit(frame(schema_id)), *[encoders[kind](field) for field, kind in typed])
 
 
 def _encode_optional_string(text: Column) -> Column:
-    present = F.concat(F.lit(bytes([STRING_BRANCH * 2])), _encode_length(F.octet_length(text)), text.cast("binary"))
+    present = F.concat(F.lit(bytes([STRING_BRANCH * 2])), _encode_string(text))
     return F.coalesce(present, F.lit(bytes([NULL_BRANCH * 2])))
 
 
+def _encode_string(text: Column) -> Column:
+    return F.concat(_encode_long(F.octet_length(text)), text.cast("binary"))
+
+
 def _byte(value: Column) -> Column:
     return F.substring(F.lit(bytes(range(256))), value.cast("int") + 1, 1)
 
 
-def _encode_length(length: Column) -> Column:
-    doubled = length.cast("bigint") * 2
+def _encode_long(number: Column) -> Column:
+    number = number.cast("bigint")
+    bits = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
 
     def extend(encoded: Column, group: Column) -> Column:
-        rest = F.call_function("shiftright", doubled, 7 * group)
-        byte = _byte(F.when(rest > _BITS, rest.bitwiseAND(_BITS) + _MORE).otherwise(rest))
-        return F.when(rest > 0, F.concat(encoded, byte)).otherwise(encoded)
+        rest = F.call_function("shiftrightunsigned", bits, 7 * group)
+        byte = _byte(F.when(rest.between(0, _BITS), rest).otherwise(rest.bitwiseAND(_BITS) + _MORE))
+        return F.when(rest != 0, F.concat(encoded, byte)).otherwise(encoded)
 
-    groups = F.sequence(F.lit(0), F.lit(MAX_LENGTH_BYTES - 1))
-    return F.when(doubled <= _BITS, _byte(doubled)).otherwise(F.aggregate(groups, F.lit(b""), extend))
+    groups = F.sequence(F.lit(0), F.lit(MAX_VARINT_BYTES - 1))
+    return F.when(bits.between(0, _BITS), _byte(bits)).otherwise(F.aggregate(groups, F.lit(b""), extend))
 
 
 def read_varint(payload: Column, position: Column) -> Column:
@@ -69,6 +79,6 @@ def read_varint(payload: Column, position: Column) -> Column:
 
 
 def varint_value(varint: Column) -> Column:
-    """The number that a result of `read_varint` stands for, or null if it is negative or incomplete."""
+    """The number that a result of `read_varint` stands for, or null if it is incomplete."""
     bits = varint["bits"]
-    return F.when(varint["size"].isNotNull() & (bits.bitwiseAND(1) == 0), F.shiftrightunsigned(bits, 1))
+    return F.when(varint["size"].isNotNull(), F.shiftrightunsigned(bits, 1).bitwiseXOR(-bits.bitwiseAND(1)))

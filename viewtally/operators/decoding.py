@@ -64,8 +64,10 @@ def json_fault(required: Sequence[str]) -> Column:
     return fault
 
 
-def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str], strict: bool = False) -> DataFrame:
-    """Add the optional string `fields` of a framed Avro payload, and a `status`.
+def decode_avro(
+    log: DataFrame, schema_id: int, fields: Sequence[str], strict: bool = False, types: Sequence[str] | None = None
+) -> DataFrame:
+    """Add the `fields` of a framed Avro payload, which without `types` are optional strings, and a `status`.
 
     The status is 'empty', 'bad_frame', 'unknown_schema', 'bad_record' or 'ok'. The fields are null
     unless it is 'ok'. Bytes after the record are ignored. With `strict`, damage raises an error.
@@ -73,8 +75,8 @@ def decode_avro(log: DataFrame, schema_id: int, fields: Sequence[str], strict: b
     payload = F.col("payload")
     # `_at` is the position of the next unread byte; it turns null at the first fault.
     rows = log.withColumn("_at", F.lit(avro.FRAME_BYTES + 1))
-    for name in fields:
-        rows = _read_optional_string(rows, name)
+    for name, kind in zip(fields, types or [avro.OPTIONAL_STRING] * len(fields), strict=True):
+        rows = _read_long(rows, name) if kind == avro.LONG else _read_string(rows, name, kind == avro.OPTIONAL_STRING)
     status = (
         F.when(payload.isNull(), "empty")
         .when((F.length(payload) < avro.FRAME_BYTES) | (F.substring(payload, 1, 1) != F.lit(b"\x00")), "bad_frame")
@@ -95,11 +97,19 @@ def _read_varint(rows: DataFrame, name: str, wanted: Column) -> DataFrame:
     return rows.withColumns({name: avro.varint_value(varint), "_at": at + F.zeroifnull(varint["size"])})
 
 
-def _read_optional_string(rows: DataFrame, name: str) -> DataFrame:
+def _read_long(rows: DataFrame, name: str) -> DataFrame:
+    rows = _read_varint(rows, name, F.col("_at").isNotNull())
+    return rows.withColumn("_at", F.when(F.col(name).isNotNull(), F.col("_at")))
+
+
+def _read_string(rows: DataFrame, name: str, optional: bool) -> DataFrame:
     payload, at, branch, length = F.col("payload"), F.col("_at"), F.col("_branch"), F.col("_length")
-    rows = _read_varint(rows, "_branch", at.isNotNull())
+    if optional:
+        rows = _read_varint(rows, "_branch", at.isNotNull())
+    else:
+        rows = rows.withColumn("_branch", F.when(at.isNotNull(), avro.STRING_BRANCH))
     rows = _read_varint(rows, "_length", branch == avro.STRING_BRANCH)
-    complete = length <= F.length(payload) - at + 1
+    complete = length.between(0, F.length(payload) - at + 1)
     return rows.withColumns(
         {
             name: F.when(complete, F.make_valid_utf8(F.substring(payload, at, length.cast("int")).cast("string"))),

@@ -12,9 +12,10 @@ CLIENTS = f"{_ENVELOPE}, client struct<client_id: string, mac: string>"
 ENRICHED_EVENTS = f"{_ENVELOPE}, clientmac string, iptvmac string, clientid string"
 QUARANTINE = f"source string, {JSON_LOG}, reason string"
 
-# The ids under which the Avro records of events and of enriched events are registered.
+# The ids under which the Avro records of events, enriched events and audiences are registered.
 EVENT_SCHEMA_ID = 41
 ENRICHED_SCHEMA_ID = 42
+AUDIENCE_SCHEMA_ID = 44
 
 AUDIENCE_MESSAGES = "record_key string, message string, window_start timestamp"
 AUDIENCE_RECORDS = "channel string, audience bigint, window_start string, window_end string"

@@ -5,15 +5,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from viewtally.session import new_folder, parallelism
+from viewtally.session import new_folder
 from viewtally.sources.files import Folder
 from viewtally.sources.tables import conform, staging
 
-PORTION_BYTES_PER_PARTITION = 128 * 1024 * 1024
+PORTION_SETTING = "spark.viewtally.stream.portionBytes"
+DEFAULT_PORTION_BYTES = 64 * 1024**3
 # Text formats would otherwise cut timestamps down to milliseconds.
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -31,10 +32,9 @@ class Dataset(ABC):
 
     @abstractmethod
     def in_portions(self, spark: SparkSession) -> "Dataset":
-        """The same dataset, whose stream works off a backlog in batches that suit the size of the cluster.
+        """The same dataset, whose stream works off a backlog in batches of bounded size.
 
-        Portions do not follow event time, so they do not suit a job with a watermark. Nor do they
-        suit one that consults a large table in every batch, which is cheapest with few batches.
+        Portions do not follow time, so they do not suit a job that needs its input in order.
         """
 
     @abstractmethod
@@ -44,11 +44,14 @@ class Dataset(ABC):
     def create(self, spark: SparkSession) -> None:
         """Make an output readable before anything has been added to it."""
 
-    def append_new(self, rows: DataFrame, keys: list[str]) -> None:
-        """Add the rows whose keys the dataset lacks, so that a rerun adds nothing twice."""
+    def append_new(self, rows: DataFrame, keys: list[str], among: Column) -> None:
+        """Add the rows whose keys the dataset lacks, so that a rerun adds nothing twice.
+
+        Only the stored rows that meet the condition `among` are compared.
+        """
         spark = rows.sparkSession
         self.create(spark)
-        held = self.read(spark).select(*keys)
+        held = self.read(spark).where(among).select(*keys)
         self.append(rows if held.isEmpty() else rows.join(held, keys, "left_anti"))
 
 
@@ -79,8 +82,7 @@ class FileDataset(Dataset):
     def in_portions(self, spark: SparkSession) -> "FileDataset":
         if "maxFilesPerTrigger" in self.options:
             return self
-        size = PORTION_BYTES_PER_PARTITION * parallelism(spark)
-        return replace(self, options={"maxBytesPerTrigger": str(size), **self.options})
+        return replace(self, options={"maxBytesPerTrigger": str(portion_bytes(spark)), **self.options})
 
     def without(self, *columns: str) -> "FileDataset":
         """The same files, read without some of their columns."""
@@ -105,6 +107,11 @@ class FileDataset(Dataset):
         return reader.format(self.format).schema(self.schema).options(**options).load(location)
 
 
+def portion_bytes(spark: SparkSession) -> int:
+    """The most input that one batch of a backlog takes."""
+    return int(spark.conf.get(PORTION_SETTING, str(DEFAULT_PORTION_BYTES)))
+
+
 def new_output(spark: SparkSession, purpose: str, schema: str) -> FileDataset:
     """An empty dataset in the shared folder, for a run whose caller names no output."""
     output = FileDataset(new_folder(spark, purpose), schema)

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally import schemas
-from viewtally.functions.avro import encode_message
+from viewtally.functions.avro import LONG, STRING, encode_message
 from viewtally.operators.decoding import decode_avro
 from viewtally.sources.datasets import Dataset
 from viewtally.sources.tables import conform
@@ -16,7 +16,10 @@ AVRO_FIELDS = {
     schemas.EVENTS: ["group_id", "mac"],
     schemas.CLIENTS: ["client_id", "mac"],
     schemas.ENRICHED_EVENTS: ["clientmac", "iptvmac", "clientid"],
+    schemas.AUDIENCE_RECORDS: ["channel", "audience", "window_start", "window_end"],
 }
+# The types of those fields, where they are not all optional strings.
+AVRO_TYPES = {schemas.AUDIENCE_RECORDS: [STRING, LONG, STRING, STRING]}
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,8 @@ class AvroDataset(Dataset):
     """Rows of `schema`, kept in the binary log `messages`.
 
     A damaged message stops the reader unless `skip_damaged` is set. A null message is no damage: it
-    deletes a client, and means nothing in the other logs.
+    deletes a client, and means nothing in the other logs. An audience is keyed by its channel, and its
+    message has the start of its window as its event time.
     """
 
     messages: Dataset
@@ -53,7 +57,7 @@ class AvroDataset(Dataset):
 
     def decode(self, log: DataFrame) -> DataFrame:
         fields, status = AVRO_FIELDS[self.schema], F.col("status")
-        decoded = decode_avro(log, self.schema_id, fields, strict=not self.skip_damaged)
+        decoded = decode_avro(log, self.schema_id, fields, not self.skip_damaged, AVRO_TYPES.get(self.schema))
         if self.schema != schemas.CLIENTS:
             return conform(decoded.where(status == "ok"), self.schema)
         client = F.when(status == "ok", F.struct(*fields))
@@ -64,10 +68,18 @@ class AvroDataset(Dataset):
         if self.schema == schemas.CLIENTS:
             payload = F.when(client.isNotNull(), encode_message(self.schema_id, [client[name] for name in fields]))
         else:
-            payload = encode_message(self.schema_id, [F.col(name) for name in fields])
+            payload = encode_message(self.schema_id, [F.col(name) for name in fields], AVRO_TYPES.get(self.schema))
+        if self.schema == schemas.AUDIENCE_RECORDS:
+            start, end = (F.timestamp_millis(F.col(bound).cast("bigint")) for bound in ("window_start", "window_end"))
+            unplaced = dict.fromkeys(schemas.RECORD_ID, F.lit(None))
+            rows = rows.withColumns({**unplaced, "event_ts": start, "arrived_at": end, "record_key": F.col("channel")})
         return conform(rows.withColumn("payload", payload), schemas.AVRO_LOG)
 
 
+def message_hex() -> Column:
+    return F.lower(F.hex("payload")).alias("message_hex")
+
+
 def in_hexadecimal(messages: DataFrame) -> DataFrame:
     """A binary log as people can read it."""
-    return messages.select(*schemas.RECORD_ID, "record_key", F.lower(F.hex("payload")).alias("message_hex"))
+    return messages.select(*schemas.RECORD_ID, "record_key", message_hex())

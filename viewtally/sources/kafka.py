@@ -3,17 +3,19 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from viewtally import schemas
 from viewtally.functions.text import audience_message_fields
-from viewtally.session import parallelism
-from viewtally.sources.datasets import Dataset
+from viewtally.sources.datasets import Dataset, portion_bytes
 from viewtally.sources.tables import conform
 
-PORTION_RECORDS_PER_PARTITION = 4_000_000
+# Kafka limits a batch by its records, so a portion is reckoned at this size per record.
+RECORD_BYTES = 64
+# Spark cannot set a record's timestamp. These times travel in headers instead, as decimal epoch microseconds.
+TIME_HEADERS = ("event_ts", "arrived_at")
 
 # The column that is a record's value. Typed rows reach a topic through an `AvroDataset`.
 VALUE_COLUMNS = {
@@ -42,7 +44,7 @@ class KafkaDataset(Dataset):
         return self.decode(self._load(spark.readStream))
 
     def in_portions(self, spark: SparkSession) -> "KafkaDataset":
-        records = PORTION_RECORDS_PER_PARTITION * parallelism(spark)
+        records = max(1, portion_bytes(spark) // RECORD_BYTES)
         return replace(self, options={"maxOffsetsPerTrigger": str(records), **self.options})
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
@@ -50,12 +52,11 @@ class KafkaDataset(Dataset):
         return True
 
     def decode(self, records: DataFrame) -> DataFrame:
-        """Rows of the dataset's schema. A record's one timestamp serves as both its event time and its arrival."""
+        """Rows of the dataset's schema. A time that no header gives is the record's own timestamp."""
         log = records.select(
             F.col("partition").alias("log_partition"),
             F.col("offset").alias("log_offset"),
-            F.col("timestamp").alias("event_ts"),
-            F.col("timestamp").alias("arrived_at"),
+            *[F.coalesce(_header_time(name), "timestamp").alias(name) for name in TIME_HEADERS],
             F.col("key").alias("record_key"),
             F.col("value").alias(VALUE_COLUMNS[self.schema]),
         )
@@ -65,8 +66,19 @@ class KafkaDataset(Dataset):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         key, value = (F.col(name).cast("binary") for name in ("record_key", VALUE_COLUMNS[self.schema]))
-        return rows.select(key.alias("key"), value.alias("value"))
+        headers = [_time_header(name) for name in TIME_HEADERS if name in rows.columns]
+        listed = F.array(*headers).cast("array<struct<key: string, value: binary>>")
+        return rows.select(key.alias("key"), value.alias("value"), listed.alias("headers"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topic}
+        options = {"startingOffsets": "earliest", **self.options, "subscribe": self.topic, "includeHeaders": "true"}
         return reader.format("kafka").options(**options).load()
+
+
+def _time_header(name: str) -> Column:
+    return F.struct(F.lit(name), F.unix_micros(name).cast("string").cast("binary"))
+
+
+def _header_time(name: str) -> Column:
+    header = F.try_element_at(F.filter("headers", lambda header: header["key"] == name), F.lit(-1))
+    return F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
