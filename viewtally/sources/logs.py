@@ -40,7 +40,3 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, CLIENTS)
-
-
-def stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return dataset(data_dir, table).read_stream(spark)

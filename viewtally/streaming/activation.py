@@ -19,7 +19,8 @@ from viewtally.schemas import RECORD_ID
 from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
 from viewtally.sources.tables import DAY, DayTable, KeyedTable, days_and_start
-from viewtally.streaming.runner import Run, new_run
+from viewtally.streaming.replay import replay
+from viewtally.streaming.runner import Run
 
 ACTIVATIONS = (
     "log_partition int, log_offset bigint, record_key string, client_id string, "
@@ -74,7 +75,14 @@ class Activations:
 
     def start(self, events: DataFrame, client_log: DataFrame, run: Run) -> StreamingQuery:
         both, is_event = interleave(events.select("mac", "event_ts"), client_log), F.col("is_event")
-        return run.each_batch(both, lambda batch, _: self.add(batch.where(is_event), batch.where(~is_event)))
+
+        def add(batch: DataFrame, _: str) -> None:
+            try:
+                self.add(batch.persist().where(is_event), batch.where(~is_event))
+            finally:
+                batch.unpersist()
+
+        return run.each_batch(both, add)
 
     def _open_to(self, sightings: DataFrame) -> DataFrame:
         """The stored assignments whose first event one of these sightings could be."""
@@ -92,6 +100,6 @@ class Activations:
 def run_activation_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow events and client records together, and report each assignment's first event."""
     activations = Activations(spark, new_folder(spark, "activations"))
-    events, client_log = (logs.stream(spark, data_dir, table) for table in (logs.EVENTS, logs.CLIENTS))
-    activations.start(events, client_log, new_run(spark, "activations")).awaitTermination()
+    events = logs.events(spark, data_dir).select("event_ts", "arrived_at", "mac")
+    replay(events, activations.start, [logs.clients(spark, data_dir)])
     return activations.results.read()

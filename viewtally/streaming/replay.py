@@ -1,66 +1,68 @@
-"""Feed a stored log to a streaming job batch by batch, to reprocess history."""
+"""Feed stored logs to a streaming job batch by batch, to reprocess history."""
 
-import math
-from collections.abc import Callable
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.session import WRITE_DEFAULTS, Scratch, parallelism, unless_set
-from viewtally.sources.datasets import FileDataset
+from viewtally.functions.time import DAY_MS, period_index
+from viewtally.session import WRITE_DEFAULTS, Scratch, unless_set
+from viewtally.sources.datasets import FileDataset, portion_bytes
 from viewtally.sources.files import Folder
-from viewtally.streaming.runner import Run, new_run
+from viewtally.streaming.runner import new_run
 
-# Bounds the state that a partition builds up before the watermark next moves.
-ROWS_PER_PARTITION = 2_000_000
+SPAN_SETTING = "spark.viewtally.replay.spanMs"
 
-StartJob = Callable[[DataFrame, Run], StreamingQuery]
+# Takes one stream per log, and then a `Run`.
+StartJob = Callable[..., StreamingQuery]
 
 
-def replay(log: DataFrame, start_job: StartJob, min_batches: int = 2) -> None:
-    """Stream `log` through a job in the order in which it once arrived.
+def replay(log: DataFrame, start_job: StartJob, beside: Sequence[DataFrame] = (), span_ms: int = DAY_MS) -> None:
+    """Stream `log`, and any logs `beside` it, through a job in the order in which they once arrived.
 
-    Stored files have no order, so the log is first written out in slices of `arrived_at`, in one
-    pass and without a shuffle. The job then gets one slice at a time.
+    A batch holds what arrived in one span of `span_ms`, unless the session sets another length. So its
+    rows depend neither on the rest of the log nor on the cluster. A span without rows of `log` makes no batch
+    of its own. Stored files have no order, so each log is first written out by span, in one pass and
+    without a shuffle.
     """
-    spark = log.sparkSession
+    spark, logs = log.sparkSession, [log, *beside]
+    span = period_index("arrived_at", int(spark.conf.get(SPAN_SETTING, str(span_ms))))
     with Scratch(spark, "replay") as scratch:
-        slices, inbox = scratch.folder(), scratch.folder()
-        with unless_set(spark, WRITE_DEFAULTS):
-            log.withColumn("slice", _arrival_slice(log, min_batches)).write.partitionBy("slice").parquet(slices.path)
-        numbers = sorted(int(name.removeprefix("slice=")) for name in slices.names() if name.startswith("slice="))
+        sliced, inbox = [scratch.folder() for _ in logs], scratch.folder()
+        numbers = _write_slices(log, span, sliced[0]) or [0]
+        next_slice = F.coalesce(F.get(F.filter(F.lit(numbers), lambda number: number >= span), 0), F.lit(numbers[-1]))
+        for other, folder in zip(beside, sliced[1:], strict=True):
+            _write_slices(other, next_slice, folder)
 
         inbox.create()
-        stream = FileDataset(inbox.path, log.schema.toDDL()).read_stream(spark)
-        query = start_job(stream, new_run(spark, "replay", interval="0 seconds"))
+        streams = [FileDataset(f"{inbox.path}/*/{side}", rows.schema.toDDL()) for side, rows in enumerate(logs)]
+        query = start_job(*[stream.read_stream(spark) for stream in streams], new_run(spark, "replay", "0 seconds"))
         try:
             for number in numbers:
-                slices.child(f"slice={number}").move_to(inbox.child(str(number)))
+                delivery = scratch.folder()
+                delivery.create()
+                for side, folder in enumerate(sliced):
+                    if (rows := folder.child(f"slice={number}")).exists():
+                        rows.move_to(delivery.child(str(side)))
+                delivery.move_to(inbox.child(str(number)))
                 query.processAllAvailable()
         finally:
             query.stop()
 
 
-def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJob, min_batches: int = 3) -> None:
+def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJob, span_ms: int = DAY_MS) -> None:
     """Stream `log` through a job whose result does not depend on order.
 
-    The files are read where they lie, unless there are too few of them to make the batches.
+    A log of more than one portion is read where it lies, a portion per batch, which saves the copy.
     """
-    files, size = Folder(spark, log.location).files_and_bytes()
-    if files <= min_batches:
-        replay(log.read(spark), start_job, min_batches)
-        return
-    portions = replace(log, options={**log.options, "maxBytesPerTrigger": str(size // min_batches + 1)})
-    start_job(portions.read_stream(spark), new_run(spark, "replay")).awaitTermination()
+    if Folder(spark, log.location).size() > portion_bytes(spark):
+        start_job(log.in_portions(spark).read_stream(spark), new_run(spark, "replay")).awaitTermination()
+    else:
+        replay(log.read(spark), start_job, span_ms=span_ms)
 
 
-def _arrival_slice(log: DataFrame, at_least: int) -> Column:
-    """The number of a row's slice; slices are spans of equal length over the log's range of `arrived_at`."""
-    arrival = F.unix_micros("arrived_at")
-    first, last, rows = log.select(F.min(arrival), F.max(arrival), F.count("*")).first()
-    if not rows:
-        return F.lit(0)
-    count = max(at_least, math.ceil(rows / (ROWS_PER_PARTITION * parallelism(log.sparkSession))))
-    return F.call_function("div", arrival - first, F.lit((last - first) // count + 1))
+def _write_slices(log: DataFrame, number: Column, folder: Folder) -> list[int]:
+    with unless_set(log.sparkSession, WRITE_DEFAULTS):
+        log.withColumn("slice", number).write.partitionBy("slice").parquet(folder.path)
+    return sorted(int(name.removeprefix("slice=")) for name in folder.names() if name.startswith("slice="))

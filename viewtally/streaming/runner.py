@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.session import WRITE_DEFAULTS, new_folder, parallelism, unless_set
+from viewtally.session import WRITE_DEFAULTS, is_local, new_folder, parallelism, unless_set
 from viewtally.sources.datasets import Dataset
 
+STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STREAM_DEFAULTS = {
     **WRITE_DEFAULTS,
     # State lives off the heap, and a batch uploads only what it changed.
@@ -55,13 +56,15 @@ class Run:
     ) -> StreamingQuery:
         """Call `handle(batch, label)` per batch. A batch that is redone after a failure has the same label."""
         spark = rows.sparkSession
+        if not is_local(spark) and spark.conf.get(STATE_PARTITIONS_SETTING, None) is None:
+            raise ValueError(f"set {STATE_PARTITIONS_SETTING}: a stream keeps its first number of partitions for good")
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
             handle(batch, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id:012d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(labelled).trigger(**trigger)
-        with unless_set(spark, {**STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(parallelism(spark))}):
+        with unless_set(spark, {**STREAM_DEFAULTS, STATE_PARTITIONS_SETTING: str(parallelism(spark))}):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
 

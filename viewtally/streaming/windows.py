@@ -4,9 +4,10 @@ Repeats are removed by aggregating rather than with `dropDuplicates`: an aggrega
 before the shuffle, so a flood from one address does not land on one task.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,8 +39,11 @@ def punctual(events: DataFrame, tolerance_ms: int = CLOCK_TOLERANCE_MS) -> DataF
     In order of arrival these are out of order by twice the tolerance at most, so a watermark that
     long loses none of them.
     """
-    earliest, latest = shift("arrived_at", -tolerance_ms), shift("arrived_at", tolerance_ms)
-    return events.where(F.col("event_ts").between(earliest, latest))
+    return events.where(_is_punctual(tolerance_ms))
+
+
+def _is_punctual(tolerance_ms: int = CLOCK_TOLERANCE_MS) -> Column:
+    return F.col("event_ts").between(shift("arrived_at", -tolerance_ms), shift("arrived_at", tolerance_ms))
 
 
 def _start_counting(rows: DataFrame, output: Dataset, run: Run, windowing: Windowing, slide_ms: int) -> StreamingQuery:
@@ -81,56 +85,85 @@ def start_visits(
     """Publish each device's visits to each channel. A visit ends with a gap, and appears `final_after_ms` later."""
     if final_after_ms <= gap_ms + 2 * CLOCK_TOLERANCE_MS:
         raise ValueError("a visit cannot be final while a punctual event could still extend it")
+    # A watermark has whole milliseconds. On a clock that runs a thousand times as fast, it is exact to the microsecond.
     visits = (
         viewing(punctual(events))
-        .withWatermark("event_ts", _interval(final_after_ms - gap_ms))
-        .groupBy(F.session_window("event_ts", _interval(gap_ms)), *hash_first("mac", "channel"))
+        .withColumn("fast_clock", F.timestamp_millis(F.unix_micros("event_ts")))
+        .withWatermark("fast_clock", _interval(1000 * (final_after_ms - gap_ms)))
+        .groupBy(F.session_window("fast_clock", _interval(1000 * gap_ms)), *hash_first("mac", "channel"))
         .agg(F.min("event_ts").alias("visit_start"), F.max("event_ts").alias("visit_end"))
     )
     return run.append(visits, output)
 
 
-def start_first_events(events: DataFrame, output: Dataset, run: Run, window_ms: int = MINUTE_MS) -> StreamingQuery:
-    """Pass each device's first punctual event per channel and window, without waiting for the window to close.
+def _first_rows(rows: DataFrame, ids: Sequence[str], window_ms: int) -> DataFrame:
+    """Of punctual rows, the first to arrive per id and `window`, for a query in update mode.
 
-    In update mode a batch yields the groups it touched. Those that no other batch has touched are
+    In that mode a batch yields the groups it touched. Those that no other batch has touched are
     new, and in a stream the current time is one value per batch that tells batches apart.
     """
     window = F.window("event_ts", _interval(Windowing(window_ms).size_ms))
+    others = [name for name in dict.fromkeys([*ARRIVAL_ORDER, *rows.columns]) if name not in ids]
     groups = (
-        punctual(events)
-        .withColumns({"batch": F.current_timestamp(), "event": F.struct(*ARRIVAL_ORDER, "event_ts")})
+        rows.withColumns({"_batch": F.current_timestamp(), "_row": F.struct(*others)})
         .withWatermark("event_ts", _interval(2 * CLOCK_TOLERANCE_MS))
-        .groupBy(*hash_first("group_id", "mac"), window)
-        .agg(F.min("event").alias("event"), (F.min("batch") == F.max("batch")).alias("is_new"))
+        .groupBy(*hash_first(*ids), window)
+        .agg(F.min("_row").alias("_row"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
     )
-    passed = groups.where("is_new").select("group_id", "mac", F.col("window.start").alias("window_start"), "event.*")
-    return run.append(passed, output, mode="update")
+    return groups.where("is_new").select(*ids, "window", "_row.*")
+
+
+def start_first_events(events: DataFrame, output: Dataset, run: Run, window_ms: int = MINUTE_MS) -> StreamingQuery:
+    """Pass each device's first punctual event per channel and window, without waiting for the window to close."""
+    first = _first_rows(punctual(events).drop("record_key"), ["group_id", "mac"], window_ms)
+    return run.append(first.withColumn("window_start", F.col("window.start")), output, mode="update")
 
 
-def _replayed(events: DataFrame, start: Callable[[DataFrame, Dataset, Run], StreamingQuery], schema: str) -> DataFrame:
-    output = new_output(events.sparkSession, "replayed", schema)
-    replay(events.drop("record_key"), lambda stream, run: start(stream, output, run))
-    return output.read(events.sparkSession)
+def start_dedup(
+    log: DataFrame, output: Dataset, run: Run, event_id: Column | str, window_ms: int = MINUTE_MS
+) -> StreamingQuery:
+    """Pass, unchanged and at once, the first row of any log per `event_id` and window.
+
+    A row with a null id, or one that is not punctual and so may be beyond the job's memory, always
+    passes and leaves no state.
+    """
+    rows = log.withColumn("_id", F.col(event_id) if isinstance(event_id, str) else event_id)
+    remembered = F.isnotnull("_id") & _is_punctual()
+    first = _first_rows(rows.where(remembered), ["_id"], window_ms).select(log.columns)
+    return run.append(first.union(rows.where(~remembered).select(log.columns)), output, mode="update")
+
+
+def _replayed(log: DataFrame, start: Callable[[DataFrame, Dataset, Run], StreamingQuery], schema: str) -> DataFrame:
+    output = new_output(log.sparkSession, "replayed", schema)
+    replay(log, lambda stream, run: start(stream, output, run))
+    return output.read(log.sparkSession)
+
+
+def _viewed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.events(spark, data_dir).select("event_ts", "arrived_at", "group_id", "mac")
 
 
 def run_audience_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log through the continuous audience count."""
-    events = logs.events(spark, data_dir).drop(*schemas.RECORD_ID)
-    return _replayed(events, start_final_audience, schemas.AUDIENCE_WINDOWS)
+    return _replayed(_viewed(spark, data_dir), start_final_audience, schemas.AUDIENCE_WINDOWS)
 
 
 def run_sliding_audience_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into five-minute audiences, one for every minute."""
-    events = logs.events(spark, data_dir).drop(*schemas.RECORD_ID)
-    return _replayed(events, start_sliding_audience, schemas.AUDIENCE_WINDOWS)
+    return _replayed(_viewed(spark, data_dir), start_sliding_audience, schemas.AUDIENCE_WINDOWS)
 
 
 def run_channel_visits_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log into finished visits to channels."""
-    return _replayed(logs.events(spark, data_dir).drop(*schemas.RECORD_ID), start_visits, schemas.VISITS)
+    return _replayed(_viewed(spark, data_dir), start_visits, schemas.VISITS)
 
 
 def run_dedup_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the event log, thinned to one event per device, channel and minute."""
-    return _replayed(logs.events(spark, data_dir), start_first_events, schemas.FIRST_EVENTS)
+    return _replayed(logs.events(spark, data_dir).drop("record_key"), start_first_events, schemas.FIRST_EVENTS)
+
+
+def run_dedup_id_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the raw event log without the payloads that were sent again within a minute."""
+    raw_events = logs.read(spark, data_dir, logs.RAW_EVENTS)
+    return _replayed(raw_events, partial(start_dedup, event_id="payload"), schemas.JSON_LOG)
