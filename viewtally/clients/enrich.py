@@ -1,95 +1,92 @@
-"""Attach to each viewing event the client who holds its box: now, when it arrived, or when it happened.
+"""Attach to each viewing event the client who holds its box now, or held it when the event happened.
 
-Events are matched by their `mac` against the client records' key. Neither the event's own key nor
-the address inside the client record is compared.
+Unless the caller chooses another lookup key, events are matched by their `mac` against the client
+records' key. Neither the event's own key nor the address inside the client record is compared.
 """
 
+import string
 import time
+from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
-from viewtally.clients.table import client_table, keyed
+from viewtally.clients.table import client_table, keyed, start_client_upserts, stored_clients
 from viewtally.functions.time import MINUTE_MS
 from viewtally.operators.as_of import as_of
 from viewtally.operators.dedup import LOG_ORDER
 from viewtally.operators.lookup import Lookup
+from viewtally.session import new_folder
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
 from viewtally.sources.framed import AvroDataset, in_hexadecimal
-from viewtally.sources.tables import conform
-from viewtally.streaming.runner import Run, new_run
+from viewtally.sources.tables import KeyedTable
+from viewtally.streaming.replay import replay_in_any_order
+from viewtally.streaming.runner import Run
+
+Columns = Sequence[Column | str]
 
 
 def load_clients(client_log: DataFrame) -> Lookup:
-    return Lookup(client_table(client_log), ["mac"])
+    return Lookup(client_table(client_log).withColumnRenamed("mac", "lookup_key"), ["lookup_key"])
+
 
+def enrich(events: DataFrame, clients: Lookup, key: Column | str = "mac", columns: Columns | None = None) -> DataFrame:
+    """The events, a table or a stream, that have a record key and whose lookup `key` finds a client.
 
-def enrich(events: DataFrame, clients: Lookup) -> DataFrame:
-    """The events that have a key and whose box has a client, with that client."""
-    return _enriched(clients.join(_matchable(events)))
+    `columns` chooses the result from the event's columns, its `lookup_key` and its `client`.
+    """
+    key = F.col(key) if isinstance(key, str) else key
+    found = clients.join(matchable(events, key).withColumn("lookup_key", key.cast("string")))
+    return found.select(*(columns or usual_columns()))
 
 
-def _matchable(events: DataFrame) -> DataFrame:
-    return events.where(F.col("record_key").isNotNull() & F.col("mac").isNotNull())
+def matchable(events: DataFrame, key: Column | str) -> DataFrame:
+    return events.where(F.isnotnull("record_key") & F.isnotnull(key))
 
 
-def _enriched(matched: DataFrame) -> DataFrame:
-    columns = {"clientmac": F.col("client.mac"), "iptvmac": F.col("mac"), "clientid": F.col("client.client_id")}
-    return conform(matched.withColumns(columns), schemas.ENRICHED_EVENTS)
+def usual_columns() -> list[Column | str]:
+    """An enriched event: the event's place, times and key, both addresses, and the client's id."""
+    renamed = {"clientmac": "client.mac", "iptvmac": "mac", "clientid": "client.client_id"}
+    envelope = [*schemas.RECORD_ID, "event_ts", "arrived_at", "record_key"]
+    return [*envelope, *[F.col(source).alias(name) for name, source in renamed.items()]]
 
 
 def start_enrich(
-    events: DataFrame, client_log: Dataset, output: Dataset, run: Run, refresh_ms: int = MINUTE_MS
+    events: DataFrame,
+    client_log: DataFrame,
+    table: KeyedTable,
+    output: Dataset,
+    run: Run,
+    refresh_ms: int = MINUTE_MS,
+    key: Column | str = "mac",
+    columns: Columns | None = None,
 ) -> StreamingQuery:
-    """Enrich the stream `events`. The client table is loaded before the first event, and again every `refresh_ms`."""
-    clients, loaded_at = None, 0.0
-
-    def with_clients(batch: DataFrame) -> DataFrame:
-        nonlocal clients, loaded_at
-        if clients is None or (time.monotonic() - loaded_at) * 1000 >= refresh_ms:
-            clients, loaded_at = load_clients(client_log.read(events.sparkSession)), time.monotonic()
-        return enrich(batch, clients)
-
-    return run.append(events, output, with_clients)
+    """Enrich the stream `events` from the stored client `table`.
 
-
-def enrich_at_arrival(events: DataFrame, client_log: DataFrame) -> DataFrame:
-    """Enrich each event from the client records that had arrived by the time it did.
-
-    A box's records from before the first of these events count as one, so most boxes need a single lookup row.
+    What is new in the stream `client_log` is merged into the table before the first event, and again
+    every `refresh_ms`. The table is loaded anew only if it has changed.
     """
-    events, arrival = _matchable(events), F.unix_micros("arrived_at")
-    first, last = (F.timestamp_micros(F.lit(bound)) for bound in events.select(F.min(arrival), F.max(arrival)).first())
-    known = keyed(client_log).where(F.col("arrived_at") <= last)
-    facts = known.select(
-        F.col("record_key").alias("mac"),
-        F.greatest("arrived_at", first).alias("arrived_at"),
-        F.struct(*LOG_ORDER, "client").alias("record"),
-    )
-    matched = as_of(events, facts, "mac", "arrived_at", "record").withColumn("client", F.col("record.client"))
-    return _enriched(matched.where(F.col("client").isNotNull()))
-
-
-def start_enrich_at_arrival(
-    events: DataFrame, client_log: DataFrame, known_clients: Dataset, output: Dataset, run: Run
-) -> StreamingQuery:
-    """Follow both streams in one query: each batch first stores its client records and then enriches its events.
+    changes = replace(run, checkpoint=f"{run.checkpoint}-clients", interval=None)
+    clients, version, refreshed_at = None, None, 0.0
 
-    The client stream may run ahead of the events by any margin but must not lag, so do not read it in portions.
-    """
-    spark, is_event = events.sparkSession, F.col("is_event")
-    for dataset in (known_clients, output):
-        dataset.create(spark)
+    def refresh() -> None:
+        nonlocal clients, version, refreshed_at
+        start_client_upserts(client_log, table, changes).awaitTermination()
+        if clients is None or table.version() != version:
+            clients, version = load_clients(table.read()), table.version()
+        refreshed_at = time.monotonic()
 
-    def advance(batch: DataFrame, label: str) -> None:
-        known_clients.append(batch.where(~is_event), label)
-        new_events = conform(batch.where(is_event), schemas.EVENTS)
-        output.append(enrich_at_arrival(new_events, known_clients.read(spark)), label)
+    def with_clients(batch: DataFrame) -> DataFrame:
+        if (time.monotonic() - refreshed_at) * 1000 >= refresh_ms:
+            refresh()
+        return enrich(batch, clients, key, columns)
 
-    return run.each_batch(interleave(events, client_log), advance)
+    refresh()
+    return run.append(events, output, with_clients)
 
 
 def interleave(events: DataFrame, client_log: DataFrame) -> DataFrame:
@@ -111,8 +108,10 @@ def holder_at_event_time(events: DataFrame, client_log: DataFrame) -> DataFrame:
 def run_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the viewing events against the fully loaded client table."""
     output = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS)
-    events = logs.stream(spark, data_dir, logs.EVENTS)
-    start_enrich(events, logs.dataset(data_dir, logs.CLIENTS), output, new_run(spark, "enrich")).awaitTermination()
+    table = stored_clients(spark, new_folder(spark, "client-table"))
+    client_log = logs.dataset(data_dir, logs.CLIENTS).in_portions(spark).read_stream(spark)
+    events = logs.dataset(data_dir, logs.EVENTS).without("group_id")
+    replay_in_any_order(spark, events, lambda stream, run: start_enrich(stream, client_log, table, output, run))
     return output.read(spark).drop("arrived_at")
 
 
@@ -124,13 +123,13 @@ def run_enriched_avro_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_hexadecimal(messages.read(spark))
 
 
-def run_enrich_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow events and client records together, giving each event the client known when it arrived."""
-    events, client_log = (logs.stream(spark, data_dir, table) for table in (logs.EVENTS, logs.CLIENTS))
-    known_clients = new_output(spark, "known-clients", schemas.CLIENTS)
-    output = new_output(spark, "enriched-events", schemas.ENRICHED_EVENTS)
-    start_enrich_at_arrival(events, client_log, known_clients, output, new_run(spark, "enrich")).awaitTermination()
-    return output.read(spark).drop("event_ts", "arrived_at")
+def run_enrich_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrich the events by their address in lower case, without spaces and with colons for hyphens."""
+    tidied = F.translate("mac", f"{string.ascii_uppercase}- ", f"{string.ascii_lowercase}:")
+    agrees = F.col("client.mac").eqNullSafe(F.col("mac")).alias("mac_agrees")
+    own = [*schemas.RECORD_ID, "event_ts", "mac", "lookup_key", F.col("group_id").alias("channel")]
+    clients = load_clients(logs.clients(spark, data_dir))
+    return enrich(logs.events(spark, data_dir), clients, tidied, [*own, "client.client_id", agrees])
 
 
 def run_enrich_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:

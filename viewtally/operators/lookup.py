@@ -22,7 +22,8 @@ class Lookup:
     """A table that is computed and measured once and can then serve many joins.
 
     Within the broadcast limit, the log is not shuffled at all. Beyond it, the join is a shuffle in
-    which the log's hot keys are spread over all partitions.
+    which the log's hot keys are spread over all partitions. A stream cannot be sampled for hot keys, so
+    join a large table to its batches instead.
 
     Any `figures` are aggregates to take of the table in the same pass as its size.
     """
@@ -40,7 +41,7 @@ class Lookup:
         if log.select(self.keys).dtypes != self.table.select(self.keys).dtypes:
             raise TypeError(f"the keys {self.keys} must have the same types on both sides")
         table, keys = self.table, self.keys
-        if not self.broadcasts and (hot := hot_keys(log, keys)) is not None:
+        if not self.broadcasts and not log.isStreaming and (hot := hot_keys(log, keys)) is not None:
             salts, keys = HOT_KEYS_PER_PARTITION * parallelism(log.sparkSession), [*keys, "_salt"]
             # Salting by input split also spreads identical rows, and a retried task salts as before.
             log = log.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
