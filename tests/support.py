@@ -1,10 +1,14 @@
 """Builders for small logs, and comparisons with DuckDB."""
 
 import io
+import json
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -60,9 +64,11 @@ def frame(spark: SparkSession, content: list[dict], schema: str = schemas.EVENTS
 
 
 def deliver(folder: Path, content: list[dict], schema: str = schemas.EVENTS) -> None:
-    """Add one file to a folder that a stream reads."""
+    """Add one file to a folder that a stream reads; a running stream must not see it half written."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow(content, schema), folder / f"{len(list(folder.iterdir()))}.parquet")
+    hidden, name = folder / ".unfinished", f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow(content, schema), hidden)
+    hidden.rename(folder / name)
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -88,6 +94,35 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Work]:
+    """What the tasks of a `with` block have done, once it is over, from an event log of just that block."""
+    context, java, work = spark.sparkContext._jsc.sc(), spark._jvm, Work()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        where, no_attempt = java.java.net.URI(Path(folder).as_uri()), java.scala.Option.empty()
+        logger = java.org.apache.spark.scheduler.EventLoggingListener("events", no_attempt, where, settings)
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(logger)
+            logger.stop()
+        for line in Path(folder, "events").read_bytes().splitlines():
+            if figures := json.loads(line).get("Task Metrics"):
+                work.rows_read += figures["Input Metrics"]["Records Read"]
+                work.rows_shuffled += figures["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """The tables as views, and `viewing`: the events with both a channel and a device."""
     connection = duckdb.connect()

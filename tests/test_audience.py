@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import EPOCH, MONDAY, at, event, frame, rows, same
+from tests.support import EPOCH, MONDAY, at, deliver, event, frame, measured, rows, same, write_tables
 from viewtally import schemas
-from viewtally.audience import backfill, counts, late, ledger, members
+from viewtally.audience import backfill, counts, late, ledger, members, requests
+from viewtally.audience.publishing import publish_audience
 from viewtally.operators.dedup import first_per_window, first_per_window_unless_null
 from viewtally.operators.lateness import Windowing
 from viewtally.sources import logs
@@ -137,14 +138,46 @@ def test_the_order_of_events_within_grace_does_not_matter(spark):
     assert rows(counts.final_audience(log_of(spark, jumbled))) == rows(counts.final_audience(log_of(spark, trace)))
 
 
+@pytest.mark.parametrize("keeps_progress", [False, True])
 @pytest.mark.parametrize("schema", [schemas.AUDIENCE_MESSAGES, schemas.AUDIENCE_RECORDS])
-def test_a_rerun_publishes_only_the_windows_closed_since(spark, tmp_path, schema):
-    output = FileDataset(str(tmp_path / "audience"), schema)
+def test_a_rerun_publishes_only_the_windows_closed_since(spark, tmp_path, schema, keeps_progress):
+    output, progress = FileDataset(str(tmp_path / "audience"), schema), str(tmp_path / "progress")
     for length, published in [(5, 1), (len(EVENING), 3), (len(EVENING), 3)]:
-        counts.publish_audience(log_of(spark, EVENING[:length]), output)
+        publish_audience(log_of(spark, EVENING[:length]), output, progress=progress if keeps_progress else None)
         assert output.read(spark).count() == published
 
 
+def test_a_rerun_skips_the_published_history_but_not_a_lagging_or_new_partition(spark, tmp_path):
+    log = FileDataset(str(tmp_path / "events"), schemas.EVENTS)
+    output = FileDataset(str(tmp_path / "audience"), schemas.AUDIENCE_WINDOWS)
+
+    def publish(*events):
+        deliver(tmp_path / "events", list(events))
+        with measured(spark) as work:
+            publish_audience(log.read(spark), output, progress=str(tmp_path / "progress"))
+        assert rows(output.read(spark)) == rows(counts.final_audience(log.read(spark)))
+        return work.rows_read
+
+    deliver(tmp_path / "events", [event(offset, offset, "news", "a") for offset in range(6_000)])
+    assert publish(event(6_000, 9_000, "news", "a"), event(0, 10, "film", "a", partition=1)) > 6_000
+    assert publish(event(6_001, 20, "late", "a"), event(6_002, 9_010, "news", "b"), event(6_003, 9_900, "c", "a")) < 500
+    publish(event(1, 30, "lagging", "a", partition=1))
+    publish(event(0, -500, "new", "a", partition=2))
+
+
+@pytest.mark.parametrize(
+    ("report", "scans"), [(late.run_late_events, 2), (requests.run_audience_lookup, 2), (requests.run_slot_ratings, 1)]
+)
+def test_a_report_scans_the_log_no_more_than_it_must_and_shuffles_a_fraction(spark, tmp_path, report, scans):
+    size = 100_000
+    events = [event(offset, offset / 10 - 100 * (offset % 50 == 0), "news", str(offset % 7)) for offset in range(size)]
+    request = {"request_id": 1, "group_id": "news", "from_ts": at(0), "to_ts": at(9_000)}
+    data_dir = write_tables(tmp_path, {logs.EVENTS: events, logs.AUDIENCE_REQUESTS: [request]})
+    with measured(spark) as work:
+        assert rows(report(spark, data_dir))
+    assert size <= work.rows_read < (scans + 0.2) * size and work.rows_shuffled < size / 10
+
+
 def test_the_members_of_a_hot_window_are_whole_and_in_order(spark, small_keys_are_hot):
     crowd = ["", "a|b", "～", "\U0001f4fa", *map(str, range(500))]
     trace = [(30, "final", mac) for mac in crowd * 2] + [(60 * minute, "news", "m") for minute in range(3)]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from viewtally import schemas
 from viewtally.functions.text import audience_message, audience_message_fields
-from viewtally.operators.lateness import Windowing, with_lateness
+from viewtally.operators.lateness import Closings, Windowing, with_lateness
 from viewtally.operators.viewing import count_by_minute, masks_of, on_a_channel
 from viewtally.sources import logs
-from viewtally.sources.datasets import Dataset, new_output
+from viewtally.sources.datasets import Dataset
 
 MINUTES = Windowing()
 
@@ -35,9 +35,10 @@ def running_audience(events: DataFrame, windowing: Windowing = MINUTES) -> DataF
     return count_devices(judged_events(events, windowing).where(~F.col("late")), windowing)
 
 
-def final_audience(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
+def final_audience(events: DataFrame, windowing: Windowing = MINUTES, closings: Closings | None = None) -> DataFrame:
     """The audience of the closed windows, which no later event can change."""
-    counts = count_devices(judged_events(events, windowing).where(F.col("closed") & ~F.col("late")), windowing)
+    judged = with_lateness(on_a_channel(events), windowing, closings)
+    counts = count_devices(judged.where(F.col("closed") & ~F.col("late")), windowing)
     return counts.select("channel", "window_start", windowing.end("window_start").alias("window_end"), "audience")
 
 
@@ -78,28 +79,6 @@ def in_format_of(audience: DataFrame, output: Dataset) -> DataFrame:
     return formats[output.schema](audience) if output.schema in formats else audience
 
 
-def publish_audience(events: DataFrame, output: Dataset, windowing: Windowing = MINUTES) -> None:
-    """Add the closed windows that `output` does not hold yet."""
-    rows = in_format_of(final_audience(events, windowing), output)
-    output.append_new(rows, ["channel" if "channel" in rows.columns else "record_key", "window_start"])
-
-
-def _published(spark: SparkSession, data_dir: str, schema: str, windowing: Windowing) -> DataFrame:
-    output = new_output(spark, "audience", schema)
-    publish_audience(logs.events(spark, data_dir), output, windowing)
-    return output.read(spark)
-
-
-def run_audience_count(spark: SparkSession, data_dir: str, windowing: Windowing = MINUTES) -> DataFrame:
-    """Publish one final text message per channel and minute."""
-    return _published(spark, data_dir, schemas.AUDIENCE_MESSAGES, windowing).select("record_key", "message")
-
-
-def run_audience_structured(spark: SparkSession, data_dir: str, windowing: Windowing = MINUTES) -> DataFrame:
-    """Publish one final typed record per channel and minute."""
-    return _published(spark, data_dir, schemas.AUDIENCE_RECORDS, windowing)
-
-
 def run_window_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events of each channel and minute, on time and late."""
     return event_counts(logs.events(spark, data_dir))

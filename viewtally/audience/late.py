@@ -7,23 +7,52 @@ from pyspark.sql import functions as F
 
 from viewtally.audience.counts import MINUTES
 from viewtally.functions.time import MINUTE_MS, SECOND_MS, millis_between
-from viewtally.operators.dedup import collapse_floods, records
-from viewtally.operators.lateness import Closings, Windowing, closed_at, is_late, with_stream_time
+from viewtally.operators.dedup import records
+from viewtally.operators.lateness import Closings, Windowing, closed_at, is_late, with_lateness
 from viewtally.operators.lookup import Lookup
+from viewtally.operators.ordered import OFFSET_BLOCK_BITS, Order
 from viewtally.operators.viewing import device_minutes, masks_of, on_a_channel
 from viewtally.schemas import RECORD_ID
+from viewtally.session import checkpoint
 from viewtally.sources import logs
 
 GRACE_CANDIDATES_SECONDS = (0, 1, 5, 15, 60, 300)
 
+# A time in microseconds leaves room for five more bits in one number.
+_RUN_BITS = 5
+_RUN = 1 << _RUN_BITS
+
 
 def late_events(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:
-    """The records that the audience count drops, with the stream time they met and by how much they missed."""
+    """The records that the audience count drops, with the stream time they met and by how much they missed.
+
+    Only late records are shuffled whole. Each run of 32 offsets travels as one row, in which every other
+    record is a single number: its time and its place in the run.
+    """
     used = events.where(F.col("group_id").isNotNull()).select(*RECORD_ID, "event_ts", "group_id", "mac")
-    deadline = windowing.deadline(windowing.start("event_ts"))
-    # A record's own time is before its deadline, so all its copies are judged alike and can be dropped afterwards.
-    late = with_stream_time(collapse_floods(used).drop("copies")).where(deadline <= F.col("stream_time")).distinct()
-    return late.withColumn("missed_by_ms", millis_between(deadline, "stream_time"))
+    mark = F.unix_micros("event_ts") * _RUN + F.pmod("log_offset", F.lit(_RUN))
+    late = F.when(F.col("late"), F.struct("log_offset", "event_ts", "group_id", "mac"))
+
+    def with_highest_before(record: Column) -> Column:
+        place = F.pmod(record["log_offset"], F.lit(_RUN))
+        earlier = F.filter("marks", lambda other: F.pmod(other, F.lit(_RUN)) < place)
+        return record.withField("within", F.array_max(earlier))
+
+    runs = checkpoint(
+        with_lateness(used, windowing)
+        .groupBy(F.shiftright("log_offset", _RUN_BITS).alias("run"), "log_partition")
+        .agg(F.collect_set(mark).alias("marks"), F.collect_set(late).alias("late"))
+        .select("log_partition", "run", F.array_max("marks"), F.transform("late", with_highest_before))
+        .toDF("log_partition", "run", "highest", "late")
+    )
+    in_log_order = Order(["log_partition"], ["run"], F.shiftright("run", OFFSET_BLOCK_BITS))
+    stream_time = F.timestamp_micros(F.shiftright(F.greatest("before", "within"), _RUN_BITS))
+    return (
+        in_log_order.fold(runs, {"before": (F.max, F.col("highest"))})
+        .select("log_partition", "before", F.inline("late"))
+        .select(*used.columns, stream_time.alias("stream_time"))
+        .withColumn("missed_by_ms", millis_between(windowing.deadline(windowing.start("event_ts")), "stream_time"))
+    )
 
 
 def early_closures(events: DataFrame, windowing: Windowing = MINUTES) -> DataFrame:

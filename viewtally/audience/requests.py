@@ -1,37 +1,54 @@
 """Answer requests for one channel over a range of minutes, both ends included.
 
-A range is matched as the hours that it touches and that have events. That turns a range join into
-an equi-join, makes a request for all of time cost no more than the hours that exist, and keeps the
-events that nobody asked about out of every shuffle.
+The requested channels and times are pushed into the scan of the log, which is reduced to minute masks
+once. A range then meets the hours that it touches in an equi-join, and a request for all of time costs
+no more than the hours that have events.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.audience.counts import count_devices, judged_events
-from viewtally.functions.time import HOUR_MS, MINUTE_MS, floor_div, floor_time, period_index
-from viewtally.operators.lookup import Lookup
+from viewtally.audience.counts import MINUTES
+from viewtally.functions.time import HOUR_MS, MINUTE_MS, floor_div, floor_time, period_index, shift
+from viewtally.operators.lateness import Closings, with_lateness
 from viewtally.operators.viewing import MINUTES_PER_HOUR, count_by_minute, masks_of, on_a_channel, viewing
 from viewtally.session import checkpoint
 from viewtally.sources import logs
 
 SLOT = ["channel", "from_ts", "to_ts"]
+# With more channels than this, the scan reads them all and the join leaves out the rest.
+MOST_PUSHED_CHANNELS = 1_000
 
 _HOUR = ["channel", "period_start"]
 
 
+class _Scope(NamedTuple):
+    """Conditions on the events that requests can need, and the sizes of their ranges as `_level` values."""
+
+    not_too_early: Column
+    wanted: Column
+    levels: list[int]
+
+
 def look_up(events: DataFrame, requests: DataFrame) -> DataFrame:
     """For each request, the on-time audience of its channel's minutes, open ones included."""
-    hours = _with_hours(_valid(requests), events)
-    audience = count_devices(_within(judged_events(events).where(~F.col("late")), hours))
-    return _minutes_of(hours, audience).select("request_id", "window_start", "channel", "audience")
+    asked = _valid(requests)
+    scope, used = _scope(asked), on_a_channel(events)
+    # A later event on any channel can close a window, but no earlier one.
+    closings = Closings(used.where(scope.not_too_early), MINUTES.size_ms, [MINUTES.grace_ms])
+    masks = checkpoint(masks_of(with_lateness(used.where(scope.wanted), MINUTES, closings).where(~F.col("late"))))
+    minutes = _minutes_of(_with_hours(asked, masks, scope.levels), count_by_minute(masks, "channel"))
+    return minutes.select("request_id", "window_start", "channel", "audience")
 
 
 def slot_ratings(events: DataFrame, requests: DataFrame) -> DataFrame:
     """Reach, average and peak audience of each requested slot, late events included. Equal slots share the work."""
     asked = _valid(requests)
-    hours = _with_hours(asked.select(SLOT).distinct(), events)
-    masks = masks_of(_within(viewing(events), hours)).drop("last_seen")
+    scope = _scope(asked)
+    masks = checkpoint(masks_of(viewing(events).where(scope.wanted)).drop("last_seen"))
+    hours = checkpoint(_with_hours(asked.select(SLOT).distinct(), masks, scope.levels))
 
     first_minute = -floor_div(-F.unix_micros("from_ts"), MINUTE_MS * 1000)
     end_minute = period_index("to_ts", MINUTE_MS) + 1
@@ -60,16 +77,34 @@ def _valid(requests: DataFrame) -> DataFrame:
     return on_a_channel(requests).where(F.col("from_ts") <= F.col("to_ts"))
 
 
-def _with_hours(slots: DataFrame, events: DataFrame) -> DataFrame:
-    """One row per slot and hour (`period_start`) that it touches and in which its channel has events."""
-    hours = on_a_channel(events).select("channel", floor_time("event_ts", HOUR_MS).alias("period_start")).distinct()
-    touched = F.col("period_start").between(floor_time("from_ts", HOUR_MS), F.col("to_ts"))
-    return checkpoint(slots.join(hours, "channel").where(touched))
+def _level() -> Column:
+    """A range lies within two aligned cells of two to this power of hours."""
+    return F.length(F.bin(period_index("to_ts", HOUR_MS) - period_index("from_ts", HOUR_MS)))
 
 
-def _within(rows: DataFrame, hours: DataFrame) -> DataFrame:
-    asked_for = Lookup(hours.select(_HOUR).distinct(), _HOUR)
-    return asked_for.join(rows.withColumn("period_start", floor_time("event_ts", HOUR_MS)), "left_semi")
+def _scope(asked: DataFrame) -> _Scope:
+    bounds = [F.unix_micros(bound) for bound in (F.min("from_ts"), F.max("to_ts"))]
+    first, last, levels = asked.select(*bounds, F.collect_set(_level())).first()
+    not_too_early = F.col("event_ts") >= F.timestamp_micros(F.lit(first))
+    wanted = not_too_early & (F.col("event_ts") < shift(F.timestamp_micros(F.lit(last)), MINUTE_MS))
+    channels = [row.channel for row in asked.select("channel").distinct().take(MOST_PUSHED_CHANNELS + 1)]
+    if len(channels) <= MOST_PUSHED_CHANNELS:
+        wanted &= F.col("channel").isin(channels)
+    return _Scope(not_too_early, wanted, levels)
+
+
+def _with_hours(slots: DataFrame, masks: DataFrame, levels: list[int]) -> DataFrame:
+    """One row per slot and hour (`period_start`) that it touches and in which its channel has masks."""
+
+    def cell(time: str) -> Column:
+        return F.call_function("shiftright", period_index(time, HOUR_MS), F.col("level"))
+
+    hours = masks.select(_HOUR).distinct().withColumn("level", F.explode(F.lit(levels).cast("array<int>")))
+    own_cells = F.explode(F.sequence(cell("from_ts"), cell("to_ts")))
+    cells = slots.withColumn("level", _level()).withColumn("cell", own_cells)
+    nearby = cells.join(hours.withColumn("cell", cell("period_start")), ["channel", "level", "cell"])
+    touched = F.col("period_start").between(floor_time("from_ts", HOUR_MS), F.col("to_ts"))
+    return nearby.where(touched).drop("level", "cell")
 
 
 def _minutes_of(hours: DataFrame, audience: DataFrame) -> DataFrame:

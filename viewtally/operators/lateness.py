@@ -6,13 +6,13 @@ it is read, stream time has already reached the end of its window plus the grace
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.time import MINUTE_MS, SECOND_MS, floor_time, period_index, shift
 from viewtally.operators.lookup import Lookup
-from viewtally.operators.ordered import Order, offset_block
 
 WINDOWS_PER_ROW = 60
 
@@ -41,6 +41,13 @@ class Windowing:
         return shift(start, self.size_ms + self.grace_ms)
 
 
+class Position(NamedTuple):
+    """How far a partition has got: its highest offset, and its stream time in microseconds."""
+
+    offset: int
+    stream_time: int
+
+
 class Closings:
     """Per partition, window and grace period, the offset of the record that closed the window there.
 
@@ -57,7 +64,11 @@ class Closings:
         rows = (
             windows.where(soonest.isNull() | (F.col("last") > soonest))
             .groupBy("log_partition", "_row")
-            .agg(F.max("latest").alias("_latest"), *[_by_slot(name).alias(name) for name in self._columns])
+            .agg(
+                F.max("latest").alias("_latest"),
+                F.max("last").alias("_last"),
+                *[_by_slot(name).alias(name) for name in self._columns],
+            )
         )
         self._lookup = Lookup(rows, ["log_partition", "_row"], log_end=F.unix_micros(F.max("_latest")))
 
@@ -74,6 +85,11 @@ class Closings:
         """The largest `event_ts` of all partitions."""
         return F.timestamp_micros(F.lit(self._lookup.figures["log_end"]))
 
+    def positions(self) -> dict[int, Position]:
+        """One entry per partition of the log."""
+        partitions = self._lookup.table.groupBy("log_partition").agg(F.max("_last"), F.unix_micros(F.max("_latest")))
+        return {partition: Position(*figures) for partition, *figures in partitions.collect()}
+
 
 def closed_at(grace_ms: int) -> Column:
     """The offset that closed a row's window; it may be null if none of the window's records is late."""
@@ -84,9 +100,12 @@ def is_late(grace_ms: int) -> Column:
     return F.coalesce(F.col("log_offset") > closed_at(grace_ms), F.lit(False))
 
 
-def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
-    """Add `window_start`, `late`, and `closed`: whether any partition has reached the window's deadline."""
-    closings = Closings(events, windowing.size_ms, [windowing.grace_ms])
+def with_lateness(events: DataFrame, windowing: Windowing, closings: Closings | None = None) -> DataFrame:
+    """Add `window_start`, `late`, and `closed`: whether any partition has reached the window's deadline.
+
+    To judge only some events of a log, pass the `closings` of the whole.
+    """
+    closings = closings or Closings(events, windowing.size_ms, [windowing.grace_ms])
     return closings.attach(events).select(
         *events.columns,
         "window_start",
@@ -95,12 +114,6 @@ def with_lateness(events: DataFrame, windowing: Windowing) -> DataFrame:
     )
 
 
-def with_stream_time(log: DataFrame) -> DataFrame:
-    """Add `stream_time`: the largest `event_ts` of the partition's rows before, null for its first row."""
-    in_log_order = Order(["log_partition"], ["log_offset"], offset_block())
-    return in_log_order.fold(log, {"stream_time": (F.max, F.col("event_ts"))})
-
-
 def _closing_offsets(events: DataFrame, size_ms: int, graces_ms: Sequence[int]) -> DataFrame:
     """Per partition and `window` number: its `latest` time, its `last` offset, and the first offset past a deadline."""
     into_window, offset = F.pmod(F.unix_micros("event_ts"), F.lit(size_ms * 1000)), F.col("log_offset")
