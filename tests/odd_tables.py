@@ -39,6 +39,7 @@ BURSTS = [0, 3_300, DAY - 420, DAY + 7_200, 2 * DAY - 300, 4 * DAY, 4 * DAY + 1_
 STEPS = [0, 0, 0.000_001, 0.001, 1, 4.999, 5, 15, 30, 55, 59.999, 59.999_999]
 DELAYS = [0, 0, 0, 0, 0, 0, 0.5, 5, 6, 65, 300, 300.001, 4_000, -90, -300]
 
+CLOCKS = ["1740960000000", "-1", "1740960059999", "1740960060000", "1740963300000", "12\n", 17, "1" * 16]
 BROKEN_JSON = [None, "", "  ", "no JSON", "null", "17", '"text"', "[]", "{}", '{"mac":', "{'mac':'a'}", '{"mac":"a"} x']
 
 
@@ -73,7 +74,7 @@ def build(seed: int) -> dict[str, list[dict]]:
             "shw": rng.choice(["box-1", "box-2", "box-2", 3, None]),
             "sfw": rng.choice(["1.0", "2.0", ""]),
             "lkp": rng.choice([0, 599_999, 600_000, "600000", "6e5", " 600000", 6.5e5, -700_000, None, True]),
-            "ts": "0",
+            "ts": CLOCKS[len(str(value)) % len(CLOCKS)],
             'o"dd.é': 1,
         }
         kept = {key: value for key, value in members.items() if rng.random() > 0.05}

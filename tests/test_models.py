@@ -1,13 +1,15 @@
 """The models on held-out days, against the obvious baselines."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, event, frame, query, raw, rows, same
 from viewtally import schemas
-from viewtally.models import clusters, forecast, lapse, suggestions
+from viewtally.models import clusters, forecast, lapse, lookalikes, suggestions
 from viewtally.operators.viewing import before
 from viewtally.quality.abnormal import abnormal_devices, run_abnormal_devices, run_trusted_audience, without_flagged
 from viewtally.sources import logs
@@ -113,6 +115,27 @@ def test_lapse_risk_ranks_the_boxes_that_went_silent_higher(spark, sample_dir):
     assert (np.sign(risk[lapsed == 1][:, None] - risk[lapsed == 0]).mean() + 1) / 2 >= 0.7
 
 
+def test_lookalike_scores_rank_the_new_members_higher(spark, sample_dir):
+    # Only the larger sample has enough new members to measure this.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    sql = """WITH members AS (SELECT DISTINCT segment, unnest(string_split(members, '|')) AS mac FROM device_sets)
+             SELECT list(score) FILTER (members.mac IS NOT NULL), list(score) FILTER (members.mac IS NULL)
+             FROM result LEFT JOIN members USING (segment, mac) GROUP BY segment"""
+    segments = query(data_dir, sql, result=lookalikes.run_segment_lookalikes(spark, data_dir))
+    wins = [np.sign(np.subtract.outer(inside, outside)).mean(axis=1) for inside, outside in segments if inside]
+    assert (np.concatenate(wins).mean() + 1) / 2 >= 0.65
+
+
+def test_every_new_box_gets_lookalike_scores_that_ignore_its_own_memberships(spark):
+    old = [event(0, 0, "cartoons", "child"), event(1, 0, "football", "fan"), event(2, 2 * DAY, "cartoons", "child")]
+    log = frame(spark, [*old, event(3, DAY, "cartoons", "new"), event(4, DAY + 5, "unheard of", "odd")])
+    sets = spark.createDataFrame([(1, "kids", "child"), (2, "sport", "fan|fan"), (3, None, "fan")], schemas.DEVICE_SETS)
+    scores = rows(lookalikes.lookalike_scores(log, sets, at(DAY)), "segment", "mac", F.round("score", 3))
+    assert scores == [("kids", "new", 0.667), ("kids", "odd", 0.5), ("sport", "new", 0.333), ("sport", "odd", 0.5)]
+    more = sets.union(spark.createDataFrame([(4, "sport", "new"), (5, "newcomers", "odd")], schemas.DEVICE_SETS))
+    assert rows(lookalikes.lookalike_scores(log, more, at(DAY)), "segment", "mac", F.round("score", 3)) == scores
+
+
 def test_lapse_risk_without_history_to_learn_from(spark):
     log = frame(spark, [event(0, 0, None, "quiet"), event(1, 3_000, None, "recent")])
     (_, quiet), (_, recent) = rows(lapse.lapse_risk(log, at(3_600), timedelta(hours=2)), "mac", "risk")
