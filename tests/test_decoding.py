@@ -2,14 +2,20 @@
 
 import json
 import random
+from collections import defaultdict
+from datetime import timedelta
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, avro_message, frame, raw, rows, same, varint
+from tests.support import EPOCH, at, avro_message, event, frame, query, raw, rows, same, varint
 from viewtally import schemas
+from viewtally.audience import publishing
 from viewtally.audience.counts import as_messages, final_audience, parse_messages
 from viewtally.audience.members import expand_sets
+from viewtally.catalogue import specification
+from viewtally.clients.arrival import run_avro_to_enriched
 from viewtally.functions.avro import encode_message
 from viewtally.ingest.avro_events import decode_events
 from viewtally.ingest.normalise import CLIENT_FEED, EVENT_FEED
@@ -223,7 +229,8 @@ def test_stored_sets_drop_only_the_empty_pieces_at_the_end(spark):
 
 
 def as_kafka_records(encoded):
-    return encoded.withColumns({"partition": F.lit(0), "offset": F.lit(7), "timestamp": F.lit(at(0))})
+    """The records as a broker hands them back, stamped with the much later time at which they were written."""
+    return encoded.withColumns({"partition": F.lit(0), "offset": F.lit(7), "timestamp": F.lit(at(999_999))})
 
 
 MESSAGE = "Audience for channel: afrom 1740960000000 To 1740960060000is : 3"
@@ -260,6 +267,62 @@ def test_rows_survive_the_trip_through_avro_messages(spark, tmp_path, schema, co
     assert rows(typed.read(spark)) == rows(sent)
 
 
+def test_audiences_are_the_same_after_a_trip_through_a_topic(spark):
+    trace = [(30, "a"), (64, "a"), (40, "b"), (65, "c"), (40, "too late"), (124, "c"), (85, "b"), (90_000, "a")]
+    sent = frame(spark, [event(offset, second, "news", mac) for offset, (second, mac) in enumerate(trace)])
+    topic = KafkaDataset("topic", schemas.AVRO_LOG)
+    typed = AvroDataset(topic, schemas.EVENTS, 41)
+    records = as_kafka_records(topic.encode(typed.encode(sent))).coalesce(1)
+    received = typed.decode(topic.decode(records.withColumn("offset", F.monotonically_increasing_id())))
+    assert sorted(rows(final_audience(received), "window_start", "audience")) == [(at(0), 2), (at(60), 3), (at(120), 1)]
+
+
+@pytest.mark.parametrize("headers", ["NULL", "array()", "array(struct('event_ts', X'FF'), struct('other', X'31'))"])
+def test_a_record_from_another_producer_keeps_its_own_timestamp(spark, headers):
+    topic = KafkaDataset("topic", schemas.JSON_LOG)
+    records = as_kafka_records(topic.encode(frame(spark, [raw(7, "{}")], schemas.JSON_LOG)))
+    foreign = records.withColumn("headers", F.expr(headers).cast(records.schema["headers"].dataType))
+    assert rows(topic.decode(foreign), "event_ts", "arrived_at") == [(at(999_999), at(999_999))]
+
+
+def audience_record(channel, audience, start, end):
+    texts = [varint(len(text.encode())) + text.encode() for text in (channel, start, end)]
+    return avro_message(44) + texts[0] + varint(audience) + texts[1] + texts[2]
+
+
+def test_audience_records_survive_the_trip_through_avro_messages(spark, tmp_path):
+    counts = [0, 1, 63, 64, 8_192, -1, -65, 2**63 - 1, -(2**63)]
+    content = [("é" * (number % 70), number, "-60000", "0") for number in counts]
+    typed = AvroDataset(FileDataset(str(tmp_path), schemas.AVRO_LOG), schemas.AUDIENCE_RECORDS, 44, skip_damaged=True)
+    typed.append(spark.createDataFrame(content, schemas.AUDIENCE_RECORDS))
+    expected = [(record[0], audience_record(*record)) for record in content]
+    assert same(rows(typed.messages.read(spark), "record_key", "payload"), expected)
+
+    whole = audience_record(*content[4])
+    typed.messages.append(frame(spark, [raw(0, whole[:length]) for length in range(len(whole))], schemas.AVRO_LOG))
+    assert same(rows(typed.read(spark)), content)
+
+
+def test_the_published_avro_audiences_are_the_typed_ones(spark, data_dir):
+    records = query(data_dir, specification(publishing.run_audience_structured))
+    expected = [(row[0], EPOCH + timedelta(milliseconds=int(row[2])), audience_record(*row).hex()) for row in records]
+    assert same(rows(publishing.run_audience_avro_encode(spark, data_dir)), expected)
+
+
+def test_the_avro_feed_is_enriched_like_record_by_record(spark, data_dir):
+    history, expected = defaultdict(list), []
+    for row in logs.clients(spark, data_dir).toArrow().to_pylist():
+        history[row["record_key"]].append(row)
+    for row in logs.read(spark, data_dir, logs.AVRO_EVENTS).toArrow().to_pylist():
+        _, mac, _ = expected_avro(row["payload"])
+        known = [change for change in history[mac] if change["arrived_at"] <= row["arrived_at"]]
+        holder = max(known, key=itemgetter("log_offset", "log_partition"), default={}).get("client")
+        if None not in (mac, holder, row["record_key"]):
+            message = avro_message(42, holder["mac"], mac, holder["client_id"]).hex()
+            expected.append((*itemgetter(*schemas.RECORD_ID, "event_ts", "record_key")(row), message))
+    assert expected and same(rows(run_avro_to_enriched(spark, data_dir)), expected)
+
+
 def test_a_damaged_message_stops_the_reader_unless_it_may_be_skipped(spark, tmp_path):
     messages = FileDataset(str(tmp_path), schemas.AVRO_LOG)
     messages.append(frame(spark, [raw(5, None), raw(6, avro_message(41, "c", "m")), raw(7, b"junk")], schemas.AVRO_LOG))

@@ -25,7 +25,7 @@ from viewtally.streaming.live_tables import CurrentChannels, LiveAudience
 TABLES = {
     "activations": lambda spark, location: Activations(spark, location).results.read(),
     "client_table": lambda spark, location: stored_clients(spark, location).read(),
-    "corrected_audience": lambda spark, location: audience_table(spark, location).read(),
+    "published_audience": lambda spark, location: audience_table(spark, location).read(),
     "current_channels": lambda spark, location: CurrentChannels(spark, location).read(),
     "event_archive": lambda spark, location: open_archive(spark, location).read(),
     "live_audience": lambda spark, location: LiveAudience(spark, location).counts.read(),
@@ -87,7 +87,7 @@ def test_settings_override_defaults_one_by_one(spark, tmp_path, name):
         (["sliding_audience_stream"], "sliding_audience", 5),
         (["dedup_window_stream"], "first_events", 2),
         (["channel_visits_stream"], "visits", 1),
-        (["audience_backfill"], "corrected_audience", 1),
+        (["audience_backfill"], "published_audience", 1),
         (["client_table_upsert"], "client_table", 2),
         (["audience_upsert_stream"], "live_audience", 2),
         (["current_channel_stream"], "current_channels", 2),
@@ -106,6 +106,21 @@ def test_a_built_in_job_fills_its_output_once(spark, tmp_path, names, output, si
     assert result.count() == size
 
 
+def test_the_backfill_corrects_what_the_audience_job_published(spark, tmp_path):
+    deliver(tmp_path / "events", [event(0, 10, "news", "a"), event(1, 70, "news", "a"), event(2, 20, "news", "late")])
+    config = configured(tmp_path)
+    for name, audience in [("audience_count", 1), ("audience_backfill", 2), ("audience_count", 2)]:
+        complete_jobs(spark, [name], config)
+        assert rows(audience_table(spark, config.table("published_audience")).read()) == [("news", at(0), audience)]
+
+
+def test_the_id_of_the_dedup_job_is_a_setting(spark, tmp_path):
+    deliver(tmp_path / "raw_events", [raw(0, "a"), raw(1, "A"), raw(2, "b")], schemas.JSON_LOG)
+    config = configured(tmp_path, jobs={"dedup_id_stream": {"id": "lower(payload)"}})
+    complete_jobs(spark, ["dedup_id_stream"], config)
+    assert rows(config.dataset("unique_events").read(spark), "log_offset") == [(0,), (2,)]
+
+
 @pytest.mark.parametrize("name", ["copy_events", f"{__name__}:COPY_EVENTS"])
 def test_a_job_of_your_own(spark, tmp_path, name):
     deliver(tmp_path / "events", [event(0, 0, "news", "a"), event(1, 0, "film", "a")])
@@ -141,6 +156,11 @@ def test_a_wrong_job_or_setting_is_refused(spark, tmp_path, name, settings, mess
         start_job(spark, name, configured(tmp_path, jobs={name: settings}))
 
 
+def test_settings_under_a_misspelt_job_name_are_refused(spark, tmp_path):
+    with pytest.raises(ConfigError, match="unknown job 'audience_cout'"):
+        start_job(spark, "audience_count", configured(tmp_path, jobs={"audience_cout": {"windowSizeMs": "1"}}))
+
+
 def test_a_wrong_dataset_is_refused():
     with pytest.raises(ConfigError, match="unknown dataset 'other'; the known ones are: audience, events"):
         Config({"events": {"location": "a"}, "audience": {"location": "b"}}).dataset("other")

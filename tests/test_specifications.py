@@ -18,13 +18,16 @@ ADAPTIVE = [
     "audience_lookup",
     "audience_members",
     "audience_structured",
+    "box_clock_offsets",
     "channel_switches",
     "client_history",
     "deleted_device_purge",
     "enrich_as_of_event",
     "enrich_at_arrival",
+    "enrich_by_key",
     "event_enrich",
     "grace_tuning",
+    "late_events",
     "minute_attribution",
     "unmatched_devices",
     "viewing_sessions",

@@ -1,23 +1,40 @@
 """Streaming jobs across stops, failures and awkward batch boundaries."""
 
-import itertools
 import shutil
+from operator import itemgetter
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_tables
-from tests.support import assert_matches_sql, at, client, deletion, deliver, event, frame, query, raw, rows, same
+from tests.support import (
+    assert_matches_sql,
+    at,
+    client,
+    deletion,
+    deliver,
+    event,
+    frame,
+    query,
+    raw,
+    rows,
+    same,
+    write_tables,
+)
 from viewtally import schemas
 from viewtally.catalogue import specification
-from viewtally.clients.enrich import run_enrich_at_arrival, start_enrich, start_enrich_at_arrival
+from viewtally.clients.arrival import ArrivalEnrichment, run_enrich_at_arrival
+from viewtally.clients.enrich import enrich, load_clients, start_enrich
 from viewtally.clients.table import start_client_upserts, stored_clients
 from viewtally.ingest.normalise import EVENT_FEED, start_normalise
 from viewtally.sources import logs
-from viewtally.sources.datasets import FileDataset
+from viewtally.sources.datasets import PORTION_SETTING, FileDataset
+from viewtally.sources.tables import SnapshotTable
 from viewtally.streaming import windows
 from viewtally.streaming.activation import Activations, run_activation_join_stream
 from viewtally.streaming.live_tables import CurrentChannels, LiveAudience
-from viewtally.streaming.replay import replay, replay_in_any_order
+from viewtally.streaming.replay import SPAN_SETTING, replay, replay_in_any_order
 from viewtally.streaming.runner import Run
 
 GOOD = '{"groupId":"news","mac":"m1"}'
@@ -107,12 +124,12 @@ def test_strict_mode_stops_at_a_bad_record(spark, site):
 
 
 def test_a_running_enrichment_picks_up_client_changes(spark, site):
-    output, clients = site.dataset("enriched", schemas.ENRICHED_EVENTS), site.dataset("clients", schemas.CLIENTS)
-    site.clients([client(0, "m", "C1")])
+    output, table = site.dataset("enriched", schemas.ENRICHED_EVENTS), stored_clients(spark, str(site.folder / "table"))
+    clients = site.clients([client(0, "m", "C1")])
     events = site.stream(
         [event(0, 0, None, "m", key="any"), event(1, 0, "c", "m", key=None), event(2, 0, "c", "other")]
     )
-    running = start_enrich(events, clients, output, Run(site.run.checkpoint, "50 milliseconds"), refresh_ms=0)
+    running = start_enrich(events, clients, table, output, Run(site.run.checkpoint, "50 milliseconds"), refresh_ms=0)
     try:
         for offset, change in [(3, client(1, "m", "C2")), (4, deletion(2, "m"))]:
             running.processAllAvailable()
@@ -124,17 +141,94 @@ def test_a_running_enrichment_picks_up_client_changes(spark, site):
     assert rows(output.read(spark), "log_offset", "record_key", "clientid") == [(0, "any", "C1"), (3, "m", "C2")]
 
 
-def test_a_redone_batch_is_enriched_as_of_its_arrival(spark, site):
-    known, output = site.dataset("known", schemas.CLIENTS), site.dataset("enriched", schemas.ENRICHED_EVENTS)
+def test_enrichment_resumes_a_backlog_midway_and_never_rereads_client_records(spark, site, configure):
+    configure({PORTION_SETTING: "1"})
+    output, table = site.dataset("enriched", "log_offset bigint, id string"), stored_clients(spark, f"{site.folder}/t")
+    clients = site.clients([client(0, "m", "C1")])
+    for offset in range(3):
+        site.stream([event(offset, 0, "c", "M")])
+    events = site.dataset("events", schemas.EVENTS).in_portions(spark).read_stream(spark)
+    chosen = {"key": F.lower("record_key"), "columns": ["log_offset", F.col("client.client_id").alias("id")]}
 
-    def catch_up(events, clients):
-        finish(start_enrich_at_arrival(site.stream(events), site.clients(clients), known, output, site.run))
+    assert len(finish(start_enrich(events, clients, table, output, site.run, **chosen)).recentProgress) == 3
+    site.forget_commits_from(1)
+    (site.folder / "clients" / "0.parquet").write_bytes(b"deliberately corrupted for the test")
+    finish(start_enrich(events, clients, table, output, site.run, **chosen))
+    assert rows(output.read(spark)) == [(offset, "C1") for offset in range(3)]
+
+
+def test_a_stream_can_be_enriched_like_a_table(spark, site):
+    output = site.dataset("enriched", "lookup_key string")
+    clients = load_clients(frame(spark, [client(0, "c", "C1")], schemas.CLIENTS))
+    events = site.stream([event(0, 0, "c", "m"), event(1, 0, "d", "m")])
+    finish(site.run.append(enrich(events, clients, "group_id", ["lookup_key"]), output))
+    assert rows(output.read(spark)) == [("c",)]
+
+
+class Arrivals:
+    """The enrichment at arrival, started anew for every delivery."""
+
+    def __init__(self, site, **options):
+        self.site, self.options, self.output = site, options, site.dataset("enriched", schemas.ENRICHED_EVENTS)
 
+    def job(self):
+        return ArrivalEnrichment(self.site.spark, str(self.site.folder / "known"), self.output, **self.options)
+
+    def deliver(self, events=(), clients=()):
+        finish(self.job().start(self.site.stream(list(events)), self.site.clients(list(clients)), self.site.run))
+
+    def enriched(self):
+        return rows(self.output.read(self.site.spark), "log_offset", "clientid")
+
+
+def test_a_redone_batch_is_enriched_as_of_its_arrival(site):
+    arrivals = Arrivals(site)
     # The client stream runs ahead of the events.
-    catch_up([event(0, 5, "c", "m"), event(1, 10, "c", "m")], [client(0, "m", "C1", 10), client(1, "m", "C2", 30)])
+    ahead = [client(0, "m", "C1", 10), client(1, "m", "C2", 30)]
+    arrivals.deliver([event(0, 5, "c", "m"), event(1, 10, "c", "m")], ahead)
     site.forget_commits_from(0)
-    catch_up([event(2, 20, "c", "m"), event(3, 35, "c", "m"), event(4, 40, "c", "m")], [deletion(2, "m", 40)])
-    assert rows(output.read(spark), "log_offset", "clientid") == [(1, "C1"), (2, "C1"), (3, "C2")]
+    arrivals.deliver([event(2, 20, "c", "m"), event(3, 35, "c", "m"), event(4, 40, "c", "m")], [deletion(2, "m", 40)])
+    arrivals.job().flush()
+    assert arrivals.enriched() == [(1, "C1"), (2, "C1"), (3, "C2")]
+
+
+def test_a_running_enrichment_at_arrival_waits_out_a_tie_and_a_lag(site):
+    arrivals = Arrivals(site)
+    events = site.stream([event(0, 10, "c", "m"), event(1, DAY, "c", "m"), event(2, 3 * DAY, "c", "m")])
+    job = arrivals.job()
+    running = job.start(events, site.clients([client(0, "m", "C1", 10)]), Run(site.run.checkpoint, "50 milliseconds"))
+    try:
+        for change in (client(1, "m", "C2", 10), client(2, "m", "C3", 20), deletion(3, "m", 2 * DAY)):
+            running.processAllAvailable()
+            site.clients([change])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    job.flush()
+    assert arrivals.enriched() == [(0, "C2"), (1, "C3")]
+    assert rows(job.table.read(), "log_offset", "client") == [(3, None)]
+
+
+def test_a_flush_that_fails_after_its_output_releases_no_event_twice(site, monkeypatch):
+    arrivals, replace = Arrivals(site), SnapshotTable.replace
+    arrivals.deliver([event(0, 20, "c", "m")], [client(0, "m", "C1", 10)])
+
+    def fail_at_the_end(table, content, note):
+        if not note["flushing"]:
+            raise OSError("interrupted")
+        replace(table, content, note)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(SnapshotTable, "replace", fail_at_the_end)
+        arrivals.job().flush()
+    arrivals.deliver(clients=[client(1, "m", "C2", 30)])
+    assert arrivals.enriched() == [(0, "C1")]
+
+
+def test_events_need_not_wait_for_a_silent_client_stream_for_ever(site):
+    arrivals = Arrivals(site, max_lag_ms=60_000)
+    arrivals.deliver([event(0, 20, "c", "m"), event(1, 100, "c", "m")], [client(0, "m", "C1", 10)])
+    assert arrivals.enriched() == [(0, "C1")]
 
 
 def test_an_older_record_does_not_revive_a_deleted_box(spark, site):
@@ -193,6 +287,46 @@ def test_first_events_pass_at_once_and_repeats_never(spark, site, counted_state)
     assert state_rows(finished) == 1
 
 
+def test_repeats_of_the_callers_id_are_dropped_and_rows_without_one_leave_no_state(spark, site, counted_state):
+    output = site.dataset("unique", schemas.EVENTS)
+
+    def catch_up(*content):
+        return finish(windows.start_dedup(site.stream(list(content)), output, site.run, F.upper("mac"), 120_000))
+
+    first = [event(1, 100, "c", "A", arrived=1), event(0, 1, "c", "a", arrived=2), *[event(2, 3, "c", None)] * 2]
+    assert state_rows(catch_up(*first)) == 1
+    site.forget_commits_from(0)
+    catch_up(event(3, 119, "c", "a"), event(4, 120, "c", "a"))
+    finished = catch_up(event(5, 5, "c", "a", arrived=3_000), event(6, 3_000, "c", "a"))
+    assert rows(output.read(spark), "log_offset") == [(1,), (2,), (2,), (4,), (5,), (6,)]
+    assert state_rows(finished) == 1
+    with pytest.raises(ValueError, match="must be positive"):
+        windows.start_dedup(site.stream([]), output, site.run, "mac", 0)
+
+
+def test_sliding_windows_survive_a_stop_and_finished_ones_are_forgotten(spark, site, counted_state):
+    output = site.dataset("sliding", schemas.AUDIENCE_WINDOWS)
+
+    def catch_up(*content):
+        return finish(windows.start_sliding_audience(site.stream(list(content)), output, site.run))
+
+    assert state_rows(catch_up(event(0, 10, "news", "a"))) == 5
+    catch_up(event(1, 70, "news", "a"), event(2, 80, "news", "b"), event(3, 720, "film", "a"))
+    assert same(rows(output.read(spark), "window_end", "audience"), [(at(60), 1), (at(120), 2)])
+    site.forget_commits_from(3)
+    finished = catch_up(event(4, 9_000, "film", "a"))
+    expected = [(at(60), 1), *[(at(end), 2) for end in range(120, 361, 60)]]
+    assert same(rows(output.read(spark).where("channel = 'news'"), "window_end", "audience"), expected)
+    assert state_rows(finished) == 5
+
+
+def test_a_visit_is_final_to_the_microsecond(spark, site):
+    output = site.dataset("visits", schemas.VISITS)
+    ends = [event(offset, end, "news", str(end)) for offset, end in enumerate([0.0005, 0.0007, 0.000_701, 1_800.0007])]
+    finish(windows.start_visits(site.stream(ends), output, site.run))
+    assert rows(output.read(spark), "visit_end") == [(at(0.0005),), (at(0.0007),)]
+
+
 def test_a_straggler_joins_two_visits_across_a_stop(spark, site, counted_state):
     output = site.dataset("visits", schemas.VISITS)
     batches = [
@@ -252,14 +386,15 @@ def test_activations_do_not_depend_on_how_the_streams_are_cut(spark, site, odd_d
 
 
 def test_enrichment_at_arrival_does_not_depend_on_how_the_streams_are_cut(spark, site, odd_dir):
-    tables = odd_tables.build(seed=1)
-    known, output = site.dataset("known", schemas.CLIENTS), site.dataset("enriched", schemas.ENRICHED_EVENTS)
-    for start, end in itertools.pairwise(map(at, [-9 * DAY, 200, DAY, 9 * DAY])):
-        events, clients = (
-            [row for row in tables[name] if start < row["arrived_at"] <= end] for name in (logs.EVENTS, logs.CLIENTS)
-        )
-        finish(start_enrich_at_arrival(site.stream(events), site.clients(clients), known, output, site.run))
-    assert_matches_sql(output.read(spark).drop("event_ts", "arrived_at"), specification(run_enrich_at_arrival), odd_dir)
+    tables, arrivals = odd_tables.build(seed=1), Arrivals(site)
+    events, clients = (sorted(tables[name], key=itemgetter("arrived_at")) for name in (logs.EVENTS, logs.CLIENTS))
+    # First the events are far ahead, and then the clients.
+    arrivals.deliver(events[:1_200], clients[:15])
+    arrivals.deliver(events[1_200:1_500], clients[15:-10])
+    arrivals.deliver(events[1_500:], clients[-10:])
+    arrivals.job().flush()
+    result = arrivals.output.read(spark).drop("event_ts", "arrived_at")
+    assert_matches_sql(result, specification(run_enrich_at_arrival), odd_dir)
 
 
 def batch_recorder(batches):
@@ -269,17 +404,32 @@ def batch_recorder(batches):
     return lambda stream, run: run.each_batch(stream, note)
 
 
-def test_a_replay_follows_arrival_and_keeps_equal_arrivals_together(spark):
-    log, batches = [event(offset, 0, "c", "m", arrived=-(offset // 2)) for offset in range(24)], []
-    replay(frame(spark, log), batch_recorder(batches), min_batches=12)
-    assert batches == [[offset, offset + 1] for offset in range(22, -1, -2)]
+def test_a_replay_follows_arrival_in_fixed_spans_whatever_the_outliers(spark):
+    log, batches = [event(offset, 0, "c", "m", arrived=-(offset // 2)) for offset in range(12)], []
+    replay(frame(spark, [*log, event(12, 0, "c", "m", arrived=-365 * DAY)]), batch_recorder(batches), span_ms=1_000)
+    assert batches == [[12], *([offset, offset + 1] for offset in range(10, -1, -2))]
     assert spark.streams.active == []
 
 
-def test_a_log_of_many_files_is_replayed_where_it_lies(spark, site):
+@pytest.mark.parametrize("partitions", ["1", "5"])
+def test_a_replay_in_short_spans_drops_a_late_record_at_any_parallelism(spark, tmp_path, configure, partitions):
+    configure({SPAN_SETTING: "5000", "spark.sql.shuffle.partitions": partitions})
+    log = [event(0, 30, "news", "a"), event(1, 65, "news", "b"), event(2, 40, "news", "b", arrived=70)]
+    result = windows.run_audience_count_stream(spark, write_tables(tmp_path, {logs.EVENTS: log}))
+    assert rows(result) == [("news", at(0), at(60), 1)]
+
+
+def test_a_log_of_several_portions_is_replayed_where_it_lies(spark, site, configure):
+    configure({PORTION_SETTING: "1"})
     batches = []
     for offset in range(4):
         site.stream([event(offset, 0, "c", "m")])
     replay_in_any_order(spark, site.dataset("events", schemas.EVENTS), batch_recorder(batches))
     # All arrived at once, so slices of time would have made one batch.
     assert sorted(batches) == [[0], [1], [2], [3]]
+
+
+def test_a_stream_on_a_cluster_needs_a_number_of_partitions(site):
+    session = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"), conf={})
+    with pytest.raises(ValueError, match="set spark.sql.shuffle.partitions"):
+        site.run.each_batch(SimpleNamespace(sparkSession=session), print)

@@ -1,17 +1,18 @@
 """The jobs that come with the package, each bound to its datasets, tables and settings."""
 
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally import schemas
-from viewtally.audience import backfill, counts
+from viewtally.audience import backfill, publishing
 from viewtally.audience.sketches import ReachSummaries
 from viewtally.clients import enrich, purge, table
+from viewtally.clients.arrival import ArrivalEnrichment
 from viewtally.functions.time import MINUTE_MS
 from viewtally.ingest import archive, normalise
 from viewtally.operators.lateness import Windowing
 from viewtally.plans.config import ConfigError
 from viewtally.plans.context import Job, JobContext
-from viewtally.sources.datasets import FileDataset
+from viewtally.sources.tables import KeyedTable
 from viewtally.streaming import windows
 from viewtally.streaming.activation import Activations
 from viewtally.streaming.live_tables import CurrentChannels, LiveAudience
@@ -29,6 +30,11 @@ def _windowing(job: JobContext) -> Windowing:
     return Windowing(job.number("windowSizeMs"), job.number("windowGracePeriodMs"))
 
 
+def _published(job: JobContext) -> KeyedTable:
+    """The table of counts that the audience job fills and the backfill corrects."""
+    return backfill.audience_table(job.spark, job.config.table("published_audience"))
+
+
 def normalise_events(job: JobContext) -> StreamingQuery:
     """raw_events -> events, rejected_events"""
     return _normalise(job, normalise.EVENT_FEED, "events")
@@ -41,20 +47,28 @@ def normalise_clients(job: JobContext) -> StreamingQuery:
 
 def enrich_events(job: JobContext) -> StreamingQuery:
     """events, clients -> enriched_events"""
-    clients, output = job.dataset("clients"), job.dataset("enriched_events")
-    return enrich.start_enrich(job.stream("events"), clients, output, job.run, job.number("clientRefreshMs"))
+    events, client_log, output = job.portions("events"), job.portions("clients"), job.dataset("enriched_events")
+    clients = table.stored_clients(job.spark, f"{job.run.checkpoint}-table")
+    return enrich.start_enrich(events, client_log, clients, output, job.run, job.number("clientRefreshMs"))
 
 
-def enrich_events_at_arrival(job: JobContext) -> StreamingQuery:
+def enrich_events_at_arrival(job: JobContext) -> StreamingQuery | None:
     """events, clients -> enriched_events, table known_clients"""
-    known, output = FileDataset(job.config.table("known_clients"), schemas.CLIENTS), job.dataset("enriched_events")
-    return enrich.start_enrich_at_arrival(job.stream("events"), job.stream("clients"), known, output, job.run)
+    max_lag = None if job.settings["maxClientLagMs"] == "unlimited" else job.number("maxClientLagMs")
+    known, output = job.config.table("known_clients"), job.dataset("enriched_events")
+    enrichment = ArrivalEnrichment(job.spark, known, output, max_lag)
+    query = enrichment.start(job.stream("events"), job.stream("clients"), job.run)
+    if job.run.interval:
+        return query
+    query.awaitTermination()
+    enrichment.flush()
+    return None
 
 
 def count_audience(job: JobContext) -> None:
-    """events -> audience"""
-    windowing = _windowing(job)
-    counts.publish_audience(job.read("events"), job.dataset("audience"), windowing)
+    """events -> audience, and table published_audience if there is one"""
+    windowing, published = _windowing(job), _published(job) if "published_audience" in job.config.tables else None
+    publishing.publish_audience(job.read("events"), job.dataset("audience"), windowing, job.progress, published)
 
 
 def count_audience_continuously(job: JobContext) -> StreamingQuery:
@@ -64,9 +78,8 @@ def count_audience_continuously(job: JobContext) -> StreamingQuery:
 
 
 def backfill_audience(job: JobContext) -> None:
-    """events -> table corrected_audience"""
-    corrected = backfill.audience_table(job.spark, job.config.table("corrected_audience"))
-    backfill.merge_corrections(corrected, backfill.recount(job.read("events"), _windowing(job)))
+    """events -> table published_audience"""
+    backfill.merge_corrections(_published(job), backfill.recount(job.read("events"), _windowing(job)))
 
 
 def slide_audience(job: JobContext) -> StreamingQuery:
@@ -81,6 +94,12 @@ def thin_events(job: JobContext) -> StreamingQuery:
     return windows.start_first_events(job.stream("events"), output, job.run, job.number("windowSizeMs"))
 
 
+def drop_resent_events(job: JobContext) -> StreamingQuery:
+    """raw_events -> unique_events"""
+    event_id, window = F.expr(job.settings["id"]), job.number("windowSizeMs")
+    return windows.start_dedup(job.stream("raw_events"), job.dataset("unique_events"), job.run, event_id, window)
+
+
 def publish_visits(job: JobContext) -> StreamingQuery:
     """events -> visits"""
     gap, final_after = job.number("visitGapMs"), job.number("finalAfterMs")
@@ -95,7 +114,7 @@ def keep_client_table(job: JobContext) -> StreamingQuery:
 
 def keep_live_audience(job: JobContext) -> StreamingQuery:
     """events -> table live_audience"""
-    return LiveAudience(job.spark, job.config.table("live_audience")).start(job.stream("events"), job.run)
+    return LiveAudience(job.spark, job.config.table("live_audience")).start(job.portions("events"), job.run)
 
 
 def keep_current_channels(job: JobContext) -> StreamingQuery:
@@ -106,7 +125,7 @@ def keep_current_channels(job: JobContext) -> StreamingQuery:
 def keep_activations(job: JobContext) -> StreamingQuery:
     """events, clients -> table activations"""
     activations = Activations(job.spark, job.config.table("activations"))
-    return activations.start(job.stream("events"), job.stream("clients"), job.run)
+    return activations.start(job.portions("events"), job.portions("clients"), job.run)
 
 
 def keep_reach_summaries(job: JobContext) -> StreamingQuery:
@@ -135,12 +154,13 @@ JOBS = {
     "event_normalise": Job(normalise_events, _NORMALISE_DEFAULTS),
     "client_normalise": Job(normalise_clients, _NORMALISE_DEFAULTS),
     "event_enrich": Job(enrich_events, {"clientRefreshMs": MINUTE_MS}),
-    "enrich_at_arrival": Job(enrich_events_at_arrival),
+    "enrich_at_arrival": Job(enrich_events_at_arrival, {"maxClientLagMs": "unlimited"}),
     "audience_count": Job(count_audience, _WINDOW_DEFAULTS),
     "audience_count_stream": Job(count_audience_continuously, _WINDOW_DEFAULTS),
     "audience_backfill": Job(backfill_audience, _WINDOW_DEFAULTS),
     "sliding_audience_stream": Job(slide_audience, _SLIDING_DEFAULTS),
     "dedup_window_stream": Job(thin_events, {"windowSizeMs": MINUTE_MS}),
+    "dedup_id_stream": Job(drop_resent_events, {"id": "payload", "windowSizeMs": MINUTE_MS}),
     "channel_visits_stream": Job(publish_visits, _VISIT_DEFAULTS),
     "client_table_upsert": Job(keep_client_table),
     "audience_upsert_stream": Job(keep_live_audience),

@@ -22,6 +22,7 @@ DEFAULT_SCHEMAS = {
     "audience": schemas.AUDIENCE_MESSAGES,
     "sliding_audience": schemas.AUDIENCE_WINDOWS,
     "first_events": schemas.FIRST_EVENTS,
+    "unique_events": schemas.JSON_LOG,
     "visits": schemas.VISITS,
 }
 

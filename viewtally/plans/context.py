@@ -41,11 +41,16 @@ class JobContext:
         except ValueError:
             raise ConfigError(f"{self.name}: {setting} must be a whole number, not '{text}'") from None
 
+    @property
+    def progress(self) -> str | None:
+        """The folder in which the job keeps its progress, if the configuration has one."""
+        return self.config.checkpoints and f"{self.config.checkpoints}/{self.name.replace(':', '.')}"
+
     @property
     def run(self) -> Run:
-        if not self.config.checkpoints:
+        if not self.progress:
             raise ConfigError(f"{self.name} is a streaming job and needs a 'checkpoints' location")
-        return Run(f"{self.config.checkpoints}/{self.name.replace(':', '.')}", self.config.interval)
+        return Run(self.progress, self.config.interval)
 
 
 @dataclass(frozen=True)

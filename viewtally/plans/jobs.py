@@ -29,6 +29,8 @@ def find_job(name: str, jobs: Mapping[str, Job] = JOBS) -> Job:
 def start_job(spark: SparkSession, name: str, config: Config, jobs: Mapping[str, Job] = JOBS) -> StreamingQuery | None:
     """Start a streaming job and return its query, or run a batch job to its end."""
     job, given = find_job(name, jobs), config.jobs.get(name, {})
+    if misspelt := [other for other in config.jobs if other not in jobs and ":" not in other]:
+        raise ConfigError.unknown("job", min(misspelt), jobs)
     if unknown := sorted(given.keys() - job.defaults.keys()):
         raise ConfigError(f"{name} has no setting {', '.join(unknown)}; it has: {', '.join(sorted(job.defaults))}")
     settings = {key: str(value) for key, value in {**job.defaults, **given}.items()}
