@@ -6,11 +6,11 @@ together on some path. Small nodes are compared exhaustively, and independent tr
 
 Only classes are wanted, not all links, and that tames large groups of copies. Equal sets enter the trees
 once. Large nodes are first compared in random portions, which connects most near copies. After that, only
-pairs that are not connected yet count towards the size of a node.
+pairs that are not connected yet count towards the size of a node. Where those are too alike for branching
+to part them, the node is compared exhaustively in tiles, once for all trees.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count
@@ -31,7 +31,7 @@ from viewtally.session import Scratch, checkpoint
 
 _BRANCHES = 2
 _DEEPEST = 32
-_PROBES = 3
+_PROBE_TOKENS = 16
 # A long document counts as one for every so many shingles, which bounds the memory that a leaf needs.
 _SHINGLES_PER_WEIGHT = 2048
 _FEWEST_IN_FULL_LEAF = 4
@@ -136,46 +136,58 @@ def _components(sets: DataFrame, copies: DataFrame, texts: DataFrame, search: Se
     if crowded.isEmpty():
         return components
     labelled = crowded.join(components.toDF("doc_id", "label"), "doc_id", "left")
-    leaves = _descend(labelled.withColumn("label", F.coalesce("label", "doc_id")), search, scratch)
-    more = scratch.store(_links(reduce(DataFrame.union, leaves), texts, search))
+    ends = _descend(labelled.withColumn("label", F.coalesce("label", "doc_id")), search, scratch)
+    tiles = _tiles(scratch.store(_pooled(ends, search.leaf_size)), search.leaf_size)
+    more = scratch.store(_links(tiles, texts, search))
     return components if more.isEmpty() else connected_components(components.union(more))
 
 
-def _descend(members: DataFrame, search: Search, scratch: Scratch) -> Iterator[DataFrame]:
-    """Level by level, the leaves below large nodes. A node that holds one class only is finished."""
-    columns = members.columns
+def _descend(members: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """The nodes below large ones that do not branch further. A node that holds one class only is left out."""
+    columns, ends = members.columns, []
     for depth in count(1):
-        is_leaf = (F.col("others") <= search.leaf_size) | F.col("dense") | F.lit(depth == _DEEPEST)
-        level = scratch.store(members.join(_open_nodes(members).withColumn("is_leaf", is_leaf), "node"))
-        yield _tiles(level.where("is_leaf"), search.leaf_size)
-        large = level.where("NOT is_leaf")
-        if large.isEmpty():
-            return
+        branches = _branching_pays(search.leaf_size) & F.lit(depth < _DEEPEST)
+        level = scratch.store(members.join(_open_nodes(members).withColumn("branches", branches), "node"))
+        ends.append(level.where("NOT branches"))
+        if level.where("branches").isEmpty():
+            return reduce(DataFrame.union, ends)
         choice = F.xxhash64("node", "branch")
         token = F.substring("sketch", F.pmod(choice, F.lit(SKETCH_TOKENS)).cast("int") + 1, 1)
-        branched = large.withColumn("branch", each_of(_BRANCHES))
+        branched = level.where("branches").withColumn("branch", each_of(_BRANCHES))
         members = branched.withColumn("node", F.xxhash64(choice, token)).select(columns)
 
 
 def _open_nodes(members: DataFrame) -> DataFrame:
-    """The nodes with several classes: the `main` one, the load of the `others`, and whether the node is `dense`.
+    """The nodes with several classes: the `main` one, the load of the `others`, and their usual `similarity`.
 
-    In a dense node different classes agree in so many tokens that its children would hold more pairs than it does.
+    That is estimated from a few pairs of classes drawn by lot, each compared in its own part of the sketch.
     """
     classes = members.groupBy("node", "label").agg(F.sum("weight").alias("load"), F.min("sketch").alias("sketch"))
-    lots = [F.xxhash64("node", "label", F.lit(probe)) for probe in range(_PROBES)]
-    probes = [F.struct(F.min_by("sketch", lot).alias("one"), F.max_by("sketch", lot).alias("other")) for lot in lots]
-    nodes = totals_to_join(
-        classes, ["node"], main=F.max(F.struct("load", "label")), load=F.sum("load"), probes=F.array(*probes)
-    )
+    starts = range(1, SKETCH_TOKENS, _PROBE_TOKENS)
+    probes = [(F.substring("sketch", at, _PROBE_TOKENS), F.xxhash64("node", "label", F.lit(at))) for at in starts]
+    one, other = (F.concat(*[pick(part, lot) for part, lot in probes]) for pick in (F.min_by, F.max_by))
+    main = F.max(F.struct("load", "label"))
+    nodes = totals_to_join(classes, ["node"], main=main, others=F.sum("load") - main["load"], one=one, other=other)
+    tokens = F.sequence(F.lit(1), F.lit(SKETCH_TOKENS))
+    agreeing = F.filter(tokens, lambda at: F.substring("one", at, 1) == F.substring("other", at, 1))
+    similarity = F.array_size(agreeing) / SKETCH_TOKENS
+    return nodes.where("others > 0").select("node", "main", "others", similarity.alias("similarity"))
 
-    def alike(pair: Column) -> Column:
-        tokens = F.sequence(F.lit(1), F.lit(SKETCH_TOKENS))
-        agreeing = F.filter(tokens, lambda at: F.substring(pair["one"], at, 1) == F.substring(pair["other"], at, 1))
-        return F.array_size(agreeing) * _BRANCHES >= SKETCH_TOKENS
 
-    others, dense = F.col("load") - F.col("main.load"), F.forall("probes", alike)
-    return nodes.where(others > 0).select("node", "main", others.alias("others"), dense.alias("dense"))
+def _branching_pays(leaf_size: int) -> Column:
+    """Whether a member would be copied less often on its way down to small nodes than into the node's tiles."""
+    tiles = F.col("others") / leaf_size
+    staying_together = F.least(F.greatest(F.sqrt("similarity"), F.lit(0.01)), F.lit(0.9))
+    levels = F.ceil(F.log(tiles) / -F.log(staying_together))
+    growth = F.greatest(F.pow(_BRANCHES * staying_together, levels), F.lit(1))
+    return (tiles > 1) & (_BRANCHES * levels * growth < tiles)
+
+
+def _pooled(ends: DataFrame, leaf_size: int) -> DataFrame:
+    """Unite the large nodes around one main class. They are one neighbourhood, reached on different paths."""
+    is_large = F.col("main.load") + F.col("others") > leaf_size
+    node = F.when(is_large, F.xxhash64("main.label")).otherwise(F.col("node"))
+    return ends.select(node.alias("node"), "doc_id", "label", "weight", "n_shingles", "sketch").distinct()
 
 
 def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
@@ -184,7 +196,8 @@ def _tiles(members: DataFrame, leaf_size: int) -> DataFrame:
     in_main = F.col("label") == F.col("main.label")
     own = F.when(in_main, other_portions + _portion(main_portions)).otherwise(_portion(other_portions))
     partners = F.when(in_main, other_portions).otherwise(other_portions + main_portions)
-    paired = members.withColumn("partner", F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), own)))
+    partner = F.explode(F.array_remove(F.sequence(F.lit(0), partners - 1), own))
+    paired = members.join(_open_nodes(members), "node").withColumn("partner", partner)
     return paired.withColumn("leaf", F.xxhash64("node", F.least(own, "partner"), F.greatest(own, "partner")))
 
 
@@ -193,10 +206,10 @@ def _portion(portions: Column) -> Column:
 
 
 def _links(leaves: DataFrame, texts: DataFrame, search: Search) -> DataFrame:
-    """Confirmed links that connect whatever is similar within a leaf. Only plausible documents' texts are moved."""
+    """Confirmed links between the labels of what is similar within a leaf. Only plausible documents' texts move."""
     sketched = leaves.select("leaf", "doc_id", "label", "n_shingles", "sketch").repartition("leaf")
     compare = partial(shingles.plausible_groups, percent=search.percent, least_agreement=search.least_agreement)
-    groups = sketched.sortWithinPartitions("leaf").mapInArrow(compare, "doc_id bigint, group bigint").distinct()
-    grouped = Lookup(groups, ["doc_id"]).join(texts).repartition("group").sortWithinPartitions("group", "doc_id")
+    groups = sketched.sortWithinPartitions("leaf").mapInArrow(compare, "doc_id bigint, label bigint, group bigint")
+    grouped = Lookup(groups.distinct(), ["doc_id"]).join(texts).repartition("group")
     confirm = partial(shingles.confirmed_links, size=search.shingle_words, percent=search.percent)
-    return grouped.mapInArrow(confirm, "doc_id bigint, other_id bigint")
+    return grouped.sortWithinPartitions("group", "label").mapInArrow(confirm, "doc_id bigint, other_id bigint")

@@ -88,13 +88,13 @@ def plausible_groups(batches: Iterator[pa.RecordBatch], percent: int, least_agre
         names = np.zeros(len(ids), np.uint64)
         np.add.at(names, roots, mix(ids.view(np.uint64) + GOLDEN))
         grouped = np.bincount(roots)[roots] > 1
-        yield pa.record_batch({"doc_id": ids[grouped], "group": names[roots[grouped]].view(np.int64)})
+        yield pa.record_batch({"doc_id": ids, "label": labels, "group": names[roots].view(np.int64)}).filter(grouped)
 
 
 def confirmed_links(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Compare the full sets within each `group`, and link each document to the first one that it can reach."""
+    """Compare the full sets within each `group`, and link each `label` to the first one that it can reach."""
     for rows in whole_groups(batches, "group"):
-        ids, sets = rows["doc_id"].to_numpy(), shingle_sets(rows["text"], size)
+        ids, sets = rows["label"].to_numpy(), shingle_sets(rows["text"], size)
         reached = np.empty_like(ids)
         for first, end in pairwise([*np.flatnonzero(starts_run(rows["group"].to_numpy())), len(ids)]):
             members = [next(sets) for _ in range(first, end)]
