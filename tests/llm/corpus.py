@@ -54,7 +54,9 @@ def table(spark: SparkSession, content: Sequence[tuple], schema: str = DOCUMENTS
 
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
-    return rows.withColumns({name: F.lit(name) for name in [*CLASHING, *more]})
+    """Also adds a map, which Spark can neither hash nor order nor group by."""
+    tags = F.create_map(F.lit("made"), F.lit("up"))
+    return rows.withColumns({"tags": tags, **{name: F.lit(name) for name in [*CLASHING, *more]}})
 
 
 def assert_clashing_columns_survive(result: DataFrame) -> None:

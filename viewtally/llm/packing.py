@@ -6,7 +6,7 @@ n-th piece of a length then takes the n-th place of that length.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.llm.frames import doc_id, given_columns, unwrapped, wrapped
@@ -51,7 +51,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     rows = checkpoint(wrapped(pieces, length=F.when(length.between(1, capacity), length).otherwise(0)))
 
     # One length may hold most pieces, so each is ranked in lanes that are then laid end to end.
-    rows = rows.withColumn("lot", F.xxhash64(*given_columns(rows)))
+    rows = rows.withColumn("lot", _hash_of(rows.select(given_columns(rows))))
     rows = rows.withColumn("lane", F.pmod("lot", F.lit(parallelism(spark))))
     lanes = rows.groupBy("length", "lane").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
@@ -82,6 +82,11 @@ def assemble(packed: DataFrame) -> DataFrame:
     return columns.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
+def _hash_of(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark hashes no maps, so those count as their text."""
+    return F.xxhash64(*[F.col(name).cast("string") if "map<" in kind else name for name, kind in rows.dtypes])
+
+
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
     """One row per run of each layout, with the ranks of the pieces that it takes."""
     places, ranks, sequence = [], {}, 0
