@@ -7,6 +7,7 @@ from tests.support import write_tables
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from viewtally.operators.skew import HOT_KEY_ROWS_SETTING
 from viewtally.session import create_session
+from viewtally.streaming.replay import SPAN_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Three quarters of an hour off UTC, so that anything which depends on the time zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            # Three or four batches for a week of events, cut in the middle of a day and of a minute.
+            SPAN_SETTING: "230007000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -404,9 +404,10 @@ def batch_recorder(batches):
     return lambda stream, run: run.each_batch(stream, note)
 
 
-def test_a_replay_follows_arrival_in_fixed_spans_whatever_the_outliers(spark):
+def test_a_replay_follows_arrival_in_fixed_spans_whatever_the_outliers(spark, configure):
+    configure({SPAN_SETTING: "1000"})
     log, batches = [event(offset, 0, "c", "m", arrived=-(offset // 2)) for offset in range(12)], []
-    replay(frame(spark, [*log, event(12, 0, "c", "m", arrived=-365 * DAY)]), batch_recorder(batches), span_ms=1_000)
+    replay(frame(spark, [*log, event(12, 0, "c", "m", arrived=-365 * DAY)]), batch_recorder(batches))
     assert batches == [[12], *([offset, offset + 1] for offset in range(10, -1, -2))]
     assert spark.streams.active == []
 

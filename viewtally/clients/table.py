@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally import schemas
-from viewtally.functions.time import DAY_MS
 from viewtally.operators.dedup import LOG_ORDER, latest_per_key
 from viewtally.session import new_folder
 from viewtally.sources import logs
@@ -17,7 +16,7 @@ from viewtally.streaming.replay import replay_in_any_order
 from viewtally.streaming.runner import Run
 
 # The client log has about a thirtieth of the events' rows and a much longer history.
-REPLAY_SPAN_MS = 30 * DAY_MS
+SPANS_PER_BATCH = 30
 
 
 def keyed(client_log: DataFrame) -> DataFrame:
@@ -53,5 +52,5 @@ def start_client_upserts(client_log: DataFrame, table: KeyedTable, run: Run) ->
 def run_client_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the client log into a stored table of the latest client per box."""
     table, client_log = stored_clients(spark, new_folder(spark, "client-table")), logs.dataset(data_dir, logs.CLIENTS)
-    replay_in_any_order(spark, client_log, lambda stream, run: start_client_upserts(stream, table, run), REPLAY_SPAN_MS)
+    replay_in_any_order(spark, client_log, lambda log, run: start_client_upserts(log, table, run), SPANS_PER_BATCH)
     return table.read().where(F.col("client").isNotNull()).select("record_key", "client.*", *schemas.RECORD_ID)
