@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import GOLDEN, binary_array, eight_bytes, flat_bytes, mix, rows_and_places, starts_run
-from viewtally.llm.tasks import ship_package, slices
+from viewtally.llm.tasks import prepare_session, slices
 from viewtally.session import Scratch, parallelism
 
 # The home of spans whose anchors are too frequent for all their occurrences to meet in one task.
@@ -74,7 +74,7 @@ def shared_spans(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) -> Da
     Each window that occurs twice lies in exactly one span, and equal windows lie in spans with one home.
     """
     spark = texts.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     with Scratch(spark, "blocks") as for_blocks:
         pieces = _overlapping_pieces(texts, anchoring)
         packed = pieces.mapInArrow(lambda batches: _pack(batches, anchoring), _BLOCKS)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.grouping import each_of
-from viewtally.llm.tasks import ship_package
+from viewtally.llm.tasks import prepare_session
 from viewtally.session import checkpoint
 
 BLOCK_COMPONENTS = 1 << 21
@@ -41,7 +41,7 @@ def nearest_neighbours(
     """
     if count < 1:
         raise ValueError("count must be positive")
-    ship_package(queries.sparkSession)
+    prepare_session(queries.sparkSession)
     queries, query_blocks = _in_blocks(queries, block_components)
     candidates, candidate_blocks = _in_blocks(candidates, block_components)
     rows = queries.withColumn("partner", each_of(candidate_blocks)).groupBy("dimension", "block", "partner")

@@ -19,11 +19,23 @@ from viewtally.sources.files import Folder
 
 # The working arrays of this much text stay in the processor's cache.
 SLICE_BYTES = 512 * 1024
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
 
 _ARCHIVE = "viewtally-code.zip"
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package to the executors, and keep Arrow batches small unless the session says otherwise.
+
+    Executors and Python workers hold on to as much memory as their largest batch once needed. The size is
+    read when a result is computed, so the setting has to stay.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors import this package, present and future ones, whether or not it is installed there."""
     context, root = spark.sparkContext, Path(viewtally.__file__).parent
     if not root.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
@@ -58,7 +70,7 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value for each of the non-null `texts`, which `compute` gets a slice at a time."""
-    ship_package(spark)
+    prepare_session(spark)
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

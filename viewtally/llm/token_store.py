@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import binary_array, bounds_of
 from viewtally.llm.frames import doc_id, valid_text
-from viewtally.llm.tasks import ship_package, slices, slices_by_weight
+from viewtally.llm.tasks import prepare_session, slices, slices_by_weight
 from viewtally.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, broadcast_vocabulary, encoder_for
 from viewtally.session import Scratch
 
@@ -80,7 +80,7 @@ def write_tokens(
     system, root = _locate(folder)
     if system.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
         raise FileExistsError(f"{folder} already exists")
-    ship_package(spark)
+    prepare_session(spark)
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
     encoder = Encoder(vocabulary.value)
     id_type = "<u2" if max(encoder.largest_id(), end_id) < 1 << 16 else "<u4"
@@ -116,7 +116,7 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
     The ids are little-endian unsigned 32-bit numbers. `where` is a condition on the index, and only the
     frames of its documents are read. A wrong dictionary or a damaged frame is an error.
     """
-    ship_package(spark)
+    prepare_session(spark)
     manifest = Manifest(**json.loads(_read_file(folder, "manifest.json")))
     dictionary = _read_file(folder, "dictionary.bin")
     if hashlib.sha256(dictionary).hexdigest() != manifest.dictionary_sha256:

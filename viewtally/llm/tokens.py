@@ -18,21 +18,62 @@ from tokenizers import Tokenizer
 from viewtally.llm.arrays import binary_array, flat_bytes
 from viewtally.llm.frames import valid_text
 from viewtally.llm.tasks import per_text, slices
-from viewtally.llm.words import NEWLINE, SPACE
+from viewtally.llm.words import NEWLINE, SPACE, hash_spans
 
 # How ids travel in a binary column.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 8 * 1024 * 1024
-REMEMBERED_WORDS = 750_000
+ENCODE_BYTES = 1024 * 1024
+REMEMBERED_WORDS = 1_000_000
 LARGEST_VOCABULARY_BYTES = 64 * 1024 * 1024
 
+_ID_LISTS = pa.list_(pa.uint32())
 _LIBRARY_BATCH_BYTES = 16 * 1024
+# The room that is kept for an average remembered word.
+_WORD_BYTES, _WORD_IDS = 16, 6
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 # A made-up text with every kind of word boundary, to tell whether a tokenizer looks across them.
 _PROBE = "It's one of the  12 345 things, isn't it?\nYes.\n\n\tÉté   à l'été \n 東京 - x !\r\n  end.  "
 
 
+class _WordTable:
+    """Words and their ids, in a fixed amount of memory. Frequent words turn up early, so the first ones are kept."""
+
+    def __init__(self, capacity: int):
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._bytes, self._ids = np.zeros(capacity * _WORD_BYTES, np.uint8), np.zeros(capacity * _WORD_IDS, np.uint32)
+        self._byte_bounds, self._id_bounds = np.zeros((2, capacity + 1), np.int32)
+        # Free slots point to the first entry, an empty word, which no text has.
+        self._size = 1
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """Which of the words are known, and the ids of those."""
+        entries = self._slots[self._slots_of(words)]
+        buffers = [None, pa.py_buffer(self._byte_bounds), pa.py_buffer(self._bytes)]
+        stored = pa.Array.from_buffers(pa.binary(), self._size, buffers).take(entries)
+        known = pc.equal(stored, words).to_numpy(zero_copy_only=False)
+        return known, pa.ListArray.from_arrays(self._id_bounds[: self._size + 1], self._ids).take(entries[known])
+
+    def add(self, words: pa.Array, ids: pa.ListArray) -> None:
+        """Keep as many of these words as there is room for; one whose slot is taken will not be found."""
+        size, (data, bounds) = self._size, flat_bytes(words)
+        byte_ends, id_ends = self._byte_bounds[size] + bounds, self._id_bounds[size] + ids.offsets.to_numpy()
+        fitting = np.count_nonzero((byte_ends <= len(self._bytes)) & (id_ends <= len(self._ids)))
+        count = min(fitting, len(self._id_bounds) - size) - 1
+        self._bytes[byte_ends[0] : byte_ends[count]] = data[: bounds[count]]
+        self._ids[id_ends[0] : id_ends[count]] = ids[:count].flatten()
+        self._byte_bounds[size : size + count + 1] = byte_ends[: count + 1]
+        self._id_bounds[size : size + count + 1] = id_ends[: count + 1]
+        slots = self._slots_of(words[:count])
+        free = np.flatnonzero(self._slots[slots] == 0)
+        self._slots[slots[free]] = size + free
+        self._size += count
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, bounds = flat_bytes(words)
+        return hash_spans(np.pad(data, (0, 8)), bounds[:-1], np.diff(bounds)) % len(self._slots)
+
+
 class Encoder:
     """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives, never truncated or padded."""
 
@@ -42,8 +83,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._known = _WordTable(REMEMBERED_WORDS)
         probe = pa.array([_PROBE])
         self.works_by_word = self._ask_library(_words(probe)[0]).values.equals(self._ask_library(probe).values)
 
@@ -63,18 +103,19 @@ class Encoder:
         return flat.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        coded = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        ids = pa.concat_arrays([self._ids, self._ask_library(coded.dictionary[known:])])
-        # Frequent words turn up early, so the first ones are the ones worth keeping.
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
-        return ids.take(coded.indices[known:])
+        coded = pc.dictionary_encode(words)
+        known, known_ids = self._known.find(coded.dictionary)
+        new_words = coded.dictionary.filter(~known)
+        new_ids = self._ask_library(new_words)
+        self._known.add(new_words, new_ids)
+        rows = np.where(known, np.cumsum(known), len(known_ids) + np.cumsum(~known)) - 1
+        return pa.concat_arrays([known_ids, new_ids]).take(rows[coded.indices.to_numpy()])
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        texts, parts = texts.cast(pa.large_string()), [self._ids[:0]]
+        texts, parts = texts.cast(pa.large_string()), [pa.array([], _ID_LISTS)]
         for part in slices(texts, _LIBRARY_BATCH_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
         return pa.concat_arrays(parts)
 
 

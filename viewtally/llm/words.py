@@ -98,11 +98,14 @@ def _split(texts: pa.Array, folding: bytes) -> Words:
     edges = np.flatnonzero(np.diff(folded != SPACE, prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
     bounds = np.searchsorted(starts, byte_bounds)
-    return Words(_hash_spans(folded, starts, lengths), bounds, starts, lengths, data, byte_bounds)
+    return Words(hash_spans(folded, starts, lengths), bounds, starts, lengths, data, byte_bounds)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Add up a hash of every eight bytes of a span, each salted with its distance from the span's end."""
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Add up a hash of every eight bytes of a span, each salted with its distance from the span's end.
+
+    No span may be empty, and seven more bytes must follow the last.
+    """
     parts = (lengths + 7) >> 3
     span, part = rows_and_places(parts)
     left = lengths[span] - 8 * part
