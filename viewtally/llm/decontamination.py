@@ -90,7 +90,8 @@ def _scan(docs: DataFrame, index: "PieceIndex", scratch: Scratch) -> DataFrame:
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(index)
     matches = per_text(spark, valid_text(), lambda texts: shared.value.search(texts), MATCHES)
-    found = scratch.store(docs.select(document_key().alias("key"), F.explode(matches).alias("match")))
+    # Matches are rare. Without a shuffle, every task of the scan would write a tiny file of its own.
+    found = scratch.store(docs.select(document_key().alias("key"), F.explode(matches).alias("match")).distinct())
     shared.destroy()
     return found
 
