@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Three quarters of an hour off UTC, so that anything which depends on the time zone fails.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            # Three or four batches for a week of events, cut in the middle of a day and of a minute.
+            # A few batches for a week of events, cut in the middle of a day and of a minute.
             SPAN_SETTING: "230007000",
         },
     )

@@ -15,7 +15,7 @@ from viewtally.sources.tables import KeyedTable
 from viewtally.streaming.replay import replay_in_any_order
 from viewtally.streaming.runner import Run
 
-# The client log has about a thirtieth of the events' rows and a much longer history.
+# The client log has few rows beside the events, and a much longer history.
 SPANS_PER_BATCH = 30
 
 

@@ -13,6 +13,7 @@ from viewtally.sources.files import Folder
 from viewtally.streaming.runner import new_run
 
 SPAN_SETTING = "spark.viewtally.replay.spanMs"
+DEFAULT_SPAN_MS = 2 * DAY_MS
 
 # Takes one stream per log, and then a `Run`.
 StartJob = Callable[..., StreamingQuery]
@@ -21,13 +22,13 @@ StartJob = Callable[..., StreamingQuery]
 def replay(log: DataFrame, start_job: StartJob, beside: Sequence[DataFrame] = (), spans: int = 1) -> None:
     """Stream `log`, and any logs `beside` it, through a job in the order in which they once arrived.
 
-    A batch holds what arrived in so many `spans`, each a day unless the session sets another length. So
+    A batch holds what arrived in so many `spans`, each two days unless the session sets another length. So
     its rows depend neither on the rest of the log nor on the cluster. Time without rows of `log` makes no
     batch of its own. Stored files have no order, so each log is first written out by batch, in one pass and
     without a shuffle.
     """
     spark, logs = log.sparkSession, [log, *beside]
-    span = period_index("arrived_at", spans * int(spark.conf.get(SPAN_SETTING, str(DAY_MS))))
+    span = period_index("arrived_at", spans * int(spark.conf.get(SPAN_SETTING, str(DEFAULT_SPAN_MS))))
     with Scratch(spark, "replay") as scratch:
         sliced, inbox = [scratch.folder() for _ in logs], scratch.folder()
         numbers = _write_slices(log, span, sliced[0]) or [0]
@@ -51,10 +52,11 @@ def replay(log: DataFrame, start_job: StartJob, beside: Sequence[DataFrame] = ()
             query.stop()
 
 
-def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJob, spans: int = 1) -> None:
+def replay_in_any_order(spark: SparkSession, log: FileDataset, start_job: StartJob, spans: int = 2) -> None:
     """Stream `log` through a job whose result does not depend on order.
 
     A log of more than one portion is read where it lies, a portion per batch, which saves the copy.
+    Either way no batch exceeds a portion.
     """
     if Folder(spark, log.location).size() > portion_bytes(spark):
         start_job(log.in_portions(spark).read_stream(spark), new_run(spark, "replay")).awaitTermination()
