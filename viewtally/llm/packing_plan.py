@@ -82,19 +82,9 @@ def _partitions(total: int, parts: int, largest: int) -> Iterator[tuple[int, ...
 
 
 def _take_pattern(pattern: tuple[int, ...], repeats: int, stock: np.ndarray, class_of: np.ndarray) -> Iterator[Layout]:
-    """Take real lengths for a pattern out of `stock`, while they last. Its last piece is the best fit for the room."""
-    while repeats:
-        chosen, room = Counter(), len(stock) - 1
-        for place, wanted in enumerate(pattern):
-            fitting = stock[: room + 1] > 0
-            fitting[[length for length, count in chosen.items() if length <= room and count == stock[length]]] = False
-            if place == 0 or place < len(pattern) - 1:
-                fitting &= class_of[: room + 1] == wanted
-            if not fitting.any():
-                return
-            length = int(np.flatnonzero(fitting)[-1])
-            chosen[length] += 1
-            room -= length
+    """Take real lengths for a pattern out of `stock`, as long as they fill sequences to the last token."""
+    while repeats and (lengths := _exact_fill(pattern, len(stock) - 1, stock, class_of)):
+        chosen = Counter(lengths)
         taken = min(repeats, *(int(stock[length]) // count for length, count in chosen.items()))
         for length, count in chosen.items():
             stock[length] -= count * taken
@@ -102,6 +92,21 @@ def _take_pattern(pattern: tuple[int, ...], repeats: int, stock: np.ndarray, cla
         yield Layout(tuple(chosen.items()), taken)
 
 
+def _exact_fill(pattern: tuple[int, ...], room: int, stock: np.ndarray, class_of: np.ndarray) -> list[int]:
+    """Lengths in `stock` that add up to `room`, or none. The last may stray from its class to make up the sum."""
+    if len(pattern) == 1:
+        return [room] if stock[room] else []
+    lengths = np.flatnonzero((class_of[:room] == pattern[0]) & (stock[:room] > 0))[::-1].tolist()
+    # The last two pieces give enough freedom, so the search need not go through every choice of the others.
+    for length in lengths if len(pattern) == 2 else lengths[:: max(1, len(lengths) // 3)]:
+        stock[length] -= 1
+        rest = _exact_fill(pattern[1:], room - length, stock, class_of)
+        stock[length] += 1
+        if rest:
+            return [length, *rest]
+    return []
+
+
 def _best_fit(layouts: list[Layout], stock: np.ndarray) -> list[Layout]:
     """Put what is left, longest first, where it leaves the least room: into these layouts or new ones."""
     capacity = len(stock) - 1
