@@ -17,9 +17,9 @@ class Boosting:
     depth: int = 4
     learning_rate: float = 0.1
     bins: int = 64
-    fewest_leaf_rows: int = 10
+    fewest_leaf_rows: int = 3
     l2_penalty: float = 1.0
-    least_gain: float = 2.0
+    least_gain: float = 1.0
 
 
 @dataclass(frozen=True)
