@@ -45,7 +45,7 @@ def test_tokens_agree_as_often_and_as_independently_as_the_recall_assumes():
 def test_a_higher_recall_takes_more_trees_and_an_impossible_one_is_refused():
     assert Search(percent=100).trees == 1 < Search(recall=0.9).trees < Search().trees < 16
     with pytest.raises(ValueError, match="no number of trees"):
-        Search(percent=50)
+        Search(percent=5)
 
 
 def test_pairs_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
@@ -69,6 +69,15 @@ def test_chains_templates_and_large_groups_equal_all_pairs(spark, leaf_size):
     assert same(rows(result), brute_force.duplicate_classes(docs, 5))
 
 
+def test_a_lower_threshold_branches_more_and_still_finds_every_pair(spark):
+    rng, search = random.Random(6), Search(shingle_words=2, percent=50, recall=0.9999, leaf_size=4)
+    header = prose(rng, 15)
+    originals = [f"{header} {prose(rng, 60)}" for _ in range(100)]
+    docs = shuffled(rng, originals + [edited(rng, text, rng.randrange(10, 25)) for text in originals])
+    assert (Search().branches, search.branches) == (2, 4)
+    assert same(rows(near_duplicate_classes(table(spark, docs), search)), brute_force.duplicate_classes(docs, 2, 50))
+
+
 def test_the_work_on_a_large_group_of_near_copies_follows_its_size(spark, monkeypatch):
     rng, compared, links = random.Random(4), [], near_duplicates._links
 

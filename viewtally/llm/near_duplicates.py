@@ -29,7 +29,8 @@ from viewtally.operators.lookup import Lookup
 from viewtally.operators.skew import totals_to_join
 from viewtally.session import Scratch, checkpoint
 
-_BRANCHES = 2
+# In how many children of a node a pair at the threshold is expected to stay together.
+_EXPECTED_CHILDREN = 1.6
 _DEEPEST = 32
 _PROBE_TOKENS = 16
 # A long document counts as one for every so many shingles, which bounds the memory that a leaf needs.
@@ -56,6 +57,10 @@ class Search:
         if self._miss_chance(math.inf) >= (1 - self.recall) / 2:
             raise ValueError(f"no number of trees gives a recall of {self.recall} at {self.percent}% similarity")
 
+    @property
+    def branches(self) -> int:
+        return math.ceil(100 * _EXPECTED_CHILDREN / self.percent)
+
     @property
     def least_agreement(self) -> int:
         """Sketches that agree in fewer tokens are not followed up; this uses a hundredth of the allowed misses."""
@@ -67,9 +72,10 @@ class Search:
         return next(trees for trees in count(1) if self._miss_chance(trees) <= 1 - self.recall)
 
     def _miss_chance(self, trees: float) -> float:
-        """A pair must share a tree's first token, and then survive a branching process of any depth."""
-        similarity, agreeing = self.percent / 100, np.maximum(np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS, 0.5)
-        survives = 1 - ((1 - agreeing) / agreeing) ** _BRANCHES
+        """A pair must share a tree's first token, and then stay together on one path to the greatest depth."""
+        similarity, agreeing, survives = self.percent / 100, np.arange(SKETCH_TOKENS + 1) / SKETCH_TOKENS, 1
+        for _ in range(_DEEPEST):
+            survives = 1 - (1 - agreeing * survives) ** self.branches
         survives[: self.least_agreement] = 0
         return float(shingles.agreement_chances(similarity) @ (1 - similarity * survives) ** trees)
 
@@ -146,14 +152,14 @@ def _descend(members: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """The nodes below large ones that do not branch further. A node that holds one class only is left out."""
     columns, ends = members.columns, []
     for depth in count(1):
-        branches = _branching_pays(search.leaf_size) & F.lit(depth < _DEEPEST)
+        branches = _branching_pays(search) & F.lit(depth < _DEEPEST)
         level = scratch.store(members.join(_open_nodes(members).withColumn("branches", branches), "node"))
         ends.append(level.where("NOT branches"))
         if level.where("branches").isEmpty():
             return reduce(DataFrame.union, ends)
         choice = F.xxhash64("node", "branch")
         token = F.substring("sketch", F.pmod(choice, F.lit(SKETCH_TOKENS)).cast("int") + 1, 1)
-        branched = level.where("branches").withColumn("branch", each_of(_BRANCHES))
+        branched = level.where("branches").withColumn("branch", each_of(search.branches))
         members = branched.withColumn("node", F.xxhash64(choice, token)).select(columns)
 
 
@@ -174,13 +180,13 @@ def _open_nodes(members: DataFrame) -> DataFrame:
     return nodes.where("others > 0").select("node", "main", "others", similarity.alias("similarity"))
 
 
-def _branching_pays(leaf_size: int) -> Column:
+def _branching_pays(search: Search) -> Column:
     """Whether a member would be copied less often on its way down to small nodes than into the node's tiles."""
-    tiles = F.col("others") / leaf_size
+    tiles = F.col("others") / search.leaf_size
     staying_together = F.least(F.greatest(F.sqrt("similarity"), F.lit(0.01)), F.lit(0.9))
     levels = F.ceil(F.log(tiles) / -F.log(staying_together))
-    growth = F.greatest(F.pow(_BRANCHES * staying_together, levels), F.lit(1))
-    return (tiles > 1) & (_BRANCHES * levels * growth < tiles)
+    growth = F.greatest(F.pow(search.branches * staying_together, levels), F.lit(1))
+    return (tiles > 1) & (search.branches * levels * growth < tiles)
 
 
 def _pooled(ends: DataFrame, leaf_size: int) -> DataFrame:
