@@ -1,5 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -45,6 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder on storage that all executors share")
         folder = tempfile.mkdtemp(prefix="viewtally-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
