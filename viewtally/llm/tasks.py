@@ -1,6 +1,8 @@
 """Run NumPy code inside Spark tasks, on slices of bounded size."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -49,6 +51,13 @@ def _ship_package(spark: SparkSession) -> None:
     context.addPyFile(target.path)
 
 
+def release_memory() -> None:
+    """Hand back to the system what this process has freed. Both Arrow's allocator and glibc's would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def slices(values: pa.Array | pa.ChunkedArray, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut strings into consecutive slices of at most `most_bytes`; a longer string is a slice of its own."""
     return slices_by_weight(pc.binary_length(values).to_numpy(), most_bytes)
@@ -63,11 +72,7 @@ def slices_by_weight(weights: np.ndarray, most: int) -> Iterator[slice]:
 
 
 def per_text(
-    spark: SparkSession,
-    texts: Column,
-    compute: Callable[[pa.Array], pa.Array | np.ndarray | list],
-    returns: str,
-    slice_bytes: int = SLICE_BYTES,
+    spark: SparkSession, texts: Column, compute: Callable[[pa.Array], pa.Array | np.ndarray | list], returns: str
 ) -> Column:
     """A column with one value for each of the non-null `texts`, which `compute` gets a slice at a time."""
     prepare_session(spark)
@@ -78,7 +83,7 @@ def per_text(
         return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     def by_slices(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([typed([]), *(typed(compute(batch[part])) for part in slices(batch, slice_bytes))])
+        return pa.concat_arrays([typed([]), *(typed(compute(batch[part])) for part in slices(batch))])
 
     return F.arrow_udf(by_slices, spark_type)(texts)
 

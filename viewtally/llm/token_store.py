@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from viewtally.llm.arrays import binary_array, bounds_of
 from viewtally.llm.frames import doc_id, valid_text
 from viewtally.llm.tasks import prepare_session, slices, slices_by_weight
-from viewtally.llm.tokens import ENCODE_BYTES, ID_TYPE, Encoder, broadcast_vocabulary, encoder_for
+from viewtally.llm.tokens import ID_TYPE, Encoder, broadcast_vocabulary, encoder_for
 from viewtally.session import Scratch
 
 MAGIC = b"TOKZSTD1"
@@ -83,7 +83,7 @@ def write_tokens(
     prepare_session(spark)
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
     encoder = Encoder(vocabulary.value)
-    id_type = "<u2" if max(encoder.largest_id(), end_id) < 1 << 16 else "<u4"
+    id_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
 
     texts = docs.select(doc_id(), valid_text().alias("text"))
     samples = _serialised(*encoder.encode(_sample(texts, sample_documents), end_id), id_type)
@@ -164,10 +164,10 @@ def _serialised(ids: np.ndarray, bounds: np.ndarray, id_type: str) -> list[bytes
 def _write_shard(
     form: _Format, vocabulary: Broadcast, end_id: int, level: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in slices(batch["text"], ENCODE_BYTES))
+    parts = (batch[part] for batch in batches for part in slices(batch["text"]))
     if (first := next(parts, None)) is None:
         return
-    encoder = encoder_for(vocabulary.value)
+    encoder = encoder_for(vocabulary)
     compressor = zstandard.ZstdCompressor(level, form.shared(), write_checksum=True, write_dict_id=False)
     name = f"{TaskContext.get().partitionId():08}-{uuid.uuid4().hex}.bin"
     system, root = _locate(form.folder)

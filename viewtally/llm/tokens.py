@@ -5,8 +5,8 @@ library only about words that are new to it, and looks the others up.
 """
 
 import os
-from functools import lru_cache
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,14 @@ from tokenizers import Tokenizer
 
 from viewtally.llm.arrays import binary_array, flat_bytes
 from viewtally.llm.frames import valid_text
-from viewtally.llm.tasks import per_text, slices
+from viewtally.llm.tasks import per_text, release_memory, slices
 from viewtally.llm.words import NEWLINE, SPACE, hash_spans
 
 # How ids travel in a binary column.
 ID_TYPE = np.dtype("<u4")
-ENCODE_BYTES = 1024 * 1024
 REMEMBERED_WORDS = 1_000_000
 LARGEST_VOCABULARY_BYTES = 64 * 1024 * 1024
 
-_ID_LISTS = pa.list_(pa.uint32())
 _LIBRARY_BATCH_BYTES = 16 * 1024
 # The room that is kept for an average remembered word.
 _WORD_BYTES, _WORD_IDS = 16, 6
@@ -39,9 +37,9 @@ _PROBE = "It's one of the  12 345 things, isn't it?\nYes.\n\n\tÉté   à l'ét
 class _WordTable:
     """Words and their ids, in a fixed amount of memory. Frequent words turn up early, so the first ones are kept."""
 
-    def __init__(self, capacity: int):
+    def __init__(self, capacity: int, id_type: np.dtype):
         self._slots = np.zeros(4 * capacity, np.int32)
-        self._bytes, self._ids = np.zeros(capacity * _WORD_BYTES, np.uint8), np.zeros(capacity * _WORD_IDS, np.uint32)
+        self._bytes, self._ids = np.zeros(capacity * _WORD_BYTES, np.uint8), np.zeros(capacity * _WORD_IDS, id_type)
         self._byte_bounds, self._id_bounds = np.zeros((2, capacity + 1), np.int32)
         # Free slots point to the first entry, an empty word, which no text has.
         self._size = 1
@@ -75,7 +73,10 @@ class _WordTable:
 
 
 class Encoder:
-    """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives, never truncated or padded."""
+    """Gives the ids that `Tokenizer.encode(text, add_special_tokens=False)` gives, never truncated or padded.
+
+    As there, a special token that is spelt out in a text becomes its id.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -83,13 +84,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known = _WordTable(REMEMBERED_WORDS)
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        narrowest = np.min_scalar_type(self.largest_id)
+        self._known, self._lists = _WordTable(REMEMBERED_WORDS, narrowest), pa.list_(pa.from_numpy_dtype(narrowest))
         probe = pa.array([_PROBE])
         self.works_by_word = self._ask_library(_words(probe)[0]).values.equals(self._ask_library(probe).values)
 
-    def largest_id(self) -> int:
-        return max(self._tokenizer.get_vocab().values())
-
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, back to back, and their bounds."""
         if self.works_by_word:
@@ -99,8 +99,7 @@ class Encoder:
         else:
             ids = self._ask_library(texts)
             bounds = ids.offsets.to_numpy()
-        flat = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
-        return flat.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
+        return np.insert(ids.values.to_numpy().astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         coded = pc.dictionary_encode(words)
@@ -112,17 +111,22 @@ class Encoder:
         return pa.concat_arrays([known_ids, new_ids]).take(rows[coded.indices.to_numpy()])
 
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        texts, parts = texts.cast(pa.large_string()), [pa.array([], _ID_LISTS)]
+        texts, parts = texts.cast(pa.large_string()), [pa.array([], self._lists)]
         for part in slices(texts, _LIBRARY_BATCH_BYTES):
             encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+            parts.append(pa.array([encoding.ids for encoding in encodings], self._lists))
         return pa.concat_arrays(parts)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> Encoder:
-    """This process's encoder, which keeps its words from one task to the next."""
-    return Encoder(definition)
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
+
+def encoder_for(vocabulary: Broadcast) -> Encoder:
+    """This worker's encoder. It keeps its words from task to task, and goes when the worker turns to other work."""
+    if vocabulary not in _encoders:
+        _encoders[vocabulary] = Encoder(vocabulary.value)
+        release_memory()
+    return _encoders[vocabulary]
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
@@ -138,9 +142,9 @@ def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int) -> Column:
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        return binary_array(*encoder_for(vocabulary.value).encode(texts, end_id))
+        return binary_array(*encoder_for(vocabulary).encode(texts, end_id))
 
-    return per_text(spark, valid_text(), encode, "binary", ENCODE_BYTES)
+    return per_text(spark, valid_text(), encode, "binary")
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
