@@ -25,7 +25,7 @@ from tests.support import (
 from viewtally import schemas
 from viewtally.catalogue import specification
 from viewtally.clients.arrival import ArrivalEnrichment, run_enrich_at_arrival
-from viewtally.clients.enrich import enrich, load_clients, start_enrich
+from viewtally.clients.enrich import enrich, interleave, load_clients, start_enrich
 from viewtally.clients.table import start_client_upserts, stored_clients
 from viewtally.ingest.normalise import EVENT_FEED, start_normalise
 from viewtally.sources import logs
@@ -204,7 +204,7 @@ def test_a_running_enrichment_at_arrival_waits_out_a_tie_and_a_lag(site):
         running.processAllAvailable()
     finally:
         running.stop()
-    job.flush()
+    arrivals.deliver(clients=[client(4, "other", "C4", 4 * DAY)])
     assert arrivals.enriched() == [(0, "C2"), (1, "C3")]
     assert rows(job.table.read(), "log_offset", "client") == [(3, None)]
 
@@ -412,6 +412,17 @@ def test_a_replay_follows_arrival_in_fixed_spans_whatever_the_outliers(spark, co
     assert spark.streams.active == []
 
 
+def test_a_second_log_is_replayed_in_the_batches_of_the_first(spark, configure):
+    configure({SPAN_SETTING: "10000"})
+    events = frame(spark, [event(offset, seconds, "c", "m") for offset, seconds in enumerate([5, 35, 45])])
+    changes = [client(offset, "m", "C1", seconds) for offset, seconds in enumerate([-DAY, 9, 20, DAY], 10)]
+    clients, batches = frame(spark, changes, schemas.CLIENTS), []
+    replay(events, lambda one, other, run: batch_recorder(batches)(interleave(one, other), run), [clients])
+    # The two streams look for new files one after the other, so a delivery may take two batches.
+    order = [offset for batch in batches for offset in batch]
+    assert len(batches) >= 3 and [set(order[:3]), set(order[3:5]), set(order[5:])] == [{0, 10, 11}, {1, 12}, {2, 13}]
+
+
 @pytest.mark.parametrize("partitions", ["1", "5"])
 def test_a_replay_in_short_spans_drops_a_late_record_at_any_parallelism(spark, tmp_path, configure, partitions):
     configure({SPAN_SETTING: "5000", "spark.sql.shuffle.partitions": partitions})

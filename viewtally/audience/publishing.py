@@ -31,6 +31,7 @@ def publish_audience(
 
     With a folder for its `progress`, a run stores each partition's offset and stream time, and the
     next one starts from the windows that were still open or that new records can still add to.
+    A record is new if its offset is beyond the stored one.
     """
     spark, before, since = events.sparkSession, {}, None
     if progress:

@@ -101,8 +101,8 @@ class ArrivalEnrichment:
         rows = self._waiting.read().union(batch)
         due = is_event & self._is_due(arrival, now)
         self._publish(rows.where(due), rows.where(~is_event), label)
-        # An event that still waits arrived no earlier than any client record so far, so these cannot be ahead of it.
-        settled = ~is_event & (arrival <= before.events - DISORDER_MS * 1000)
+        # Both streams had reached these before this batch, so they are ahead of no event, even if it is redone.
+        settled = ~is_event & (arrival <= min(before.clients, before.events - DISORDER_MS * 1000))
         self.table.upsert(rows.where(settled))
         self._waiting.replace(rows.where(~due & ~settled), asdict(now))
 
