@@ -4,6 +4,7 @@ Only an event that is later than a window can close it. So the windows from some
 exactly by the events from that moment on, and a rerun pushes that moment down into its scans.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,9 @@ def publish_audience(
     if progress:
         now = {partition: map(max, own, before.get(partition, own)) for partition, own in closings.positions().items()}
         reached = [(partition, *position) for partition, position in (before | now).items()]
-        positions.replace(spark.createDataFrame(reached, _POSITIONS).coalesce(1))
+        if reached:
+            table = pa.table([list(column) for column in zip(*reached, strict=True)], positions.read().columns)
+            positions.replace(spark.createDataFrame(table).coalesce(1))
 
 
 def _first_unsettled(events: DataFrame, before: dict[int, Position], windowing: Windowing) -> int | None:
