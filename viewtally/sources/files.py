@@ -27,6 +27,10 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def resolved(self) -> str:
+        """Where this existing path really lies, with scheme and host, for clients that lack Hadoop's settings."""
+        return self._system.resolvePath(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
