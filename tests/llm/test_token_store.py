@@ -92,3 +92,20 @@ def test_the_report_reads_back_what_the_tokenizer_gives(spark, sample_dir, token
     expected = expected_rows(stored(sample_dir, "documents", "doc_id", "text"), vocabulary)
     result = queries.stored_tokens(spark, sample_dir, tokenizer_dir)
     assert same(rows(result), [(*rest, zlib.crc32(ids)) for *rest, ids in expected])
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, configure, tmp_path, vocabulary):
+    # A mount table stands in for a cluster's file system: there, the path leads elsewhere than on this machine.
+    mount, shared = tmp_path / "mount", tmp_path / "shared"
+    shared.mkdir()
+    configure(
+        {
+            "fs.defaultFS": "viewfs://cluster/",
+            f"fs.viewfs.mounttable.cluster.link.{mount}": shared.as_uri(),
+            "fs.viewfs.mounttable.cluster.linkFallback": "file:///",
+        }
+    )
+    docs = [(1, "one text"), (2, "and another")]
+    write_tokens(table(spark, docs), f"{mount}/store", vocabulary, 2)
+    assert not mount.exists() and list(shared.glob("store/shards/*.bin"))
+    assert same(rows(read_tokens(spark, f"{mount}/store")), expected_rows(docs, vocabulary))

@@ -10,12 +10,12 @@ serialised id arrays. A store is a folder with:
 
 Files in the order of their names hold the documents in ascending `doc_id`. Each attempt of a task
 writes under a name of its own, and only the index says which files count, so a lost executor leaves at
-most a file that nobody reads. The folder may be on any file system that PyArrow can open.
+most a file that nobody reads. A folder's name means what it means to Spark: without a scheme, it lies on the
+cluster's default file system. PyArrow must be able to open the file system too.
 """
 
 import hashlib
 import json
-import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -37,6 +37,7 @@ from viewtally.llm.frames import doc_id, valid_text
 from viewtally.llm.tasks import prepare_session, slices, slices_by_weight
 from viewtally.llm.tokens import ID_TYPE, Encoder, broadcast_vocabulary, encoder_for
 from viewtally.session import Scratch
+from viewtally.sources.files import Folder
 
 MAGIC = b"TOKZSTD1"
 DICTIONARY_BYTES = 64 * 1024
@@ -77,8 +78,8 @@ def write_tokens(
     it affects only the size of the files.
     """
     spark = docs.sparkSession
-    system, root = _locate(folder)
-    if system.get_file_info(root).type != pyarrow.fs.FileType.NotFound:
+    store = Folder(spark, folder)
+    if store.exists():
         raise FileExistsError(f"{folder} already exists")
     prepare_session(spark)
     vocabulary = broadcast_vocabulary(spark, tokenizer_path)
@@ -88,12 +89,13 @@ def write_tokens(
     texts = docs.select(doc_id(), valid_text().alias("text"))
     samples = _serialised(*encoder.encode(_sample(texts, sample_documents), end_id), id_type)
     dictionary = _train(samples, dictionary_bytes, level)
-    system.create_dir(f"{root}/shards")
+    store.child("shards").create()
+    folder = store.resolved()
     _write_file(folder, "dictionary.bin", dictionary)
 
     order = ["doc_id", "text_hash"]
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order)
-    write = partial(_write_shard, _Format(_absolute(folder), dictionary, id_type), vocabulary, end_id, level)
+    write = partial(_write_shard, _Format(folder, dictionary, id_type), vocabulary, end_id, level)
     with Scratch(spark, "token-index") as scratch:
         entries = scratch.store(ordered.mapInArrow(write, _ENTRIES))
         # One row per shard, so a single window is no burden.
@@ -101,7 +103,7 @@ def write_tokens(
         before = F.sum("tokens").over(Window.orderBy("file")) - F.col("tokens")
         index = entries.join(shards.select("file", before.alias("before")), "file")
         index = index.withColumn("start", F.col("start") + F.col("before")).select(entries.columns)
-        index.sortWithinPartitions("start").write.parquet(f"{_absolute(folder)}/index")
+        index.sortWithinPartitions("start").write.parquet(f"{folder}/index")
         documents, tokens = entries.select(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
 
     hashes = (hashlib.sha256(content).hexdigest() for content in (dictionary, vocabulary.value.encode()))
@@ -117,13 +119,14 @@ def read_tokens(spark: SparkSession, folder: str, where: Column | None = None) -
     frames of its documents are read. A wrong dictionary or a damaged frame is an error.
     """
     prepare_session(spark)
+    folder = Folder(spark, folder).resolved()
     manifest = Manifest(**json.loads(_read_file(folder, "manifest.json")))
     dictionary = _read_file(folder, "dictionary.bin")
     if hashlib.sha256(dictionary).hexdigest() != manifest.dictionary_sha256:
         raise ValueError(f"the dictionary in {folder} is not the one that the store was written with")
-    index = spark.read.schema(_ENTRIES).parquet(f"{_absolute(folder)}/index")
+    index = spark.read.schema(_ENTRIES).parquet(f"{folder}/index")
     wanted = index if where is None else index.where(where)
-    read = partial(_read_frames, _Format(_absolute(folder), dictionary, manifest.id_type))
+    read = partial(_read_frames, _Format(folder, dictionary, manifest.id_type))
     return wanted.mapInArrow(read, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -217,13 +220,7 @@ def _frames(file: pa.NativeFile, entries: list[dict]) -> Iterator[bytes]:
         yield from (content[start:end] for start, end in pairwise(bounds))
 
 
-def _absolute(folder: str) -> str:
-    """A URI that means the same to Spark, to PyArrow and on every machine."""
-    return folder.rstrip("/") if re.match(r"\w+:/", folder) else f"file://{os.path.abspath(folder)}"
-
-
-def _locate(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    uri = _absolute(folder)
+def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     if uri.startswith("file:"):
         return pyarrow.fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
