@@ -60,6 +60,25 @@ def test_pruning_by_size_loses_no_match_and_scores_are_exact():
     assert 0 < len(Templates(TEMPLATES, DICE_PERCENT).candidates(150)) < 6
 
 
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("This work is licensed under the Mozilla Public License, version 1.1", ["MPL-1.1"]),
+        ("This work is licensed under CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC-BY-SA-3.0"]),
+        ("This work is licensed under the GNU General Public License, version 1", ["GPL-1.0"]),
+        ("This work is licensed under the GNU Library General Public License, version 2", ["LGPL-2.0"]),
+        ("This work is licensed under the GNU General Public License.", ["LicenseRef-GPL"]),
+        ("// SPDX-License-Identifier: MIT\nint main();", ["MIT"]),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("# SPDX-License-Identifier: NOASSERTION", []),
+    ],
+)
+def test_a_notice_or_tag_gets_the_version_that_it_names(notice, expected):
+    [found] = scanned(notice)
+    assert [match.license for match in found] == expected
+
+
 def test_two_licences_in_one_text_and_none_across_two():
     [both, *halves] = scanned(f"Licensed under CC BY 4.0.\n{FULL_TEXTS['ISC']}", "All rights", "reserved")
     assert [match.license for match in both] == ["ISC", "CC-BY-4.0"] and halves == [[], []]

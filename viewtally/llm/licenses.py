@@ -48,12 +48,16 @@ class Match(NamedTuple):
 
 
 def common_templates() -> list[tuple[str, str]]:
-    """The built-in pairs of licence and wording: full texts, standard headers and one-line notices."""
+    """The built-in pairs of licence and wording: full texts, standard headers, one-line notices and SPDX tags."""
     listed = tomllib.loads(files(__package__).joinpath("license_templates.toml").read_text(encoding="utf-8"))
-    templates = []
-    for identifier, wording in listed["licenses"].items():
+    wordings, templates = listed["licenses"], []
+    for family, editions in listed["editions"].items():
+        for version in editions["versions"]:
+            wordings[f"{family}-{version}"] = {"names": [name.format(version) for name in editions["names"]]}
+    for identifier, wording in wordings.items():
         notices = [phrase.format(name) for name in wording.get("names", []) for phrase in listed["phrases"]]
-        templates += [(identifier, text) for text in [*wording.get("texts", []), *notices]]
+        texts = [*wording.get("texts", []), *notices, listed["tag"].format(identifier)]
+        templates += [(identifier, text) for text in texts]
     return templates
 
 
