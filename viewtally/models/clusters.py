@@ -1,12 +1,12 @@
 """Kinds of viewer, by how devices divide their time among channels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from viewtally.operators.lookup import Lookup
 from viewtally.operators.viewing import channel_minutes
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -14,6 +14,8 @@ from viewtally.sources import logs
 CLUSTERS = 8
 MIN_CHANNEL_MINUTES = 10
 
+_LANES = 256
+
 
 def viewer_clusters(
     events: DataFrame, clusters: int = CLUSTERS, min_minutes: int = MIN_CHANNEL_MINUTES, seed: int = 0
@@ -21,6 +23,7 @@ def viewer_clusters(
     """K-means over each device's shares of time per channel, for the devices with `min_minutes` to go by.
 
     A profile is a sparse vector with one entry per channel the device showed, so the line-up bounds it.
+    Channels are numbered in tasks; only the model, one number per cluster and channel, is gathered.
     """
     total = F.col("channel_minutes")
     shares = checkpoint(
@@ -30,18 +33,27 @@ def viewer_clusters(
     )
     if shares.isEmpty():
         return shares.select("mac", total, F.lit(0).alias("cluster"))
-    index = StringIndexer(inputCol="channel", outputCol="index", stringOrderType="alphabetAsc").fit(shares)
+    index = Lookup(_numbered(shares.select("channel").distinct()), ["channel"], channels=F.count("*"))
     entry = F.struct(F.col("index").cast("int").alias("index"), (F.col("minutes") / total).alias("share"))
     entries = F.sort_array(F.collect_list(entry))
     profiles = checkpoint(
-        index.transform(shares)
+        index.join(shares)
         .groupBy("mac", total)
-        .agg(_sparse_vector(len(index.labels), entries["index"], entries["share"]).alias("features"))
+        .agg(_sparse_vector(index.figures["channels"], entries["index"], entries["share"]).alias("features"))
     )
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster").fit(profiles)
     return model.transform(profiles).select("mac", total, "cluster")
 
 
+def _numbered(channels: DataFrame) -> DataFrame:
+    """Each `channel` with an `index`, gapless from 0. They are counted in lanes that are then laid end to end."""
+    laned = channels.withColumn("lane", F.pmod(F.xxhash64("channel"), F.lit(_LANES)))
+    before = F.sum("count").over(Window.orderBy("lane")) - F.col("count")
+    lanes = laned.groupBy("lane").count().select("lane", before.alias("before"))
+    in_lane = F.row_number().over(Window.partitionBy("lane").orderBy("channel")) - 1
+    return laned.join(F.broadcast(lanes), "lane").select("channel", (F.col("before") + in_lane).alias("index"))
+
+
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     # JSON is the one way to build an ML vector from its parts without leaving the JVM.
     parts = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
