@@ -98,6 +98,7 @@ def physical_plan(result: DataFrame) -> str:
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    most_rows_fetched: int = 0
 
 
 @contextmanager
@@ -121,6 +122,8 @@ def measured(spark: SparkSession) -> Iterator[Work]:
             if figures := json.loads(line).get("Task Metrics"):
                 work.rows_read += figures["Input Metrics"]["Records Read"]
                 work.rows_shuffled += figures["Shuffle Write Metrics"]["Shuffle Records Written"]
+                fetched = figures["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_fetched = max(work.most_rows_fetched, fetched)
 
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -14,8 +14,10 @@ from viewtally.operators.viewing import (
     count_by_minute,
     device_minutes,
     each_minute,
+    masks_of,
     merge_masks,
     minute_masks,
+    viewing,
 )
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -23,9 +25,9 @@ from viewtally.sources import logs
 
 def rollup(events: DataFrame) -> DataFrame:
     """Reach and minutes per hour, per day and in total, for each channel and (null) for all together."""
-    # With a device's masks in one place, only the final sums need another shuffle.
-    masks = minute_masks(events).repartition("mac").withColumn("channel", F.explode(F.array("channel", F.lit(None))))
-    hours = merge_masks(masks, "channel", "mac")
+    also_on_any = viewing(events).withColumn("channel", F.explode(F.array("channel", F.lit(None))))
+    # A device has one mask an hour on a channel. With those in one place, only the final sums need another shuffle.
+    hours = masks_of(also_on_any).repartition("channel", "mac")
     starts = {
         "hour": F.col("period_start"),
         "day": floor_time("period_start", DAY_MS),

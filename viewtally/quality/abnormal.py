@@ -58,6 +58,7 @@ def viewing_signals(events: DataFrame) -> DataFrame:
     """(`mac`, `signal`, `occurrences`, `exposure`) from the typed events.
 
     All are counted on minute masks, so copies play no part and the log shrinks before its first shuffle.
+    They are summed by day first, which spreads an address that many boxes share.
     """
     slot = F.pmod(period_index("event_ts", MINUTE_MS // SLOTS_PER_MINUTE), F.lit(SLOTS_PER_MINUTE))
     rows = events.where(F.col("mac").isNotNull()).withColumns(
@@ -66,18 +67,21 @@ def viewing_signals(events: DataFrame) -> DataFrame:
     slots = {f"slot_{i}": F.col("slot") == i for i in range(SLOTS_PER_MINUTE)}
     mistimed = {"delayed": F.col("delay") > MINUTE_MS, "from_future": F.col("delay") < -5 * SECOND_MS}
     on_any_channel = [F.bit_or(name).alias(name) for name in ("minutes", *mistimed, *slots)]
+    totals = [F.sum(name).alias(name) for name in ("channel_minutes", "slots", "minutes", *mistimed)]
     devices = (
         masks_of(rows, **mistimed, **slots)
-        .repartition("mac")
-        .groupBy("mac", "period_start")
+        .withColumn("event_day", utc_day("period_start"))
+        .repartition("mac", "event_day")
+        .groupBy("mac", "event_day", "period_start")
         .agg(device_minutes().alias("channel_minutes"), *on_any_channel)
-        .groupBy("mac")
+        .groupBy("mac", "event_day")
         .agg(
-            F.count_distinct(utc_day("period_start")).alias("days"),
             F.sum("channel_minutes").alias("channel_minutes"),
             F.sum(sum(map(F.bit_count, slots))).alias("slots"),
             *[F.sum(F.bit_count(name)).alias(name) for name in ("minutes", *mistimed)],
         )
+        .groupBy("mac")
+        .agg(F.count("*").alias("days"), *totals)
     )
     return _signals(
         devices,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.time import utc_day
 from viewtally.operators.similarity import candidate_pairs, fan_out, signatures
-from viewtally.operators.skew import totals_to_join
+from viewtally.operators.skew import split_hot_keys, totals_to_join
 from viewtally.operators.viewing import each_minute, minute_masks
 from viewtally.session import checkpoint
 from viewtally.sources import logs
@@ -37,18 +37,27 @@ def mirrored_devices(events: DataFrame, min_minutes: int = MIRROR_MIN_MINUTES) -
     is then measured exactly. Devices with the same trace are searched and measured as one, their `leader`.
     """
     masks = checkpoint(minute_masks(events).drop("last_seen"))
-    element = F.xxhash64("channel", "window_start").alias("element")
-    elements = each_minute(masks.repartition("mac")).select(F.col("mac").alias("owner"), element)
-    traces = checkpoint(signatures(elements).where(F.col("size") >= min_minutes))
+    # An address that many boxes share is signed in parts, where its masks lie.
+    signed = split_hot_keys(masks, ["mac"], usual=lambda own: _signed(own.repartition("mac")), hot=_signed)
+    traces = checkpoint(signed.where(F.col("size") >= min_minutes))
     kinds = totals_to_join(traces, ["size", "fingerprint"], leader=F.min("owner"), copies=F.count("*"))
     members = checkpoint(traces.join(kinds, ["size", "fingerprint"]).drop("fingerprint"))
     leaders = members.where(F.col("owner") == F.col("leader"))
 
-    similar = _measured(candidate_pairs(leaders, elements, MIRROR_SIMILARITY), masks)
+    similar = _measured(candidate_pairs(leaders, _elements(masks), MIRROR_SIMILARITY), masks)
     identical = leaders.where(F.col("copies") > 1).select("owner", "leader", "size", F.lit(1.0))
     return _for_all_members(similar.where(F.col("jaccard") >= MIRROR_SIMILARITY).union(identical), members)
 
 
+def _elements(masks: DataFrame) -> DataFrame:
+    element = F.xxhash64("channel", "window_start").alias("element")
+    return each_minute(masks).select(F.col("mac").alias("owner"), element)
+
+
+def _signed(masks: DataFrame) -> DataFrame:
+    return signatures(_elements(masks))
+
+
 def _measured(candidates: DataFrame, masks: DataFrame) -> DataFrame:
     period, shared = ["channel", "period_start"], F.col("shared_minutes")
 
