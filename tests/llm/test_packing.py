@@ -68,6 +68,26 @@ def test_a_plan_has_a_place_for_every_piece_and_wastes_little(median, pieces, sc
     assert sum(layout.repeats for layout in layouts) <= 1.002 * scale * lengths.sum() / 2048 + 2
 
 
+@pytest.mark.parametrize(("shortest", "longest"), [(150, 250), (200, 400)])
+def test_pieces_too_short_for_any_pattern_still_fill_their_sequences(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest, 20_000)
+    layouts = plan_sequences(np.bincount(lengths, minlength=2049))
+    assert sum(layout.repeats for layout in layouts) <= lengths.sum() / 2048 + 2
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_small_uneven_histograms_are_placed_exactly(seed):
+    rng = np.random.default_rng(seed)
+    capacity = int(rng.integers(1, 60))
+    histogram = np.append(0, rng.choice([0, 0, 0, 1, 2, 7, 10**9], capacity))
+    places = np.zeros_like(histogram)
+    for runs, repeats in plan_sequences(histogram):
+        assert repeats > 0 and 0 < sum(length * count for length, count in runs) <= capacity
+        for length, count in runs:
+            places[length] += count * repeats
+    assert places.tolist() == histogram.tolist()
+
+
 def test_sequences_hold_every_id_of_odd_documents(spark, tokenizer_dir, no_broadcasts):
     rng, path = random.Random(1), f"{tokenizer_dir}/word_bpe_49k.json"
     docs = [*enumerate([*ODD_TEXTS, prose(rng, 30_000), *(prose(rng, size) for size in range(60))])]

@@ -2,6 +2,7 @@
 
 See Krell et al., "Efficient Sequence Packing without Cross-contamination" (2021). Patterns of a few
 lengths that fill a sequence are enumerated, and non-negative least squares fits how often to repeat each.
+The residual pieces are packed both by subset sums and by best fit, and the shortest result stands.
 """
 
 from bisect import bisect_left, insort
@@ -34,7 +35,8 @@ def plan_sequences(histogram: np.ndarray, classes: int = LENGTH_CLASSES, pieces:
     layouts = []
     for pattern, repeats in fit_patterns(np.bincount(class_of, stock), pieces):
         layouts += _take_pattern(pattern, repeats, stock, class_of)
-    return _best_fit(layouts, stock)
+    residuals = _fullest_first(stock), _fullest_first(stock, commonest=True), _best_fit(stock)
+    return layouts + min(residuals, key=lambda packed: sum(layout.repeats for layout in packed))
 
 
 def fit_patterns(demand: np.ndarray, pieces: int) -> list[tuple[tuple[int, ...], int]]:
@@ -84,12 +86,18 @@ def _partitions(total: int, parts: int, largest: int) -> Iterator[tuple[int, ...
 def _take_pattern(pattern: tuple[int, ...], repeats: int, stock: np.ndarray, class_of: np.ndarray) -> Iterator[Layout]:
     """Take real lengths for a pattern out of `stock`, as long as they fill sequences to the last token."""
     while repeats and (lengths := _exact_fill(pattern, len(stock) - 1, stock, class_of)):
-        chosen = Counter(lengths)
-        taken = min(repeats, *(int(stock[length]) // count for length, count in chosen.items()))
-        for length, count in chosen.items():
-            stock[length] -= count * taken
-        repeats -= taken
-        yield Layout(tuple(chosen.items()), taken)
+        layout = _take(lengths, repeats, stock)
+        repeats -= layout.repeats
+        yield layout
+
+
+def _take(lengths: list[int], most: int, stock: np.ndarray) -> Layout:
+    """Take sequences of these lengths out of `stock`, as many as it has and at `most` so many."""
+    chosen = Counter(lengths)
+    taken = min(most, *(int(stock[length]) // count for length, count in chosen.items()))
+    for length, count in chosen.items():
+        stock[length] -= count * taken
+    return Layout(tuple(chosen.items()), taken)
 
 
 def _exact_fill(pattern: tuple[int, ...], room: int, stock: np.ndarray, class_of: np.ndarray) -> list[int]:
@@ -107,8 +115,43 @@ def _exact_fill(pattern: tuple[int, ...], room: int, stock: np.ndarray, class_of
     return []
 
 
-def _best_fit(layouts: list[Layout], stock: np.ndarray) -> list[Layout]:
-    """Put what is left, longest first, where it leaves the least room: into these layouts or new ones."""
+def _fullest_first(stock: np.ndarray, commonest: bool = False) -> list[Layout]:
+    """Open each sequence with the longest piece left, and fill it as far as any choice of the others can."""
+    stock, layouts = stock.copy(), []
+    while stock.any():
+        longest = int(np.flatnonzero(stock)[-1])
+        others = stock.copy()
+        others[longest] -= 1
+        lengths = [longest, *_largest_sum(others, len(stock) - 1 - longest, commonest)]
+        layouts.append(_take(lengths, int(stock[longest]), stock))
+    return layouts
+
+
+def _largest_sum(stock: np.ndarray, room: int, commonest: bool) -> list[int]:
+    """Lengths in `stock` with the largest sum up to `room`.
+
+    Preferring the longest saves short ones for small gaps. Preferring the `commonest` keeps a mix to the last.
+    """
+    lengths = np.flatnonzero(stock[: room + 1])[::-1]
+    if commonest:
+        lengths = lengths[np.argsort(-stock[lengths], kind="stable")]
+    offered = np.repeat(lengths, np.minimum(stock[lengths], room // lengths)).tolist()
+    # Bit n of the k-th number says that some of the first k pieces leave n tokens free.
+    free = [1 << room]
+    for length in offered:
+        free.append(free[-1] | free[-1] >> length)
+        if free[-1] & 1:
+            break
+    chosen, gap = [], (free[-1] & -free[-1]).bit_length() - 1
+    for piece in reversed(range(len(free) - 1)):
+        if not free[piece] >> gap & 1:
+            chosen.append(offered[piece])
+            gap += offered[piece]
+    return chosen
+
+
+def _best_fit(stock: np.ndarray) -> list[Layout]:
+    """Put each piece, longest first, into the sequence where it leaves the least room."""
     capacity = len(stock) - 1
     by_room: dict[int, list[Layout]] = defaultdict(list)
     rooms: list[int] = []
@@ -119,8 +162,6 @@ def _best_fit(layouts: list[Layout], stock: np.ndarray) -> list[Layout]:
             by_room[room].append(layout)
             insort(rooms, room)
 
-    for layout in layouts:
-        shelve(layout)
     for length in np.flatnonzero(stock)[::-1].tolist():
         left = int(stock[length])
         while left:
