@@ -57,9 +57,9 @@ def test_looking_words_up_gives_the_ids_of_whole_texts(tokenizer_dir, monkeypatc
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 300)
     path, rng = f"{tokenizer_dir}/{name}", random.Random(1)
     encoder = tokens.Encoder(Tokenizer.from_file(path).to_str())
-    assert encoder.works_by_word
+    assert encoder.works_by_word and encoder.parts_stops
     spaces = [character for character in map(chr, range(0x3001)) if character.isspace()] + ["\u180e", "\u200b"]
-    parts = [*spaces, *"     \n\n\nabΣİé\u0301'.!1東🙂", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*spaces, *"     \n\n\nabΣİé\u0301'.,;:!?1東🙂", "'s", "'ll", "the", "<|endoftext|>"]
     for _ in range(5):
         texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1_000)] + ODD_TEXTS + [prose(rng, 500)]
         assert encoded(encoder, texts) == library_ids(path, texts, 7)
@@ -73,3 +73,13 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tokenizer_dir, tmp
     encoder = tokens.Encoder(tokenizer.to_str())
     assert not encoder.works_by_word
     assert encoded(encoder, ODD_TEXTS) == library_ids(path, ODD_TEXTS, 7)
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_a_stop_stays_with_its_word_if_a_token_holds_both(tokenizer_dir, tmp_path, name):
+    tokenizer, path = Tokenizer.from_file(f"{tokenizer_dir}/{name}"), str(tmp_path / "abbreviations.json")
+    tokenizer.add_tokens(["etc."])
+    tokenizer.save(path)
+    encoder, texts = tokens.Encoder(tokenizer.to_str()), ["one, two, etc. and so on.", "etc."]
+    assert encoder.works_by_word and not encoder.parts_stops
+    assert encoded(encoder, texts) == library_ids(path, texts, 7)

@@ -5,6 +5,8 @@ library only about words that are new to it, and looks the others up.
 """
 
 import os
+import re
+from collections.abc import Iterator
 from pathlib import Path
 from weakref import WeakKeyDictionary
 
@@ -26,6 +28,11 @@ REMEMBERED_WORDS = 1_000_000
 LARGEST_VOCABULARY_BYTES = 64 * 1024 * 1024
 
 _LIBRARY_BATCH_BYTES = 16 * 1024
+# The library makes many small allocations for each text. With few texts to a call, it reuses those of the last call.
+_TEXTS_PER_CALL = 32
+# The signs that end a clause. Apart from the word before them, they do not make a known word look new.
+_STOPS = ".,;:!?"
+_LETTER_AND_STOP = re.compile(f"[A-Za-z][{_STOPS}]")
 # The room that is kept for an average remembered word.
 _WORD_BYTES, _WORD_IDS = 16, 6
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
@@ -84,16 +91,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.largest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.largest_id = max(vocabulary.values())
         narrowest = np.min_scalar_type(self.largest_id)
         self._known, self._lists = _WordTable(REMEMBERED_WORDS, narrowest), pa.list_(pa.from_numpy_dtype(narrowest))
-        probe = pa.array([_PROBE])
-        self.works_by_word = self._ask_library(_words(probe)[0]).values.equals(self._ask_library(probe).values)
+        self.works_by_word = self._passes_probe(at_stops=False)
+        self.parts_stops = not any(map(_LETTER_AND_STOP.search, vocabulary)) and self._passes_probe(at_stops=True)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, back to back, and their bounds."""
         if self.works_by_word:
-            words, first_words = _words(texts)
+            words, first_words = _words(texts, self.parts_stops)
             ids = self._look_up(words)
             bounds = ids.offsets.to_numpy()[first_words]
         else:
@@ -101,6 +109,10 @@ class Encoder:
             bounds = ids.offsets.to_numpy()
         return np.insert(ids.values.to_numpy().astype(ID_TYPE), bounds[1:], end_id), bounds + np.arange(len(bounds))
 
+    def _passes_probe(self, at_stops: bool) -> bool:
+        probe = pa.array([_PROBE])
+        return self._ask_library(_words(probe, at_stops)[0]).values.equals(self._ask_library(probe).values)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         coded = pc.dictionary_encode(words)
         known, known_ids = self._known.find(coded.dictionary)
@@ -113,10 +125,14 @@ class Encoder:
     def _ask_library(self, texts: pa.Array) -> pa.ListArray:
         texts, parts = texts.cast(pa.large_string()), [pa.array([], self._lists)]
         for part in slices(texts, _LIBRARY_BATCH_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._lists))
+            parts.append(pa.array(list(self._library_ids(texts[part].to_pylist())), self._lists))
         return pa.concat_arrays(parts)
 
+    def _library_ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            few = texts[first : first + _TEXTS_PER_CALL]
+            yield from [encoding.ids for encoding in self._tokenizer.encode_batch_fast(few, add_special_tokens=False)]
+
 
 _encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
 
@@ -147,13 +163,19 @@ def token_ids(spark: SparkSession, tokenizer_path: str, end_id: int) -> Column:
     return per_text(spark, valid_text(), encode, "binary")
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows no white space. Also: the index of each text's first word."""
+def _words(texts: pa.Array, at_stops: bool) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space or line feed that follows no white space. Also: the index of each text's first word.
+
+    `at_stops` adds a cut between a letter from A to Z and a sign that ends a clause.
+    """
     data, bounds = flat_bytes(texts)
     cut = np.zeros(len(data) + 1, bool)
     cut[2:-1] = ((data[2:] == SPACE) | (data[2:] == NEWLINE)) & (data[1:-1] > SPACE)
     after_wide = np.flatnonzero(cut[2:-1] & (data[1:-1] >= 0x80))
     cut[after_wide[np.isin(data[after_wide], _WIDE_SPACE_BYTES)] + 2] = False
+    if at_stops:
+        stops = np.flatnonzero(np.logical_or.reduce([data[1:] == stop for stop in _STOPS.encode()]))
+        cut[stops[np.char.isalpha(data[stops].view("S1"))] + 1] = True
     cut[bounds] = True
     cuts = np.flatnonzero(cut)
     return binary_array(data, cuts), np.searchsorted(cuts, bounds)
