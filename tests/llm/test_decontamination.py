@@ -1,5 +1,7 @@
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +17,8 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support import rows, same
-from viewtally.llm import queries
-from viewtally.llm.decontamination import closest_passage, drop_contaminated, match_benchmark
+from viewtally.llm import decontamination, queries
+from viewtally.llm.decontamination import PieceIndex, closest_passage, drop_contaminated, match_benchmark
 
 ITEMS = "item_id bigint, text string"
 
@@ -59,6 +61,16 @@ def test_edited_items_are_found_exactly_within_their_budget(spark, percent, bloc
     assert {bool(matches) for _, matches in expected} == {True, False}
 
 
+def test_items_that_share_only_a_stock_phrase_with_a_text_are_not_verified(monkeypatch):
+    phrase = "which of the following statements is true"
+    items = [" ".join([phrase, *(f"w{item}x{word}" for word in range(23))]) for item in range(200)]
+    index = PieceIndex(pa.table({"item_id": range(200), "text": items}), 20, 8)
+    monkeypatch.setattr(decontamination, "closest_passage", verify := Mock(wraps=closest_passage))
+    texts = [f"{phrase} of cats", *(" ".join(items[7].split()[:kept]) for kept in (23, 24))]
+    assert index.search(pa.array(texts)) == [[], [], [(7, 6, 30, 24)]]
+    assert verify.call_count == 1
+
+
 def test_a_match_does_not_cross_documents(spark):
     item = prose(random.Random(1), 20).split()
     docs = table(spark, [(1, " ".join(item[:10])), (2, " ".join(item[10:]))]).coalesce(1)

@@ -122,11 +122,12 @@ class PieceIndex:
         for (text, item), starts in self._hits(words).items():
             own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
             pattern, budget = self._items[item].tolist(), self._budgets[item]
-            passages = []
+            edits, end = budget + 1, 0
             for first, stop in _merged(sorted(starts), budget, len(pattern) + budget):
-                edits, end = closest_passage(pattern, own[first:stop].tolist())
-                passages.append((edits, first + end))
-            edits, end = min(passages)
+                window = own[first:stop].tolist()
+                if _missing_words(pattern, window) <= budget:
+                    distance, length = closest_passage(pattern, window)
+                    edits, end = min((edits, end), (distance, first + length))
             if edits <= budget:
                 matches[text].append((self._ids[item], edits, len(pattern), end))
         return matches
@@ -157,6 +158,11 @@ def _merged(starts: Sequence[int], before: int, after: int) -> Iterator[tuple[in
     yield max(0, first - before), last + after
 
 
+def _missing_words(pattern: Sequence[int], text: Sequence[int]) -> int:
+    """A quick lower bound on the edits. It spares verifying every item that shares only a stock phrase with a text."""
+    return len(pattern) - sum(map(set(text).__contains__, pattern))
+
+
 def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """The least edit distance between `pattern` and a passage of `text`, and where the first such passage ends.
 
