@@ -29,10 +29,14 @@ class Run:
 
     With an `interval` such as "10 seconds" the job keeps running. Without one it reads all there
     is and stops. Either way it resumes from `checkpoint` when it is started again.
+
+    A checkpoint keeps its first number of partitions, so on a cluster the session has to choose one.
+    A `one_off` run is never resumed, and can do with a partition for each of the present cores.
     """
 
     checkpoint: str
     interval: str | None = None
+    one_off: bool = False
 
     def append(
         self,
@@ -56,7 +60,7 @@ class Run:
     ) -> StreamingQuery:
         """Call `handle(batch, label)` per batch. A batch that is redone after a failure has the same label."""
         spark = rows.sparkSession
-        if not is_local(spark) and spark.conf.get(STATE_PARTITIONS_SETTING, None) is None:
+        if not (self.one_off or is_local(spark)) and spark.conf.get(STATE_PARTITIONS_SETTING, None) is None:
             raise ValueError(f"set {STATE_PARTITIONS_SETTING}: a stream keeps its first number of partitions for good")
 
         def labelled(batch: DataFrame, batch_id: int) -> None:
@@ -69,5 +73,5 @@ class Run:
 
 
 def new_run(spark: SparkSession, purpose: str, interval: str | None = None) -> Run:
-    """A run without history, which keeps its progress in the shared folder."""
-    return Run(new_folder(spark, f"{purpose}-progress"), interval)
+    """A one-off run without history, which keeps its progress in the shared folder."""
+    return Run(new_folder(spark, f"{purpose}-progress"), interval, one_off=True)
