@@ -11,6 +11,7 @@ from viewtally.streaming import runner
 ROWS_OF_REPORT = {
     "activation_join_stream": 1,
     "audience_count_stream": 1,
+    "audience_upsert_stream": 2,
 }
 
 
