@@ -12,6 +12,7 @@ ROWS_OF_REPORT = {
     "activation_join_stream": 1,
     "audience_count_stream": 1,
     "audience_upsert_stream": 2,
+    "avro_to_enriched": 2,
 }
 
 
