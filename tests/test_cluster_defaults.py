@@ -13,6 +13,7 @@ ROWS_OF_REPORT = {
     "audience_count_stream": 1,
     "audience_upsert_stream": 2,
     "avro_to_enriched": 2,
+    "channel_visits_stream": 1,
 }
 
 
