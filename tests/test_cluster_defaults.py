@@ -14,6 +14,7 @@ ROWS_OF_REPORT = {
     "audience_upsert_stream": 2,
     "avro_to_enriched": 2,
     "channel_visits_stream": 1,
+    "client_normalise": 1,
 }
 
 
