@@ -15,6 +15,7 @@ ROWS_OF_REPORT = {
     "avro_to_enriched": 2,
     "channel_visits_stream": 1,
     "client_normalise": 1,
+    "client_table_upsert": 1,
 }
 
 
