@@ -16,6 +16,7 @@ ROWS_OF_REPORT = {
     "channel_visits_stream": 1,
     "client_normalise": 1,
     "client_table_upsert": 1,
+    "current_channel_stream": 1,
 }
 
 
