@@ -17,6 +17,7 @@ ROWS_OF_REPORT = {
     "client_normalise": 1,
     "client_table_upsert": 1,
     "current_channel_stream": 1,
+    "dedup_id_stream": 2,
 }
 
 
