@@ -18,6 +18,7 @@ ROWS_OF_REPORT = {
     "client_table_upsert": 1,
     "current_channel_stream": 1,
     "dedup_id_stream": 2,
+    "dedup_window_stream": 2,
 }
 
 
