@@ -19,6 +19,7 @@ ROWS_OF_REPORT = {
     "current_channel_stream": 1,
     "dedup_id_stream": 2,
     "dedup_window_stream": 2,
+    "enrich_at_arrival": 2,
 }
 
 
