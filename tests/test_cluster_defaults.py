@@ -20,6 +20,7 @@ ROWS_OF_REPORT = {
     "dedup_id_stream": 2,
     "dedup_window_stream": 2,
     "enrich_at_arrival": 2,
+    "event_enrich": 2,
 }
 
 
