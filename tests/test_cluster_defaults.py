@@ -21,6 +21,7 @@ ROWS_OF_REPORT = {
     "dedup_window_stream": 2,
     "enrich_at_arrival": 2,
     "event_enrich": 2,
+    "event_normalise": 2,
 }
 
 
