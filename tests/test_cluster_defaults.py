@@ -22,6 +22,7 @@ ROWS_OF_REPORT = {
     "enrich_at_arrival": 2,
     "event_enrich": 2,
     "event_normalise": 2,
+    "raw_to_audience": 1,
 }
 
 

@@ -1,6 +1,7 @@
 """The named jobs, connected through their datasets into whole runs over a data folder."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,14 @@ def _stored(data_dir: str, table: str) -> dict[str, Any]:
     return {"location": logs.dataset(data_dir, table).location}
 
 
+def _one_off(spark: SparkSession, purpose: str, **bindings: Mapping[str, Any]) -> Config:
+    """A chain in a new folder, from which no later run resumes."""
+    return replace(chain_config(new_folder(spark, purpose), **bindings), one_off=True)
+
+
 def run_raw_to_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw JSON events to final minute audiences."""
-    config = chain_config(new_folder(spark, "raw-to-audience"), raw_events=_stored(data_dir, logs.RAW_EVENTS))
+    config = _one_off(spark, "raw-to-audience", raw_events=_stored(data_dir, logs.RAW_EVENTS))
     return raw_to_audience(spark, config)
 
 

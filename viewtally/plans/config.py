@@ -52,7 +52,8 @@ class Config:
     bad ones. `tables` gives the folders of the tables that jobs change in place.
 
     `jobs` holds each job's settings under its name, and `spark` the session's. Streaming jobs keep
-    their progress under `checkpoints`, and keep running only if there is an `interval`.
+    their progress under `checkpoints`, and keep running only if there is an `interval`. With `one_off`
+    they will not be resumed, and so need no number of partitions that is chosen to last.
     """
 
     datasets: Mapping[str, Mapping[str, Any]]
@@ -61,6 +62,7 @@ class Config:
     spark: Mapping[str, str] = field(default_factory=dict)
     checkpoints: str | None = None
     interval: str | None = None
+    one_off: bool = False
 
     def __post_init__(self):
         for dataset_id in self.datasets:

@@ -50,7 +50,7 @@ class JobContext:
     def run(self) -> Run:
         if not self.progress:
             raise ConfigError(f"{self.name} is a streaming job and needs a 'checkpoints' location")
-        return Run(self.progress, self.config.interval)
+        return Run(self.progress, self.config.interval, self.config.one_off)
 
 
 @dataclass(frozen=True)
