@@ -23,6 +23,7 @@ ROWS_OF_REPORT = {
     "event_enrich": 2,
     "event_normalise": 2,
     "raw_to_audience": 1,
+    "raw_to_avro": 2,
 }
 
 

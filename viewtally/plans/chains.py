@@ -68,8 +68,9 @@ def run_raw_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_raw_to_avro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream raw JSON events into framed Avro messages keyed by device, and show those in hexadecimal."""
-    config = chain_config(
-        new_folder(spark, "raw-to-avro"),
+    config = _one_off(
+        spark,
+        "raw-to-avro",
         raw_events=_stored(data_dir, logs.RAW_EVENTS),
         events={"schemaId": EVENT_SCHEMA_ID},
     )
