@@ -24,6 +24,7 @@ ROWS_OF_REPORT = {
     "event_normalise": 2,
     "raw_to_audience": 1,
     "raw_to_avro": 2,
+    "raw_to_enriched": 2,
 }
 
 

@@ -58,8 +58,9 @@ def run_raw_to_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_raw_to_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the two raw JSON feeds to events with their client."""
-    config = chain_config(
-        new_folder(spark, "raw-to-enriched"),
+    config = _one_off(
+        spark,
+        "raw-to-enriched",
         raw_events=_stored(data_dir, logs.RAW_EVENTS),
         raw_clients=_stored(data_dir, logs.RAW_CLIENTS),
     )
