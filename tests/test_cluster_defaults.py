@@ -25,6 +25,7 @@ ROWS_OF_REPORT = {
     "raw_to_audience": 1,
     "raw_to_avro": 2,
     "raw_to_enriched": 2,
+    "sliding_audience_stream": 5,
 }
 
 
