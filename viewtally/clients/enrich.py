@@ -101,8 +101,8 @@ def holder_at_event_time(events: DataFrame, client_log: DataFrame) -> DataFrame:
     facts = keyed(client_log).select(F.col("record_key").alias("mac"), "event_ts", record.alias("record"))
     sent = events.where(F.col("mac").isNotNull()).select(*schemas.RECORD_ID, "event_ts", "mac")
     status = F.when(F.col("record").isNull(), "unknown").when(F.col("record.deleted"), "deleted").otherwise("matched")
-    matched = as_of(sent, facts, "mac", "event_ts", "record")
-    return matched.select(*sent.columns, status.alias("status"), "record.client_id").distinct()
+    matched = as_of(sent, facts, "mac", "event_ts", "record", distinct=True)
+    return matched.select(*sent.columns, status.alias("status"), "record.client_id")
 
 
 def run_event_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,28 @@ from pyspark.sql import functions as F
 
 from viewtally.operators.lookup import Lookup
 from viewtally.operators.ordered import Order, in_order
+from viewtally.operators.skew import gather_by_key
+from viewtally.session import checkpoint
 
 NODE_BITS = 5
 
 _END_OF_TIME = 2**63 - 1
 
 
-def as_of(log: DataFrame, facts: DataFrame, key: str, time: str, value: str, node_bits: int = NODE_BITS) -> DataFrame:
-    """Add to each row of `log` the largest `value` among its key's facts up to its `time`, or null."""
+def as_of(
+    log: DataFrame,
+    facts: DataFrame,
+    key: str,
+    time: str,
+    value: str,
+    node_bits: int = NODE_BITS,
+    distinct: bool = False,
+) -> DataFrame:
+    """Add to each row of `log` the largest `value` among its key's facts up to its `time`, or null.
+
+    With `distinct`, exact copies of a row appear once. They are dropped before the lookup, in tasks of
+    bounded size and by a shuffle that the lookup can share.
+    """
     moment, node = F.unix_micros(time), [key, "_node"]
 
     def as_spans(moments: DataFrame, order: Order) -> DataFrame:
@@ -36,7 +50,7 @@ def as_of(log: DataFrame, facts: DataFrame, key: str, time: str, value: str, nod
     within = (moment >= F.col("_from")) & (moment < F.col("_until"))
 
     # A row that a coarse lookup does not match belongs to node 0, so those tables hold the long histories only.
-    placed = log.withColumn("_node", F.lit(0).cast("bigint"))
+    coarse = []
     for shift in reversed(range(0, spans.figures["last_node"].bit_length(), node_bits)):
         children = (
             spans.table.groupBy(key, F.shiftright("_node", shift).alias("_child"))
@@ -44,6 +58,20 @@ def as_of(log: DataFrame, facts: DataFrame, key: str, time: str, value: str, nod
             .where(F.col("_child") > 0)
             .withColumn("_node", F.shiftright("_child", node_bits))
         )
-        found = Lookup(children, node).join(placed, "left", within)
-        placed = found.select(*log.columns, F.zeroifnull("_child").alias("_node"))
-    return spans.join(placed, "left", within).select(*log.columns, value)
+        coarse.append(Lookup(children, node))
+
+    def looked_up(rows: DataFrame, even: bool = False) -> DataFrame:
+        placed = rows.withColumn("_node", F.lit(0).cast("bigint"))
+        for level in coarse:
+            found = level.join(placed, "left", within, even)
+            placed = found.select(*log.columns, F.zeroifnull("_child").alias("_node"))
+        return spans.join(placed, "left", within, even).select(*log.columns, value)
+
+    if not distinct:
+        return looked_up(log)
+    return gather_by_key(
+        log,
+        [key],
+        usual=lambda rows: looked_up(rows.distinct(), even=True),
+        hot=lambda rows, _: looked_up(checkpoint(rows.distinct())),
+    )

@@ -36,12 +36,17 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.broadcasts = size <= limit
 
-    def join(self, log: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
-        """Join with `log` on the left ('inner', 'left', 'left_semi' or 'left_anti'), by key and any `condition`."""
+    def join(
+        self, log: DataFrame, how: str = "inner", condition: Column | None = None, even: bool = False
+    ) -> DataFrame:
+        """Join with `log` on the left ('inner', 'left', 'left_semi' or 'left_anti'), by key and any `condition`.
+
+        A log that is known to be `even` is not searched for hot keys.
+        """
         if log.select(self.keys).dtypes != self.table.select(self.keys).dtypes:
             raise TypeError(f"the keys {self.keys} must have the same types on both sides")
         table, keys = self.table, self.keys
-        if not self.broadcasts and not log.isStreaming and (hot := hot_keys(log, keys)) is not None:
+        if not (even or self.broadcasts or log.isStreaming) and (hot := hot_keys(log, keys)) is not None:
             salts, keys = HOT_KEYS_PER_PARTITION * parallelism(log.sparkSession), [*keys, "_salt"]
             # Salting by input split also spreads identical rows, and a retried task salts as before.
             log = log.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

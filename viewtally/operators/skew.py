@@ -5,6 +5,7 @@ a sample is enough to decide it.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ HOT_KEY_ROWS_SETTING = "spark.viewtally.skew.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 # A hot key fills at least a quarter of an average shuffle partition, which bounds the number of hot keys.
 HOT_KEYS_PER_PARTITION = 4
+# The rows that a task gets on average when a log is gathered by key.
+TASK_ROWS_SETTING = "spark.viewtally.skew.taskRows"
+DEFAULT_TASK_ROWS = 500_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -28,8 +32,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     This counts the rows and scans the key columns. The sample's size follows the number of partitions, not of rows.
     """
-    spark, total = rows.sparkSession, rows.count()
-    most_keys = HOT_KEYS_PER_PARTITION * parallelism(spark)
+    return _hot_keys(rows, keys, rows.count(), parallelism(rows.sparkSession))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], total: int, partitions: int) -> Column | None:
+    spark, most_keys = rows.sparkSession, HOT_KEYS_PER_PARTITION * partitions
     hot_rows = max(1, int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))), total / most_keys)
     if total < hot_rows:
         return None
@@ -41,7 +48,29 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], usual: Step, hot: Step) -> DataFrame:
     """Apply `hot` to the rows of hot keys, if there are any, and `usual` to the rest."""
-    is_hot = hot_keys(rows, keys)
+    return _split(rows, hot_keys(rows, keys), usual, hot)
+
+
+def gather_by_key(
+    rows: DataFrame, keys: Sequence[str], usual: Step, hot: Callable[[DataFrame, int], DataFrame]
+) -> DataFrame:
+    """Like `split_hot_keys`, but `usual` gets its rows partitioned by key, in tasks that do not grow with the input.
+
+    Spark would size them by compressed bytes, which say little about the memory that sorting or grouping
+    a log takes. Here more rows make more partitions, so a key is hot at an ever smaller share. `hot` gets
+    its rows as they are, and the number of partitions that all rows would fill.
+    """
+    spark, total = rows.sparkSession, rows.count()
+    filled = ceil(total / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    partitions = max(filled, parallelism(spark))
+
+    def gathered(own: DataFrame) -> DataFrame:
+        return usual(own.repartition(partitions, *keys) if filled > 1 else own.repartition(*keys))
+
+    return _split(rows, _hot_keys(rows, keys, total, partitions), gathered, lambda own: hot(own, filled))
+
+
+def _split(rows: DataFrame, is_hot: Column | None, usual: Step, hot: Step) -> DataFrame:
     if is_hot is None:
         return usual(rows)
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
