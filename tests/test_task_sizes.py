@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY, client, deletion, frame, measured, rows
 from viewtally import schemas
+from viewtally.audience.attention import attributed_audience
 from viewtally.clients.enrich import holder_at_event_time
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from viewtally.operators.skew import TASK_ROWS_SETTING
@@ -54,3 +55,8 @@ def test_holders_are_found_once_per_record(spark, configure, no_broadcasts, even
 
     found = in_small_tasks(lambda: holder_at_event_time(log, clients).select("log_offset", "status", "client_id"))
     assert sorted(found) == [(offset, *holder(offset)) for offset in range(ROWS)]
+
+
+def test_minutes_are_credited_as_in_large_tasks(events, in_small_tasks):
+    expected = rows(attributed_audience(events))
+    assert expected and in_small_tasks(lambda: attributed_audience(events)) == expected

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from viewtally.functions.grouping import hash_first
-from viewtally.operators.skew import split_hot_keys
+from viewtally.operators.skew import gather_by_key
 from viewtally.session import checkpoint, parallelism
 
 OFFSET_BLOCK_BITS = 16
@@ -86,13 +86,13 @@ def in_order(
     """
 
     def whole(usual: DataFrame) -> DataFrame:
-        return job(usual.repartition(*keys), Order(keys, columns))
+        return job(usual, Order(keys, columns))
 
-    def in_blocks(hot: DataFrame) -> DataFrame:
-        blocks = BLOCKS_PER_PARTITION * parallelism(rows.sparkSession)
+    def in_blocks(hot: DataFrame, partitions: int) -> DataFrame:
+        blocks = max(partitions, BLOCKS_PER_PARTITION * parallelism(rows.sparkSession))
         ranges = hot.distinct().repartitionByRange(blocks, *keys, *columns)
         # The ranges come from a sample, so they are stored for all later steps to see the same ones.
         numbered = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
         return job(numbered, Order(keys, columns, F.col("_range"))).drop("_range")
 
-    return split_hot_keys(rows, keys, whole, in_blocks)
+    return gather_by_key(rows, keys, whole, in_blocks)
