@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import MONDAY, client, deletion, frame, measured, rows
 from viewtally import schemas
 from viewtally.audience.attention import attributed_audience
+from viewtally.behaviour.sessions import viewing_sessions
 from viewtally.clients.enrich import holder_at_event_time
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from viewtally.operators.skew import TASK_ROWS_SETTING
@@ -60,3 +61,8 @@ def test_holders_are_found_once_per_record(spark, configure, no_broadcasts, even
 def test_minutes_are_credited_as_in_large_tasks(events, in_small_tasks):
     expected = rows(attributed_audience(events))
     assert expected and in_small_tasks(lambda: attributed_audience(events)) == expected
+
+
+def test_sessions_are_cut_as_in_large_tasks(events, in_small_tasks):
+    expected = rows(viewing_sessions(events))
+    assert expected and in_small_tasks(lambda: viewing_sessions(events)) == expected

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.grouping import hash_first
 from viewtally.functions.time import MINUTE_MS, period_index, utc_day
 from viewtally.operators.dedup import EVENT_ORDER
-from viewtally.operators.skew import split_hot_keys
+from viewtally.operators.skew import gather_by_key
 from viewtally.operators.viewing import viewing
 from viewtally.sources import logs
 
@@ -15,11 +15,11 @@ SESSION_GAP_MS = 10 * MINUTE_MS
 
 def viewing_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Cut each device's events wherever it is silent for more than `gap_ms`."""
-    return split_hot_keys(
+    return gather_by_key(
         viewing(events).select("mac", *EVENT_ORDER, "channel"),
         ["mac"],
         usual=lambda rows: _sessions(_turning_points(rows, gap_ms)),
-        hot=lambda rows: _sessions(_spans(rows, gap_ms)),
+        hot=lambda rows, _: _sessions(_spans(rows, gap_ms)),
     )
 
 
@@ -33,7 +33,7 @@ def _apart(earlier: Column | str, later: Column | str, gap_ms: int) -> Column:
 
 
 def _turning_points(rows: DataFrame, gap_ms: int) -> DataFrame:
-    """Pieces of sessions, in one shuffle: the records that start or end one or change the channel.
+    """Pieces of sessions, from rows gathered by device: the records that start or end one or change the channel.
 
     Each also counts the records since the one before.
     """
@@ -44,7 +44,7 @@ def _turning_points(rows: DataFrame, gap_ms: int) -> DataFrame:
         "ends": _apart("event_ts", F.lead("event_ts").over(device), gap_ms),
         "changes": F.lag("channel").over(device) != F.col("channel"),
     }
-    points = rows.repartition("mac").withColumns(marks).where(F.col("starts") | F.col("ends") | F.col("changes"))
+    points = rows.withColumns(marks).where(F.col("starts") | F.col("ends") | F.col("changes"))
     n_events = F.col("number") - F.lag("number", default=0).over(device)
     return points.withColumns({"n_events": n_events, "first": position, "last": position})
 
