@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import at, event, frame, query, raw, rows, same
@@ -142,6 +143,13 @@ def test_lapse_risk_without_history_to_learn_from(spark):
     assert 0 < recent < quiet < 1
 
 
+def test_lapse_risk_is_the_same_after_the_session_has_observed_metrics(spark, sample_dir):
+    session = spark.newSession()
+    expected = rows(lapse.run_lapse_risk(session, sample_dir))
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows(lapse.run_lapse_risk(session, sample_dir)) == expected
+
+
 @pytest.mark.parametrize(
     ("report", "cut"),
     [

@@ -40,8 +40,10 @@ def lapse_risk(events: DataFrame, cut: datetime, horizon: timedelta = HORIZON) -
         silence = millis_between("last_seen", instant(cut)) / (horizon / timedelta(milliseconds=1))
         return now.select("mac", "last_seen", (1 - F.exp(-silence)).alias("risk"))
     model = LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4).fit(examples)
-    risk = F.round(vector_to_array("probability")[1], RISK_DIGITS)
-    return model.transform(now).select("mac", "last_seen", risk.alias("risk"))
+    # The model holds on to its session, which cannot be sent to tasks once it has observed any metrics.
+    terms = [vector_to_array("features")[i] * float(weight) for i, weight in enumerate(model.coefficients)]
+    risk = F.round(1 / (1 + F.exp(-(sum(terms) + model.intercept))), RISK_DIGITS)
+    return now.select("mac", "last_seen", risk.alias("risk"))
 
 
 def _habits(hours: DataFrame, moment: datetime) -> DataFrame:
