@@ -7,7 +7,9 @@ from tests.support import MONDAY, client, deletion, frame, measured, rows
 from viewtally import schemas
 from viewtally.audience.attention import attributed_audience
 from viewtally.behaviour.sessions import viewing_sessions
+from viewtally.behaviour.switches import switch_graph
 from viewtally.clients.enrich import holder_at_event_time
+from viewtally.operators.communities import communities
 from viewtally.operators.lookup import BROADCAST_LIMIT_SETTING
 from viewtally.operators.skew import TASK_ROWS_SETTING
 
@@ -66,3 +68,9 @@ def test_minutes_are_credited_as_in_large_tasks(events, in_small_tasks):
 def test_sessions_are_cut_as_in_large_tasks(events, in_small_tasks):
     expected = rows(viewing_sessions(events))
     assert expected and in_small_tasks(lambda: viewing_sessions(events)) == expected
+
+
+def test_communities_weigh_every_switch(events, in_small_tasks):
+    found = in_small_tasks(lambda: communities(switch_graph(events)))
+    # Every event but a device's first is a switch, which counts for both of its channels.
+    assert sum(weight for _, weight, _ in found) == 2 * (ROWS - events.select("mac").distinct().count())

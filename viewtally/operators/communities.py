@@ -36,8 +36,7 @@ def communities(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     ends = F.stack(F.lit(2), "source", "target", "target", "source").alias("name", "other")
-    partitions = {"spark.sql.shuffle.partitions": str(parallelism(spark))}
-    with Scratch(spark, "communities") as scratch, unless_set(spark, partitions):
+    with Scratch(spark, "communities") as scratch:
         named = scratch.store(edges.select(ends, "weight"))
         nodes = named.groupBy("name").agg(F.sum("weight").alias("weight"))
         nodes = scratch.store(nodes.withColumn("node", F.xxhash64("name")))
@@ -45,7 +44,9 @@ def communities(edges: DataFrame) -> DataFrame:
         placed = nodes.select("node", "weight", F.col("node").alias("community"))
         if total:
             ties = named.select(F.xxhash64("name").alias("node"), F.xxhash64("other").alias("neighbour"), "weight")
-            placed = _maximise(scratch.store(_summed(ties)), placed, total, scratch)
+            # Few partitions suit the many small steps of the search, but not the input behind the edges.
+            with unless_set(spark, {"spark.sql.shuffle.partitions": str(parallelism(spark))}):
+                placed = _maximise(scratch.store(_summed(ties)), placed, total, scratch)
         members = placed.select("node", "community").join(nodes, "node")
         labelled = members.join(totals_to_join(members, ["community"], first=F.min("name")), "community")
         return checkpoint(labelled.select("name", "weight", "first").toDF("node", "weight", "community"))
