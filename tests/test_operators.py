@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, physical_plan, rows, same
+from tests.support import at, frame, measured, physical_plan, rows, same
 from viewtally.operators import ranking, similarity
 from viewtally.operators.as_of import as_of
 from viewtally.operators.communities import communities
@@ -18,7 +18,7 @@ from viewtally.operators.ordered import Order, in_order
 from viewtally.operators.overlap import intersections
 from viewtally.operators.pagerank import pagerank
 from viewtally.operators.ranking import best_new_items
-from viewtally.operators.skew import hot_keys, totals_to_join
+from viewtally.operators.skew import HOT_KEY_ROWS_SETTING, hot_keys, totals_to_join
 
 EDGES = "source string, target string, weight bigint"
 
@@ -119,6 +119,26 @@ def test_as_of_includes_facts_of_the_same_moment_however_long_the_history(spark,
     assert same(rows(as_of(log, known, "key", "time", "value", node_bits)), [answer(**probe) for probe in probes])
 
 
+def test_as_of_shuffles_its_facts_once(spark):
+    facts = spark.createDataFrame([(key, at(0), key) for key in range(5_000)], "key int, time timestamp, value int")
+    with measured(spark) as work:
+        assert as_of(facts.drop("value"), facts, "key", "time", "value").where("key = value").count() == 5_000
+    assert work.rows_shuffled < 5_100
+
+
+@pytest.mark.parametrize("hot_rows", ["1", "1000000"])
+def test_as_of_takes_the_largest_of_tied_repeated_and_null_facts(spark, configure, hot_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_rows})
+    facts = [("a", at(10), value) for value in [None, *range(40)]] + [("a", at(20), 7), ("a", at(30), 50)]
+    facts += [("b", at(10), None), ("b", at(20), 1), (None, at(0), 9), ("c", None, 5), ("c", None, 6), ("c", at(20), 2)]
+    answers = {"a": [None, 39, 39, 50], "b": [None, None, 1, 1], "c": [None, None, 6, 6], None: [None] * 4}
+    expected = [(key, at(10 * i), value) for key, values in answers.items() for i, value in enumerate(values)] * 2
+    schema = "key string, time timestamp, value int"
+    log, known = spark.createDataFrame(expected, schema).drop("value"), spark.createDataFrame(facts * 2, schema)
+    assert same(rows(as_of(log, known, "key", "time", "value")), expected)
+    assert rows(as_of(log, known.limit(0), "key", "time", "value"), "value") == [(None,)] * len(expected)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcasts, small_keys_are_hot, how):
     log = skewed(spark).where("id < 9000").withColumn("key", F.nullif("key", F.lit(7)))

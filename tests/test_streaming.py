@@ -16,6 +16,7 @@ from tests.support import (
     deliver,
     event,
     frame,
+    measured,
     query,
     raw,
     rows,
@@ -231,6 +232,29 @@ def test_events_need_not_wait_for_a_silent_client_stream_for_ever(site):
     assert arrivals.enriched() == [(0, "C1")]
 
 
+def test_a_batch_of_arrivals_reads_the_known_clients_once(spark, site):
+    arrivals, boxes = Arrivals(site), 1_000
+    for first in (0, boxes):
+        settled = [client(first + box, str(box), "C1") for box in range(boxes)]
+        arrivals.job().table.upsert(frame(spark, settled, schemas.CLIENTS))
+    arrivals.deliver(clients=[client(2 * boxes + box, str(box), "C2", 10) for box in range(boxes)])
+    with measured(spark) as work:
+        arrivals.deliver([event(0, 5, "c", "7"), event(1, 15, "c", "7")], [deletion(3 * boxes, "7", 20)])
+    assert arrivals.enriched() == [(0, "C1"), (1, "C2")]
+    assert work.rows_read < 3 * boxes + 100
+
+
+def test_arrivals_keep_repeats_and_empty_clients_and_drop_rows_without_a_key(site):
+    arrivals = Arrivals(site)
+    nameless = {**client(1, "", None), "client": {"client_id": None, "mac": None}}
+    events = [event(0, 10, None, "m"), event(1, 10, "c", ""), event(2, 10, "c", None, key="m")]
+    arrivals.deliver()
+    arrivals.deliver(events * 2, [client(0, "m", "C1"), nameless, client(2, None, "C2")] * 2)
+    arrivals.deliver([event(3, 30, "c", "m", key=None), event(4, 30, "c", "")], [deletion(3, "", 20)])
+    arrivals.job().flush()
+    assert arrivals.enriched() == [(0, "C1"), (0, "C1"), (1, None), (1, None)]
+
+
 def test_an_older_record_does_not_revive_a_deleted_box(spark, site):
     table = stored_clients(spark, str(site.folder / "table"))
     for batch in (

enrich_at_arrival: prepare the known clients once per batch

Symptom: Every batch merged and grouped all known client records three times, and searched the cached events and the waiting rows for client records five times.
Evidence: On 5.6 million events in four batches: 18,021,600 rows read, 78 MB shuffled, 52 exchanges, 28 scans of the cached batch, 105 stages, 79 CPU s. The as-of lookup repeated its grouping for the row count and for the hot-key sample.
Fix: Take the client records and the merged table once per batch, and leave the unused channel out of the waiting rows. The as-of lookup settles ties in the ordering that it needs anyway, so it shuffles its facts once; its other callers get that too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1371 -> 1094 s, shuffle 1.61 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 22.08 -> 13.74 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 203 -> 237 MB; at 6 GB of input CPU 5639 -> 4634 s, shuffle 18.57 -> 12.87 GB, spill 0.00 -> 0.00 GB, read 140.72 -> 92.85 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 373 -> 373 MB; with hot keys, at 1 GB of input CPU 1158 -> 1138 s, shuffle 1.67 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 13.73 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 203 -> 237 MB.

@@ -17,7 +17,7 @@ from viewtally.clients.table import keyed, stored_clients
 from viewtally.functions.time import HOUR_MS
 from viewtally.operators.as_of import as_of
 from viewtally.operators.dedup import LOG_ORDER
-from viewtally.session import new_folder
+from viewtally.session import checkpoint, new_folder
 from viewtally.sources import logs
 from viewtally.sources.datasets import Dataset, new_output
 from viewtally.sources.framed import AvroDataset, message_hex
@@ -28,7 +28,7 @@ from viewtally.streaming.runner import Run
 # Client records wait this much longer, for events that are read out of order.
 DISORDER_MS = HOUR_MS
 
-_WAITING = f"{schemas.EVENTS}, client struct<client_id: string, mac: string>, is_event boolean"
+_WAITING = f"{schemas.CLIENTS}, mac string, is_event boolean"
 _LONG_AGO = -(2**62)
 
 
@@ -99,12 +99,14 @@ class ArrivalEnrichment:
         now = _Position(label, max(before.events, events), max(before.clients, clients))
 
         rows = self._waiting.read().union(batch)
-        due = is_event & self._is_due(arrival, now)
-        self._publish(rows.where(due), rows.where(~is_event), label)
+        # Every step needs the few client records, so they are picked out from among the events once.
+        changes = checkpoint(rows.where(~is_event))
+        due = self._is_due(arrival, now)
+        self._publish(rows.where(is_event & due), changes, label)
         # Both streams had reached these before this batch, so they are ahead of no event, even if it is redone.
-        settled = ~is_event & (arrival <= min(before.clients, before.events - DISORDER_MS * 1000))
-        self.table.upsert(rows.where(settled))
-        self._waiting.replace(rows.where(~due & ~settled), asdict(now))
+        settled = arrival <= min(before.clients, before.events - DISORDER_MS * 1000)
+        self.table.upsert(changes.where(settled))
+        self._waiting.replace(rows.where(is_event & ~due).union(changes.where(~settled)), asdict(now))
 
     def _is_due(self, arrival: Column, position: _Position) -> Column:
         if self._max_lag_ms is None:
@@ -112,9 +114,11 @@ class ArrivalEnrichment:
         return arrival < max(position.clients, position.events - self._max_lag_ms * 1000)
 
     def _publish(self, events: DataFrame, changes: DataFrame, label: str) -> None:
-        settled = self.table.read().withColumn("arrived_at", F.timestamp_micros(F.lit(_LONG_AGO)))
-        known = settled.unionByName(conform(changes, schemas.CLIENTS))
-        self._output.append(enrich_at_arrival(conform(events, schemas.EVENTS), known), label)
+        # Reading the table merges its parts, and the lookup goes over the records more than once.
+        stored = checkpoint(self.table.read().select("record_key", *LOG_ORDER, "client"))
+        settled = stored.withColumn("arrived_at", F.timestamp_micros(F.lit(_LONG_AGO)))
+        known = settled.union(changes.select(settled.columns))
+        self._output.append(enrich_at_arrival(events, known), label)
 
 
 def run_enrich_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:

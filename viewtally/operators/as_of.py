@@ -35,9 +35,10 @@ def as_of(
     """
     moment, node = F.unix_micros(time), [key, "_node"]
 
-    def as_spans(moments: DataFrame, order: Order) -> DataFrame:
-        so_far = order.fold(moments, {"_earlier": (F.max, F.col(value)), "_position": (F.sum, F.lit(1))})
-        return order.with_next(so_far, "_from").select(
+    def as_spans(timed: DataFrame, order: Order) -> DataFrame:
+        # Of the facts of one moment, the last has the largest value and stands for them all.
+        moments = order.with_next(timed, "_from").where(~F.col("_from").eqNullSafe(F.col("next._from")))
+        return order.fold(moments, {"_earlier": (F.max, F.col(value)), "_position": (F.sum, F.lit(1))}).select(
             key,
             F.shiftright(F.zeroifnull("_position"), node_bits).alias("_node"),
             "_from",
@@ -45,8 +46,8 @@ def as_of(
             F.greatest(value, "_earlier").alias(value),
         )
 
-    moments = facts.groupBy(key, moment.alias("_from")).agg(F.max(value).alias(value))
-    spans = Lookup(in_order(moments, [key], ["_from"], as_spans), node, last_node=F.zeroifnull(F.max("_node")))
+    timed = facts.select(key, moment.alias("_from"), value)
+    spans = Lookup(in_order(timed, [key], ["_from", value], as_spans), node, last_node=F.zeroifnull(F.max("_node")))
     within = (moment >= F.col("_from")) & (moment < F.col("_until"))
 
     # A row that a coarse lookup does not match belongs to node 0, so those tables hold the long histories only.
