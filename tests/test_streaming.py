@@ -29,6 +29,7 @@ from viewtally.clients.arrival import ArrivalEnrichment, run_enrich_at_arrival
 from viewtally.clients.enrich import enrich, interleave, load_clients, start_enrich
 from viewtally.clients.table import start_client_upserts, stored_clients
 from viewtally.ingest.normalise import EVENT_FEED, start_normalise
+from viewtally.operators.skew import HOT_KEY_ROWS_SETTING
 from viewtally.sources import logs
 from viewtally.sources.datasets import PORTION_SETTING, FileDataset
 from viewtally.sources.tables import SnapshotTable
@@ -401,6 +402,36 @@ def test_activations_match_whichever_side_is_read_first(spark, site):
     )
 
 
+def test_activations_shuffle_assignments_twice_and_leave_unchanged_results_alone(spark, tmp_path):
+    activations, boxes = Activations(spark, str(tmp_path)), 1_000
+
+    def add(events=(), clients=()):
+        with measured(spark) as work:
+            activations.add(frame(spark, list(events)), frame(spark, list(clients), schemas.CLIENTS))
+        return work
+
+    assert add(clients=[client(box, str(box), "C1") for box in range(boxes)]).rows_shuffled < 2 * boxes + 100
+    add([event(0, DAY - 0.000_001, "c", "7")])
+    written = spark.read.parquet(str(tmp_path / "results"))
+    assert written.count() == boxes + 1
+    assert add([event(1, 2 * DAY, "c", "8")]).rows_read < 100
+    found = activations.results.read().where("first_event_ts IS NOT NULL")
+    assert rows(found, "record_key", "first_event_ts") == [("7", at(DAY - 0.000_001))]
+
+
+@pytest.mark.parametrize("hot_rows", ["1", "1000000"])
+def test_activations_of_tied_repeated_and_incomplete_records(spark, tmp_path, configure, hot_rows):
+    configure({HOT_KEY_ROWS_SETTING: hot_rows})
+    tied = [client(offset, "m", None, 100) for offset in range(30)]
+    others = [client(30, "m", "C1", 100 - DAY), client(31, "m", "C1", 50), client(32, "m", "C1", 200)]
+    odd = [client(33, "", "C2"), client(34, None, "C3"), deletion(35, "m", 100)]
+    events = [event(0, 100, "c", "m"), event(1, 200 + DAY, "c", "m"), event(2, 5, None, ""), event(3, 5, "c", None)]
+    activations = Activations(spark, str(tmp_path))
+    activations.add(frame(spark, events * 2), frame(spark, [*tied, *others, *odd] * 2, schemas.CLIENTS))
+    expected = [*[(offset, at(100)) for offset in range(30)], (30, None), (31, at(100)), (32, None), (33, at(5))]
+    assert same(rows(activations.results.read(), "log_offset", "first_event_ts"), expected)
+
+
 def test_activations_do_not_depend_on_how_the_streams_are_cut(spark, site, odd_dir):
     tables, activations = odd_tables.build(seed=1), Activations(spark, str(site.folder / "activations"))
     for part in range(3):

@@ -38,19 +38,21 @@ def first_events(assignments: DataFrame, sightings: DataFrame) -> DataFrame:
     Each sighting is credited to the box's latest assignment only, which reduces the sightings to
     one per assignment before any shuffle. An assignment without one takes that of a later one.
     """
-    moment = ["record_key", "assigned_ts"]
+    moment, deadline = ["record_key", "assigned_ts"], shift("assigned_ts", DAY_MS)
     assigned = assignments.select(*moment, F.col("assigned_ts").alias("event_ts"))
     seen = sightings.withColumnRenamed("mac", "record_key")
-    credited = as_of(seen, assigned, "record_key", "event_ts", "assigned_ts")
-    earliest = credited.groupBy(*moment).agg(F.min("event_ts").alias("own"))
+    # A sighting that is too late for the latest assignment is too late for the earlier ones as well.
+    credited = as_of(seen, assigned, "record_key", "event_ts", "assigned_ts").where(F.col("event_ts") < deadline)
+    earliest = checkpoint(credited.groupBy(*moment).agg(F.min("event_ts").alias("seen_ts")))
 
-    def with_later_ones(rows: DataFrame, order: Order) -> DataFrame:
-        first = F.least("own", "later")
-        in_time = F.when(first < shift("assigned_ts", DAY_MS), first).alias("first_event_ts")
-        return order.fold(rows, {"later": (F.min, F.col("own"))}, descending=True).select(*_ASSIGNMENT, in_time)
+    def with_next_sighting(rows: DataFrame, order: Order) -> DataFrame:
+        ahead = order.fold(rows, {"next_ts": (F.min, F.col("seen_ts"))}, descending=True)
+        in_time = F.when(F.col("next_ts") < deadline, F.col("next_ts")).alias("first_event_ts")
+        return ahead.where(F.isnull("seen_ts")).select(*assignments.columns, in_time)
 
-    matched = checkpoint(assignments.join(earliest, moment, "left"))
-    return in_order(matched, ["record_key"], ["assigned_ts", *RECORD_ID], with_later_ones)
+    # Nulls sort first, so each sighting comes right after the assignments to which it is credited.
+    both = assignments.unionByName(earliest, allowMissingColumns=True)
+    return in_order(both, ["record_key"], ["assigned_ts", "seen_ts", *RECORD_ID], with_next_sighting)
 
 
 class Activations:
@@ -69,12 +71,15 @@ class Activations:
         sightings = events.where(F.col("mac").isNotNull()).select("mac", "event_ts", utc_day("event_ts").alias(DAY))
         assigning = client_log.where(F.col("record_key").isNotNull() & F.col("client").isNotNull())
         new = checkpoint(assigning.select(*RECORD_ID, "record_key", "client.client_id", "event_ts").toDF(*_ASSIGNMENT))
-        assignments = checkpoint(new.union(self._open_to(sightings)).distinct())
-        self.results.upsert(first_events(assignments, sightings.unionByName(self._seen_after(new))))
+        stored = checkpoint(self._open_to(sightings))
+        assignments = new.withColumn("is_new", F.lit(True)).union(stored.withColumn("is_new", F.lit(False)))
+        found = first_events(assignments, sightings.unionByName(self._seen_after(new)))
+        # The upsert drops copies. A stored assignment for which no event was found has not changed.
+        self.results.upsert(found.where(F.col("is_new") | F.isnotnull("first_event_ts")))
         self._sightings.append(sightings)
 
     def start(self, events: DataFrame, client_log: DataFrame, run: Run) -> StreamingQuery:
-        both, is_event = interleave(events.select("mac", "event_ts"), client_log), F.col("is_event")
+        both, is_event = interleave(events.select("mac", "event_ts"), client_log.drop("arrived_at")), F.col("is_event")
 
         def add(batch: DataFrame, _: str) -> None:
             try:
@@ -88,8 +93,10 @@ class Activations:
         """The stored assignments whose first event one of these sightings could be."""
         days, start = days_and_start(sightings, "event_ts")
         in_reach = utc_day("assigned_ts").isin({*days, *[day - _ONE_DAY for day in days]})
+        # Unlike the list of days, a plain bound lets the scan skip older results.
+        recent = F.col("assigned_ts") > shift(start, -DAY_MS)
         improvable = F.coalesce(F.col("first_event_ts") > start, F.lit(True))
-        return self.results.read().where(in_reach & improvable).select(*_ASSIGNMENT)
+        return self.results.read().where(recent & in_reach & improvable).select(*_ASSIGNMENT)
 
     def _seen_after(self, assignments: DataFrame) -> DataFrame:
         """The stored sightings that could be the first event of one of these assignments."""
