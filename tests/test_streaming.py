@@ -159,6 +159,30 @@ def test_enrichment_resumes_a_backlog_midway_and_never_rereads_client_records(sp
     assert rows(output.read(spark)) == [(offset, "C1") for offset in range(3)]
 
 
+def test_enrichment_finds_the_latest_client_records_in_one_shuffle(spark, site):
+    output, table = site.dataset("enriched", schemas.ENRICHED_EVENTS), stored_clients(spark, str(site.folder / "table"))
+    clients = site.clients([client(box, str(box), "C1") for box in range(1_000)])
+    with measured(spark) as work:
+        finish(start_enrich(site.stream([event(0, 0, "c", "7")]), clients, table, output, site.run))
+    assert rows(output.read(spark), "iptvmac", "clientid") == [("7", "C1")]
+    assert work.rows_shuffled < 1_100
+
+
+def test_repeated_and_incomplete_client_records_never_multiply_events(spark, site):
+    output, table = site.dataset("enriched", schemas.ENRICHED_EVENTS), stored_clients(spark, str(site.folder / "table"))
+    nameless = {**client(3, "", None), "client": {"client_id": None, "mac": None}}
+    known = [client(0, "m", "C0"), client(1, "m", "C1"), client(2, "gone", "C2"), nameless, client(4, None, "C4")]
+
+    def catch_up(offset, changes):
+        events = [event(offset, 0, "c", mac, key="any") for mac in ("m", "m", "gone", "", None)]
+        finish(start_enrich(site.stream(events), site.clients(changes), table, output, site.run))
+        return rows(output.read(spark).where(F.col("log_offset") == offset), "iptvmac", "clientid")
+
+    assert same(catch_up(0, known * 2), [("m", "C1"), ("m", "C1"), ("gone", "C2"), ("", None)])
+    changes = [*known, client(5, "m", "C5"), deletion(6, "gone")]
+    assert same(catch_up(1, changes), [("m", "C5"), ("m", "C5"), ("", None)])
+
+
 def test_a_stream_can_be_enriched_like_a_table(spark, site):
     output = site.dataset("enriched", "lookup_key string")
     clients = load_clients(frame(spark, [client(0, "c", "C1")], schemas.CLIENTS))

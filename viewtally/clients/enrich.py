@@ -30,8 +30,8 @@ from viewtally.streaming.runner import Run
 Columns = Sequence[Column | str]
 
 
-def load_clients(client_log: DataFrame) -> Lookup:
-    return Lookup(client_table(client_log).withColumnRenamed("mac", "lookup_key"), ["lookup_key"])
+def load_clients(client_log: DataFrame, compacted: bool = False) -> Lookup:
+    return Lookup(client_table(client_log, compacted).withColumnRenamed("mac", "lookup_key"), ["lookup_key"])
 
 
 def enrich(events: DataFrame, clients: Lookup, key: Column | str = "mac", columns: Columns | None = None) -> DataFrame:
@@ -77,7 +77,7 @@ def start_enrich(
         nonlocal clients, version, refreshed_at
         start_client_upserts(client_log, table, changes).awaitTermination()
         if clients is None or table.version() != version:
-            clients, version = load_clients(table.read()), table.version()
+            clients, version = load_clients(table.read(), compacted=True), table.version()
         refreshed_at = time.monotonic()
 
     def with_clients(batch: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ def latest_records(client_log: DataFrame) -> DataFrame:
     return latest_per_key(keyed(client_log), ["record_key"], LOG_ORDER)
 
 
-def client_table(client_log: DataFrame) -> DataFrame:
-    """One row per box that has a client record in force: its address as `mac`, and its `client`."""
-    latest = latest_records(client_log.select("record_key", *LOG_ORDER, "client"))
+def client_table(client_log: DataFrame, compacted: bool = False) -> DataFrame:
+    """One row per box that has a client record in force: its address as `mac`, and its `client`.
+
+    A `compacted` log, as `stored_clients` keeps it, has only the last record of each key and is not shuffled again.
+    """
+    latest = client_log if compacted else latest_records(client_log.select("record_key", *LOG_ORDER, "client"))
     return latest.where(F.col("client").isNotNull()).select(F.col("record_key").alias("mac"), "client")
 
 
